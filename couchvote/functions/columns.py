@@ -1,10 +1,12 @@
 """Column expressions shared by several operators."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couchvote.defaults import RATING_SCALE
 
+_TERMS_PER_PROJECTION = 20
+
 
 def on_scale(name: str) -> Column:
     """Whether a column holds a number of stars; null and NaN never do."""
@@ -38,10 +40,19 @@ def mean_squared_error(estimate: Column | None = None) -> Column:
     return F.avg(error * error)
 
 
-def dot(left: str, right: str) -> Column:
-    """The dot product of two array columns; null if either is null."""
-    products = F.zip_with(left, right, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def with_dot(rows: DataFrame, left: str, right: str, length: int, name: str) -> DataFrame:
+    """Add the dot product of two array columns of the given length; null if either is null.
+
+    ``zip_with`` is interpreted, and so is a single sum of hundreds of terms, which is too long
+    for the JVM to compile. A few terms per projection run several times faster than both.
+    """
+    has_both = F.col(left).isNotNull() & F.col(right).isNotNull()
+    rows = rows.withColumn(name, F.when(has_both, 0.0))
+    for start in range(0, length, _TERMS_PER_PROJECTION):
+        some = range(start, min(start + _TERMS_PER_PROJECTION, length))
+        terms = " + ".join(f"{left}[{i}] * {right}[{i}]" for i in some)
+        rows = rows.withColumn(name, F.expr(f"IF({name} IS NULL, NULL, {name} + {terms})"))
+    return rows
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -3,7 +3,7 @@
 Both fits take valid ratings and return a ``FactorModel`` whose tables also hold ``n_ratings``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couchvote.models.factor_model import FactorModel
@@ -61,58 +61,55 @@ def fit_converged(
         ratings.groupBy("user_id", "movie_id")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         .repartition(task_count(ratings.sparkSession), "user_id")
-        .sortWithinPartitions("user_id")
     )
     with cached(combined) as pairs:
         mean = _mean_rating(pairs, "n")
         centred = pairs.withColumn("total", F.col("total") - n * mean)
-        remainder = F.sum(F.col("total") - F.col("user_share"))
+        remainder = F.sum(F.col("total") - n * F.col("user_bias")) / F.sum(n)
         start = (
-            _with_user_share(centred, shrink)
+            _with_user_biases(centred, shrink)
             .groupBy("movie_id")
-            .agg(F.sum(n).alias("n_ratings"), (shrink * remainder / F.sum(n)).alias("residual"))
+            .agg(F.sum(n).alias("n_ratings"), (shrink * remainder).alias("residual"))
         )
         movies = _solve_movie_biases(pairs, start, shrink, tolerance, max_steps)
-        user_bias = shrink * F.sum(F.col("total") - n * F.col("bias")) / F.sum(n)
-        users = (
-            lookup(centred, movies.select("movie_id", "bias"), "movie_id")
-            .groupBy("user_id")
-            .agg(F.sum(n).alias("n_ratings"), user_bias.alias("bias"))
+        left = lookup(centred, movies.select("movie_id", "bias"), "movie_id").withColumn(
+            "total", F.col("total") - n * F.col("bias")
         )
-        return _bias_model(mean, materialize(users), movies)
+        return _bias_model(mean, materialize(_user_biases(left, shrink)), movies)
 
 
-def _with_user_share(pairs: DataFrame, shrink: float) -> DataFrame:
-    """Add ``user_share``: how much of a pair's ``total`` the best bias for its user explains."""
-    user = Window.partitionBy("user_id")
-    user_bias = shrink * F.sum("total").over(user) / F.sum("n").over(user)
-    return pairs.withColumn("user_share", F.col("n") * user_bias)
+def _user_biases(pairs: DataFrame, shrink: float) -> DataFrame:
+    """The ``bias`` that best explains the ``total`` of each user's pairs."""
+    bias = shrink * F.sum("total") / F.sum("n")
+    return pairs.groupBy("user_id").agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
+
+
+def _with_user_biases(pairs: DataFrame, shrink: float) -> DataFrame:
+    """Add ``user_bias``. Both sides are partitioned by user, so the join moves no rows."""
+    biases = _user_biases(pairs, shrink).select("user_id", F.col("bias").alias("user_bias"))
+    return pairs.join(biases.hint("shuffle_hash"), "user_id")
 
 
 def _solve_movie_biases(
     pairs: DataFrame, start: DataFrame, shrink: float, tolerance: float, max_steps: int
 ) -> DataFrame:
     """Conjugate gradients from zero biases, whose ``residual`` per movie ``start`` holds."""
-    weight, residual = F.col("n_ratings"), F.col("residual")
+    n, weight, residual = F.col("n"), F.col("n_ratings"), F.col("residual")
     direction, effect = F.col("direction"), F.col("effect")
+    products = (residual * residual, direction * effect, effect * effect)
+    weighted_sums = [F.sum(weight * product) for product in products]
     movies = materialize(start).withColumns({"bias": F.lit(0.0), "direction": residual})
     for _ in range(max_steps):
-        moved = lookup(pairs, movies.select("movie_id", "direction"), "movie_id")
+        # A step along the direction takes effect only as far as the users do not absorb it.
+        moved = lookup(pairs, movies.select("movie_id", direction), "movie_id")
         absorbed = (
-            _with_user_share(moved.withColumn("total", F.col("n") * direction), shrink)
+            _with_user_biases(moved.withColumn("total", n * direction), shrink)
             .groupBy("movie_id")
-            .agg(F.sum("user_share").alias("effect"))
-        )
-        movies = materialize(
-            movies.join(absorbed, "movie_id").withColumn(
-                "effect", direction - shrink * effect / weight
-            )
+            .agg((shrink * F.sum(n * F.col("user_bias")) / F.sum(n)).alias("effect"))
         )
-        error, curvature, effect_size = movies.agg(
-            F.sum(weight * residual * residual),
-            F.sum(weight * direction * effect),
-            F.sum(weight * effect * effect),
-        ).first()
+        movies = movies.join(absorbed, "movie_id").withColumn("effect", direction - effect)
+        movies = materialize(movies)
+        error, curvature, effect_size = movies.agg(*weighted_sums).first()
         if error <= tolerance**2:
             return movies
         step = error / curvature

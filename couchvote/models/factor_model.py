@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couchvote.defaults import RATING_SCALE
-from couchvote.functions.columns import clip, dot
+from couchvote.functions.columns import clip, with_dot
 from couchvote.operators.skew import lookup
 from couchvote.runtime import literal_table, spread
 from couchvote.sources.folders import Revision, RevisionFolder, exists
@@ -59,9 +59,9 @@ class FactorModel:
             vectors = table.select(key, "bias", "factors").toDF(key, f"_{side}_bias", f"_{side}")
             rows = lookup(rows, vectors, key, "left", typical)
         own_bias, movie_bias = F.col(f"_{self.side}_bias"), F.col("_movie_bias")
-        terms = (own_bias, movie_bias, dot(f"_{self.side}", "_movie"))
+        terms = (own_bias, movie_bias, F.col("_dot"))
         total = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.global_mean))
-        return rows.select(
+        return with_dot(rows, f"_{self.side}", "_movie", self.n_factors, "_dot").select(
             *pairs.columns,
             clip(total, *self.scale).alias("est"),
             own_bias.isNotNull().alias(f"{self.side}_known"),
@@ -69,10 +69,16 @@ class FactorModel:
         )
 
     def with_vectors(self, rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
-        """Add ``vector``: the bias and then the factors of the id in ``key``, zeros if unknown."""
-        table = self.movies if key == "movie_id" else self.subjects
+        """Add ``vector``: the bias and then the factors of the id in ``key``, zeros if unknown.
+
+        If an id may occur very often in ``rows``, ``like`` is a table that shows which do.
+        """
+        table = (self.movies if key == "movie_id" else self.subjects).select(key, as_vector())
         zeros = F.array_repeat(F.lit(0.0), self.n_factors + 1)
-        known = lookup(rows, table.select(key, as_vector()), key, "left", like)
+        if like is None:
+            known = rows.join(table, key, "left")
+        else:
+            known = lookup(rows, table, key, "left", like)
         return known.withColumn("vector", F.coalesce("vector", zeros))
 
     def parameters(self) -> DataFrame:

@@ -13,15 +13,15 @@ candidates and folds of a cross-validation, advance in the same stages: a *task*
 for one fit on one block.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from functools import reduce
-from math import ceil, isqrt
+from functools import partial, reduce
+from math import ceil, log2
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from couchvote.defaults import RATING_SCALE, SEED
@@ -56,31 +56,32 @@ class Fit(NamedTuple):
     mean: float
 
 
+# Takes a task's number, its fit, its block and the vectors that it has so far.
+_Work = Callable[[int, Fit, descent.Block, pa.Table | None], pa.Table]
+
+
 class RatingBlocks:
     """Ratings laid out once for any number of fits.
 
     ``ratings`` has the ``subject`` column, ``movie_id``, ``rating`` and optionally ``fold``. It
-    is read three times, so checkpoint it if it is costly.
+    is read three times, so store it first if it is costly. Naming a unique ``key`` saves telling
+    the identical rows of hot subjects apart.
     """
 
     def __init__(
-        self, ratings: DataFrame, subject: str, seed: int = SEED, n_blocks: int | None = None
+        self,
+        ratings: DataFrame,
+        subject: str,
+        seed: int = SEED,
+        key: Sequence[str] = (),
+        n_blocks: int | None = None,
     ):
         self.spark = ratings.sparkSession
         self.subject = subject
-        fold = F.col("fold") if "fold" in ratings.columns else F.lit(0)
-        rows = ratings.select(
-            F.col(subject).cast("bigint"),
-            F.col("movie_id").cast("bigint"),
-            "rating",
-            fold.alias("fold"),
-        )
+        rows = ratings if "fold" in ratings.columns else ratings.withColumn("fold", F.lit(0))
         self._folds = rows.groupBy("fold").agg(F.count("*"), F.sum("rating")).collect()
-        n_rows = sum(n for _, n, _ in self._folds)
-        self.n_blocks = n_blocks or max(
-            1, isqrt(n_rows // _MIN_BLOCK_ROWS), ceil(n_rows / _MAX_BLOCK_ROWS)
-        )
-        self._assigned = self._assign_blocks(rows)
+        self.n_blocks = n_blocks or _block_count(sum(n for _, n, _ in self._folds))
+        self._assigned = self._assign_blocks(rows, key)
 
         def arrange(rows: pa.Table) -> pa.Table:
             columns = (subject, "movie_id", "rating", "fold", "is_spread")
@@ -129,29 +130,10 @@ class RatingBlocks:
 
     def errors(self, fits: Sequence[Fit], state: DataFrame) -> DataFrame:
         """``n_rows`` and ``mse`` per ``fit`` number, for its training and held-out ratings."""
-        n_blocks = self.n_blocks
-
-        def measure(key: tuple, packed: pa.Table, known: pa.Table) -> pa.Table:
-            number = key[0].as_py() // n_blocks
-            fit, block = fits[number], descent.unpack(packed["packed"][0].as_py())
-            unknown = np.zeros((len(block.ids), fit.settings.n_factors + 1), np.float32)
-            vectors = _fill(unknown, block, known)
-            errors = descent.squared_errors(block, vectors, fit.mean, RATING_SCALE)
-            is_held_out = block.fold == fit.held_out
-            return pa.table(
-                {
-                    "fit": [number, number],
-                    "is_held_out": [False, True],
-                    "n_rows": np.bincount(is_held_out, minlength=2),
-                    "error": np.bincount(is_held_out, errors, 2),
-                }
-            )
-
-        schema = "fit bigint, is_held_out boolean, n_rows bigint, error double"
+        schema = "task bigint, is_held_out boolean, n_rows bigint, error double"
         return (
-            self._meet(fits, state)
-            .applyInArrow(measure, schema)
-            .groupBy("fit", "is_held_out")
+            self._per_task(fits, state, _measure_block, schema)
+            .groupBy(whole_div(F.col("task"), self.n_blocks).alias("fit"), "is_held_out")
             .agg(
                 F.sum("n_rows").alias("n_rows"),
                 F.try_divide(F.sum("error"), F.sum("n_rows")).alias("mse"),
@@ -167,42 +149,49 @@ class RatingBlocks:
         errors = self.errors([fit] * len(snapshots), reduce(DataFrame.unionByName, snapshots))
         return errors.withColumn("epoch_no", (F.col("fit") + 1).cast("int")).drop("fit")
 
-    def _assign_blocks(self, rows: DataFrame) -> DataFrame:
+    def _assign_blocks(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         def hashed(part: DataFrame, by: Sequence[str], is_spread: bool) -> DataFrame:
-            block = F.pmod(F.xxhash64(*by), F.lit(self.n_blocks)).cast("int")
-            placed = part.select(*rows.columns, block.alias("block"))
-            return placed.withColumn("is_spread", F.lit(is_spread))
+            return part.select(
+                F.col(self.subject).cast("bigint"),
+                F.col("movie_id").cast("bigint"),
+                "rating",
+                "fold",
+                F.pmod(F.xxhash64(*by), F.lit(self.n_blocks)).cast("int").alias("block"),
+                F.lit(is_spread).alias("is_spread"),
+            )
 
+        # Exact counts, unlike a sample, give the same blocks and so the same model on every run.
         hot = self.n_blocks > 1 and find_hot_keys(rows, [self.subject], self.n_blocks, min_rows=0)
         if not hot:
             return hashed(rows, [self.subject], False)
-        ordinary, busy = rows.where(~hot.is_hot), number_copies(rows.where(hot.is_hot))
-        return hashed(ordinary, [self.subject], False).union(hashed(busy, busy.columns, True))
+        busy = rows.where(hot.is_hot) if key else number_copies(rows.where(hot.is_hot))
+        ordinary = hashed(rows.where(~hot.is_hot), [self.subject], False)
+        return ordinary.union(hashed(busy, key or busy.columns, True))
 
-    def _grouped(self, rows: DataFrame, number: str, n_numbers: int):
+    def _grouped(self, rows: DataFrame, number: str, n_numbers: int) -> GroupedData:
         """Group by a column of consecutive numbers, dealt evenly where hashing would collide."""
         n_partitions = min(n_numbers, task_count(self.spark))
         return rows.repartitionById(n_partitions, number).groupBy(number)
 
-    def _meet(self, fits: Sequence[Fit], state: DataFrame | None):
-        """Bring each task's block and vectors together."""
-        n_tasks = len(fits) * self.n_blocks
-        tasks = F.sequence("block", F.lit(n_tasks - 1), F.lit(self.n_blocks))
-        blocks = self._blocks.select(F.explode(tasks).alias("task"), "packed")
-        vectors = literal_table(self.spark, [], _STATE) if state is None else state
-        return self._grouped(blocks, "task", n_tasks).cogroup(
-            self._grouped(vectors, "task", n_tasks)
-        )
+    def _per_task(
+        self, fits: Sequence[Fit], state: DataFrame | None, work: _Work, schema: str
+    ) -> DataFrame:
+        """Bring each task's block and vectors together and apply ``work`` to them."""
+        n_blocks, n_tasks = self.n_blocks, len(fits) * self.n_blocks
 
-    def _stretch(self, fits: Sequence[Fit], state: DataFrame | None, n_epochs: int) -> DataFrame:
-        n_blocks = self.n_blocks
+        def run(packed: pa.Table, known: pa.Table | None) -> pa.Table:
+            task, block = packed["task"][0].as_py(), descent.unpack(packed["packed"][0].as_py())
+            return work(task, fits[task // n_blocks], block, known)
 
-        def descend(key: tuple, packed: pa.Table, known: pa.Table) -> pa.Table:
-            task = key[0].as_py()
-            block = descent.unpack(packed["packed"][0].as_py())
-            return _descend_block(task, fits[task // n_blocks], block, known, n_epochs)
+        numbers = F.explode(F.sequence("block", F.lit(n_tasks - 1), F.lit(n_blocks)))
+        tasks = self._grouped(self._blocks.select(numbers.alias("task"), "packed"), "task", n_tasks)
+        if state is None:
+            return tasks.applyInArrow(lambda packed: run(packed, None), schema)
+        return tasks.cogroup(self._grouped(state, "task", n_tasks)).applyInArrow(run, schema)
 
-        moved = self._meet(fits, state).applyInArrow(descend, _MOVED)
+    def _stretch(self, fits: Sequence[Fit], state: DataFrame | None, n_epochs: int) -> DataFrame:
+        n_blocks = self.n_blocks
+        moved = self._per_task(fits, state, partial(_descend_block, n_epochs=n_epochs), _MOVED)
         fit_and_side = 2 * whole_div(F.col("task"), n_blocks) + F.col("is_movie").cast("int")
         pool = fit_and_side * n_blocks + F.pmod(F.xxhash64("id"), F.lit(n_blocks))
         pools = self._grouped(
@@ -249,8 +238,16 @@ class RatingBlocks:
         return FactorModel(self.subject, fit.mean, fit.settings.n_factors, subjects, movies)
 
 
-def _fill(vectors: np.ndarray, block: descent.Block, known: pa.Table) -> np.ndarray:
+def _block_count(n_rows: int) -> int:
+    """Depends on the data alone, so a model does not change with the size of the cluster."""
+    balanced = 2 ** round(log2(max(1, n_rows / _MIN_BLOCK_ROWS)) / 2)
+    return max(balanced, ceil(n_rows / _MAX_BLOCK_ROWS))
+
+
+def _fill(vectors: np.ndarray, block: descent.Block, known: pa.Table | None) -> np.ndarray:
     """Overwrite the rows of ``vectors`` whose id has a vector in ``known``."""
+    if known is None:
+        return vectors
     ids, is_movie = to_vector(known["id"]), to_vector(known["is_movie"])
     values = to_matrix(known["vector"], vectors.shape[1])
     for side in (False, True):
@@ -261,7 +258,7 @@ def _fill(vectors: np.ndarray, block: descent.Block, known: pa.Table) -> np.ndar
 
 
 def _descend_block(
-    task: int, fit: Fit, block: descent.Block, known: pa.Table, n_epochs: int
+    task: int, fit: Fit, block: descent.Block, known: pa.Table | None, n_epochs: int
 ) -> pa.Table:
     """Train on one block. An id without other copies takes its move at once."""
     vectors = _fill(descent.starting_vectors(block, fit.settings), block, known)
@@ -283,6 +280,21 @@ def _descend_block(
     return moved.filter(block.has_copies | descent.has_moved(moves))
 
 
+def _measure_block(task: int, fit: Fit, block: descent.Block, known: pa.Table | None) -> pa.Table:
+    """Sum one block's squared errors. An id that the fit never trained counts as zeros."""
+    zeros = np.zeros((len(block.ids), fit.settings.n_factors + 1), np.float32)
+    errors = descent.squared_errors(block, _fill(zeros, block, known), fit.mean, RATING_SCALE)
+    is_held_out = block.fold == fit.held_out
+    return pa.table(
+        {
+            "task": [task, task],
+            "is_held_out": [False, True],
+            "n_rows": np.bincount(is_held_out, minlength=2),
+            "error": np.bincount(is_held_out, errors, 2),
+        }
+    )
+
+
 def _sum_by_id(ids: np.ndarray, vectors: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
     distinct, first, index = np.unique(ids, return_index=True, return_inverse=True)
     return distinct, vectors[first], sum_rows_by(index, moves, len(distinct))

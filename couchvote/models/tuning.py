@@ -14,7 +14,7 @@ from couchvote.models.factor_model import FactorModel
 from couchvote.models.settings import FULL_GRID, Settings
 from couchvote.models.sgd import RatingBlocks
 from couchvote.operators.splits import fold_split
-from couchvote.runtime import checkpoint, literal_table
+from couchvote.runtime import literal_table, materialize
 
 # Candidates that train in the same stages; each adds one model per fold to what is shuffled.
 _CANDIDATES_AT_ONCE = 9
@@ -61,16 +61,17 @@ def grid_search(
     grid: Sequence[Settings] = FULL_GRID,
     n_folds: int = N_FOLDS,
     seed: int = SEED,
+    key: Sequence[str] = (),
 ) -> Search:
     """Cross-validate every candidate on the same folds, then refit the best on all rows.
 
     The lowest mean squared error wins, ties going to the first. A candidate that diverges is
-    reported with NaN errors and loses.
+    reported with NaN errors and loses. Name a unique ``key`` of the rows if they have one.
     """
     if not grid:
         raise ValueError("the grid holds no candidate")
-    folded = fold_split(ratings.select(subject, "movie_id", "rating"), n_folds, seed)
-    blocks = RatingBlocks(checkpoint(folded), subject, seed)
+    rows = ratings.select(*dict.fromkeys([subject, "movie_id", "rating", *key]))
+    blocks = RatingBlocks(materialize(fold_split(rows, n_folds, seed, key)), subject, seed, key)
 
     by_schedule = defaultdict(list)
     for number, settings in enumerate(grid):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from couchvote.operators.ranking import best_first, top_n
 from couchvote.operators.skew import lookup
+from couchvote.runtime import task_count
 
 
 def with_groups(ratings: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
@@ -12,6 +13,11 @@ def with_groups(ratings: DataFrame, members: DataFrame, how: str = "inner") -> D
     return lookup(ratings, members.select("user_id", "group_id"), "user_id", how)
 
 
+def rows_of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The ratings or predictions of the given users, for example the members of one group."""
+    return lookup(rows, users.select("user_id"), "user_id", "left_semi")
+
+
 def group_profiles(ratings: DataFrame, members: DataFrame) -> DataFrame:
     """Each group as one user: its mean ``rating`` of every movie that a member rated.
 
@@ -45,32 +51,44 @@ def titled_history(ratings: DataFrame, members: DataFrame, movies: DataFrame) ->
     return rows.select("group_id", "user_id", "movie_id", "title", "rating")
 
 
-def top_rated(history: DataFrame, n: int) -> DataFrame:
-    """Each member's ``n`` best-rated movies; one rated repeatedly counts at its highest."""
-    best = history.groupBy("user_id", "group_id", "movie_id", "title").agg(
-        F.max("rating").alias("rating")
-    )
-    ranked = top_n(best, ["user_id"], best_first("rating"), n)
-    return ranked.select("user_id", "rank", "group_id", "movie_id", "title", "rating")
+def _highest_ratings(ratings: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's highest rating per movie, partitioned by user.
+
+    Repeats are combined first, so no user has more rows than there are movies.
+    """
+    highest = ratings.groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating"))
+    by_user = highest.repartition(task_count(ratings.sparkSession), "user_id")
+    return by_user.join(members.select("user_id", "group_id"), "user_id")
+
+
+def top_rated(ratings: DataFrame, members: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    """Each member's ``n`` best-rated catalogue movies; one rated often counts at its highest."""
+    listed = lookup(ratings, movies.select("movie_id"), "movie_id", "left_semi")
+    ranked = top_n(_highest_ratings(listed, members), ["user_id"], best_first("rating"), n)
+    titled = ranked.join(movies, "movie_id")
+    return titled.select("user_id", "rank", "group_id", "movie_id", "title", "rating")
 
 
-def _matrix_cells(history: DataFrame) -> DataFrame:
-    titled = history.where(F.col("title").isNotNull())
+def _matrix_cells(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
+    titles = movies.select("movie_id", "title").dropna()
+    titled = lookup(_highest_ratings(ratings, members), titles, "movie_id", like=ratings)
     return titled.groupBy("user_id", "group_id", "title").agg(F.max("rating").alias("stars"))
 
 
-def sparse_matrix(history: DataFrame) -> DataFrame:
+def sparse_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
     """Every group's user-by-title matrix as one row per user, without the unrated cells.
 
     ``titles`` is sorted and ``stars`` holds the user's highest rating of each, so a row is never
     longer than the catalogue. ``n_columns`` counts the titles of the whole group.
     """
-    cells = _matrix_cells(history)
+    cells = _matrix_cells(ratings, members, movies)
     rows = cells.groupBy("user_id", "group_id").agg(
         F.sort_array(F.collect_list(F.struct("title", "stars"))).alias("cells")
     )
-    widths = history.groupBy("group_id").agg(F.count_distinct("title").alias("n_columns"))
-    return lookup(rows, widths, "group_id", like=history).select(
+    widths = cells.groupBy("group_id").agg(F.count_distinct("title").alias("n_columns"))
+    # Widths are brought to the users, so that the long rows are not shuffled again.
+    own_width = lookup(members.select("user_id", "group_id"), widths, "group_id").drop("group_id")
+    return rows.join(own_width, "user_id").select(
         "user_id",
         "group_id",
         F.col("cells.title").alias("titles"),
@@ -79,13 +97,16 @@ def sparse_matrix(history: DataFrame) -> DataFrame:
     )
 
 
-def wide_matrix(history: DataFrame, group_id: int) -> DataFrame:
+def wide_matrix(
+    ratings: DataFrame, members: DataFrame, movies: DataFrame, group_id: int
+) -> DataFrame:
     """One group's matrix with a row per user and a column per title, null where unrated.
 
-    Spark refuses more titles than ``spark.sql.pivotMaxValues``; ``sparse_matrix`` has no limit.
+    More titles than ``spark.sql.pivotMaxValues`` are refused; ``sparse_matrix`` has no limit.
     """
-    cells = _matrix_cells(history.where(F.col("group_id") == group_id))
-    most = int(history.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    chosen = members.where(F.col("group_id") == group_id)
+    cells = _matrix_cells(rows_of_users(ratings, chosen), chosen, movies)
+    most = int(ratings.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     titles = sorted(row.title for row in cells.select("title").distinct().take(most + 1))
     if len(titles) > most:
         raise ValueError(f"group {group_id} rated more than {most} titles; use the sparse matrix")

@@ -9,7 +9,7 @@ Inputs are read more than once, so checkpoint those that are costly. Keys must n
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,27 +64,51 @@ def fractional_rank(rows: DataFrame, by: Sequence[str], value: str, name: str) -
     return salted.select(*rows.columns, (F.col("_rows_before") + place).alias(name))
 
 
-def sorted_positions(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, from 0 in ``order``, and ``n_rows``, within each key or the whole table.
+def sorted_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in the whole table, from 0 in ``order``, and ``n_rows``.
 
     The first column of ``order`` must be numeric, and no value of it very frequent.
     """
-    hot = find_hot_keys(rows, by)
-    numbered = _number_bands(_quantile_bands(rows, hot, order[0]), hot, order)
-    return numbered.select(*rows.columns, "position", "n_rows")
+    whole = find_hot_keys(rows, [])
+    banded = _with_band_sizes(_quantile_bands(rows, whole, order[0]), whole)
+    return _number_bands(banded, whole, order).select(*rows.columns, "position", "n_rows")
 
 
 def shuffled_positions(
-    rows: DataFrame, identity: Sequence[str], seed: int, purpose: str, by: Sequence[str] = ()
+    rows: DataFrame, identity: Sequence[str], seed: int, purpose: str
 ) -> DataFrame:
     """Like ``sorted_positions``, in a random order fixed by the seed and the rows' identity."""
-    hot = find_hot_keys(rows, by)
-    drawn = rows.withColumn("_draw", random_draw(seed, purpose, *identity))
-    banded = drawn.withColumn("_band", (F.col("_draw") * hot.n_pieces).cast("int"))
-    numbered = _number_bands(banded, hot, ["_draw", *identity])
+    whole = find_hot_keys(rows, [])
+    banded = _with_band_sizes(_random_bands(rows, whole, identity, seed, purpose), whole)
+    numbered = _number_bands(banded, whole, ["_draw", *identity])
     return numbered.select(*rows.columns, "position", "n_rows")
 
 
+def shuffled_parts(
+    rows: DataFrame,
+    identity: Sequence[str],
+    seed: int,
+    name: str,
+    part_of: Callable[[Column, Column], Column],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Shuffle each key, or the whole table, and cut it into a few parts of exact sizes.
+
+    The new column ``name`` is ``part_of(position, n_rows)``, which must give each part one run
+    of positions. A band that lies within a single part is labelled where it is, so of a hot key
+    only the few bands around the cuts are shuffled and sorted.
+    """
+    hot = find_hot_keys(rows, by)
+    banded = _with_band_sizes(_random_bands(rows, hot, identity, seed, name), hot)
+    before, n_rows = F.col("_rows_before"), F.col("_key_rows")
+    first, last = part_of(before, n_rows), part_of(before + F.col("_band_rows") - 1, n_rows)
+    is_settled = n_rows.isNotNull() & (first == last)
+    numbered = _number_bands(banded.where(~is_settled), hot, ["_draw", *identity])
+    exact = part_of(F.col("position"), F.col("n_rows"))
+    settled = banded.where(is_settled).select(*rows.columns, first.alias(name))
+    return settled.union(numbered.select(*rows.columns, exact))
+
+
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy_no``, from 0, which tells identical rows apart whatever their order."""
     counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
@@ -99,10 +123,24 @@ def number_copies(rows: DataFrame) -> DataFrame:
     return one_run.unionByName(many_runs).select(*rows.columns, copy_no.alias("copy_no"))
 
 
+def _doubles(values: Iterable[float]) -> Column:
+    """An array literal made in one call to the JVM, where ``lit`` takes several per value."""
+    texts = ", ".join(f"'{value}'" for value in values)
+    return F.expr(f"CAST(array({texts}) AS array<double>)")
+
+
 def _key_schema(hot: HotKeys, columns: str) -> str:
     return "".join(f"{key} bigint, " for key in hot.keys) + columns
 
 
+def _random_bands(
+    rows: DataFrame, hot: HotKeys, identity: Sequence[str], seed: int, purpose: str
+) -> DataFrame:
+    """Add a uniform ``_draw`` and its ``_band``, for which no cut points need to be sought."""
+    drawn = rows.withColumn("_draw", random_draw(seed, purpose, *identity))
+    return drawn.withColumn("_band", (F.col("_draw") * hot.n_pieces).cast("int"))
+
+
 def _quantile_bands(rows: DataFrame, hot: HotKeys, value: str) -> DataFrame:
     """Add ``_band``: even between two cut points of the row's key, odd exactly on one.
 
@@ -111,7 +149,7 @@ def _quantile_bands(rows: DataFrame, hot: HotKeys, value: str) -> DataFrame:
     if not hot:
         return rows.withColumn("_band", F.lit(0))
     most = max(hot.pieces.values())
-    shares = F.expr(f"array({', '.join(f'{i / most}d' for i in range(most))})")
+    shares = _doubles(i / most for i in range(most))
     quantiles = (
         rows.where(hot.is_hot)
         .groupBy(*hot.keys, hot.n_pieces.alias("_pieces"))
@@ -119,16 +157,14 @@ def _quantile_bands(rows: DataFrame, hot: HotKeys, value: str) -> DataFrame:
         .collect()
     )
     cuts = [
-        (*key, pieces, sorted({points[i * most // pieces] for i in range(1, pieces)}))
+        (*key, sorted({points[i * most // pieces] for i in range(1, pieces)}))
         for *key, pieces, points in quantiles
     ]
     if hot.keys:
-        schema = _key_schema(hot, "_pieces int, _cuts array<double>")
-        table = literal_table(rows.sparkSession, cuts, schema)
+        table = literal_table(rows.sparkSession, cuts, _key_schema(hot, "_cuts array<double>"))
         searched = rows.join(F.broadcast(table), list(hot.keys), "left")
     else:
-        only = cuts[0][-1] if cuts else []
-        searched = rows.withColumn("_cuts", F.lit(only).cast("array<double>"))
+        searched = rows.withColumn("_cuts", _doubles(cuts[0][-1] if cuts else []))
 
     # A binary search for the number of cut points below the value.
     below = F.col("_below")
@@ -165,7 +201,7 @@ def _number_bands(banded: DataFrame, hot: HotKeys, order: Sequence[str]) -> Data
     window = Window.partitionBy(*hot.keys, "_band").orderBy(*order)
     whole_band = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_rows = F.coalesce("_key_rows", F.count("*").over(whole_band))
-    return _with_band_sizes(banded, hot).withColumns(
+    return banded.withColumns(
         {
             "position": F.col("_rows_before") + F.row_number().over(window) - 1,
             "n_rows": n_rows if hot.keys else F.col("_key_rows"),

@@ -20,6 +20,8 @@ _MIN_HOT_ROWS = 50_000
 
 # A hot key is cut into pieces this many times smaller than a task's fair share of the rows.
 _PIECES_PER_TASK = 4
+# With few tasks, smaller pieces even out hash collisions. The upper bound keeps lists short.
+_MIN_TASKS, _MAX_TASKS = 32, 8_192
 # Keys are counted in a sample that shows the smallest hot key about this many times.
 _SIGHTINGS = 400
 
@@ -64,7 +66,7 @@ def find_hot_keys(
     Without key columns the whole table is one hot key. Counts are exact if ``min_rows`` is 0.
     """
     spark = rows.sparkSession
-    n_pieces = _PIECES_PER_TASK * (n_tasks or task_count(spark))
+    n_pieces = _PIECES_PER_TASK * (n_tasks or min(max(task_count(spark), _MIN_TASKS), _MAX_TASKS))
     if not keys:
         return HotKeys(keys, {0: n_pieces})
     if min_rows is None:
@@ -105,7 +107,8 @@ def lookup(
     if not hot:
         return rows.join(table, key, how)
     # The partition number also separates identical rows, and a retried task gets the same one.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.n_pieces)
+    ids = [name for name in rows.columns if name.endswith("_id")]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), hot.n_pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_pieces - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 

@@ -18,6 +18,7 @@ from couchvote.defaults import LIST_LENGTH, SCORE_DECIMALS
 from couchvote.functions.columns import on_scale
 from couchvote.operators.ranking import best_first, fractional_rank, top_n
 from couchvote.operators.skew import lookup
+from couchvote.runtime import task_count
 
 AVERAGE = "average"
 ADDITIVE_UTILITARIAN = "additive_utilitarian"
@@ -97,6 +98,9 @@ def best_per_strategy(
 ) -> DataFrame:
     """Rank rows that hold one score column per strategy into one list per group and strategy."""
     others = [name for name in scores.columns if name not in strategies]
+    if len(strategies) > 1:
+        # One shuffle of a row per movie, which bounds a group, instead of one per strategy.
+        scores = scores.repartition(task_count(scores.sparkSession), key)
     stacked = scores.unpivot(others, list(strategies), "strategy", "score")
     ranked = top_n(stacked, [key, "strategy"], best_first(), n)
     return ranked.select(key, "strategy", "rank", "movie_id", "score")

@@ -8,25 +8,29 @@ from couchvote.operators.audit import audit_ratings
 from couchvote.sources.inputs import Inputs
 
 
+def _ratings_members_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    inputs = Inputs(spark, data_dir)
+    return inputs.valid_ratings(), inputs.members(), inputs.table("movies")
+
+
 def group_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every valid rating that a group member gave a catalogue movie, with its title."""
-    inputs = Inputs(spark, data_dir)
-    return profiles.titled_history(inputs.valid_ratings(), inputs.members(), inputs.table("movies"))
+    return profiles.titled_history(*_ratings_members_movies(spark, data_dir))
 
 
 def group_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all groups' user-by-title matrices, leaving out the unrated cells."""
-    return profiles.sparse_matrix(group_rating_history(spark, data_dir))
+    return profiles.sparse_matrix(*_ratings_members_movies(spark, data_dir))
 
 
 def wide_rating_matrix(spark: SparkSession, data_dir: str, group_id: int) -> DataFrame:
     """Show one group's user-by-title matrix with a column per title."""
-    return profiles.wide_matrix(group_rating_history(spark, data_dir), group_id)
+    return profiles.wide_matrix(*_ratings_members_movies(spark, data_dir), group_id)
 
 
 def top_rated_per_member(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show the titles that each group member rated best."""
-    return profiles.top_rated(group_rating_history(spark, data_dir), n)
+    return profiles.top_rated(*_ratings_members_movies(spark, data_dir), n)
 
 
 def group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from couchvote.defaults import LIKE_THRESHOLD, LIST_LENGTH, MIN_LIKES, SEED
 from couchvote.operators import evaluation
+from couchvote.operators.strategies import merge_estimates
 from couchvote.plans.strategies import aggregate_all_strategies, delivered_estimates
 from couchvote.sources.inputs import Inputs
 
 
+def _lists_and_rows(inputs: Inputs, k: int) -> tuple[DataFrame, DataFrame]:
+    rows = delivered_estimates(inputs, reread=True)
+    return merge_estimates(rows, n=k), rows
+
+
 def group_relevant_movies(
     spark: SparkSession,
     data_dir: str,
@@ -29,16 +35,17 @@ def strategy_precision(
     min_ratings: int = MIN_LIKES,
 ) -> DataFrame:
     """Compare the strategies by their mean precision at ``k`` over all groups."""
-    lists = aggregate_all_strategies(spark, data_dir, n=k)
-    relevant = group_relevant_movies(spark, data_dir, threshold, min_ratings)
-    return evaluation.strategy_precision(lists, relevant, Inputs(spark, data_dir).members(), k)
+    inputs = Inputs(spark, data_dir)
+    lists, rows = _lists_and_rows(inputs, k)
+    relevant = evaluation.relevant_movies(rows, threshold, min_ratings)
+    return evaluation.strategy_precision(lists, relevant, inputs.members(), k)
 
 
 def strategy_hits_per_group(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Show for every group and strategy which of the listed movies were relevant."""
-    lists = aggregate_all_strategies(spark, data_dir, n=k)
-    relevant = group_relevant_movies(spark, data_dir)
-    return evaluation.hits_per_group(lists, relevant, Inputs(spark, data_dir).members(), k)
+    inputs = Inputs(spark, data_dir)
+    lists, rows = _lists_and_rows(inputs, k)
+    return evaluation.hits_per_group(lists, evaluation.relevant_movies(rows), inputs.members(), k)
 
 
 def strategy_precision_intervals(
@@ -63,16 +70,14 @@ def precision_parameter_sweep(
 ) -> DataFrame:
     """Show how precision depends on list length and relevance rule, from one set of lists."""
     inputs = Inputs(spark, data_dir)
-    lists = aggregate_all_strategies(spark, data_dir, n=max(lengths))
-    return evaluation.precision_sweep(
-        lists, delivered_estimates(inputs), inputs.members(), lengths, thresholds, minimums
-    )
+    lists, rows = _lists_and_rows(inputs, max(lengths))
+    return evaluation.precision_sweep(lists, rows, inputs.members(), lengths, thresholds, minimums)
 
 
 def strategy_ranking_quality(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Judge the strategies by recall and by how early they list relevant movies."""
-    lists = aggregate_all_strategies(spark, data_dir, n=k)
-    return evaluation.ranking_quality(lists, group_relevant_movies(spark, data_dir), k)
+    lists, rows = _lists_and_rows(Inputs(spark, data_dir), k)
+    return evaluation.ranking_quality(lists, evaluation.relevant_movies(rows), k)
 
 
 def strategy_list_overlap(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from couchvote.defaults import N_FOLDS, SEED, TRIAL_TEST_SIZE
 from couchvote.operators.profiles import group_means, with_groups
 from couchvote.operators.splits import fold_split, holdout_split
+from couchvote.runtime import materialize
 from couchvote.sources.inputs import Inputs
 
 
@@ -13,7 +14,7 @@ def holdout_split_profiles(
 ) -> DataFrame:
     """Mark an exact share of all group profile rows as test rows."""
     inputs = Inputs(spark, data_dir)
-    profiles = group_means(inputs.valid_ratings(), inputs.members())
+    profiles = materialize(group_means(inputs.valid_ratings(), inputs.members()))
     return holdout_split(profiles, test_size, seed, key=["group_id", "movie_id"])
 
 

@@ -15,23 +15,31 @@ from couchvote.operators.strategies import (
     MULTIPLICATIVE,
     STRATEGIES,
     borda_points,
+    check_strategies,
     fairness_picks,
     member_estimates,
     merge_estimates,
 )
+from couchvote.runtime import is_small, materialize
 from couchvote.sources.inputs import Inputs
 
 
-def delivered_estimates(inputs: Inputs) -> DataFrame:
-    """The usable rows of ``member_predictions``, with each user's group and place in it."""
-    return member_estimates(inputs.table("member_predictions"), inputs.members())
+def delivered_estimates(inputs: Inputs, reread: bool = False) -> DataFrame:
+    """The usable rows of ``member_predictions``, with each user's group and place in it.
+
+    Rows that will be ``reread`` are stored first, unless joining them again needs no shuffle.
+    """
+    members = inputs.members()
+    rows = member_estimates(inputs.table("member_predictions"), members)
+    return materialize(rows) if reread and not is_small(members) else rows
 
 
 def aggregate_all_strategies(
     spark: SparkSession, data_dir: str, strategies: Sequence[str] = STRATEGIES, n: int = LIST_LENGTH
 ) -> DataFrame:
     """Build every group's list under each of the named strategies in one run."""
-    return merge_estimates(delivered_estimates(Inputs(spark, data_dir)), strategies, n)
+    rows = delivered_estimates(Inputs(spark, data_dir), BORDA_COUNT in check_strategies(strategies))
+    return merge_estimates(rows, strategies, n)
 
 
 def strategy_average(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
@@ -77,5 +85,5 @@ def strategy_fairness(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH)
 
 def member_borda_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn estimates into ranks per member, which puts generous and harsh members on a par."""
-    points = borda_points(delivered_estimates(Inputs(spark, data_dir)))
+    points = borda_points(delivered_estimates(Inputs(spark, data_dir), reread=True))
     return points.select("group_id", "user_id", "movie_id", "est", "points")

@@ -213,7 +213,8 @@ class MatrixRecommender(Recommender):
             .agg(F.collect_list(F.struct("strategy", "movies")).alias("lists"))
         )
         member = ["group_id", "user_id"]
-        rows = self._with_vectors(lookup(members.select(member), per_group, "group_id"), member)
+        served = lookup(members.select(member), per_group, "group_id")
+        rows = self._with_vectors(served, member, members)
         columns = "strategy string, listed double, best double"
         return (
             self.tiles.sweep(rows, kernels.list_values, member, columns)
@@ -226,9 +227,14 @@ class MatrixRecommender(Recommender):
             )
         )
 
-    def _with_vectors(self, subjects: DataFrame, by: Sequence[str]) -> DataFrame:
-        rows = self.model.with_vectors(subjects, self.model.subject)
-        return rows.repartition(task_count(subjects.sparkSession), *by)
+    def _with_vectors(
+        self, subjects: DataFrame, by: Sequence[str], like: DataFrame | None = None
+    ) -> DataFrame:
+        """Deal distinct rows out to all tasks while they are narrow, then add their vectors."""
+        if like is None and len(subjects.columns) > 1:
+            like = subjects
+        dealt = subjects.repartition(task_count(subjects.sparkSession), *by)
+        return self.model.with_vectors(dealt, self.model.subject, like)
 
     def _contenders(
         self, members: DataFrame, strategies: Sequence[str], key: str, seen: DataFrame | None
@@ -263,7 +269,8 @@ class MatrixRecommender(Recommender):
         )
         in_order = F.sort_array(F.collect_list(F.struct("user_id", "vector")))
         shards = (
-            self._with_vectors(sharded, [key, "shard"])
+            self._with_vectors(sharded, [key, "shard"], members)
+            .repartition(task_count(spark), key, "shard")
             .groupBy(sharded.drop("user_id").columns)
             .agg(in_order["vector"].alias("vectors"), F.count("*").alias("n_members"))
         )

@@ -77,7 +77,7 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     reader = spark.read.schema(layout.schema).options(header=True, encoding="UTF-8", **DIALECT)
     if has_text:
         # With a null marker that no text uses, an empty field is null and a quoted "" is empty.
-        reader = reader.options(multiLine=True, nullValue="￿")
+        reader = reader.options(multiLine=True, nullValue="\uffff")
     return reader.csv(latest.path if latest else path)
 
 

@@ -16,6 +16,20 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def _split(record: Column, layout: Layout) -> Column:
+    """A well-formed record as a struct of texts, null where a field is empty."""
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in layout.names), DIALECT)
+
+    def cut_out(place: int) -> Column:
+        field = F.regexp_extract(record, rf"\A(?:{_FIELD},){{{place}}}({_FIELD})", 1)
+        inner = F.regexp_replace(field, r'\A"|"\z', "")
+        return F.nullif(F.replace(inner, F.lit('""'), F.lit('"')), F.lit(""))
+
+    # Spark's parser takes NUL and U+FFFF for markers of its own and would lose them.
+    exact = F.struct(*(cut_out(place).alias(name) for place, name in enumerate(layout.names)))
+    return F.when(record.rlike(r"[\x00\uFFFF]"), exact).otherwise(parsed)
+
+
 def _is_bad(field: Field, text: Column) -> Column:
     fits = F.lit(True) if field.pattern is None else _matches(text, field.pattern)
     if field.bounds:
@@ -32,11 +46,10 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     body = lines.where((F.col("file_kind") == layout.kind) & (F.col("line_no") != 1))
     record = F.col("record")
-    as_text = ", ".join(f"{name} string" for name in layout.names)
     split = (
         spread(body)
         .withColumn("record", F.regexp_replace("line_text", r"\r\z", ""))
-        .withColumn("values", F.from_csv(record, as_text, DIALECT))
+        .withColumn("values", _split(record, layout))
     )
     values = {field: F.col("values")[field.name] for field in layout.fields}
     n_commas = len(layout.fields) - 1

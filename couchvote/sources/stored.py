@@ -17,8 +17,8 @@ class StoredTable:
     """A table made of its newest snapshot and the revisions appended since."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.folder = RevisionFolder(spark, path)
+        self._reader = spark.read
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -48,7 +48,10 @@ class StoredTable:
 
     def _commit(self, label: str, rows: DataFrame) -> None:
         def write(revision: Revision) -> None:
-            rows.withColumn(_REVISION, F.lit(revision.number)).write.parquet(revision.path)
+            stamped = rows.withColumn(_REVISION, F.lit(revision.number))
+            stamped.write.parquet(revision.path)
+            # Knowing the schema saves each later read the job that infers it.
+            self._reader.schema(stamped.schema)
 
         self.folder.commit(label, write)
 
@@ -63,7 +66,7 @@ class StoredTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             raise FileNotFoundError(f"no such rows have been committed at {self.folder.path}")
-        return self.spark.read.parquet(*paths)
+        return self._reader.parquet(*paths)
 
 
 class KeyedTable(StoredTable):

@@ -24,10 +24,10 @@ TITLES = [
     "Same",
     "Same",
     "same",
-    "Café",
-    "Café",
+    "Caf\u00e9",
+    "Caf\u00e9",
     "\U0001f3ac Take Two",
-    "Ａ wide",
+    "\uff21 wide",
     None,
     "",
     "#1 `dotted.name`",
@@ -35,7 +35,7 @@ TITLES = [
 GENRES = ["Drama|Comedy", "Drama|Drama", "", None, "|Horror||", " Drama", "Comedy"]
 
 RATING_LINES = [
-    "﻿userId,movieId,rating,timestamp",
+    "\ufeffuserId,movieId,rating,timestamp",
     "1,100,4.5,17",
     "1,100,4.5,17",
     '"2","101","3","18"\r',
@@ -52,7 +52,7 @@ RATING_LINES = [
     " 1,100,4.5,17",
     "12.0,100,4.5,17",
     "-1,100,4.5,17",
-    "١,100,4.5,17",
+    "\u0661,100,4.5,17",
     "1234567890123456789,100,4.5,17",
     '1,"100,4.5,17',
     '1,1"00,4.5,17',

@@ -1,20 +1,27 @@
 """Building small tables and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from couchvote.models.factor_model import FactorModel
 from couchvote.operators.skew import MIN_HOT_ROWS_SETTING
 from couchvote.serving.recommender import SHARD_SIZE_SETTING
 from couchvote.serving.tiles import MAX_BLOCK_BYTES_SETTING
+from couchvote.sources.folders import RevisionFolder
 from couchvote.sources.inputs import SCHEMAS
 
 # Nothing fits a broadcast, a few rows make a key hot, and Arrow batches are tiny.
@@ -107,3 +114,58 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) ->
     columns, rows = run_sql(folder, statement)
     assert result.columns == columns
     assert_same_rows(result, rows)
+
+
+class LocalModel(NamedTuple):
+    """A factor model in memory, each vector starting with the bias, for brute-force answers."""
+
+    mean: float
+    subjects: dict[int, np.ndarray]
+    movies: dict[int, np.ndarray]
+    zeros: np.ndarray
+
+    @staticmethod
+    def of(model: FactorModel) -> "LocalModel":
+        subjects, movies = (
+            {row[0]: np.array([row.bias, *row.factors]) for row in table.collect()}
+            for table in (model.subjects, model.movies)
+        )
+        return LocalModel(model.global_mean, subjects, movies, np.zeros(model.n_factors + 1))
+
+    def estimates(self, subjects: Sequence[int], movies: Sequence[int]) -> np.ndarray:
+        own = np.array([self.subjects.get(subject, self.zeros) for subject in subjects])
+        other = np.array([self.movies.get(movie, self.zeros) for movie in movies])
+        return np.clip(self.mean + own[:, :1] + other[:, 0] + own[:, 1:] @ other[:, 1:].T, 0.5, 5)
+
+
+def best_ten(movies: Sequence[int], scores: Sequence[float]) -> list[tuple]:
+    """Rank, movie and score of the ten best movies."""
+    ordered = sorted(zip(movies, scores, strict=True), key=lambda entry: (-entry[1], entry[0]))
+    return [(rank, *entry) for rank, entry in enumerate(ordered[:10], 1)]
+
+
+def members_by_group(folder: str | Path) -> dict[int, list[int]]:
+    members = defaultdict(list)
+    for user, group, _ in read_table(folder, "user_groups"):
+        members[group].append(user)
+    return members
+
+
+class Stopped(Exception):
+    """Stands in for a run that is killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Stop the run when its ``number``-th write is on disk but not yet committed."""
+    commit, calls = RevisionFolder.commit, count(1)
+
+    def stopping_commit(folder, label, write):
+        def write_and_stop(revision):
+            write(revision)
+            raise Stopped
+
+        return commit(folder, label, write_and_stop if next(calls) == number else write)
+
+    with patch.object(RevisionFolder, "commit", stopping_commit):
+        yield
