@@ -90,8 +90,8 @@ def histogram_ranks(values: np.ndarray, tolerance: float) -> np.ndarray:
     """``fractional_ranks`` without sorting, off by at most ``tolerance`` times the row length.
 
     Cells take the mean place of their bin in the row's histogram, so the error is below half
-    the bin's count. The two extremes, where clipped values pile up, get a bin each. A row with
-    any other bin too full for the tolerance is ranked exactly.
+    the bin's count. The two extremes, where clipped values pile up, get a bin each. Only the
+    cells of any other bin that is too full for the tolerance are sorted.
     """
     n_rows, width = values.shape
     n_inner = int(4 / tolerance)
@@ -101,8 +101,14 @@ def histogram_ranks(values: np.ndarray, tolerance: float) -> np.ndarray:
     bins[values == high] = n_inner + 1
     bins += (n_inner + 2) * np.arange(n_rows)[:, None]
     counts = np.bincount(bins.ravel(), minlength=n_rows * (n_inner + 2)).reshape(n_rows, -1)
-    places = (counts.cumsum(axis=1) - (counts - 1) / 2).ravel()[bins]
-    crowded = (counts[:, 1:-1].max(axis=1) - 1) / 2 > tolerance * width
-    if crowded.any():
-        places[crowded] = fractional_ranks(values[crowded])
+    places = (counts.cumsum(axis=1) - (counts - 1) / 2).take(bins)
+
+    is_full = (counts - 1) / 2 > tolerance * width
+    is_full[:, [0, -1]] = False
+    crowded = np.flatnonzero(is_full.take(bins))
+    if len(crowded):
+        # Complex numbers sort by their real part first: here by bin, and then by value.
+        by_bin = bins.take(crowded)
+        rough, exact = fractional_ranks(np.array([by_bin, by_bin + 1j * values.take(crowded)]))
+        places.flat[crowded] += exact - rough
     return places

@@ -1,28 +1,17 @@
 """What the exact jobs in ``list_quality`` return, in SQL."""
 
-from couchvote.plans.shared_sql import DELIVERED_ESTIMATES, STRATEGY_LISTS
+from couchvote.plans.shared_sql import (
+    DELIVERED_ESTIMATES,
+    HITS,
+    PRECISION_PER_STRATEGY,
+    STRATEGY_LISTS,
+)
 
-_WITH_HITS = f"""
-WITH {DELIVERED_ESTIMATES}, {STRATEGY_LISTS},
-strategies(strategy) AS (
-    VALUES ('average'), ('additive_utilitarian'), ('multiplicative'), ('least_misery'),
-        ('highest_frequency'), ('borda_count'), ('fairness')),
-sizes AS (SELECT group_id, count(*) AS n_members FROM user_groups GROUP BY group_id),
-relevant AS (
-    SELECT group_id, movie_id, count(*) AS n_liked FROM estimates
-    WHERE rating >= 3 AND NOT isnan(rating) GROUP BY group_id, movie_id HAVING count(*) >= 2),
-wanted AS (SELECT group_id, count(*) AS n_relevant FROM relevant GROUP BY group_id),
-entries AS (SELECT group_id, strategy, movie_id, min(rank) AS rank FROM lists GROUP BY ALL),
-found AS (SELECT * FROM entries SEMI JOIN relevant USING (group_id, movie_id))"""
+_WITH_HITS = f"WITH {DELIVERED_ESTIMATES}, {STRATEGY_LISTS}, {HITS}"
 
 RELEVANT_MOVIES = f"{_WITH_HITS} SELECT * FROM relevant"
 
-STRATEGY_PRECISION = f"""
-{_WITH_HITS}
-SELECT strategy, count(movie_id) AS hits, (SELECT count(*) FROM sizes) AS n_groups,
-    count(movie_id) / (SELECT 10 * count(*) FROM sizes) AS precision_at_k
-FROM strategies LEFT JOIN found USING (strategy) GROUP BY strategy
-"""
+STRATEGY_PRECISION = f"{_WITH_HITS}, {PRECISION_PER_STRATEGY} SELECT * FROM precisions"
 
 HITS_PER_GROUP = f"""
 {_WITH_HITS}

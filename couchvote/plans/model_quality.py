@@ -6,12 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couchvote.defaults import GROUP_LIKE_THRESHOLD, LIST_LENGTH
+from couchvote.defaults import GROUP_LIKE_THRESHOLD, LIKE_THRESHOLD, LIST_LENGTH, MIN_LIKES
 from couchvote.models.movie_mean import MovieMeanModel
 from couchvote.operators import evaluation
 from couchvote.operators.catalog import exposure
 from couchvote.operators.profiles import group_means
-from couchvote.operators.strategies import AVERAGE, LEAST_MISERY, STRATEGIES
+from couchvote.operators.strategies import (
+    AVERAGE,
+    LEAST_MISERY,
+    STRATEGIES,
+    member_estimates,
+    merge_estimates,
+)
 from couchvote.runtime import materialize
 from couchvote.serving.recommender import MatrixRecommender, recommender
 from couchvote.sources.inputs import Inputs
@@ -47,6 +53,22 @@ def approx_error_quantiles(
     return evaluation.error_quantiles(scored, "batch_no", percents)
 
 
+def member_model_precision(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = LIST_LENGTH,
+    threshold: float = LIKE_THRESHOLD,
+    min_ratings: int = MIN_LIKES,
+) -> DataFrame:
+    """Judge the member model on new ratings as training did: by each strategy's precision."""
+    inputs = Inputs(spark, data_dir)
+    updates, members = inputs.valid_ratings("rating_updates"), inputs.members()
+    scored = _scored_updates(inputs).select("user_id", "movie_id", "rating", "est")
+    rows = materialize(member_estimates(scored, members, like=updates))
+    relevant = evaluation.relevant_movies(rows, threshold, min_ratings)
+    return evaluation.strategy_precision(merge_estimates(rows, n=k), relevant, members, k)
+
+
 def group_model_precision(
     spark: SparkSession,
     data_dir: str,

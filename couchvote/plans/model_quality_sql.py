@@ -7,8 +7,10 @@ from couchvote.plans.shared_sql import (
     GROUP_ESTIMATES,
     GROUP_MODEL,
     GROUP_MODEL_LISTS,
+    HITS,
     MEMBER_ESTIMATES,
     MEMBER_MODEL,
+    PRECISION_PER_STRATEGY,
     SCORED_UPDATES,
     STRATEGY_LISTS,
     VALID_RATINGS,
@@ -55,6 +57,13 @@ SELECT coalesce(name, 'all') AS cold_case, count(*) AS n_rows, avg(error * error
 FROM cases GROUP BY ROLLUP (name)
 """
 
+MEMBER_MODEL_PRECISION = f"""
+WITH {SCORED_UPDATES},
+estimates AS (SELECT * FROM scored_updates JOIN user_groups USING (user_id)),
+{STRATEGY_LISTS}, {HITS}, {PRECISION_PER_STRATEGY}
+SELECT * FROM precisions
+"""
+
 GROUP_MODEL_PRECISION = f"""
 {_WITH_JUDGED_ROWS}
 SELECT count(DISTINCT group_id) AS n_groups, count(*) FILTER (is_hit) AS hits,

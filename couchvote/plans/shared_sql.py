@@ -92,6 +92,24 @@ rankings AS (
     SELECT group_id, 'fairness', rank, movie_id, score FROM fair_picks),
 lists AS (SELECT * FROM rankings WHERE rank <= 10)"""
 
+# Needs STRATEGY_LISTS. `found` holds the first entry of each relevant movie on each list.
+HITS = """strategies(strategy) AS (
+    VALUES ('average'), ('additive_utilitarian'), ('multiplicative'), ('least_misery'),
+        ('highest_frequency'), ('borda_count'), ('fairness')),
+sizes AS (SELECT group_id, count(*) AS n_members FROM user_groups GROUP BY group_id),
+relevant AS (
+    SELECT group_id, movie_id, count(*) AS n_liked FROM estimates
+    WHERE rating >= 3 AND NOT isnan(rating) GROUP BY group_id, movie_id HAVING count(*) >= 2),
+wanted AS (SELECT group_id, count(*) AS n_relevant FROM relevant GROUP BY group_id),
+entries AS (SELECT group_id, strategy, movie_id, min(rank) AS rank FROM lists GROUP BY ALL),
+found AS (SELECT * FROM entries SEMI JOIN relevant USING (group_id, movie_id))"""
+
+# Needs HITS.
+PRECISION_PER_STRATEGY = """precisions AS (
+    SELECT strategy, count(movie_id) AS hits, (SELECT count(*) FROM sizes) AS n_groups,
+        count(movie_id) / (SELECT nullif(10 * count(*), 0) FROM sizes) AS precision_at_k
+    FROM strategies LEFT JOIN found USING (strategy) GROUP BY strategy)"""
+
 # Needs VALID_RATINGS.
 DAMPED_BIASES = """overall AS (SELECT avg(rating) AS global_mean FROM valid_ratings),
 movie_biases AS (

@@ -4,15 +4,20 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings; they suit long runs and large streaming state.
@@ -102,6 +107,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps side by side, so that one fills the cores the other leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that is heavy on computation and must not be coalesced by size."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

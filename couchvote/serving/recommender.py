@@ -141,7 +141,7 @@ class Recommender:
             is_wanted, by = F.col("strategy") == F.col("wanted"), [*by, "wanted"]
         rows = self.estimates(members)
         if BORDA_COUNT in strategies:
-            rows = borda_points(rows, key)
+            rows = borda_points(checkpoint(rows), key)
         scores = rows.groupBy(by).agg(*map(strategy_score, strategies))
         if seen is not None:
             scores = scores.join(seen, seen.columns, "left_anti")

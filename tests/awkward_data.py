@@ -25,7 +25,7 @@ TITLES = [
     "Same",
     "same",
     "Caf\u00e9",
-    "Caf\u00e9",
+    "Cafe\u0301",
     "\U0001f3ac Take Two",
     "\uff21 wide",
     None,

@@ -46,7 +46,7 @@ def test_files_from_other_tools_are_read(spark, tmp_path):
 def test_random_catalogue_lines_parse_like_a_strict_reader(spark):
     # The lines are random strings of troublesome characters, made up for this test.
     rng = random.Random(4)
-    alphabet = ['"', '"', '""', ",", "\\", " ", "\t", "\r", "\0", "a", "#", "\ufeff", " ", "\u00e9"]
+    alphabet = ['"', '"', '""', *",\\ \t\ra#\0\ufeff\uffff\u2028\u00e9"]
 
     def field() -> str:
         text = "".join(rng.choices(alphabet, k=rng.randint(0, 4)))
