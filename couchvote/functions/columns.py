@@ -65,6 +65,16 @@ def whole_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def hash_bucket(n_buckets: Column | int, *identity: str) -> Column:
+    """A bucket number from 0 that depends on nothing but the given columns."""
+    return F.pmod(F.xxhash64(*identity), F.lit(n_buckets)).cast("int")
+
+
+def every_bucket(n_buckets: Column | int) -> Column:
+    """Repeats the row once for each bucket number."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
+
+
 def random_draw(seed: int, purpose: str, *identity: str) -> Column:
     """A uniform number in [0, 1) that depends on nothing but the seed and the row's identity.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couchvote.defaults import LIST_LENGTH
+from couchvote.operators.skew import lookup
 from couchvote.runtime import materialize
 from couchvote.serving.recommender import Recommender
 from couchvote.sources.stored import KeyedTable
@@ -35,7 +36,8 @@ class UnseenLists:
         stale = materialize(hit.select("group_id").distinct())
         n_stale = stale.count()
         if n_stale:
-            entries = self.ranker.best_movies(stale, self.n, seen)
+            seen_by_stale = lookup(seen, stale, "group_id", "left_semi")
+            entries = self.ranker.best_movies(stale, self.n, seen_by_stale)
             before = self.read().select(*_PAIR, F.col("rank").alias("previous_rank"))
             lists = _as_rows(entries.join(before, _PAIR, "left"))
             self.table.add(stale.join(lists, "group_id", "left"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from couchvote.defaults import RATING_SCALE, SEED
-from couchvote.functions.columns import whole_div
+from couchvote.functions.columns import hash_bucket, whole_div
 from couchvote.functions.matrices import find, sum_rows_by, to_lists, to_matrix, to_vector
 from couchvote.models import descent
 from couchvote.models.factor_model import FactorModel, as_vector
@@ -156,7 +156,7 @@ class RatingBlocks:
                 F.col("movie_id").cast("bigint"),
                 "rating",
                 "fold",
-                F.pmod(F.xxhash64(*by), F.lit(self.n_blocks)).cast("int").alias("block"),
+                hash_bucket(self.n_blocks, *by).alias("block"),
                 F.lit(is_spread).alias("is_spread"),
             )
 
@@ -193,10 +193,8 @@ class RatingBlocks:
         n_blocks = self.n_blocks
         moved = self._per_task(fits, state, partial(_descend_block, n_epochs=n_epochs), _MOVED)
         fit_and_side = 2 * whole_div(F.col("task"), n_blocks) + F.col("is_movie").cast("int")
-        pool = fit_and_side * n_blocks + F.pmod(F.xxhash64("id"), F.lit(n_blocks))
-        pools = self._grouped(
-            moved.withColumn("pool", pool.cast("int")), "pool", len(fits) * n_blocks
-        )
+        pool = (fit_and_side * n_blocks + hash_bucket(n_blocks, "id")).cast("int")
+        pools = self._grouped(moved.withColumn("pool", pool), "pool", len(fits) * n_blocks)
         return pools.applyInArrow(_pool_moves, _STATE)
 
     def _state_of(self, model: FactorModel) -> DataFrame:

@@ -54,8 +54,8 @@ def approximate_audience(ratings: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def exposure(lists: DataFrame, members: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per rated movie, how many groups and members it is recommended to, and its best rank."""
+def exposure(candidates: DataFrame, lists: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to how many groups and members each candidate is recommended, and its best rank."""
     sizes = members.groupBy("group_id").count()
     reach = (
         lists.join(sizes, "group_id")
@@ -66,5 +66,4 @@ def exposure(lists: DataFrame, members: DataFrame, ratings: DataFrame) -> DataFr
             F.min("rank").alias("best_rank"),
         )
     )
-    rated = movie_evidence(ratings).select("movie_id", "n_rows")
-    return rated.join(reach, "movie_id", "left").fillna(0, ["n_groups", "n_members"])
+    return candidates.join(reach, "movie_id", "left").fillna(0, ["n_groups", "n_members"])

@@ -97,19 +97,16 @@ def sparse_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) ->
     )
 
 
-def wide_matrix(
-    ratings: DataFrame, members: DataFrame, movies: DataFrame, group_id: int
-) -> DataFrame:
-    """One group's matrix with a row per user and a column per title, null where unrated.
+def wide_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
+    """The matrix of one group's ``members`` with a column per title, null where unrated.
 
     More titles than ``spark.sql.pivotMaxValues`` are refused; ``sparse_matrix`` has no limit.
     """
-    chosen = members.where(F.col("group_id") == group_id)
-    cells = _matrix_cells(rows_of_users(ratings, chosen), chosen, movies)
+    cells = _matrix_cells(rows_of_users(ratings, members), members, movies)
     most = int(ratings.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     titles = sorted(row.title for row in cells.select("title").distinct().take(most + 1))
     if len(titles) > most:
-        raise ValueError(f"group {group_id} rated more than {most} titles; use the sparse matrix")
+        raise ValueError(f"the group rated more than {most} titles; use the sparse matrix")
     # Looking titles up by value keeps those apart that differ only in case, as names would not.
     stars = F.map_from_entries(F.collect_list(F.struct("title", "stars")))
     rows = cells.groupBy("user_id").agg(stars.alias("stars"))

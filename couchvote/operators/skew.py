@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couchvote.functions.columns import every_bucket
 from couchvote.runtime import is_small, task_count
 
 # Session setting: a key with at most this many rows is never worth splitting.
@@ -109,7 +110,7 @@ def lookup(
     # The partition number also separates identical rows, and a retried task gets the same one.
     ids = [name for name in rows.columns if name.endswith("_id")]
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), hot.n_pieces))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_pieces - 1)))
+    repeated = table.withColumn("_salt", every_bucket(hot.n_pieces))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 

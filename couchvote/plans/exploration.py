@@ -1,4 +1,9 @@
-"""Jobs that describe the ratings before any model is involved."""
+"""Jobs that describe the ratings before any model is involved.
+
+Jobs that take ``group_ids`` cover all groups unless some are named.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,29 +13,34 @@ from couchvote.operators.audit import audit_ratings
 from couchvote.sources.inputs import Inputs
 
 
-def _ratings_members_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    inputs = Inputs(spark, data_dir)
-    return inputs.valid_ratings(), inputs.members(), inputs.table("movies")
+def _ratings_members_movies(inputs: Inputs, group_ids: Sequence[int]) -> tuple[DataFrame, ...]:
+    return inputs.valid_ratings(), inputs.members(group_ids), inputs.table("movies")
 
 
-def group_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_rating_history(
+    spark: SparkSession, data_dir: str, group_ids: Sequence[int] = ()
+) -> DataFrame:
     """List every valid rating that a group member gave a catalogue movie, with its title."""
-    return profiles.titled_history(*_ratings_members_movies(spark, data_dir))
+    return profiles.titled_history(*_ratings_members_movies(Inputs(spark, data_dir), group_ids))
 
 
-def group_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all groups' user-by-title matrices, leaving out the unrated cells."""
-    return profiles.sparse_matrix(*_ratings_members_movies(spark, data_dir))
+def group_rating_matrix(
+    spark: SparkSession, data_dir: str, group_ids: Sequence[int] = ()
+) -> DataFrame:
+    """Build the groups' user-by-title matrices, leaving out the unrated cells."""
+    return profiles.sparse_matrix(*_ratings_members_movies(Inputs(spark, data_dir), group_ids))
 
 
 def wide_rating_matrix(spark: SparkSession, data_dir: str, group_id: int) -> DataFrame:
     """Show one group's user-by-title matrix with a column per title."""
-    return profiles.wide_matrix(*_ratings_members_movies(spark, data_dir), group_id)
+    return profiles.wide_matrix(*_ratings_members_movies(Inputs(spark, data_dir), [group_id]))
 
 
-def top_rated_per_member(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def top_rated_per_member(
+    spark: SparkSession, data_dir: str, group_ids: Sequence[int] = (), n: int = 5
+) -> DataFrame:
     """Show the titles that each group member rated best."""
-    return profiles.top_rated(*_ratings_members_movies(spark, data_dir), n)
+    return profiles.top_rated(*_ratings_members_movies(Inputs(spark, data_dir), group_ids), n)
 
 
 def group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from couchvote.defaults import GROUP_LIKE_THRESHOLD, LIKE_THRESHOLD, LIST_LENGTH, MIN_LIKES
 from couchvote.models.movie_mean import MovieMeanModel
 from couchvote.operators import evaluation
-from couchvote.operators.catalog import exposure
+from couchvote.operators.catalog import exposure, movie_evidence
 from couchvote.operators.profiles import group_means
 from couchvote.operators.strategies import (
     AVERAGE,
@@ -31,8 +31,8 @@ def _new_profiles(inputs: Inputs) -> DataFrame:
     return group_means(inputs.valid_ratings("rating_updates"), inputs.members())
 
 
-def _group_model_lists(inputs: Inputs, n: int) -> DataFrame:
-    return recommender(inputs.model("group"), inputs.candidates()).best_movies(inputs.groups(), n)
+def _group_model_lists(inputs: Inputs, candidates: DataFrame, n: int) -> DataFrame:
+    return recommender(inputs.model("group"), candidates).best_movies(inputs.groups(), n)
 
 
 def score_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,16 +100,19 @@ def compare_approaches(
     for name, model in models.items():
         estimated = model.transform(tests).withColumn("approach", F.lit(name))
         scored.append(estimated.select(scored[0].columns))
-    judged = evaluation.profile_precision(reduce(DataFrame.union, scored), k, threshold, ["approach"])
+    together = reduce(DataFrame.union, scored)
+    judged = evaluation.profile_precision(together, k, threshold, by=["approach"])
     return judged.select("approach", "mse", "hits", "precision_at_k")
 
 
 def approach_list_agreement(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Show per group how far the group model's list matches that of its members' average."""
     inputs = Inputs(spark, data_dir)
-    ranker = recommender(inputs.model("member"), inputs.candidates())
+    candidates = materialize(inputs.candidates())
+    ranker = recommender(inputs.model("member"), candidates)
     merged = ranker.group_lists(inputs.members(), AVERAGE, n)
-    agreement = evaluation.list_agreement(inputs.groups(), _group_model_lists(inputs, n), merged)
+    modelled = _group_model_lists(inputs, candidates, n)
+    agreement = evaluation.list_agreement(inputs.groups(), modelled, merged)
     known = inputs.table("group_factors").select("group_id", F.lit(True).alias("group_known"))
     return agreement.join(known, "group_id", "left").fillna({"group_known": False})
 
@@ -125,4 +128,5 @@ def member_satisfaction(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH
 def movie_exposure(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Set how widely the group model recommends each movie against how often it is rated."""
     inputs = Inputs(spark, data_dir)
-    return exposure(_group_model_lists(inputs, n), inputs.members(), inputs.table("ratings"))
+    rated = materialize(movie_evidence(inputs.table("ratings")).select("movie_id", "n_rows"))
+    return exposure(rated, _group_model_lists(inputs, rated, n), inputs.members())

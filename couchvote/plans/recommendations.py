@@ -11,7 +11,7 @@ from couchvote.operators.catalog import listed, movie_genres, with_titles
 from couchvote.operators.profiles import seen_movies
 from couchvote.operators.skew import lookup
 from couchvote.operators.strategies import AVERAGE, BORDA_COUNT, LEAST_MISERY, STRATEGIES
-from couchvote.runtime import literal_table, output_folder
+from couchvote.runtime import literal_table, materialize, output_folder
 from couchvote.serving import requests, voting
 from couchvote.serving.recommender import QuickRecommender, Recommender, recommender
 from couchvote.sources.inputs import Inputs
@@ -22,8 +22,10 @@ def _ranker(inputs: Inputs, model_name: str) -> Recommender:
     return recommender(inputs.model(model_name), inputs.candidates())
 
 
-def _titled_member_lists(inputs: Inputs, strategies: Sequence[str], n: int) -> DataFrame:
-    lists = _ranker(inputs, "member").group_lists(inputs.members(), strategies, n)
+def _titled_member_lists(
+    inputs: Inputs, members: DataFrame, strategies: Sequence[str], n: int
+) -> DataFrame:
+    lists = _ranker(inputs, "member").group_lists(members, strategies, n)
     return with_titles(lists, inputs.table("movies"))
 
 
@@ -40,12 +42,14 @@ def recommend_from_group_model(
 
 def recommend_least_misery(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Give every group the titles that its least pleased member likes most."""
-    return _titled_member_lists(Inputs(spark, data_dir), [LEAST_MISERY], n).drop("strategy")
+    inputs = Inputs(spark, data_dir)
+    return _titled_member_lists(inputs, inputs.members(), [LEAST_MISERY], n).drop("strategy")
 
 
 def recommend_borda_count(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Give every group the titles that win when each member ranks all candidates."""
-    return _titled_member_lists(Inputs(spark, data_dir), [BORDA_COUNT], n).drop("strategy")
+    inputs = Inputs(spark, data_dir)
+    return _titled_member_lists(inputs, inputs.members(), [BORDA_COUNT], n).drop("strategy")
 
 
 def recommend_all_strategies(
@@ -56,8 +60,9 @@ def recommend_all_strategies(
     n: int = LIST_LENGTH,
 ) -> DataFrame:
     """Publish every group's titled list under each strategy, in place of the earlier lists."""
+    inputs = Inputs(spark, data_dir)
     table = StoredTable(spark, f"{output_folder(spark, output)}/lists")
-    table.replace(_titled_member_lists(Inputs(spark, data_dir), strategies, n))
+    table.replace(_titled_member_lists(inputs, inputs.members(), strategies, n))
     return table.read()
 
 
@@ -72,8 +77,8 @@ def recommend_for_users(
     inputs = Inputs(spark, data_dir)
     rows = [(0, place, user_id) for place, user_id in enumerate(dict.fromkeys(user_ids))]
     party = literal_table(spark, rows, "group_id bigint, member_pos int, user_id bigint")
-    lists = _ranker(inputs, "member").group_lists(party, strategy, n)
-    return with_titles(lists, inputs.table("movies")).drop("group_id", "strategy").orderBy("rank")
+    titles = _titled_member_lists(inputs, party, [strategy], n)
+    return titles.drop("group_id", "strategy").orderBy("rank")
 
 
 def recommend_for_member_requests(
@@ -131,9 +136,11 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str, n: int = LIST_LE
     """Serve a group from the group model if it is known there, else from its members' average."""
     inputs = Inputs(spark, data_dir)
     groups, known = inputs.groups(), inputs.table("group_factors").select("group_id")
-    modelled = _ranker(inputs, "group").best_movies(groups.join(known, "group_id", "left_semi"), n)
+    candidates = materialize(inputs.candidates())
+    by_group, by_member = (recommender(inputs.model(m), candidates) for m in ("group", "member"))
+    modelled = by_group.best_movies(groups.join(known, "group_id", "left_semi"), n)
     strangers = lookup(inputs.members(), known, "group_id", "left_anti")
-    averaged = _ranker(inputs, "member").group_lists(strangers, AVERAGE, n)
+    averaged = by_member.group_lists(strangers, AVERAGE, n)
     lists = modelled.withColumn("strategy", F.lit("group_model")).unionByName(averaged)
     columns = ["group_id", "rank", F.col("strategy").alias("approach"), "movie_id", "score"]
     return with_titles(lists.select(columns), inputs.table("movies"))
@@ -149,16 +156,13 @@ def recommend_from_bias_model(
     return with_titles(lists, inputs.table("movies")).drop("strategy")
 
 
-def _quick_lists(inputs: Inputs, strategy: str, n: int) -> DataFrame:
-    ranker = QuickRecommender(inputs.model("member"), inputs.candidates())
-    return ranker.group_lists(inputs.members(), strategy, n).drop("strategy")
-
-
 def approx_average_recommendations(
     spark: SparkSession, data_dir: str, n: int = LIST_LENGTH
 ) -> DataFrame:
     """Find the best movies by average estimate, scoring members only for promising ones."""
-    return _quick_lists(Inputs(spark, data_dir), AVERAGE, n)
+    inputs = Inputs(spark, data_dir)
+    ranker = QuickRecommender(inputs.model("member"), inputs.candidates())
+    return ranker.group_lists(inputs.members(), AVERAGE, n).drop("strategy")
 
 
 def approx_borda_recommendations(
@@ -166,9 +170,10 @@ def approx_borda_recommendations(
 ) -> DataFrame:
     """Give near-exact Borda lists without sorting, scored as a share of the possible points."""
     inputs = Inputs(spark, data_dir)
-    possible = F.col("count") * inputs.candidates().agg(F.count("*")).scalar()
+    ranker = QuickRecommender(inputs.model("member"), inputs.candidates())
+    possible = F.col("count") * ranker.tiles.n_candidates
     return (
-        _quick_lists(inputs, BORDA_COUNT, n)
+        ranker.group_lists(inputs.members(), BORDA_COUNT, n)
         .join(inputs.members().groupBy("group_id").count(), "group_id")
         .select("group_id", "rank", "movie_id", (F.col("score") / possible).alias("score"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couchvote.defaults import LIST_LENGTH, SCORE_DECIMALS
+from couchvote.functions.columns import every_bucket, hash_bucket
 from couchvote.models.factor_model import FactorModel, PairModel
 from couchvote.operators.ranking import best_first, check_length, top_n
 from couchvote.operators.skew import lookup
@@ -61,21 +62,20 @@ class Recommender:
 
         Subjects meet the candidates as runs of ids, so pairs arise only in the scoring task.
         """
-        movies = checkpoint(self.candidates.select("movie_id"))
+        movies = checkpoint(self.candidates.select("movie_id").distinct())
         n_runs = ceil((movies.count() or 1) / _IDS_PER_RUN)
-        n_tasks = task_count(subjects.sparkSession)
-
-        def numbered(rows: DataFrame, hashed: str, n_hashed: int, every: str, n: int) -> DataFrame:
-            number = F.pmod(F.xxhash64(*rows.columns), F.lit(n_hashed)).cast("int").alias(hashed)
-            repeat = F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(every)
-            return rows.select("*", number, repeat).repartition(n_tasks, "_run", "_bucket")
-
+        n_buckets, tile = task_count(subjects.sparkSession), ["_run", "_bucket"]
         runs = (
-            numbered(movies, "_run", n_runs, "_bucket", n_tasks)
-            .groupBy("_run", "_bucket")
+            movies.groupBy(hash_bucket(n_runs, "movie_id").alias("_run"))
             .agg(F.collect_list("movie_id").alias("_ids"))
+            .withColumn("_bucket", every_bucket(n_buckets))
+        )
+        met = (
+            subjects.withColumn("_bucket", hash_bucket(n_buckets, *subjects.columns))
+            .withColumn("_run", every_bucket(n_runs))
+            .repartition(n_buckets, *tile)
+            .join(runs, tile)
         )
-        met = numbered(subjects, "_bucket", n_tasks, "_run", n_runs).join(runs, ["_run", "_bucket"])
         pairs = met.select(*subjects.columns, F.explode("_ids").alias("movie_id"))
         estimated = self.model.transform(pairs).select(*pairs.columns, F.col("est").cast("double"))
         return estimated.dropna(subset="est")
@@ -87,12 +87,17 @@ class Recommender:
 
         Rows name the user or group that the model estimates for, and ``n`` may depend on their
         other columns. ``seen`` pairs one of those columns with each ``movie_id`` to leave out.
+        Candidates with a ``shelf`` column, such as a genre, give one list per shelf.
         """
         scored = self.estimates(subjects).withColumnRenamed("est", "score")
         if seen is not None:
             scored = scored.join(seen, seen.columns, "left_anti")
-        ranked = top_n(self._rounded(scored), subjects.columns, best_first(), n)
-        return ranked.select(*subjects.columns, "rank", "movie_id", "score")
+        by = subjects.columns
+        if "shelf" in self.candidates.columns:
+            scored = scored.join(self.candidates.select("movie_id", "shelf"), "movie_id")
+            by.append("shelf")
+        ranked = top_n(self._rounded(scored), by, best_first(), n)
+        return ranked.select(*by, "rank", "movie_id", "score")
 
     def group_lists(
         self,
@@ -178,7 +183,6 @@ class MatrixRecommender(Recommender):
     def best_movies(
         self, subjects: DataFrame, n: int | Column = LIST_LENGTH, seen: DataFrame | None = None
     ) -> DataFrame:
-        """As for any model. Candidates with a ``shelf`` column give one list per shelf."""
         check_length(n)
         by = subjects.columns if seen is None else seen.drop("movie_id").columns
         marks = None if seen is None else self.tiles.marks(seen, by[0])
@@ -264,7 +268,7 @@ class MatrixRecommender(Recommender):
         )
         sharded = lookup(members, large, key, "left").select(
             *members.columns,
-            F.pmod(F.xxhash64("user_id"), F.coalesce("n_shards", F.lit(1))).alias("shard"),
+            hash_bucket(F.coalesce("n_shards", F.lit(1)), "user_id").alias("shard"),
             F.col("n_shards").isNull().alias("is_whole"),
         )
         in_order = F.sort_array(F.collect_list(F.struct("user_id", "vector")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from couchvote.functions.columns import every_bucket, hash_bucket
 from couchvote.functions.matrices import as_array, to_matrix, to_vector
 from couchvote.models.factor_model import FactorModel
 from couchvote.runtime import checkpoint, task_count
@@ -95,13 +96,14 @@ class CandidateTiles:
         # Fetching one row more than fits is the size check.
         fetched = movies.limit(self._capacity + 1).toArrow()
         if fetched.num_rows <= self._capacity:
-            self.n_blocks = 1
+            self.n_candidates = fetched.num_rows
             # Plain tuples, since a broadcast value cannot bring its class along.
             blocks = [tuple(block) for block in _to_blocks(fetched, self._mean, self._scale)]
             self._broadcast = spark.sparkContext.broadcast(blocks)
         else:
             self._movies = checkpoint(movies)
-            self.n_blocks = ceil(self._movies.count() / self._capacity)
+            self.n_candidates = self._movies.count()
+        self.n_blocks = max(1, ceil(self.n_candidates / self._capacity))
 
     def marks(self, pairs: DataFrame, key: str) -> DataFrame:
         """``key, movie_id`` pairs as one list ``marks`` per key and block, for ``sweep``."""
@@ -145,16 +147,13 @@ class CandidateTiles:
         return rows.mapInArrow(score_in_place, schema)
 
     def _block_of_movie(self) -> Column:
-        return F.pmod(F.xxhash64("movie_id"), F.lit(self.n_blocks)).cast("int").alias("block")
+        return hash_bucket(self.n_blocks, "movie_id").alias("block")
 
     def _sweep_tiles(
         self, rows: DataFrame, score: Callable, schema: StructType, marks: DataFrame | None
     ) -> DataFrame:
         mean, scale = self._mean, self._scale
 
-        def every(n: int, name: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
-
         def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(batches)
             batch, movies = (
@@ -167,14 +166,15 @@ class CandidateTiles:
         rows = checkpoint(rows)
         n_vectors = F.sum(F.size("vectors")) if "vectors" in rows.columns else F.count("*")
         n_buckets = ceil((rows.agg(n_vectors).first()[0] or 1) / self._capacity)
-        identity = rows.drop("vector", "vectors").columns
-        bucket = F.pmod(F.xxhash64(*identity), F.lit(n_buckets)).cast("int").alias("bucket")
-        rows = rows.select("*", every(self.n_blocks, "block"))
+        bucket = hash_bucket(n_buckets, *rows.drop("vector", "vectors").columns).alias("bucket")
+        rows = rows.withColumn("block", every_bucket(self.n_blocks))
         if marks is not None:
             rows = rows.join(marks, marks.drop("marks").columns, "left")
         row_side = rows.select(bucket, "block", F.struct("*").alias("row"))
         movie_side = self._movies.select(
-            every(n_buckets, "bucket"), self._block_of_movie(), F.struct("*").alias("movie")
+            every_bucket(n_buckets).alias("bucket"),
+            self._block_of_movie(),
+            F.struct("*").alias("movie"),
         )
         return (
             row_side.unionByName(movie_side, allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """The input tables of a data folder, each read with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ SCHEMAS = {
     ),
 }
 
+# A backlog is worked off in pieces of this size, so that a stop loses little.
+_MAX_MICRO_BATCH_BYTES = 256 * 2**30
+
 _CSV_READERS = {
     "ratings": lambda spark, path: csv_files.read_csv(spark, path, csv_files.RATINGS),
     "movies": lambda spark, path: csv_files.read_csv(spark, path, csv_files.MOVIES),
@@ -67,15 +72,17 @@ class Inputs:
         """A Parquet table as a stream of the files that are there or arrive later."""
         # The file source takes folders and globs only; a glob of one name also covers a file.
         glob = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(glob)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", _MAX_MICRO_BATCH_BYTES)
+        return reader.schema(SCHEMAS[name]).parquet(glob)
 
     def valid_ratings(self, name: str = "ratings") -> DataFrame:
         """The rows of a ratings table that have both ids and a rating on the scale."""
         return self.table(name).where(is_valid_rating())
 
-    def members(self) -> DataFrame:
-        """The mapping in use: one row per user with ``group_id`` and ``member_pos``."""
-        return self.table("user_groups")
+    def members(self, group_ids: Sequence[int] = ()) -> DataFrame:
+        """``user_id, group_id, member_pos`` for all groups, or just for those named."""
+        members = self.table("user_groups")
+        return members.where(F.col("group_id").isin(*group_ids)) if group_ids else members
 
     def groups(self) -> DataFrame:
         """The distinct ``group_id`` values of the mapping."""

@@ -48,6 +48,9 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through all rows that have arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
+        if not self.table.exists():
+            # No file has arrived yet, so there was no micro-batch to create the tables.
+            self.store(self.spark.createDataFrame([], self.changes(stream).schema), "empty")
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:

@@ -161,8 +161,16 @@ def awkward_tables() -> dict[str, list[tuple]]:
     }
 
 
-def write_awkward_folder(folder: Path) -> str:
-    for name, rows in awkward_tables().items():
+def barren_tables() -> dict[str, list[tuple]]:
+    """Three candidates, models that know nobody, and nothing delivered since."""
+    tables = awkward_tables()
+    kept = {name: tables[name] for name in ("movies", "user_groups", "saved_models")}
+    ratings = [row for row in tables["ratings"] if row[1] in MOVIES[:3]]
+    return {name: [] for name in tables} | kept | {"ratings": ratings}
+
+
+def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    for name, rows in tables.items():
         write_table(folder, name, rows[::2], "even")
         write_table(folder, name, rows[1::2], "odd")
     return str(folder)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from couchvote.runtime import CHECKPOINT_SETTING, build_session
-from tests.awkward_data import write_awkward_folder
+from tests.awkward_data import awkward_tables, barren_tables, write_folder
 from tests.helpers import AS_ON_A_CLUSTER, session_settings
 
 
@@ -43,7 +43,12 @@ def medium_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+    return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def barren_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_folder(tmp_path_factory.mktemp("barren"), barren_tables())
 
 
 @pytest.fixture(params=["small_data", "as_on_a_cluster"])

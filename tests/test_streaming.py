@@ -75,3 +75,10 @@ def test_refused_group_requests_are_reported_once(spark, awkward_dir, tmp_path):
         if model == "group" and (group is None or (n_items or 0) < 1)
     }
     assert_same_rows(desk.refused().select("request_id", "reason"), expected)
+
+
+def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
+    (tmp_path / "csv_lines.parquet").mkdir()
+    report = streams.stream_ingest_ratings_csv(spark, str(tmp_path))
+    assert report.columns == ["file_name", "n_accepted", "n_rejected", "mean_rating"]
+    assert report.isEmpty()
