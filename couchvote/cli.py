@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import get_args, get_origin
@@ -96,6 +97,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or print the first rows of it."""
     arguments = vars(build_parser().parse_args(argv))
     job, destination = jobs()[arguments.pop("job")], arguments.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("couchvote").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if destination:
         result.write.parquet(destination)

@@ -1,11 +1,11 @@
 """Column expressions shared by several operators."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from couchvote.defaults import RATING_SCALE
 
-_TERMS_PER_PROJECTION = 20
+_TERMS_PER_PART = 10
 
 
 def on_scale(name: str) -> Column:
@@ -40,19 +40,16 @@ def mean_squared_error(estimate: Column | None = None) -> Column:
     return F.avg(error * error)
 
 
-def with_dot(rows: DataFrame, left: str, right: str, length: int, name: str) -> DataFrame:
-    """Add the dot product of two array columns of the given length; null if either is null.
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two array columns of the given length; null if either is null.
 
-    ``zip_with`` is interpreted, and so is a single sum of hundreds of terms, which is too long
-    for the JVM to compile. A few terms per projection run several times faster than both.
+    ``zip_with`` is interpreted, and so is one sum of a hundred terms, which is too long for the
+    JVM to compile. Spark gives a repeated subexpression a method of its own, so each short part
+    of the sum is named twice. That scores ratings about three times as fast.
     """
-    has_both = F.col(left).isNotNull() & F.col(right).isNotNull()
-    rows = rows.withColumn(name, F.when(has_both, 0.0))
-    for start in range(0, length, _TERMS_PER_PROJECTION):
-        some = range(start, min(start + _TERMS_PER_PROJECTION, length))
-        terms = " + ".join(f"{left}[{i}] * {right}[{i}]" for i in some)
-        rows = rows.withColumn(name, F.expr(f"IF({name} IS NULL, NULL, {name} + {terms})"))
-    return rows
+    terms = [f"get({left}, {i}) * get({right}, {i})" for i in range(length)]
+    parts = (" + ".join(terms[i : i + _TERMS_PER_PART]) for i in range(0, length, _TERMS_PER_PART))
+    return F.expr(" + ".join(f"least({part}, {part})" for part in parts) or "0D")
 
 
 def clip(value: Column, low: float, high: float) -> Column:

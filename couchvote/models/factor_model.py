@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couchvote.defaults import RATING_SCALE
-from couchvote.functions.columns import clip, with_dot
+from couchvote.functions.columns import clip, dot
 from couchvote.operators.skew import lookup
 from couchvote.runtime import literal_table, spread
 from couchvote.sources.folders import Revision, RevisionFolder, exists
@@ -59,9 +59,9 @@ class FactorModel:
             vectors = table.select(key, "bias", "factors").toDF(key, f"_{side}_bias", f"_{side}")
             rows = lookup(rows, vectors, key, "left", typical)
         own_bias, movie_bias = F.col(f"_{self.side}_bias"), F.col("_movie_bias")
-        terms = (own_bias, movie_bias, F.col("_dot"))
+        terms = (own_bias, movie_bias, dot(f"_{self.side}", "_movie", self.n_factors))
         total = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.global_mean))
-        return with_dot(rows, f"_{self.side}", "_movie", self.n_factors, "_dot").select(
+        return rows.select(
             *pairs.columns,
             clip(total, *self.scale).alias("est"),
             own_bias.isNotNull().alias(f"{self.side}_known"),

@@ -25,4 +25,5 @@ class MovieMeanModel:
         """Add ``est``."""
         means = self.totals.select("movie_id", (F.col("total") / F.col("n_ratings")).alias("est"))
         overall = self.totals.agg(F.sum("total") / F.sum("n_ratings")).scalar()
-        return lookup(pairs, means, "movie_id", "left").withColumn("est", F.coalesce("est", overall))
+        estimated = lookup(pairs, means, "movie_id", "left")
+        return estimated.withColumn("est", F.coalesce("est", overall))

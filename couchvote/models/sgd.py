@@ -7,32 +7,39 @@ training is two shuffles:
 1. Every block meets its vectors and descends for a few epochs.
 2. The moves of ids that were trained in several places are pooled by id and sent back.
 
-This is iterative parameter mixing (McDonald, Hall and Mann, 2010). Nothing is broadcast or
+This is iterative parameter mixing (McDonald, Hall and Mann, 2010). No vector is broadcast or
 collected, and the number of stages does not grow with the cluster. Several fits, such as all
 candidates and folds of a cross-validation, advance in the same stages: a *task* number stands
 for one fit on one block.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from math import ceil, log2
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from couchvote.defaults import RATING_SCALE, SEED
+from couchvote.defaults import SEED
 from couchvote.functions.columns import hash_bucket, whole_div
-from couchvote.functions.matrices import find, sum_rows_by, to_lists, to_matrix, to_vector
+from couchvote.functions.matrices import to_vector
 from couchvote.models import descent
 from couchvote.models.factor_model import FactorModel, as_vector
 from couchvote.models.settings import Settings
+from couchvote.models.tasks import (
+    ERRORS,
+    MOVED,
+    STATE,
+    Fit,
+    descend_block,
+    measure_block,
+    pool_moves,
+)
 from couchvote.operators.ranking import number_copies
 from couchvote.operators.skew import find_hot_keys
-from couchvote.runtime import checkpoint, literal_table, materialize, task_count
+from couchvote.runtime import checkpoint, materialize, task_count
 
 # Blocks grow with the square root of the ratings from the first size, up to the second.
 _MIN_BLOCK_ROWS = 10_000
@@ -43,19 +50,6 @@ _STRETCHES_PER_CHECKPOINT = 5
 # estimate is the same to the last bit whichever way it is computed, and ties stay ties.
 _GRID = 2.0**-20
 
-# ``is_first`` marks one row per id and fit. A row with a ``move`` still waits to be pooled.
-_STATE = "task int, is_movie boolean, id bigint, vector array<float>, is_first boolean"
-_MOVED = f"{_STATE}, move array<float>"
-
-
-class Fit(NamedTuple):
-    """One model in training: on all ratings outside the fold ``held_out``, around their mean."""
-
-    settings: Settings
-    held_out: int | None
-    mean: float
-
-
 # Takes a task's number, its fit, its block and the vectors that it has so far.
 _Work = Callable[[int, Fit, descent.Block, pa.Table | None], pa.Table]
 
@@ -130,9 +124,8 @@ class RatingBlocks:
 
     def errors(self, fits: Sequence[Fit], state: DataFrame) -> DataFrame:
         """``n_rows`` and ``mse`` per ``fit`` number, for its training and held-out ratings."""
-        schema = "task bigint, is_held_out boolean, n_rows bigint, error double"
         return (
-            self._per_task(fits, state, _measure_block, schema)
+            self._per_task(fits, state, measure_block, ERRORS)
             .groupBy(whole_div(F.col("task"), self.n_blocks).alias("fit"), "is_held_out")
             .agg(
                 F.sum("n_rows").alias("n_rows"),
@@ -191,11 +184,11 @@ class RatingBlocks:
 
     def _stretch(self, fits: Sequence[Fit], state: DataFrame | None, n_epochs: int) -> DataFrame:
         n_blocks = self.n_blocks
-        moved = self._per_task(fits, state, partial(_descend_block, n_epochs=n_epochs), _MOVED)
+        moved = self._per_task(fits, state, partial(descend_block, n_epochs=n_epochs), MOVED)
         fit_and_side = 2 * whole_div(F.col("task"), n_blocks) + F.col("is_movie").cast("int")
         pool = (fit_and_side * n_blocks + hash_bucket(n_blocks, "id")).cast("int")
         pools = self._grouped(moved.withColumn("pool", pool), "pool", len(fits) * n_blocks)
-        return pools.applyInArrow(_pool_moves, _STATE)
+        return pools.applyInArrow(pool_moves, STATE)
 
     def _state_of(self, model: FactorModel) -> DataFrame:
         subjects, movies = (
@@ -242,91 +235,6 @@ def _block_count(n_rows: int) -> int:
     return max(balanced, ceil(n_rows / _MAX_BLOCK_ROWS))
 
 
-def _fill(vectors: np.ndarray, block: descent.Block, known: pa.Table | None) -> np.ndarray:
-    """Overwrite the rows of ``vectors`` whose id has a vector in ``known``."""
-    if known is None:
-        return vectors
-    ids, is_movie = to_vector(known["id"]), to_vector(known["is_movie"])
-    values = to_matrix(known["vector"], vectors.shape[1])
-    for side in (False, True):
-        rows = np.flatnonzero(block.is_movie == side)
-        found, index = find(block.ids[rows], ids[is_movie == side])
-        vectors[rows[index]] = values[is_movie == side][found]
-    return vectors
-
-
-def _descend_block(
-    task: int, fit: Fit, block: descent.Block, known: pa.Table | None, n_epochs: int
-) -> pa.Table:
-    """Train on one block. An id without other copies takes its move at once."""
-    vectors = _fill(descent.starting_vectors(block, fit.settings), block, known)
-    trains = block.fold != fit.held_out
-    moves = descent.descend(block, vectors, trains, fit.mean, fit.settings, n_epochs)
-    is_alone = ~block.has_copies
-    vectors[is_alone] = descent.apply_moves(vectors[is_alone], moves[is_alone])
-    pending = pa.array(np.arange(len(moves)), mask=is_alone)
-    moved = pa.table(
-        {
-            "task": np.full(len(moves), task, np.int32),
-            "is_movie": block.is_movie,
-            "id": block.ids,
-            "vector": to_lists(vectors),
-            "is_first": is_alone,
-            "move": to_lists(moves.astype(np.float32)).take(pending),
-        }
-    )
-    return moved.filter(block.has_copies | descent.has_moved(moves))
-
-
-def _measure_block(task: int, fit: Fit, block: descent.Block, known: pa.Table | None) -> pa.Table:
-    """Sum one block's squared errors. An id that the fit never trained counts as zeros."""
-    zeros = np.zeros((len(block.ids), fit.settings.n_factors + 1), np.float32)
-    errors = descent.squared_errors(block, _fill(zeros, block, known), fit.mean, RATING_SCALE)
-    is_held_out = block.fold == fit.held_out
-    return pa.table(
-        {
-            "task": [task, task],
-            "is_held_out": [False, True],
-            "n_rows": np.bincount(is_held_out, minlength=2),
-            "error": np.bincount(is_held_out, errors, 2),
-        }
-    )
-
-
-def _sum_by_id(ids: np.ndarray, vectors: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
-    distinct, first, index = np.unique(ids, return_index=True, return_inverse=True)
-    return distinct, vectors[first], sum_rows_by(index, moves, len(distinct))
-
-
-def _pool_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply the summed moves of each id, and return its vector to every task that sent one.
-
-    Moves are summed batch by batch, so a movie that every block holds costs only its senders'
-    numbers in memory. Ids that no task trained on are left out of the model.
-    """
-    senders, sums = [], []
-    for batch in batches:
-        yield batch.filter(batch["is_first"]).drop_columns(["move", "pool"])
-        pending = batch.filter(batch["move"].is_valid())
-        if pending.num_rows:
-            vectors, moves = to_matrix(pending["vector"], -1), to_matrix(pending["move"], -1)
-            sums.append(_sum_by_id(to_vector(pending["id"]), vectors, moves))
-            senders.append(pending.select(["task", "is_movie", "id"]))
-    if not sums:
-        return
-    ids, vectors, moves = _sum_by_id(*map(np.concatenate, zip(*sums, strict=True)))
-    is_trained = descent.has_moved(moves)
-    ids, vectors = ids[is_trained], descent.apply_moves(vectors, moves)[is_trained]
-    is_unsent = np.ones(len(ids), dtype=bool)
-    for sent in senders:
-        found, index = find(ids, to_vector(sent["id"]))
-        distinct, first = np.unique(index, return_index=True)
-        is_first = np.zeros(len(index), dtype=bool)
-        is_first[first], is_unsent[distinct] = is_unsent[distinct], False
-        answered = sent.filter(pa.array(found)).append_column("vector", to_lists(vectors[index]))
-        yield answered.append_column("is_first", pa.array(is_first))
-
-
 def fit_factors(
     ratings: DataFrame, subject: str, settings: Settings, start: FactorModel | None = None
 ) -> FactorModel:

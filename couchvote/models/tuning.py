@@ -1,5 +1,6 @@
 """Choosing factor model settings by cross-validation."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from couchvote.models.sgd import RatingBlocks
 from couchvote.operators.splits import fold_split
 from couchvote.runtime import literal_table, materialize
 
+_log = logging.getLogger(__name__)
+
 # Candidates that train in the same stages; each adds one model per fold to what is shuffled.
 _CANDIDATES_AT_ONCE = 9
 
@@ -82,9 +85,11 @@ def grid_search(
             together = numbers[start : start + _CANDIDATES_AT_ONCE]
             results = _cross_validate(blocks, [grid[number] for number in together], n_folds)
             by_number.update(zip(together, results, strict=True))
+            _log.info("cross-validated %d of %d candidates", len(by_number), len(grid))
 
     trials = [by_number[number] for number in range(len(grid))]
     best = min(trials, key=lambda trial: inf if isnan(trial.mean_mse) else trial.mean_mse)
+    _log.info("refitting %s, whose error is %.4f", best.settings.describe(), best.mean_mse)
     return Search(trials, best, blocks.fit(best.settings))
 
 

@@ -16,7 +16,7 @@ def with_titles(lists: DataFrame, movies: DataFrame, keep_unlisted: bool = False
     when it joins a large one.
     """
     titles = movies.select("movie_id", "title")
-    columns = lists.columns
+    columns = list(lists.columns)
     columns.insert(columns.index("movie_id") + 1, "title")
     return lists.join(titles, "movie_id", "left" if keep_unlisted else "inner").select(columns)
 

@@ -1,5 +1,7 @@
 """Jobs that form groups and show who is in them."""
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 
 from couchvote.defaults import GROUP_SIZE, SEED
@@ -60,8 +62,9 @@ def group_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_memberships(
-    spark: SparkSession, data_dir: str, n: int = 5, seed: int = SEED
+    spark: SparkSession, data_dir: str, n: int = 5, seed: int | None = None
 ) -> DataFrame:
-    """Draw a few rows of the mapping for a spot check."""
+    """Draw a few rows of the mapping for a spot check, others each time unless a seed is given."""
     memberships = Inputs(spark, data_dir).members().select("user_id", "group_id")
+    seed = random.getrandbits(63) if seed is None else seed
     return sample_rows(memberships, n, ["user_id"], seed)

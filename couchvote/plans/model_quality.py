@@ -11,13 +11,8 @@ from couchvote.models.movie_mean import MovieMeanModel
 from couchvote.operators import evaluation
 from couchvote.operators.catalog import exposure, movie_evidence
 from couchvote.operators.profiles import group_means
-from couchvote.operators.strategies import (
-    AVERAGE,
-    LEAST_MISERY,
-    STRATEGIES,
-    member_estimates,
-    merge_estimates,
-)
+from couchvote.operators.skew import lookup
+from couchvote.operators.strategies import AVERAGE, LEAST_MISERY, STRATEGIES, merge_estimates
 from couchvote.runtime import materialize
 from couchvote.serving.recommender import MatrixRecommender, recommender
 from couchvote.sources.inputs import Inputs
@@ -64,7 +59,7 @@ def member_model_precision(
     inputs = Inputs(spark, data_dir)
     updates, members = inputs.valid_ratings("rating_updates"), inputs.members()
     scored = _scored_updates(inputs).select("user_id", "movie_id", "rating", "est")
-    rows = materialize(member_estimates(scored, members, like=updates))
+    rows = materialize(lookup(scored, members, "user_id", like=updates))
     relevant = evaluation.relevant_movies(rows, threshold, min_ratings)
     return evaluation.strategy_precision(merge_estimates(rows, n=k), relevant, members, k)
 

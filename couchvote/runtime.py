@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -71,8 +72,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there, without lineage."""
     spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 

@@ -27,9 +27,9 @@ from couchvote.operators.strategies import (
     first_members,
     strategy_score,
 )
-from couchvote.runtime import checkpoint, task_count
+from couchvote.runtime import checkpoint, is_small, task_count
 from couchvote.serving import kernels
-from couchvote.serving.tiles import CandidateTiles
+from couchvote.serving.tiles import CandidateTiles, Kernel
 
 # Session setting: larger groups are scored in shards of about this many members, in any task.
 SHARD_SIZE_SETTING = "spark.couchvote.membersPerShard"
@@ -78,7 +78,7 @@ class Recommender:
         )
         pairs = met.select(*subjects.columns, F.explode("_ids").alias("movie_id"))
         estimated = self.model.transform(pairs).select(*pairs.columns, F.col("est").cast("double"))
-        return estimated.dropna(subset="est")
+        return estimated.where(F.col("est").isNotNull())
 
     def best_movies(
         self, subjects: DataFrame, n: int | Column = LIST_LENGTH, seen: DataFrame | None = None
@@ -95,7 +95,7 @@ class Recommender:
         by = subjects.columns
         if "shelf" in self.candidates.columns:
             scored = scored.join(self.candidates.select("movie_id", "shelf"), "movie_id")
-            by.append("shelf")
+            by = [*by, "shelf"]
         ranked = top_n(self._rounded(scored), by, best_first(), n)
         return ranked.select(*by, "rank", "movie_id", "score")
 
@@ -234,11 +234,13 @@ class MatrixRecommender(Recommender):
     def _with_vectors(
         self, subjects: DataFrame, by: Sequence[str], like: DataFrame | None = None
     ) -> DataFrame:
-        """Deal distinct rows out to all tasks while they are narrow, then add their vectors."""
+        """Add the vectors to distinct rows. Only rows with further columns can repeat an id."""
         if like is None and len(subjects.columns) > 1:
             like = subjects
-        dealt = subjects.repartition(task_count(subjects.sparkSession), *by)
-        return self.model.with_vectors(dealt, self.model.subject, like)
+        if is_small(self.model.subjects):
+            # No shuffle join will deal the rows out to all tasks, so do it while they are narrow.
+            subjects = subjects.repartition(task_count(subjects.sparkSession), *by)
+        return self.model.with_vectors(subjects, self.model.subject, like)
 
     def _contenders(
         self, members: DataFrame, strategies: Sequence[str], key: str, seen: DataFrame | None
@@ -256,7 +258,7 @@ class MatrixRecommender(Recommender):
         return reduce(DataFrame.unionByName, parts)
 
     def _merge(
-        self, members: DataFrame, kernel: partial, key: str, marked: DataFrame | None
+        self, members: DataFrame, kernel: Kernel, key: str, marked: DataFrame | None
     ) -> DataFrame:
         """Pack members into shards, tally each shard, and combine the tallies into scores."""
         spark = members.sparkSession

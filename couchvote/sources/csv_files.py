@@ -66,24 +66,36 @@ MAPPING = Layout("mapping", (_USER, _GROUP))
 ORDERED_MAPPING = Layout("mapping", (_USER, _GROUP, _POSITION))
 
 
+def _files(spark: SparkSession, path: str) -> str:
+    latest = RevisionFolder(spark, path).latest()
+    return latest.path if latest else path
+
+
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a file, a folder of files, or the newest output of ``write_csv``.
 
-    A value that does not fit its declared type becomes null. Only files with free text may
-    break a record over lines, because such files cannot be split between tasks.
+    A value that does not fit its declared type becomes null. Swapped columns of numbers would go
+    unnoticed that way, so their header must match. Only files with free text may break a record
+    over lines, because such files cannot be split between tasks.
     """
-    latest = RevisionFolder(spark, path).latest()
-    has_text = any(field.type == "string" for field in layout.fields)
-    reader = spark.read.schema(layout.schema).options(header=True, encoding="UTF-8", **DIALECT)
-    if has_text:
+    schema = ", ".join(f"{field.header} {field.type}" for field in layout.fields)
+    reader = spark.read.schema(schema).options(header=True, encoding="UTF-8", **DIALECT)
+    if any(field.type == "string" for field in layout.fields):
         # With a null marker that no text uses, an empty field is null and a quoted "" is empty.
         reader = reader.options(multiLine=True, nullValue="\uffff")
-    return reader.csv(latest.path if latest else path)
+    else:
+        reader = reader.options(enforceSchema=False)
+    return reader.csv(_files(spark, path)).toDF(*layout.names)
 
 
 def read_mapping(spark: SparkSession, path: str) -> DataFrame:
-    """Read a mapping. Without a ``memberPos`` column, members are in ``user_id`` order."""
-    return read_csv(spark, path, ORDERED_MAPPING).fillna({"member_pos": 0})
+    """Read a mapping's complete rows. Without ``memberPos``, members are in ``user_id`` order."""
+    header = spark.read.text(_files(spark, path)).first()
+    if header and _POSITION.header in header.value:
+        mapping = read_csv(spark, path, ORDERED_MAPPING).fillna({"member_pos": 0})
+    else:
+        mapping = read_csv(spark, path, MAPPING).withColumn("member_pos", F.lit(0))
+    return mapping.dropna()
 
 
 def write_csv(rows: DataFrame, path: str, layout: Layout) -> str:

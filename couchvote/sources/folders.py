@@ -6,6 +6,7 @@ step that already committed under its label is skipped when a stopped run is sta
 Each folder has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from couchvote.runtime import locate
 
+_log = logging.getLogger(__name__)
+
 _MARKERS = "_committed"
 
 
@@ -63,6 +66,7 @@ class RevisionFolder:
         write(revision)
         file_system, marker = locate(self.spark, f"{self.path}/{_MARKERS}/{name}")
         file_system.create(marker).close()
+        _log.info("committed %s", revision.path)
         return revision
 
     def _revision(self, name: str) -> Revision:

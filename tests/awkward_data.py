@@ -78,7 +78,11 @@ MOVIE_LINES = [
     "#106,comment,Drama",
     None,
 ]
-MAPPING_LINES = ["userId,groupId", "2,5", "2,0", "3,77", '"600","5"\r', "600,5", "4,", "5,1,2", None]
+MAPPING_LINES = [
+    "userId,groupId",
+    *("2,5", "2,0", "3,77", '"600","5"\r', "600,5"),
+    *("4,", "5,1,2", None),
+]
 
 
 def _vector(rng: random.Random) -> tuple[float, list[float]]:

@@ -7,8 +7,9 @@ import pytest
 
 from couchvote.models.biases import fit_converged
 from couchvote.models.factor_model import FactorModel, IncompleteModelError
-from couchvote.plans import fitting
+from couchvote.plans import fitting, model_quality
 from couchvote.plans.exploration_sql import GROUP_PROFILES
+from couchvote.plans.shared_sql import SCORED_UPDATES
 from couchvote.runtime import literal_table
 from couchvote.sources.inputs import SCHEMAS, Inputs
 from tests.helpers import LocalModel, assert_same_rows, best_ten, read_table, run_sql
@@ -28,7 +29,8 @@ ESTIMATES = [
 def model(spark):
     users = [(1, 0.5, [1.0, 0.5]), (2, -2.0, [-1.0, -1.0])]
     movies = [(10, 0.25, [1.0, 1.0]), (20, -0.5, [0.5, -0.5])]
-    users, movies = (literal_table(spark, rows, SCHEMAS["user_factors"]) for rows in (users, movies))
+    schema = SCHEMAS["user_factors"]
+    users, movies = literal_table(spark, users, schema), literal_table(spark, movies, schema)
     return FactorModel("user_id", 3.5, 2, users, movies.withColumnRenamed("user_id", "movie_id"))
 
 
@@ -48,6 +50,17 @@ def test_an_incomplete_model_is_refused(spark, model, tmp_path, lost):
         FactorModel.load(spark, str(tmp_path))
 
 
+def test_error_quantiles_are_errors_of_the_right_rank(spark, small_dir):
+    statement = f"WITH {SCORED_UPDATES} SELECT batch_no, abs(est - rating) FROM scored_updates"
+    batches, errors = np.array(run_sql(small_dir, statement)[1]).T
+    rows = model_quality.approx_error_quantiles(spark, small_dir).collect()
+    assert len(rows) == 3 * len(set(batches))
+    for batch, percent, n_rows, error in rows:
+        own = errors[batches == batch]
+        assert len(own) == n_rows and error in own
+        assert (own < error).mean() <= percent / 100 <= (own <= error).mean()
+
+
 def optimal_base_ratings(ratings: list[tuple]) -> list[tuple]:
     """``side, id, n_ratings, base_rating`` from the full normal equations."""
     ids = sorted({("user", row[0]) for row in ratings} | {("movie", row[1]) for row in ratings})

@@ -66,6 +66,13 @@ def test_a_few_newcomers_share_the_first_group(spark):
     assert sizes_of(extend_groups(nobody, spark.range(3).toDF("user_id")).collect()) == {0: 3}
 
 
+def test_spot_checks_draw_other_memberships_each_time(spark, medium_dir):
+    one, other = (groups.sample_memberships(spark, medium_dir).collect() for _ in range(2))
+    memberships = {row[:2] for row in read_table(medium_dir, "user_groups")}
+    assert len({row[1:] for row in one} & memberships) == 5
+    assert one != other
+
+
 def test_taste_groups_are_balanced_close_and_repeatable(spark, medium_dir):
     users = Inputs(spark, medium_dir).table("user_factors")
     rows = rows_of(taste_groups(users, neighbourhood_size=100))
@@ -91,7 +98,7 @@ def test_users_of_one_taste_are_still_split_evenly(spark):
 
 def test_the_wide_matrix_has_a_column_per_exact_title(spark, awkward_dir):
     wide = exploration.wide_rating_matrix(spark, awkward_dir, group_id=5)
-    sparse = exploration.group_rating_matrix(spark, awkward_dir).where("group_id = 5").collect()
+    sparse = exploration.group_rating_matrix(spark, awkward_dir, group_ids=[5]).collect()
     titles = wide.columns[1:]
     assert {"Same", "same", "#1 `dotted.name`"} <= set(titles)
     assert len(titles) == sparse[0].n_columns

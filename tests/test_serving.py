@@ -3,7 +3,6 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from couchvote.models.movie_mean import MovieMeanModel
 from couchvote.operators.catalog import listed
@@ -62,8 +61,8 @@ def test_named_groups_are_served_also_if_nobody_knows_them(spark, awkward_dir):
     _, everyone = run_sql(awkward_dir, recommendations_sql.GROUP_MODEL_TITLES)
     # The group model lacks group 5 as well, so the stranger gets the same list.
     renamed = {0: 0, 5: 12345}
-    expected = [(renamed[row[0]], *row[1:]) for row in everyone if row[0] in renamed and row[1] <= 4]
-    assert_same_rows(lists, expected)
+    expected = [(renamed[group], *entry) for group, *entry in everyone if group in renamed]
+    assert_same_rows(lists, (row for row in expected if row[1] <= 4))
 
 
 def test_any_users_can_ask_together(spark, awkward_dir):
@@ -80,8 +79,8 @@ def test_refused_requests_are_reported_once_with_a_reason(spark):
         "no_members": ([None], "fairness", 3),
         "bad_list_length": ([1], "fairness", None),
     }
-    rows = [(i, None, "member", None, *ask) for i, ask in enumerate(asks.values())]
-    checked = requests.check_member_requests(literal_table(spark, rows * 2, SCHEMAS["rec_requests"]))
+    rows = [(i, None, "member", None, *ask) for i, ask in enumerate(asks.values())] * 2
+    checked = requests.check_member_requests(literal_table(spark, rows, SCHEMAS["rec_requests"]))
     assert_same_rows(checked.select("request_id", "reason"), enumerate(asks))
     assert requests.refused(checked).count() == 3
 

@@ -43,6 +43,12 @@ def test_files_from_other_tools_are_read(spark, tmp_path):
         inputs.table("ratings")
 
 
+def test_swapped_columns_are_refused(spark, tmp_path):
+    (tmp_path / "user_groups.csv").write_text("groupId,userId\n0,7\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Inputs(spark, tmp_path).members().collect()
+
+
 def test_random_catalogue_lines_parse_like_a_strict_reader(spark):
     # The lines are random strings of troublesome characters, made up for this test.
     rng = random.Random(4)

@@ -12,14 +12,15 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
-    "n_rows, test_size, n_test", [(11, 0.3, 4), (100, 0.07, 8), (2, 0.9, 1), (1, 0.3, 0), (0, 0.3, 0)]
+    "n_rows, test_size, n_test",
+    [(11, 0.3, 4), (100, 0.07, 8), (2, 0.9, 1), (1, 0.3, 0), (0, 0.3, 0)],
 )
 def test_holdout_has_an_exact_size(spark, n_rows, test_size, n_test):
     rows = holdout_split(spark.range(n_rows), test_size, key=["id"]).collect()
     assert (len(rows), sum(row.is_test for row in rows)) == (n_rows, n_test)
 
 
-@pytest.mark.parametrize("n_rows, sizes", [(10, [4, 3, 3]), (2, [1, 1]), (3001, [1001, 1000, 1000])])
+@pytest.mark.parametrize("n_rows, sizes", [(10, [4, 3, 3]), (2, [1, 1]), (901, [301, 300, 300])])
 def test_the_first_folds_take_the_rows_left_over(spark, n_rows, sizes):
     folds = fold_split(spark.range(n_rows), key=["id"]).groupBy("fold").count()
     assert_same_rows(folds, enumerate(sizes))

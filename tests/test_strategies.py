@@ -42,7 +42,7 @@ def members(spark):
 
 @pytest.fixture
 def estimates(spark, members):
-    rows = [(user, movie, *cell) for user, row in PREDICTIONS.items() for movie, cell in row.items()]
+    rows = [(user, movie, *row[movie]) for user, row in PREDICTIONS.items() for movie in row]
     return member_estimates(literal_table(spark, rows, SCHEMAS["member_predictions"]), members)
 
 
