@@ -1,16 +1,20 @@
 """Giving vectors to users or groups that a model lacks, while its movies stay as they are."""
 
 from collections.abc import Iterator
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couchvote.functions.matrices import to_lists, to_matrix, to_vector
+from couchvote.functions.matrices import to_matrix, to_vector
 from couchvote.models.factor_model import FactorModel
 from couchvote.runtime import task_count
 
+_FITS_PER_BATCH = 1_000
+
 
 def fold_in(model: FactorModel, ratings: DataFrame, penalty: float = 0.1) -> DataFrame:
     """Fit every subject of ``ratings`` that the model lacks, by ridge regression.
@@ -22,31 +26,19 @@ def fold_in(model: FactorModel, ratings: DataFrame, penalty: float = 0.1) -> Dat
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive for the solution to be unique")
-    subject, mean, width = model.subject, model.global_mean, model.n_factors + 1
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Weighted second moments of (1, movie factors, target).
-        moments = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            movies, n = to_matrix(batch["vector"], width), to_vector(batch["n"])
-            target = to_vector(batch["rating"]) - mean - movies[:, 0]
-            terms = np.column_stack([np.ones(len(n)), movies[:, 1:], target])
-            moments += terms.T @ (terms * n[:, None])
-            moments[-1, -1] += n @ to_vector(batch["variance"])
-        n_ratings = round(moments[0, 0])
-        moments /= n_ratings
-        vector = np.linalg.solve(moments[:-1, :-1] + penalty * np.eye(width), moments[:-1, -1])
-        error = np.append(vector, -1.0)
-        yield pa.record_batch(
-            {
-                subject: batch[subject][:1],
-                "n_ratings": [n_ratings],
-                "bias": vector[:1],
-                "factors": to_lists(vector[None, 1:]),
-                "mse": [max(error @ moments @ error, 0.0)],
-            }
+    subject, mean = model.subject, model.global_mean
+    names = [subject, "n_ratings", "bias", "factors", "mse"]
+
+    def fit_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in _moments(batch, subject, mean))
+        fits = (
+            (key, *_ridge(sum(moments for _, moments in own), penalty))
+            for key, own in groupby(runs, itemgetter(0))
         )
+        for some in batched(fits, _FITS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), names)
 
+    n_tasks = task_count(ratings.sparkSession)
     pairs = (
         ratings.groupBy(F.col(subject).cast("bigint").alias(subject), "movie_id")
         .agg(
@@ -54,9 +46,36 @@ def fold_in(model: FactorModel, ratings: DataFrame, penalty: float = 0.1) -> Dat
             F.avg("rating").alias("rating"),
             F.var_pop("rating").alias("variance"),
         )
+        .repartition(n_tasks, subject)
         .join(model.subjects, subject, "left_anti")
-        .repartition(task_count(ratings.sparkSession), subject)
     )
     schema = f"{subject} bigint, n_ratings bigint, bias double, factors array<double>, mse double"
-    with_movies = model.with_vectors(pairs, "movie_id", like=ratings)
-    return with_movies.groupBy(subject).applyInArrow(solve, schema)
+    return (
+        model.with_vectors(pairs, "movie_id", like=ratings)
+        # Spark skips this shuffle if the movies were broadcast.
+        .repartition(n_tasks, subject)
+        .sortWithinPartitions(subject)
+        .mapInArrow(fit_sorted, schema)
+    )
+
+
+def _moments(batch: pa.RecordBatch, subject: str, mean: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each run of one subject's rows, the summed outer products of (1, factors, target)."""
+    ids, n, variance = (to_vector(batch[name]) for name in (subject, "n", "variance"))
+    movies = to_matrix(batch["vector"], -1)
+    target = to_vector(batch["rating"]) - mean - movies[:, 0]
+    terms = np.column_stack([np.ones(len(ids)), movies[:, 1:], target])
+    for start, end in pairwise([0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]):
+        run = slice(start, end)
+        moments = terms[run].T @ (terms[run] * n[run, None])
+        moments[-1, -1] += n[run] @ variance[run]
+        yield ids[start], moments
+
+
+def _ridge(summed: np.ndarray, penalty: float) -> tuple[int, float, np.ndarray, float]:
+    n_ratings = round(summed[0, 0])
+    moments = summed / n_ratings
+    system = moments[:-1, :-1] + penalty * np.eye(len(moments) - 1)
+    vector = np.linalg.solve(system, moments[:-1, -1])
+    error = np.append(vector, -1.0)
+    return n_ratings, vector[0], vector[1:], max(error @ moments @ error, 0.0)

@@ -13,13 +13,14 @@ candidates and folds of a cross-validation, advance in the same stages: a *task*
 for one fit on one block.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 from math import ceil, log2
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from couchvote.defaults import SEED
@@ -39,7 +40,9 @@ from couchvote.models.tasks import (
 )
 from couchvote.operators.ranking import number_copies
 from couchvote.operators.skew import find_hot_keys
-from couchvote.runtime import checkpoint, materialize, task_count
+from couchvote.runtime import checkpoint, literal_table, materialize, task_count
+
+_log = logging.getLogger(__name__)
 
 # Blocks grow with the square root of the ratings from the first size, up to the second.
 _MIN_BLOCK_ROWS = 10_000
@@ -100,9 +103,9 @@ class RatingBlocks:
         """
         if start is None:
             fit = self.plan_fit(settings)
-            return self._model(fit, self.train([fit]))
+            return self._model(fit, self.train([fit], settings.n_epochs))
         fit = Fit(replace(settings, n_factors=start.n_factors), None, start.global_mean)
-        new = self._model(fit, self.train([fit], self._state_of(start)))
+        new = self._model(fit, self.train([fit], settings.n_epochs, self._state_of(start)))
 
         def completed(fresh: DataFrame, old: DataFrame, key: str) -> DataFrame:
             return fresh.unionByName(old.select(fresh.columns).join(fresh, key, "left_anti"))
@@ -113,9 +116,11 @@ class RatingBlocks:
             movies=completed(new.movies, start.movies, "movie_id"),
         )
 
-    def train(self, fits: Sequence[Fit], state: DataFrame | None = None) -> DataFrame:
-        """The vectors of ``fits`` after all their epochs, which must follow one schedule."""
-        n_epochs, every = fits[0].settings.n_epochs, fits[0].settings.merge_every
+    def train(
+        self, fits: Sequence[Fit], n_epochs: int, state: DataFrame | None = None
+    ) -> DataFrame:
+        """The vectors after ``n_epochs`` more epochs. All fits must pool equally often."""
+        every = fits[0].settings.merge_every
         for stretch, done in enumerate(range(0, n_epochs, every)):
             if stretch and stretch % _STRETCHES_PER_CHECKPOINT == 0:
                 state = checkpoint(state)
@@ -133,14 +138,16 @@ class RatingBlocks:
             )
         )
 
-    def errors_by_epoch(self, fit: Fit) -> DataFrame:
-        """``errors`` after every ``epoch_no`` of one fit, pooling after each epoch."""
-        state, snapshots = None, []
-        for epoch in range(fit.settings.n_epochs):
-            state = checkpoint(self._stretch([fit], state, 1))
-            snapshots.append(state.withColumn("task", F.col("task") + epoch * self.n_blocks))
-        errors = self.errors([fit] * len(snapshots), reduce(DataFrame.unionByName, snapshots))
-        return errors.withColumn("epoch_no", (F.col("fit") + 1).cast("int")).drop("fit")
+    def errors_by_epoch(self, fit: Fit) -> Iterator[list[Row]]:
+        """The training and the held-out row of ``errors`` after each epoch, pooling after each."""
+        state = self._stretch([fit], None, 1)
+        for _ in range(fit.settings.n_epochs - 1):
+            # In one query, measuring an epoch and training the next share their shuffles.
+            measured, trained = self.errors([fit], state), self._stretch([fit], state, 1)
+            both = checkpoint(trained.unionByName(measured, allowMissingColumns=True))
+            yield sorted(both.select(measured.columns).dropna(subset="fit").collect())
+            state = both.select(trained.columns).dropna(subset="task")
+        yield sorted(self.errors([fit], state).collect())
 
     def _assign_blocks(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         def hashed(part: DataFrame, by: Sequence[str], is_spread: bool) -> DataFrame:
@@ -252,13 +259,10 @@ def learning_curve(
         for fold, rows in enumerate((ratings, validation))
     )
     blocks = RatingBlocks(training.union(held_out), subject, settings.seed)
-    trains = ~F.col("is_held_out")
-    return (
-        blocks.errors_by_epoch(blocks.plan_fit(settings, held_out=1))
-        .groupBy("epoch_no")
-        .agg(
-            F.max(F.when(trains, F.col("n_rows"))).alias("train_rows"),
-            F.max(F.when(trains, F.col("mse"))).alias("train_mse"),
-            F.max(F.when(~trains, F.col("mse"))).alias("validation_mse"),
-        )
-    )
+    curve = []
+    fit = blocks.plan_fit(settings, held_out=1)
+    for epoch, (trained, validated) in enumerate(blocks.errors_by_epoch(fit), 1):
+        _log.info("epoch %d: training error %.4f", epoch, trained.mse)
+        curve.append((epoch, trained.n_rows, trained.mse, validated.mse))
+    schema = "epoch_no int, train_rows bigint, train_mse double, validation_mse double"
+    return literal_table(blocks.spark, curve, schema)

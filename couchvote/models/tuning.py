@@ -2,9 +2,9 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import batched, pairwise, product
 from math import inf, isnan
 from statistics import fmean
 
@@ -15,7 +15,7 @@ from couchvote.models.factor_model import FactorModel
 from couchvote.models.settings import FULL_GRID, Settings
 from couchvote.models.sgd import RatingBlocks
 from couchvote.operators.splits import fold_split
-from couchvote.runtime import literal_table, materialize
+from couchvote.runtime import checkpoint, literal_table, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -47,9 +47,16 @@ class Search:
     def report(self) -> DataFrame:
         """One row per candidate."""
         rows = [
-            (i, t.settings.penalty, t.settings.describe(), t.n_rows, t.fold_mse, t.mean_mse)
-            + (t is self.best,)
-            for i, t in enumerate(self.trials)
+            (
+                number,
+                trial.settings.penalty,
+                trial.settings.describe(),
+                trial.n_rows,
+                trial.fold_mse,
+                trial.mean_mse,
+                number == self.trials.index(self.best),
+            )
+            for number, trial in enumerate(self.trials)
         ]
         schema = (
             "candidate int, penalty double, params string, n_rows bigint, "
@@ -76,32 +83,49 @@ def grid_search(
     rows = ratings.select(*dict.fromkeys([subject, "movie_id", "rating", *key]))
     blocks = RatingBlocks(materialize(fold_split(rows, n_folds, seed, key)), subject, seed, key)
 
-    by_schedule = defaultdict(list)
-    for number, settings in enumerate(grid):
-        by_schedule[settings.n_epochs, settings.merge_every].append(number)
-    by_number = {}
-    for numbers in by_schedule.values():
-        for start in range(0, len(numbers), _CANDIDATES_AT_ONCE):
-            together = numbers[start : start + _CANDIDATES_AT_ONCE]
-            results = _cross_validate(blocks, [grid[number] for number in together], n_folds)
-            by_number.update(zip(together, results, strict=True))
-            _log.info("cross-validated %d of %d candidates", len(by_number), len(grid))
-
-    trials = [by_number[number] for number in range(len(grid))]
+    by_settings = {}
+    for candidates, stops in _sessions(grid):
+        for trial in _cross_validate(blocks, candidates, stops, n_folds):
+            by_settings[trial.settings] = trial
+        _log.info("cross-validated %d of %d candidates", len(by_settings), len(set(grid)))
+
+    trials = [by_settings[settings] for settings in grid]
     best = min(trials, key=lambda trial: inf if isnan(trial.mean_mse) else trial.mean_mse)
     _log.info("refitting %s, whose error is %.4f", best.settings.describe(), best.mean_mse)
     return Search(trials, best, blocks.fit(best.settings))
 
 
+def _sessions(grid: Sequence[Settings]) -> Iterator[tuple[Sequence[Settings], Sequence[int]]]:
+    """Candidates that can train side by side, and the epochs after which to measure them.
+
+    A shorter fit that ends with a regular pooling is the beginning of a longer one, so
+    candidates that differ only in such numbers of epochs are trained once.
+    """
+    stops = defaultdict(set)
+    for settings in grid:
+        is_regular = settings.n_epochs % settings.merge_every == 0
+        shared = replace(settings, n_epochs=settings.merge_every) if is_regular else settings
+        stops[shared].add(settings.n_epochs)
+    by_schedule = defaultdict(list)
+    for settings, epochs in stops.items():
+        by_schedule[settings.merge_every, tuple(sorted(epochs))].append(settings)
+    for (_, epochs), candidates in by_schedule.items():
+        for together in batched(candidates, _CANDIDATES_AT_ONCE):
+            yield together, epochs
+
+
 def _cross_validate(
-    blocks: RatingBlocks, candidates: Sequence[Settings], n_folds: int
-) -> list[Trial]:
+    blocks: RatingBlocks, candidates: Sequence[Settings], stops: Sequence[int], n_folds: int
+) -> Iterator[Trial]:
     fits = [blocks.plan_fit(*choice) for choice in product(candidates, range(n_folds))]
-    errors = sorted(blocks.errors(fits, blocks.train(fits)).where("is_held_out").collect())
-    if any(fold.n_rows == 0 for fold in errors):
-        raise ValueError(f"there are too few ratings to fill {n_folds} folds")
-    per_candidate = (errors[start : start + n_folds] for start in range(0, len(fits), n_folds))
-    return [
-        Trial(settings, sum(fold.n_rows for fold in folds), [fold.mse for fold in folds])
-        for settings, folds in zip(candidates, per_candidate, strict=True)
-    ]
+    state = None
+    for done, stop in pairwise([0, *stops]):
+        state = blocks.train(fits, stop - done, state)
+        if stop < stops[-1]:
+            state = checkpoint(state)
+        errors = sorted(blocks.errors(fits, state).where("is_held_out").collect())
+        if any(fold.n_rows == 0 for fold in errors):
+            raise ValueError(f"there are too few ratings to fill {n_folds} folds")
+        for settings, folds in zip(candidates, batched(errors, n_folds), strict=True):
+            n_rows = sum(fold.n_rows for fold in folds)
+            yield Trial(replace(settings, n_epochs=stop), n_rows, [fold.mse for fold in folds])

@@ -5,7 +5,7 @@ its own, and the number of rows in earlier bands is added. Ordinary keys have a
 all rows pass through one window and one shuffle. There are a few bands per task in total, which
 bounds the tables of cut points and band sizes that are broadcast.
 
-Inputs are read more than once, so checkpoint those that are costly. Keys must not be null.
+Inputs are read more than once, so store those that are costly. Keys must not be null.
 """
 
 from collections import Counter
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from couchvote.functions.columns import random_draw
 from couchvote.operators.skew import HotKeys, find_hot_keys
-from couchvote.runtime import literal_table, task_count
+from couchvote.runtime import literal_table, materialize, task_count
 
 # Identical rows are written out again in runs of at most this length, each in any task.
 _COPIES_PER_RUN = 10_000
@@ -110,17 +110,20 @@ def shuffled_parts(
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy_no``, from 0, which tells identical rows apart whatever their order."""
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
+    """Add ``copy_no``, from 0, which tells identical rows apart whatever their order.
+
+    The distinct rows are stored with their counts, so the result is cheap to read repeatedly.
+    """
+    counted = materialize(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last")))
     last, first = F.col("_last"), F.col("_first")
-    one_run = counted.where(last < _COPIES_PER_RUN).withColumn("_first", F.lit(0))
-    many_runs = (
-        counted.where(last >= _COPIES_PER_RUN)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
-        .repartition(task_count(rows.sparkSession), *rows.columns, "_first")
-    )
+    runs = counted.where(last < _COPIES_PER_RUN).withColumn("_first", F.lit(0))
+    floods = counted.where(last >= _COPIES_PER_RUN)
+    if floods.count():
+        firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
+        cut = floods.withColumn("_first", firsts)
+        runs = runs.union(cut.repartition(task_count(rows.sparkSession), *cut.columns))
     copy_no = F.explode(F.sequence(first, F.least(last, first + _COPIES_PER_RUN - 1)))
-    return one_run.unionByName(many_runs).select(*rows.columns, copy_no.alias("copy_no"))
+    return runs.select(*rows.columns, copy_no.alias("copy_no"))
 
 
 def _doubles(values: Iterable[float]) -> Column:

@@ -60,11 +60,14 @@ class RevisionFolder:
 
     def commit(self, label: str, write: Callable[[Revision], None]) -> Revision:
         """Let ``write`` fill the next revision, and commit it if that succeeds."""
+        file_system, folder = locate(self.spark, self.path)
+        if file_system.isFile(folder):
+            raise FileExistsError(f"{self.path} is a file and is not overwritten; write elsewhere")
         latest = self.latest()
         name = f"{latest.number + 1 if latest else 0:08d}-{label}-{uuid.uuid4().hex[:8]}"
         revision = self._revision(name)
         write(revision)
-        file_system, marker = locate(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        _, marker = locate(self.spark, f"{self.path}/{_MARKERS}/{name}")
         file_system.create(marker).close()
         _log.info("committed %s", revision.path)
         return revision

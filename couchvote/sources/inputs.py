@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from couchvote.functions.columns import is_valid_rating
 from couchvote.models.factor_model import FactorModel
+from couchvote.runtime import materialize
 from couchvote.sources import csv_files
 from couchvote.sources.folders import exists
 
@@ -52,12 +53,15 @@ def model_path(folder: str, name: str) -> str:
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
-    Ratings, movies and the mapping may be there as ``<name>.csv`` instead.
+    Ratings, movies and the mapping may be there as ``<name>.csv`` instead. A job that reads
+    them many times sets ``parse_once``, which converts each to scratch Parquet on first use.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, parse_once: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.parse_once = parse_once
+        self._parsed: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table, as stored."""
@@ -65,7 +69,10 @@ class Inputs:
         if name in _CSV_READERS and not exists(self.spark, f"{stem}.parquet"):
             if not exists(self.spark, f"{stem}.csv"):
                 raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
-            return _CSV_READERS[name](self.spark, f"{stem}.csv")
+            if name not in self._parsed:
+                rows = _CSV_READERS[name](self.spark, f"{stem}.csv")
+                self._parsed[name] = materialize(rows) if self.parse_once else rows
+            return self._parsed[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
 
     def stream(self, name: str) -> DataFrame:

@@ -131,7 +131,9 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
     table.replace(spark.range(4))
     table.replace(table.read().where("id > 1"))
     assert_same_rows(StoredTable(spark, str(tmp_path)).read(), [(2,), (3,)])
-    assert bystander.exists()
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(bystander)).replace(spark.range(1))
+    assert bystander.read_text() == "not part of the table"
 
 
 def test_upserts_outlast_compaction(spark, tmp_path):
