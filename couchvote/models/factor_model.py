@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from couchvote.defaults import RATING_SCALE
 from couchvote.functions.columns import clip, dot
 from couchvote.operators.skew import lookup
-from couchvote.runtime import literal_table, spread
+from couchvote.runtime import is_small, literal_table, spread
 from couchvote.sources.folders import Revision, RevisionFolder, exists
 
+# Session setting: the most bytes of movie vectors that are broadcast or that one task holds.
+MAX_BLOCK_BYTES_SETTING = "spark.couchvote.maxMovieBlockBytes"
+_MAX_BLOCK_BYTES = 128 * 2**20
+# Beside its factors, a movie takes its id, its bias and a few estimates in the making.
+_OTHER_BYTES_PER_MOVIE = 144
+
 _HEADER = "subject string, global_mean double, n_factors int, low double, high double"
 _PARTS = ("header", "subjects", "movies")
 
@@ -54,12 +60,16 @@ class FactorModel:
         For a stream, ``like`` is a table that shows which ids are hot.
         """
         typical = pairs if like is None else like
-        rows = spread(pairs)
-        for side, (key, table) in self._sides().items():
-            vectors = table.select(key, "bias", "factors").toDF(key, f"_{side}_bias", f"_{side}")
-            rows = lookup(rows, vectors, key, "left", typical)
-        own_bias, movie_bias = F.col(f"_{self.side}_bias"), F.col("_movie_bias")
-        terms = (own_bias, movie_bias, dot(f"_{self.side}", "_movie", self.n_factors))
+        subjects = self.subjects.selectExpr(self.subject, "bias AS _own_bias", "factors AS _own")
+        movies = self.movies.selectExpr("movie_id", "bias AS _movie_bias", "factors AS _movie")
+        rows = lookup(spread(pairs), subjects, self.subject, "left", typical)
+        # Every row now carries a vector, so a larger broadcast than usual is worth not shuffling.
+        if is_small(movies) or movies.count() <= self.movies_per_block():
+            rows = rows.join(F.broadcast(movies), "movie_id", "left")
+        else:
+            rows = lookup(rows, movies, "movie_id", "left", typical)
+        own_bias, movie_bias = F.col("_own_bias"), F.col("_movie_bias")
+        terms = (own_bias, movie_bias, dot("_own", "_movie", self.n_factors))
         total = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.global_mean))
         return rows.select(
             *pairs.columns,
@@ -81,13 +91,20 @@ class FactorModel:
             known = lookup(rows, table, key, "left", like)
         return known.withColumn("vector", F.coalesce("vector", zeros))
 
+    def movies_per_block(self) -> int:
+        """How many movie vectors one task may be given at once."""
+        setting = self.movies.sparkSession.conf.get(MAX_BLOCK_BYTES_SETTING, str(_MAX_BLOCK_BYTES))
+        return max(1, int(setting) // (8 * self.n_factors + _OTHER_BYTES_PER_MOVIE))
+
     def parameters(self) -> DataFrame:
         """Both tables in one: ``side, id``, their other columns, and ``global_mean``."""
-        one, other = (
-            table.select(F.lit(side).alias("side"), "*").withColumnRenamed(key, "id")
-            for side, (key, table) in self._sides().items()
-        )
-        return one.unionByName(other).withColumn("global_mean", F.lit(self.global_mean))
+
+        def labelled(table: DataFrame, side: str) -> DataFrame:
+            renamed = table.withColumnRenamed(f"{side}_id", "id")
+            return renamed.select(F.lit(side).alias("side"), "*")
+
+        both = labelled(self.subjects, self.side).unionByName(labelled(self.movies, "movie"))
+        return both.withColumn("global_mean", F.lit(self.global_mean))
 
     def extended_by(self, newcomers: DataFrame) -> "FactorModel":
         """The same model with the vectors of further subjects."""
@@ -100,9 +117,8 @@ class FactorModel:
         fields = (self.subject, self.global_mean, self.n_factors, *self.scale)
 
         def write(revision: Revision) -> None:
-            for part, (key, table) in zip(_PARTS[1:], self._sides().values(), strict=True):
-                vectors = table.select(F.col(key).cast("bigint").alias("id"), "bias", "factors")
-                vectors.write.parquet(f"{revision.path}/{part}")
+            _write_vectors(self.subjects, self.subject, f"{revision.path}/subjects")
+            _write_vectors(self.movies, "movie_id", f"{revision.path}/movies")
             n_vectors = F.lit(_count_vectors(spark, revision)).cast("bigint")
             header = literal_table(spark, [fields], _HEADER).withColumn("n_vectors", n_vectors)
             header.write.parquet(f"{revision.path}/header")
@@ -128,15 +144,16 @@ class FactorModel:
             (header.low, header.high),
         )
 
-    def _sides(self) -> dict[str, tuple[str, DataFrame]]:
-        return {self.side: (self.subject, self.subjects), "movie": ("movie_id", self.movies)}
-
 
 def as_vector() -> Column:
     """``bias`` followed by ``factors``, the form in which tasks handle them."""
     return F.concat(F.array("bias"), "factors").alias("vector")
 
 
+def _write_vectors(table: DataFrame, key: str, path: str) -> None:
+    table.select(F.col(key).cast("bigint").alias("id"), "bias", "factors").write.parquet(path)
+
+
 def _read_vectors(spark: SparkSession, revision: Revision, *parts: str) -> DataFrame:
     reader = spark.read.schema("id bigint, bias double, factors array<double>")
     return reader.parquet(*(f"{revision.path}/{part}" for part in parts))

@@ -94,6 +94,7 @@ class RatingBlocks:
         if not training:
             raise ValueError("there are no ratings to fit a model on")
         n_rows, total = map(sum, zip(*training, strict=True))
+        # The mean is only ever added, so it can keep the finer steps of a product.
         return Fit(settings, held_out, round(total / n_rows / _GRID**2) * _GRID**2)
 
     def fit(self, settings: Settings, start: FactorModel | None = None) -> FactorModel:
@@ -190,6 +191,7 @@ class RatingBlocks:
         return tasks.cogroup(self._grouped(state, "task", n_tasks)).applyInArrow(run, schema)
 
     def _stretch(self, fits: Sequence[Fit], state: DataFrame | None, n_epochs: int) -> DataFrame:
+        """Descend on every block, then pool. Within a pool, the id alone names a vector."""
         n_blocks = self.n_blocks
         moved = self._per_task(fits, state, partial(descend_block, n_epochs=n_epochs), MOVED)
         fit_and_side = 2 * whole_div(F.col("task"), n_blocks) + F.col("is_movie").cast("int")
@@ -198,19 +200,18 @@ class RatingBlocks:
         return pools.applyInArrow(pool_moves, STATE)
 
     def _state_of(self, model: FactorModel) -> DataFrame:
-        subjects, movies = (
-            self._assigned.select("block", key)
-            .distinct()
-            .join(table, key)
-            .select(
+        """A model's vectors, dealt to the blocks in which their ids occur."""
+
+        def dealt(table: DataFrame, key: str) -> DataFrame:
+            places = self._assigned.select("block", key).distinct()
+            return places.join(table, key).select(
                 F.col("block").alias("task"),
                 F.lit(key == "movie_id").alias("is_movie"),
                 F.col(key).alias("id"),
                 as_vector().cast("array<float>").alias("vector"),
             )
-            for key, table in ((self.subject, model.subjects), ("movie_id", model.movies))
-        )
-        return subjects.union(movies)
+
+        return dealt(model.subjects, self.subject).union(dealt(model.movies, "movie_id"))
 
     def _model(self, fit: Fit, state: DataFrame) -> FactorModel:
         diverged = F.raise_error(F.lit("training diverged; lower the learning rate"))
@@ -227,12 +228,9 @@ class RatingBlocks:
             ),
             split_by="is_movie",
         )
-        subjects, movies = (
-            vectors.where(F.col("is_movie") == (key == "movie_id")).select(
-                F.col("id").alias(key), "bias", "factors"
-            )
-            for key in (self.subject, "movie_id")
-        )
+        is_movie, key = F.col("is_movie"), F.col("id")
+        subjects = vectors.where(~is_movie).select(key.alias(self.subject), "bias", "factors")
+        movies = vectors.where(is_movie).select(key.alias("movie_id"), "bias", "factors")
         return FactorModel(self.subject, fit.mean, fit.settings.n_factors, subjects, movies)
 
 
@@ -254,10 +252,8 @@ def learning_curve(
     ratings: DataFrame, validation: DataFrame, subject: str, settings: Settings
 ) -> DataFrame:
     """``epoch_no, train_rows, train_mse, validation_mse``. Validation rows never train."""
-    training, held_out = (
-        rows.select(subject, "movie_id", "rating", F.lit(fold).alias("fold"))
-        for fold, rows in enumerate((ratings, validation))
-    )
+    training = ratings.select(subject, "movie_id", "rating", F.lit(0).alias("fold"))
+    held_out = validation.select(subject, "movie_id", "rating", F.lit(1).alias("fold"))
     blocks = RatingBlocks(training.union(held_out), subject, settings.seed)
     curve = []
     fit = blocks.plan_fit(settings, held_out=1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from couchvote.operators.ranking import best_first, top_n
 from couchvote.operators.skew import lookup
-from couchvote.runtime import task_count
+from couchvote.runtime import materialize, task_count
 
 
 def with_groups(ratings: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
@@ -69,10 +69,20 @@ def top_rated(ratings: DataFrame, members: DataFrame, movies: DataFrame, n: int)
     return titled.select("user_id", "rank", "group_id", "movie_id", "title", "rating")
 
 
-def _matrix_cells(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
-    titles = movies.select("movie_id", "title").dropna()
-    titled = lookup(_highest_ratings(ratings, members), titles, "movie_id", like=ratings)
-    return titled.groupBy("user_id", "group_id", "title").agg(F.max("rating").alias("stars"))
+def _by_title(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ratings of titled movies, each under the lowest ``movie_id`` that bears its title.
+
+    Titles can then be grouped and counted as numbers, without shuffling their texts.
+    """
+    lowest = movies.groupBy("title").agg(F.min("movie_id").alias("title_id"))
+    title_ids = movies.join(lowest, "title").select("movie_id", "title_id")
+    renamed = lookup(ratings, materialize(title_ids), "movie_id")
+    return renamed.select("user_id", F.col("title_id").alias("movie_id"), "rating")
+
+
+def _matrix_cells(by_title: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
+    titled = lookup(_highest_ratings(by_title, members), movies, "movie_id", like=by_title)
+    return titled.select("user_id", "group_id", "title", F.col("rating").alias("stars"))
 
 
 def sparse_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
@@ -81,11 +91,13 @@ def sparse_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) ->
     ``titles`` is sorted and ``stars`` holds the user's highest rating of each, so a row is never
     longer than the catalogue. ``n_columns`` counts the titles of the whole group.
     """
-    cells = _matrix_cells(ratings, members, movies)
+    by_title = _by_title(ratings, movies)
+    cells = _matrix_cells(by_title, members, movies)
     rows = cells.groupBy("user_id", "group_id").agg(
         F.sort_array(F.collect_list(F.struct("title", "stars"))).alias("cells")
     )
-    widths = cells.groupBy("group_id").agg(F.count_distinct("title").alias("n_columns"))
+    grouped = lookup(by_title, members, "user_id", like=ratings)
+    widths = grouped.groupBy("group_id").agg(F.count_distinct("movie_id").alias("n_columns"))
     # Widths are brought to the users, so that the long rows are not shuffled again.
     own_width = lookup(members.select("user_id", "group_id"), widths, "group_id").drop("group_id")
     return rows.join(own_width, "user_id").select(
@@ -102,7 +114,7 @@ def wide_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> Da
 
     More titles than ``spark.sql.pivotMaxValues`` are refused; ``sparse_matrix`` has no limit.
     """
-    cells = _matrix_cells(rows_of_users(ratings, members), members, movies)
+    cells = _matrix_cells(_by_title(rows_of_users(ratings, members), movies), members, movies)
     most = int(ratings.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     titles = sorted(row.title for row in cells.select("title").distinct().take(most + 1))
     if len(titles) > most:
@@ -114,15 +126,24 @@ def wide_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> Da
     return rows.select("user_id", *columns).toDF("user_id", *titles)
 
 
+def roster_pages(members: DataFrame, page_size: int = 10_000) -> DataFrame:
+    """``group_id, page, members``: the ids in order, for each run of ``page_size`` places."""
+    page = F.floor(F.col("member_pos") / page_size).alias("page")
+    in_order = F.sort_array(F.collect_list(F.struct("member_pos", "user_id")))["user_id"]
+    return members.groupBy("group_id", page).agg(in_order.alias("members"))
+
+
 def rosters(members: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per group: its ``members`` in order, and how much they have rated.
 
-    The counts are combined before each shuffle. The list itself is a single value, so a group's
-    ids, though none of its ratings, must fit in one row.
+    A large group is counted and sorted in pieces. Its list is a single value, though, so the
+    finished pages must fit in one row; use ``roster_pages`` for groups beyond that.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("member_pos", "user_id")))["user_id"]
-    lists = members.groupBy("group_id").agg(
-        in_order.alias("members"), F.count("*").alias("n_members")
+    pages = F.sort_array(F.collect_list(F.struct("page", "members")))["members"]
+    lists = (
+        roster_pages(members)
+        .groupBy("group_id")
+        .agg(F.flatten(pages).alias("members"), F.sum(F.size("members")).alias("n_members"))
     )
     activity = (
         with_groups(ratings, members)

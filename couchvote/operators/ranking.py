@@ -42,7 +42,8 @@ def top_n(
 ) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``rank``.
 
-    For a fixed ``n`` Spark trims every partition before the shuffle, so hot keys do no harm.
+    For a fixed ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark trims every
+    partition before the shuffle, so hot keys do no harm.
     """
     check_length(n)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

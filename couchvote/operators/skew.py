@@ -9,22 +9,24 @@ from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couchvote.functions.columns import every_bucket
 from couchvote.runtime import is_small, task_count
 
-# Session setting: a key with at most this many rows is never worth splitting.
+# Session setting: a key with at most this many rows is not worth the extra passes that a split
+# sort takes. Salting a join takes none, so it starts at a fraction of that.
 MIN_HOT_ROWS_SETTING = "spark.couchvote.minHotKeyRows"
 _MIN_HOT_ROWS = 50_000
+_SHARE_FOR_JOINS = 1 / 25
 
 # A hot key is cut into pieces this many times smaller than a task's fair share of the rows.
 _PIECES_PER_TASK = 4
 # With few tasks, smaller pieces even out hash collisions. The upper bound keeps lists short.
 _MIN_TASKS, _MAX_TASKS = 32, 8_192
 # Keys are counted in a sample that shows the smallest hot key about this many times.
-_SIGHTINGS = 400
+_SIGHTINGS = 25
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
@@ -55,11 +57,15 @@ class HotKeys:
         return F.when(self.is_hot, pieces[_fingerprint(self.keys)]).otherwise(1)
 
 
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+
+
 def find_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
     n_tasks: int | None = None,
-    min_rows: int | None = None,
+    min_rows: float | None = None,
 ) -> HotKeys:
     """Find the keys that hold more than a piece of ``rows``.
 
@@ -71,7 +77,7 @@ def find_hot_keys(
     if not keys:
         return HotKeys(keys, {0: n_pieces})
     if min_rows is None:
-        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+        min_rows = _min_hot_rows(spark)
     fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
     largest = (
         rows.select(_fingerprint(keys).alias("key"))
@@ -104,7 +110,10 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     typical = rows if like is None else like
-    hot = None if typical.isStreaming or is_small(typical) else find_hot_keys(typical, [key])
+    hot = None
+    if not typical.isStreaming and not is_small(typical):
+        min_rows = _SHARE_FOR_JOINS * _min_hot_rows(rows.sparkSession)
+        hot = find_hot_keys(typical, [key], min_rows=min_rows)
     if not hot:
         return rows.join(table, key, how)
     # The partition number also separates identical rows, and a retried task gets the same one.

@@ -66,10 +66,9 @@ def approx_movie_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_rating_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in the history and in the updates that training would pass over."""
     inputs = Inputs(spark, data_dir)
-    history, updates = (
-        audit_ratings(inputs.table(name), inputs.members(), inputs.table("movies")).select(
-            F.lit(name).alias("source_table"), "*"
-        )
-        for name in ("ratings", "rating_updates")
-    )
-    return history.union(updates)
+
+    def audited(name: str) -> DataFrame:
+        findings = audit_ratings(inputs.table(name), inputs.members(), inputs.table("movies"))
+        return findings.select(F.lit(name).alias("source_table"), "*")
+
+    return audited("ratings").union(audited("rating_updates"))

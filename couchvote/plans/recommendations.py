@@ -137,7 +137,8 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str, n: int = LIST_LE
     inputs = Inputs(spark, data_dir)
     groups, known = inputs.groups(), inputs.table("group_factors").select("group_id")
     candidates = materialize(inputs.candidates())
-    by_group, by_member = (recommender(inputs.model(m), candidates) for m in ("group", "member"))
+    by_group = recommender(inputs.model("group"), candidates)
+    by_member = recommender(inputs.model("member"), candidates)
     modelled = by_group.best_movies(groups.join(known, "group_id", "left_semi"), n)
     strangers = lookup(inputs.members(), known, "group_id", "left_anti")
     averaged = by_member.group_lists(strangers, AVERAGE, n)

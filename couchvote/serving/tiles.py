@@ -23,10 +23,6 @@ from couchvote.functions.matrices import as_array, to_matrix, to_vector
 from couchvote.models.factor_model import FactorModel
 from couchvote.runtime import checkpoint, task_count
 
-# Session setting: the most bytes of movie vectors that are broadcast or that one tile holds.
-MAX_BLOCK_BYTES_SETTING = "spark.couchvote.maxMovieBlockBytes"
-_MAX_BLOCK_BYTES = 128 * 2**20
-
 # Estimates are made about this many at a time, which keeps them in the processor's cache.
 _CELLS_PER_STEP = 2**18
 _MIN_ROWS_PER_STEP = 16
@@ -86,9 +82,7 @@ class CandidateTiles:
 
     def __init__(self, model: FactorModel, candidates: DataFrame):
         spark = candidates.sparkSession
-        max_bytes = int(spark.conf.get(MAX_BLOCK_BYTES_SETTING, str(_MAX_BLOCK_BYTES)))
-        # A movie's id and vector, and its share of the estimates that are held at a time.
-        self._capacity = max(1, max_bytes // (8 * (model.n_factors + 2 + _MIN_ROWS_PER_STEP)))
+        self._capacity = model.movies_per_block()
         self._mean, self._scale = model.global_mean, model.scale
 
         shelf = F.col("shelf") if "shelf" in candidates.columns else F.lit("")
@@ -156,12 +150,10 @@ class CandidateTiles:
 
         def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(batches)
-            batch, movies = (
-                pa.RecordBatch.from_struct_array(as_array(tile[side]).drop_null())
-                for side in ("row", "movie")
-            )
+            batch = pa.RecordBatch.from_struct_array(as_array(tile["row"]).drop_null())
+            movies = pa.Table.from_struct_array(as_array(tile["movie"]).drop_null())
             if batch.num_rows:
-                yield from score(batch, _to_blocks(pa.table(movies), mean, scale))
+                yield from score(batch, _to_blocks(movies, mean, scale))
 
         rows = checkpoint(rows)
         n_vectors = F.sum(F.size("vectors")) if "vectors" in rows.columns else F.count("*")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couchvote.operators.ranking import top_n
+from couchvote.runtime import is_small
 from couchvote.sources.folders import Revision, RevisionFolder
 
 # The label of a revision that holds the whole table and supersedes all earlier ones.
@@ -39,7 +40,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not show in the returned rows."""
-        return self._stored_rows().drop(_REVISION)
+        return self._scan(self._live_paths()).drop(_REVISION)
 
     def changes(self, label: str) -> DataFrame:
         """The rows that were written under ``label``, also if they have since been superseded."""
@@ -55,13 +56,10 @@ class StoredTable:
 
         self.folder.commit(label, write)
 
-    def _live_revisions(self) -> list[Revision]:
+    def _live_paths(self) -> list[str]:
         revisions = self.folder.revisions()
         since = max((r.number for r in revisions if r.label == _SNAPSHOT), default=0)
-        return [revision for revision in revisions if revision.number >= since]
-
-    def _stored_rows(self) -> DataFrame:
-        return self._scan([revision.path for revision in self._live_revisions()])
+        return [revision.path for revision in revisions if revision.number >= since]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -94,15 +92,26 @@ class KeyedTable(StoredTable):
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Upsert ``rows``, one per key. A change that is named by a ``label`` is applied once."""
         super().add(rows, label)
-        if len(self._live_revisions()) > self.max_revisions:
+        if len(self._live_paths()) > self.max_revisions:
             self.replace(self.read())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of key columns, only those it names."""
-        rows = self._stored_rows()
+        paths = self._live_paths()
+        rows = self._scan(paths)
+        columns = rows.drop(_REVISION).columns
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if len(self._live_revisions()) == 1:
-            return rows.drop(_REVISION)
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(paths) == 1:
+            return rows.select(columns)
+        upserted = self._scan(paths[1:]).select(self.keys)
+        if matching is not None or not is_small(upserted):
+            return self._winners(rows).select(columns)
+        # While the upserts are few, the rows that they leave alone need no shuffle.
+        left_alone = rows.join(F.broadcast(upserted), self.keys, "left_anti")
+        contested = rows.join(F.broadcast(upserted), self.keys, "left_semi")
+        return left_alone.union(self._winners(contested)).select(columns)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         order = [F.desc_nulls_last(name) for name in (*self.precedence, _REVISION)]
-        return top_n(rows, self.keys, order, 1, rank="_place").drop("_place", _REVISION)
+        return top_n(rows, self.keys, order, 1, rank="_place").drop("_place")

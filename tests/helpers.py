@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from couchvote.models.factor_model import FactorModel
+from couchvote.models.factor_model import MAX_BLOCK_BYTES_SETTING, FactorModel
 from couchvote.operators.skew import MIN_HOT_ROWS_SETTING
 from couchvote.serving.recommender import SHARD_SIZE_SETTING
-from couchvote.serving.tiles import MAX_BLOCK_BYTES_SETTING
 from couchvote.sources.folders import RevisionFolder
 from couchvote.sources.inputs import SCHEMAS
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from couchvote.operators.grouping import assign_groups, extend_groups
+from couchvote.operators.profiles import roster_pages, rosters
 from couchvote.operators.taste import taste_groups
 from couchvote.plans import exploration, groups
 from couchvote.runtime import literal_table
@@ -96,6 +97,13 @@ def test_users_of_one_taste_are_still_split_evenly(spark):
     assert {row.distance for row in rows} == {0.0}
 
 
+def test_a_long_roster_is_put_together_from_bounded_pages(spark):
+    members = spark.range(25_000).selectExpr("id AS user_id", "0 AS group_id", "-id AS member_pos")
+    assert roster_pages(members).selectExpr("max(size(members))").first()[0] == 10_000
+    (roster,) = rosters(members, literal_table(spark, [], SCHEMAS["ratings"])).collect()
+    assert roster == (0, list(reversed(range(25_000))), 25_000, 0, 0, 0)
+
+
 def test_the_wide_matrix_has_a_column_per_exact_title(spark, awkward_dir):
     wide = exploration.wide_rating_matrix(spark, awkward_dir, group_id=5)
     sparse = exploration.group_rating_matrix(spark, awkward_dir, group_ids=[5]).collect()

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from couchvote.models.factor_model import MAX_BLOCK_BYTES_SETTING
 from couchvote.models.movie_mean import MovieMeanModel
 from couchvote.operators.catalog import listed
 from couchvote.operators.strategies import STRATEGIES
@@ -11,7 +12,6 @@ from couchvote.plans import recommendations, recommendations_sql
 from couchvote.runtime import literal_table
 from couchvote.serving import requests
 from couchvote.serving.recommender import MatrixRecommender, recommender
-from couchvote.serving.tiles import MAX_BLOCK_BYTES_SETTING
 from couchvote.sources.inputs import SCHEMAS, Inputs
 from tests.helpers import (
     LocalModel,

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from couchvote.plans import ingestion, ingestion_sql
+from couchvote.plans import exploration, ingestion, ingestion_sql
 from couchvote.runtime import literal_table
 from couchvote.sources import csv_files
 from couchvote.sources.deliveries import Intake, parse_lines
@@ -18,6 +18,16 @@ from tests.helpers import assert_matches_sql, assert_same_rows, write_table
 PAIRS = "key bigint, value bigint"
 
 
+def test_scans_are_pruned_and_filtered(spark, small_dir, capsys):
+    inputs = Inputs(spark, small_dir)
+    inputs.candidates().explain("formatted")
+    assert "ReadSchema: struct<movie_id:bigint>" in capsys.readouterr().out
+    exploration.group_rating_history(spark, small_dir, group_ids=[9]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(rating,0.5)" in plan and "EqualTo(group_id,9)" in plan
+    assert "rated_at" not in plan and "genres" not in plan
+
+
 def test_ratings_survive_a_trip_through_csv(spark, awkward_dir, tmp_path):
     ratings = Inputs(spark, awkward_dir).table("ratings")
     csv_files.write_csv(ratings, f"{tmp_path}/ratings.csv", csv_files.RATINGS)
