@@ -76,7 +76,9 @@ class RatingBlocks:
         self.spark = ratings.sparkSession
         self.subject = subject
         rows = ratings if "fold" in ratings.columns else ratings.withColumn("fold", F.lit(0))
-        self._folds = rows.groupBy("fold").agg(F.count("*"), F.sum("rating")).collect()
+        # Decimals add up to the same total in any order.
+        total = F.sum(F.col("rating").cast("decimal(18, 14)"))
+        self._folds = rows.groupBy("fold").agg(F.count("*"), total).collect()
         self.n_blocks = n_blocks or _block_count(sum(n for _, n, _ in self._folds))
         self._assigned = self._assign_blocks(rows, key)
 
@@ -95,7 +97,7 @@ class RatingBlocks:
             raise ValueError("there are no ratings to fit a model on")
         n_rows, total = map(sum, zip(*training, strict=True))
         # The mean is only ever added, so it can keep the finer steps of a product.
-        return Fit(settings, held_out, round(total / n_rows / _GRID**2) * _GRID**2)
+        return Fit(settings, held_out, round(float(total / n_rows) / _GRID**2) * _GRID**2)
 
     def fit(self, settings: Settings, start: FactorModel | None = None) -> FactorModel:
         """Fit one model on all ratings, from scratch or on from the model ``start``.

@@ -7,6 +7,7 @@ Each folder has one writer at a time.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -47,7 +48,11 @@ class RevisionFolder:
         file_system, markers = locate(self.spark, f"{self.path}/{_MARKERS}")
         if not file_system.exists(markers):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(markers))
+        # As one text, because a stream leaves thousands and each call into the JVM takes a while.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(markers))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        names = re.findall(rf"/{_MARKERS}/(\d+-[\w-]+)", listing)
         return sorted(self._revision(name) for name in names)
 
     def latest(self) -> Revision | None:
@@ -60,6 +65,8 @@ class RevisionFolder:
 
     def commit(self, label: str, write: Callable[[Revision], None]) -> Revision:
         """Let ``write`` fill the next revision, and commit it if that succeeds."""
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"a label may hold only letters, digits, _ and -, unlike {label!r}")
         file_system, folder = locate(self.spark, self.path)
         if file_system.isFile(folder):
             raise FileExistsError(f"{self.path} is a file and is not overwritten; write elsewhere")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couchvote.operators.ranking import top_n
+from couchvote.operators.skew import lookup
 from couchvote.runtime import is_small
 from couchvote.sources.folders import Revision, RevisionFolder
 
@@ -96,12 +97,12 @@ class KeyedTable(StoredTable):
             self.replace(self.read())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a table of key columns, only those it names."""
+        """The current rows; with ``matching``, a table of distinct ids, only those it names."""
         paths = self._live_paths()
         rows = self._scan(paths)
         columns = rows.drop(_REVISION).columns
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = lookup(rows, matching, matching.columns, "left_semi")
         if len(paths) == 1:
             return rows.select(columns)
         upserted = self._scan(paths[1:]).select(self.keys)

@@ -146,6 +146,11 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
     assert bystander.read_text() == "not part of the table"
 
 
+def test_labels_must_fit_in_a_file_name(spark, tmp_path):
+    with pytest.raises(ValueError, match="label"):
+        StoredTable(spark, str(tmp_path)).add(spark.range(1), "../elsewhere")
+
+
 def test_upserts_outlast_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_revisions=2)
     for number in (1, 2, 3, 4, 1):
