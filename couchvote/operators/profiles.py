@@ -146,12 +146,16 @@ def rosters(members: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(F.flatten(pages).alias("members"), F.sum(F.size("members")).alias("n_members"))
     )
     activity = (
+        ratings.groupBy("user_id")
+        .count()
+        .join(members, "user_id")
+        .groupBy("group_id")
+        .agg(F.sum("count").alias("n_ratings"), F.count("*").alias("n_active"))
+    )
+    breadth = (
         with_groups(ratings, members)
         .groupBy("group_id")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.count_distinct("user_id").alias("n_active"),
-            F.count_distinct("movie_id").alias("n_movies"),
-        )
+        .agg(F.count_distinct("movie_id").alias("n_movies"))
     )
-    return lists.join(activity, "group_id", "left").fillna(0, ["n_ratings", "n_active", "n_movies"])
+    counted = lists.join(activity, "group_id", "left").join(breadth, "group_id", "left")
+    return counted.fillna(0, ["n_ratings", "n_active", "n_movies"])
