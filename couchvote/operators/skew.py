@@ -11,6 +11,7 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from couchvote.functions.columns import every_bucket
 from couchvote.runtime import is_small, task_count
@@ -100,25 +101,26 @@ def lookup(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, whose id columns ``key`` may be skewed, to a table with few rows per key.
+    """Join ``rows``, whose columns ``key`` may be skewed, to a table with few rows per key.
 
     ``how`` is ``inner`` or one of the left joins. A table within the session's broadcast
     threshold is broadcast. Otherwise the rows of each hot key are salted, and only that key's
-    entries in the table are repeated. Hot keys are looked for in ``like`` if given, which a
-    stream needs because it cannot be counted ahead.
+    entries in the table are repeated. Hot keys are told by their integer columns. They are looked
+    for in ``like`` if given, which a stream needs because it cannot be counted ahead.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     typical = rows if like is None else like
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     hot = None
     if not typical.isStreaming and not is_small(typical):
         min_rows = _SHARE_FOR_JOINS * _min_hot_rows(rows.sparkSession)
-        hot = find_hot_keys(typical, keys, min_rows=min_rows)
+        hot = find_hot_keys(typical, [name for name in keys if name in integers], min_rows=min_rows)
     if not hot:
         return rows.join(table, keys, how)
     # The partition number also separates identical rows, and a retried task gets the same one.
-    ids = [name for name in rows.columns if name.endswith("_id")]
+    ids = [name for name in integers if name.endswith("_id")]
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), hot.n_pieces))
     repeated = table.withColumn("_salt", every_bucket(hot.n_pieces))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

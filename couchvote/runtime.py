@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -18,8 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
+P = ParamSpec("P")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A thread's innermost scratch scope. As a local property it passes on to the threads it starts.
+_SCOPE_PROPERTY = "couchvote.scratchScope"
 
 # No result depends on the settings below. These can only be chosen when a session starts.
 STARTUP_SETTINGS = {
@@ -90,16 +94,63 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table whose true size later joins can be planned by.
 
     With ``split_by``, the rows of each value of that column can be read and sized on their own.
-    The table is new scratch space in the shared folder and is removed when the application ends.
+    The table is new scratch space in the shared folder. It is removed at the end of the enclosing
+    ``scratch_scope``, or else when the application ends.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, None)
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else output_folder(spark, None)
     rows.write.parquet(path, partitionBy=split_by)
-    file_system, location = locate(spark, path)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system, location = locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _materializing_into(spark: SparkSession, scope: str | None) -> Iterator[None]:
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Remove the tables that are materialized in a ``with`` block when it ends.
+
+    The block is given a variant of ``materialize`` for the results that must outlive it.
+    """
+    outer = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    own_folder = output_folder(spark, None)
+
+    def keep(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        with _materializing_into(spark, outer):
+            return materialize(rows, split_by)
+
+    try:
+        with _materializing_into(spark, own_folder):
+            yield keep
+    finally:
+        file_system, location = locate(spark, own_folder)
+        file_system.delete(location, True)
+
+
+def frees_scratch(operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator on a table store its result and remove its intermediate tables."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        table = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        with scratch_scope(table.sparkSession) as keep:
+            return keep(operator(*args, **kwargs))
+
+    return run
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
