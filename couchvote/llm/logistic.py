@@ -16,7 +16,7 @@ _FULL_AMOUNT = 2**_AMOUNT_BITS - 1
 
 # A feature enters a model if it goes with the label by this many standard errors.
 _MIN_SIGNIFICANCE, _MAX_FEATURES = 3.5, 4096
-_PENALTY, _STEPS, _REMEMBERED_STEPS = 0.1, 60, 10
+_PENALTY, _STEPS, _REMEMBERED_STEPS = 0.004, 100, 10
 
 
 def pack_features(indices: np.ndarray, amounts: np.ndarray, bounds: np.ndarray) -> pa.Array:

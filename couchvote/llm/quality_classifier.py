@@ -1,18 +1,21 @@
 """A document classifier learned from few labels by co-training (Blum and Mitchell, 1998).
 
 Two logistic regressions see separate *views* of a document. One reads its content: the words it
-uses and how its tokens end. The other sees only the page: metadata such as source and declared
-language, and its size and layout. In each round both judge every unlabelled document, and what
-one is sure of becomes training data for the other. Labels that neither is fitted on calibrate
-each view and weigh the two into one probability.
+uses and the marks between them. The other sees only the page: metadata such as source and
+declared language, its size, compressed size and layout. In each round both judge every unlabelled
+document, and what one is sure of becomes training data for the other. Labels that neither is
+fitted on calibrate each view and weigh the two into one probability.
 """
 
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +33,19 @@ from couchvote.llm.texts import annotate, plain_words, terminated_bytes, whole_t
 
 VIEWS = ("content", "page")
 
-# The kinds of byte whose shares describe a page's layout, as inclusive ranges.
-_LAYOUT = (["\n\n"], ["  "], ["AZ"], ["09"], ["!/", ":@", "[`", "{~"])
+# The kinds of byte whose shares describe a page's layout.
+_LAYOUT = ("\n", " ", string.ascii_uppercase, string.digits, ".,", string.punctuation)
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, chars in enumerate(_LAYOUT) if chr(byte) in chars), len(_LAYOUT))
+    for byte in range(256)
+)
+# The first content features are rates: of repeated words, and of each mark by its ASCII code.
+_N_RATES = 128
+_IS_MARK = np.array([chr(byte) in string.punctuation for byte in range(256)])
+# Rates are taken as if texts were this much longer, or very short ones would have extreme ones.
+_SMOOTHING_WORDS, _SMOOTHING_BYTES = 5, 30
+# The amount of a word or metadata value. It is small, so the penalty holds their weights back.
+_PRESENT = 0.125
 # One labelled text in this many is kept out of the fits, to calibrate them.
 _CALIBRATION_ONE_IN = 4
 
@@ -63,38 +77,40 @@ class Classifier(NamedTuple):
 
 
 def _content_features(texts: pa.Array) -> pa.Array:
-    """Which words a text has, what follows its words, and how often a word repeats the last."""
+    """Which words a text has, how often each mark between them, and how often a word repeats."""
     words = plain_words(texts)
     text_of, n_words = owners(words.bounds), np.diff(words.bounds)
-    repeats = np.append(False, (words.hashes[1:] == words.hashes[:-1]) & (np.diff(text_of) == 0))
-    # The first indices are set aside for the byte after a word, or for its being a repeat.
-    n_endings = 257
-    endings = np.where(repeats[: len(text_of)], np.int64(256), words.data[words.ends])
-    per_ending = np.bincount(text_of * n_endings + endings)
-    text, ending = np.divmod(np.flatnonzero(per_ending), n_endings)
-    indices = np.maximum(words.hashes >> (64 - INDEX_BITS), n_endings).view(np.int64)
-    keys = np.sort(np.concatenate([text << INDEX_BITS | ending, text_of << INDEX_BITS | indices]))
+    marks = np.flatnonzero(_IS_MARK.take(words.data))
+    cells = owners(np.searchsorted(marks, words.byte_bounds)) * _N_RATES + words.data[marks]
+    counts = np.bincount(cells, minlength=len(texts) * _N_RATES).reshape(-1, _N_RATES)
+    repeats = (words.hashes[1:] == words.hashes[:-1]) & (text_of[1:] == text_of[:-1])
+    counts[:, 0] = np.bincount(text_of[1:][repeats], minlength=len(texts))
+    text, rate = np.nonzero(counts)
+    indices = np.maximum(words.hashes >> (64 - INDEX_BITS), _N_RATES).view(np.int64)
+    keys = np.sort(np.concatenate([text << INDEX_BITS | rate, text_of << INDEX_BITS | indices]))
     keys = keys[np.diff(keys, prepend=-1) != 0]
-    indices, amounts = keys & (2**INDEX_BITS - 1), np.full(len(keys), 0.5)
-    amounts[indices < n_endings] = np.sqrt(per_ending[per_ending != 0] / n_words[text])
+    indices, amounts = keys & (2**INDEX_BITS - 1), np.full(len(keys), _PRESENT)
+    amounts[indices < _N_RATES] = np.sqrt(counts[text, rate] / (n_words[text] + _SMOOTHING_WORDS))
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << INDEX_BITS)
     return pack_features(indices, amounts, bounds)
 
 
 def _page_features(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-    """A page's hashed metadata values, its size class, and the shares of its ``_LAYOUT``."""
+    """The shares of a page's ``_LAYOUT``, how well it compresses, its size and its metadata."""
     data, bounds = terminated_bytes(texts)
     sizes = np.diff(bounds)
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     shares = []
-    for kind in _LAYOUT:
-        is_kind = np.logical_or.reduce([(data >= ord(a)) & (data <= ord(b)) for a, b in kind])
-        shares.append(np.diff(np.searchsorted(np.flatnonzero(is_kind), bounds)) / sizes)
+    for kind in range(len(_LAYOUT)):
+        count = np.diff(np.searchsorted(np.flatnonzero(kinds == kind), bounds))
+        shares.append(np.sqrt(2 * count / (sizes + _SMOOTHING_BYTES)))
+    codec = pa.Codec("lz4_raw")
+    shares.append(1 - np.array([len(codec.compress(data[a:b])) for a, b in pairwise(bounds)]) / sizes)
     values = metadata.flatten().to_numpy().reshape(len(texts), -1)
-    names = np.tile(np.arange(len(_LAYOUT)), (len(texts), 1))
-    values = np.column_stack([names, np.log2(sizes).astype(np.int64), values])
-    amounts = np.full(values.shape, 0.25)
-    amounts[:, : len(_LAYOUT)] = np.sqrt(2 * np.column_stack(shares))
-    indices = mix(values, np.arange(values.shape[1])) >> (64 - INDEX_BITS)
+    values = np.column_stack([np.zeros((len(texts), len(shares)), int), np.frexp(sizes)[1], values])
+    amounts = np.full(values.shape, _PRESENT)
+    amounts[:, : len(shares)] = np.column_stack(shares)
+    indices = mix(mix(values), np.arange(values.shape[1])) >> (64 - INDEX_BITS)
     rows = np.arange(len(texts) + 1) * values.shape[1]
     return pack_features(indices.ravel(), amounts.ravel(), rows)
 
@@ -162,7 +178,7 @@ def _pseudo_labels(
     drawn = judged.select("text_hash", F.inline(F.array(*offers))).where("label IS NOT NULL")
     once = drawn.groupBy("view", "text_hash").agg(F.min(F.struct("features", "label")).alias("row"))
     table = once.select("view", "text_hash", "row.*").toArrow().sort_by("text_hash")
-    return [table.filter(pa.compute.field("view") == v).select(["features", "label"]) for v in VIEWS]
+    return [table.filter(pc.field("view") == v).select(["features", "label"]) for v in VIEWS]
 
 
 def co_train(
