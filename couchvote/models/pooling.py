@@ -1,0 +1,88 @@
+"""Summing rows by key over many partitions, and telling each partition the sums of its keys.
+
+Keys are hashed into a few *pools*. Partitions first add up within *teams* of bounded size, so
+the pool of a key that every partition holds hears only from each team.
+
+All RDDs here are keyed by the number of their partition.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from math import ceil
+
+import numpy as np
+from pyspark import RDD
+
+TEAM_SIZE = 128
+
+# The sender's number, what it knows the rows by, their keys, and the rows.
+Packet = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
+
+def side_by_side(*parts: RDD) -> RDD:
+    """The rows of equally partitioned RDDs, partition by partition and without a shuffle."""
+    return reduce(RDD.union, parts).partitionBy(parts[0].getNumPartitions())
+
+
+def _packets(n_pools: int, team_size: int, entry: tuple) -> Iterator[tuple[int, Packet]]:
+    sender, (keys, rows) = entry
+    pools = (keys.sum(axis=1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32) % n_pools
+    whole_keys = np.ascontiguousarray(keys).view(f"V{keys.shape[1] * keys.itemsize}").ravel()
+    for pool in np.unique(pools).tolist():
+        chosen = np.flatnonzero(pools == pool)
+        packet = sender, chosen, whole_keys[chosen], rows[chosen]
+        yield sender // team_size * n_pools + pool, packet
+
+
+def _add_up(entries: Iterable[tuple[int, Packet]]) -> tuple[np.ndarray, np.ndarray, list]:
+    """The distinct keys, their sums, and the packets without their rows."""
+    known = sums = None
+    requests = []
+    for _, (sender, positions, keys, rows) in entries:
+        requests.append((sender, positions, keys))
+        if known is None:
+            known, sums = keys[:0], np.zeros((0, rows.shape[1]))
+        if len(merged := np.union1d(known, keys)) > len(known):
+            widened = np.zeros((len(merged), rows.shape[1]))
+            widened[np.searchsorted(merged, known)] = sums
+            known, sums = merged, widened
+        sums[np.searchsorted(known, keys)] += rows
+    return known, sums, requests
+
+
+def _answers(known: np.ndarray, sums: np.ndarray, requests: list) -> Iterator[tuple]:
+    for sender, positions, keys in requests:
+        yield sender, (positions, sums[np.searchsorted(known, keys)].astype(np.float32))
+
+
+def _settle(entries: Iterable[tuple[int, Packet]]) -> Iterator[tuple]:
+    return _answers(*_add_up(entries))
+
+
+def _subtotal(n_pools: int, number: int, entries: Iterable[tuple[int, Packet]]) -> Iterator[tuple]:
+    known, sums, requests = _add_up(entries)
+    if requests:
+        yield number % n_pools, (number, known, known, sums)
+
+
+def _pass_on(entries: Iterable[tuple]) -> Iterator[tuple]:
+    """Share out the one answer that a team got among the requests of its members."""
+    *requests, answer = sorted((entry for _, entry in entries), key=len, reverse=True) or [None]
+    return _answers(*answer, requests) if requests else iter(())
+
+
+def pool_sums(contributions: RDD) -> RDD:
+    """Turn each partition's ``(keys, rows)`` into pieces ``(positions, sums)`` of its totals.
+
+    ``keys`` is a matrix of 64-bit integers with one distinct key for each of the float ``rows``.
+    """
+    n_parts = contributions.getNumPartitions()
+    n_pools, n_teams = min(n_parts, TEAM_SIZE), ceil(n_parts / TEAM_SIZE)
+    packets = contributions.flatMap(partial(_packets, n_pools, TEAM_SIZE))
+    in_teams = packets.partitionBy(n_teams * n_pools)
+    if n_teams == 1:
+        return in_teams.mapPartitions(_settle).partitionBy(n_parts)
+    subtotals = in_teams.mapPartitionsWithIndex(partial(_subtotal, n_pools)).partitionBy(n_pools)
+    answers = subtotals.mapPartitions(_settle).partitionBy(n_teams * n_pools)
+    requests = in_teams.mapValues(lambda packet: packet[:3])
+    return side_by_side(requests, answers).mapPartitions(_pass_on).partitionBy(n_parts)

@@ -1,96 +1,92 @@
 """Distributed stochastic gradient descent for the biased factor model.
 
-Ratings are hashed by subject into blocks of bounded size, a hot subject into all of them. The
-model is a table with one row for each block and each id that occurs in it. A *stretch* of
-training is two shuffles:
-
-1. Every block meets its vectors and descends for a few epochs.
-2. The moves of ids that were trained in several places are pooled by id and sent back.
-
-This is iterative parameter mixing (McDonald, Hall and Mann, 2010). No vector is broadcast or
-collected, and the number of stages does not grow with the cluster. Several fits, such as all
-candidates and folds of a cross-validation, advance in the same stages: a *task* number stands
-for one fit on one block.
+Ratings are hashed by subject into blocks of bounded size, a hot subject into all of them. A block
+and the vectors of its ids stay in one partition throughout. After each epoch, blocks exchange
+only their summed steps for the ids that they share (``models.pooling``). Several fits, such as
+all candidates and folds of a cross-validation, advance together on one copy of the ratings.
+The model is the same, up to rounding, for any number of blocks; ``models.descent`` says why.
+
+The loop runs on RDDs because they keep their partitioning through Python code. DataFrames would
+shuffle the ratings and all subjects' vectors again in every epoch.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 from math import ceil, log2
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couchvote.defaults import SEED
-from couchvote.functions.columns import hash_bucket, whole_div
-from couchvote.functions.matrices import to_vector
-from couchvote.models import descent
+from couchvote.functions.columns import hash_bucket
+from couchvote.functions.matrices import to_lists, to_matrix, to_vector
+from couchvote.models import descent, tasks
 from couchvote.models.factor_model import FactorModel, as_vector
+from couchvote.models.pooling import pool_sums, side_by_side
 from couchvote.models.settings import Settings
-from couchvote.models.tasks import (
-    ERRORS,
-    MOVED,
-    STATE,
-    Fit,
-    descend_block,
-    measure_block,
-    pool_moves,
-)
-from couchvote.operators.ranking import number_copies
-from couchvote.operators.skew import find_hot_keys
-from couchvote.runtime import checkpoint, literal_table, materialize, task_count
+from couchvote.models.tasks import VALIDATION, Fit
+from couchvote.operators.skew import lookup
+from couchvote.runtime import literal_table, materialize, prepare_checkpoints, scratch_scope
 
 _log = logging.getLogger(__name__)
 
-# Blocks grow with the square root of the ratings from the first size, up to the second.
+# Blocks grow with the square root of the ratings from this size, up to ``Settings.block_rows``.
 _MIN_BLOCK_ROWS = 10_000
-_MAX_BLOCK_ROWS = 1_000_000
-_STRETCHES_PER_CHECKPOINT = 5
+_EPOCHS_PER_CHECKPOINT = 7
 
 # Fitted numbers are rounded to multiples of this. Their products and sums are then exact, so an
 # estimate is the same to the last bit whichever way it is computed, and ties stay ties.
 _GRID = 2.0**-20
 
-# Takes a task's number, its fit, its block and the vectors that it has so far.
-_Work = Callable[[int, Fit, descent.Block, pa.Table | None], pa.Table]
+
+class Error(NamedTuple):
+    """A number of ratings and, if there are any, the mean squared error on them."""
+
+    n_rows: int
+    mse: float | None
 
 
 class RatingBlocks:
-    """Ratings laid out once for any number of fits.
+    """Ratings laid out once for any number of fits with the settings in ``grid``.
 
     ``ratings`` has the ``subject`` column, ``movie_id``, ``rating`` and optionally ``fold``. It
-    is read three times, so store it first if it is costly. Naming a unique ``key`` saves telling
-    the identical rows of hot subjects apart.
+    is read four times, so store it first if it is costly. Rows of the fold ``VALIDATION`` are
+    only measured, and have no part in the layout or in any model.
     """
 
-    def __init__(
-        self,
-        ratings: DataFrame,
-        subject: str,
-        seed: int = SEED,
-        key: Sequence[str] = (),
-        n_blocks: int | None = None,
-    ):
+    def __init__(self, ratings: DataFrame, subject: str, grid: Sequence[Settings]):
         self.spark = ratings.sparkSession
         self.subject = subject
-        rows = ratings if "fold" in ratings.columns else ratings.withColumn("fold", F.lit(0))
+        rows = ratings.select(
+            F.col(subject).cast("bigint"),
+            F.col("movie_id").cast("bigint"),
+            F.col("rating").cast("double"),
+            F.col("fold") if "fold" in ratings.columns else F.lit(0).alias("fold"),
+        )
+        training = rows.where(F.col("fold") != VALIDATION)
         # Decimals add up to the same total in any order.
         total = F.sum(F.col("rating").cast("decimal(18, 14)"))
-        self._folds = rows.groupBy("fold").agg(F.count("*"), total).collect()
-        self.n_blocks = n_blocks or _block_count(sum(n for _, n, _ in self._folds))
-        self._assigned = self._assign_blocks(rows, key)
-
-        def arrange(rows: pa.Table) -> pa.Table:
-            columns = (subject, "movie_id", "rating", "fold", "is_spread")
-            block = descent.arrange(*(to_vector(rows[name]) for name in columns), seed)
-            return pa.table({"block": rows["block"][:1], "packed": [descent.pack(block)]})
-
-        by_block = self._grouped(self._assigned, "block", self.n_blocks)
-        self._blocks = checkpoint(by_block.applyInArrow(arrange, "block int, packed binary"))
-
-    def plan_fit(self, settings: Settings, held_out: int | None = None) -> Fit:
+        self._folds = training.groupBy("fold").agg(F.count("*"), total).collect()
+        n_rows = sum(n for _, n, _ in self._folds)
+        balanced = 2 ** round(log2(max(1, n_rows / _MIN_BLOCK_ROWS)) / 2)
+        self.n_blocks = max(balanced, ceil(n_rows / min(s.block_rows for s in grid)))
+        # A hot subject would take much of a block, and is busy whichever fold is held out.
+        min_hot_rows = max(n_rows / self.n_blocks / 4, 4 * max(s.busy_from for s in grid))
+        hot = training.groupBy(subject).count().where(F.col("count") > min_hot_rows)
+        self._assigned = self._assign_blocks(rows, materialize(hot.select(subject)))
+        columns, seed = self._assigned.drop("block").columns, grid[0].seed
+
+        def arrange(rows: pa.Table) -> dict[str, np.ndarray]:
+            return descent.arrange(*(to_vector(rows[name]) for name in columns), seed)._asdict()
+
+        self._ratings = self._as_messages(self._assigned, tasks.RATINGS, arrange)
+
+    def plan_fit(self, settings: Settings, held_out: int = VALIDATION) -> Fit:
         """Describe a fit on all ratings, or on all but one fold."""
         training = [(n, total) for fold, n, total in self._folds if fold != held_out]
         if not training:
@@ -105,10 +101,9 @@ class RatingBlocks:
         Ids of ``start`` that have no rating here keep their vectors.
         """
         if start is None:
-            fit = self.plan_fit(settings)
-            return self._model(fit, self.train([fit], settings.n_epochs))
-        fit = Fit(replace(settings, n_factors=start.n_factors), None, start.global_mean)
-        new = self._model(fit, self.train([fit], settings.n_epochs, self._state_of(start)))
+            return self._model(self.plan_fit(settings))
+        fit = Fit(replace(settings, n_factors=start.n_factors), VALIDATION, start.global_mean)
+        new = self._model(fit, self._vectors_of(start))
 
         def completed(fresh: DataFrame, old: DataFrame, key: str) -> DataFrame:
             return fresh.unionByName(old.select(fresh.columns).join(fresh, key, "left_anti"))
@@ -119,127 +114,105 @@ class RatingBlocks:
             movies=completed(new.movies, start.movies, "movie_id"),
         )
 
-    def train(
-        self, fits: Sequence[Fit], n_epochs: int, state: DataFrame | None = None
-    ) -> DataFrame:
-        """The vectors after ``n_epochs`` more epochs. All fits must pool equally often."""
-        every = fits[0].settings.merge_every
-        for stretch, done in enumerate(range(0, n_epochs, every)):
-            if stretch and stretch % _STRETCHES_PER_CHECKPOINT == 0:
-                state = checkpoint(state)
-            state = self._stretch(fits, state, min(every, n_epochs - done))
-        return state
-
-    def errors(self, fits: Sequence[Fit], state: DataFrame) -> DataFrame:
-        """``n_rows`` and ``mse`` per ``fit`` number, for its training and held-out ratings."""
-        return (
-            self._per_task(fits, state, measure_block, ERRORS)
-            .groupBy(whole_div(F.col("task"), self.n_blocks).alias("fit"), "is_held_out")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.try_divide(F.sum("error"), F.sum("n_rows")).alias("mse"),
-            )
+    def errors(
+        self, fits: Sequence[Fit], stops: Collection[int]
+    ) -> Iterator[tuple[int, list[list[Error]]]]:
+        """Each epoch in ``stops``, with every fit's error on its training and its other ratings."""
+        for epoch, state in self._train(fits, stops):
+            totals = state.mapPartitions(partial(tasks.measure, fits)).treeReduce(np.add).tolist()
+            yield epoch, [[Error(round(n), e / n if n else None) for n, e in own] for own in totals]
+
+    def _train(
+        self, fits: Sequence[Fit], stops: Collection[int], *starts: RDD
+    ) -> Iterator[tuple[int, RDD]]:
+        """Each epoch in ``stops`` with the messages after it, which are cached until the next."""
+        prepare_checkpoints(self.spark)
+        ratings = self._ratings.persist(StorageLevel.MEMORY_AND_DISK)
+        state, cached = side_by_side(ratings, *starts), []
+        try:
+            for epoch in range(1, max(stops) + 1):
+                moved = state.mapPartitions(partial(tasks.run_epoch, fits), True)
+                cached.append(moved.persist(StorageLevel.MEMORY_AND_DISK))
+                if epoch % _EPOCHS_PER_CHECKPOINT == 0:
+                    moved.checkpoint()
+                    moved.count()
+                    while len(cached) > 1:
+                        cached.pop(0).unpersist()
+                pulls = moved.flatMapValues(lambda sent: sent[1:] if sent[0] == tasks.PULLS else ())
+                totals = pool_sums(pulls).mapValues(lambda piece: (tasks.TOTALS, piece))
+                state = side_by_side(ratings, moved, totals)
+                if epoch in stops:
+                    yield epoch, state
+        finally:
+            for rdd in (ratings, *cached):
+                rdd.unpersist()
+
+    def _assign_blocks(self, rows: DataFrame, hot: DataFrame) -> DataFrame:
+        """Add ``weight, is_spread, block``. A hot subject's identical ratings become one row."""
+        ordinary = lookup(rows, hot, self.subject, "left_anti").select(
+            "*",
+            F.lit(1).alias("weight"),
+            F.lit(False).alias("is_spread"),
+            hash_bucket(self.n_blocks, self.subject).alias("block"),
+        )
+        counted = lookup(rows, hot, self.subject, "left_semi").groupBy(rows.columns).count()
+        return ordinary.union(
+            counted.select("*", F.lit(True), hash_bucket(self.n_blocks, *rows.columns))
         )
 
-    def errors_by_epoch(self, fit: Fit) -> Iterator[list[Row]]:
-        """The training and the held-out row of ``errors`` after each epoch, pooling after each."""
-        state = self._stretch([fit], None, 1)
-        for _ in range(fit.settings.n_epochs - 1):
-            # In one query, measuring an epoch and training the next share their shuffles.
-            measured, trained = self.errors([fit], state), self._stretch([fit], state, 1)
-            both = checkpoint(trained.unionByName(measured, allowMissingColumns=True))
-            yield sorted(both.select(measured.columns).dropna(subset="fit").collect())
-            state = both.select(trained.columns).dropna(subset="task")
-        yield sorted(self.errors([fit], state).collect())
-
-    def _assign_blocks(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        def hashed(part: DataFrame, by: Sequence[str], is_spread: bool) -> DataFrame:
-            return part.select(
-                F.col(self.subject).cast("bigint"),
-                F.col("movie_id").cast("bigint"),
-                "rating",
-                "fold",
-                hash_bucket(self.n_blocks, *by).alias("block"),
-                F.lit(is_spread).alias("is_spread"),
-            )
+    def _as_messages(
+        self, rows: DataFrame, kind: str, to_arrays: Callable[[pa.Table], dict[str, np.ndarray]]
+    ) -> RDD:
+        """One message per block, of the arrays that ``to_arrays`` makes of its rows."""
+
+        def pack(rows: pa.Table) -> pa.Table:
+            packed = descent.pack(**to_arrays(rows))
+            return pa.table({"block": rows["block"][:1], "packed": [packed]})
+
+        by_block = rows.repartitionById(self.n_blocks, "block").groupBy("block")
+        packed = by_block.applyInArrow(pack, "block int, packed binary").rdd.map(tuple)
+        return packed.partitionBy(self.n_blocks).mapValues(lambda own: (kind, descent.unpack(own)))
 
-        # Exact counts, unlike a sample, give the same blocks and so the same model on every run.
-        hot = self.n_blocks > 1 and find_hot_keys(rows, [self.subject], self.n_blocks, min_rows=0)
-        if not hot:
-            return hashed(rows, [self.subject], False)
-        busy = rows.where(hot.is_hot) if key else number_copies(rows.where(hot.is_hot))
-        ordinary = hashed(rows.where(~hot.is_hot), [self.subject], False)
-        return ordinary.union(hashed(busy, key or busy.columns, True))
-
-    def _grouped(self, rows: DataFrame, number: str, n_numbers: int) -> GroupedData:
-        """Group by a column of consecutive numbers, dealt evenly where hashing would collide."""
-        n_partitions = min(n_numbers, task_count(self.spark))
-        return rows.repartitionById(n_partitions, number).groupBy(number)
-
-    def _per_task(
-        self, fits: Sequence[Fit], state: DataFrame | None, work: _Work, schema: str
-    ) -> DataFrame:
-        """Bring each task's block and vectors together and apply ``work`` to them."""
-        n_blocks, n_tasks = self.n_blocks, len(fits) * self.n_blocks
-
-        def run(packed: pa.Table, known: pa.Table | None) -> pa.Table:
-            task, block = packed["task"][0].as_py(), descent.unpack(packed["packed"][0].as_py())
-            return work(task, fits[task // n_blocks], block, known)
-
-        numbers = F.explode(F.sequence("block", F.lit(n_tasks - 1), F.lit(n_blocks)))
-        tasks = self._grouped(self._blocks.select(numbers.alias("task"), "packed"), "task", n_tasks)
-        if state is None:
-            return tasks.applyInArrow(lambda packed: run(packed, None), schema)
-        return tasks.cogroup(self._grouped(state, "task", n_tasks)).applyInArrow(run, schema)
-
-    def _stretch(self, fits: Sequence[Fit], state: DataFrame | None, n_epochs: int) -> DataFrame:
-        """Descend on every block, then pool. Within a pool, the id alone names a vector."""
-        n_blocks = self.n_blocks
-        moved = self._per_task(fits, state, partial(descend_block, n_epochs=n_epochs), MOVED)
-        fit_and_side = 2 * whole_div(F.col("task"), n_blocks) + F.col("is_movie").cast("int")
-        pool = (fit_and_side * n_blocks + hash_bucket(n_blocks, "id")).cast("int")
-        pools = self._grouped(moved.withColumn("pool", pool), "pool", len(fits) * n_blocks)
-        return pools.applyInArrow(pool_moves, STATE)
-
-    def _state_of(self, model: FactorModel) -> DataFrame:
+    def _vectors_of(self, model: FactorModel) -> RDD:
         """A model's vectors, dealt to the blocks in which their ids occur."""
 
         def dealt(table: DataFrame, key: str) -> DataFrame:
             places = self._assigned.select("block", key).distinct()
             return places.join(table, key).select(
-                F.col("block").alias("task"),
+                "block",
                 F.lit(key == "movie_id").alias("is_movie"),
-                F.col(key).alias("id"),
-                as_vector().cast("array<float>").alias("vector"),
+                F.col(key).alias("ids"),
+                as_vector().cast("array<float>").alias("vectors"),
             )
 
-        return dealt(model.subjects, self.subject).union(dealt(model.movies, "movie_id"))
-
-    def _model(self, fit: Fit, state: DataFrame) -> FactorModel:
-        diverged = F.raise_error(F.lit("training diverged; lower the learning rate"))
-        on_grid = F.transform("vector", lambda value: F.rint(value / _GRID) * _GRID)
-        is_finite = F.abs(F.col("vector")[0]) < float("inf")
-        vectors = materialize(
-            state.where("is_first")
-            .withColumn("vector", F.when(is_finite, on_grid).otherwise(diverged))
-            .select(
-                "is_movie",
-                "id",
-                F.col("vector")[0].alias("bias"),
-                F.slice("vector", 2, fit.settings.n_factors).alias("factors"),
-            ),
-            split_by="is_movie",
-        )
+        def to_arrays(rows: pa.Table) -> dict[str, np.ndarray]:
+            names = {name: to_vector(rows[name]) for name in ("is_movie", "ids")}
+            return {**names, "vectors": to_matrix(rows["vectors"], -1)}
+
+        both = dealt(model.subjects, self.subject).union(dealt(model.movies, "movie_id"))
+        return self._as_messages(both, tasks.START, to_arrays)
+
+    def _model(self, fit: Fit, *starts: RDD) -> FactorModel:
+        for _, state in self._train([fit], [fit.settings.n_epochs], *starts):
+            packed = state.mapPartitions(partial(tasks.export, fit)).toDF("packed binary")
+            rows = packed.mapInArrow(
+                _as_rows, "is_movie boolean, id bigint, bias double, factors array<double>"
+            )
+            vectors = materialize(rows.dropDuplicates(["is_movie", "id"]), split_by="is_movie")
         is_movie, key = F.col("is_movie"), F.col("id")
         subjects = vectors.where(~is_movie).select(key.alias(self.subject), "bias", "factors")
         movies = vectors.where(is_movie).select(key.alias("movie_id"), "bias", "factors")
         return FactorModel(self.subject, fit.mean, fit.settings.n_factors, subjects, movies)
 
 
-def _block_count(n_rows: int) -> int:
-    """Depends on the data alone, so a model does not change with the size of the cluster."""
-    balanced = 2 ** round(log2(max(1, n_rows / _MIN_BLOCK_ROWS)) / 2)
-    return max(balanced, ceil(n_rows / _MAX_BLOCK_ROWS))
+def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for packed in (value.as_py() for batch in batches for value in batch["packed"]):
+        block = descent.unpack(packed)
+        if not np.isfinite(block["vectors"]).all():
+            raise ValueError("training diverged; lower the learning rate")
+        vectors = np.rint(block["vectors"].astype(float) / _GRID) * _GRID
+        columns = [block["is_movie"], block["ids"], vectors[:, 0], to_lists(vectors[:, 1:])]
+        yield pa.record_batch(columns, ["is_movie", "id", "bias", "factors"])
 
 
 def fit_factors(
@@ -247,7 +220,7 @@ def fit_factors(
 ) -> FactorModel:
     """Fit one model on all of ``ratings``, from scratch or on from the model ``start``."""
     rows = ratings.select(subject, "movie_id", "rating")
-    return RatingBlocks(rows, subject, settings.seed).fit(settings, start)
+    return RatingBlocks(rows, subject, [settings]).fit(settings, start)
 
 
 def learning_curve(
@@ -255,12 +228,12 @@ def learning_curve(
 ) -> DataFrame:
     """``epoch_no, train_rows, train_mse, validation_mse``. Validation rows never train."""
     training = ratings.select(subject, "movie_id", "rating", F.lit(0).alias("fold"))
-    held_out = validation.select(subject, "movie_id", "rating", F.lit(1).alias("fold"))
-    blocks = RatingBlocks(training.union(held_out), subject, settings.seed)
-    curve = []
-    fit = blocks.plan_fit(settings, held_out=1)
-    for epoch, (trained, validated) in enumerate(blocks.errors_by_epoch(fit), 1):
-        _log.info("epoch %d: training error %.4f", epoch, trained.mse)
-        curve.append((epoch, trained.n_rows, trained.mse, validated.mse))
+    held_out = validation.select(subject, "movie_id", "rating", F.lit(VALIDATION))
+    curve, epochs = [], range(1, settings.n_epochs + 1)
+    with scratch_scope(ratings.sparkSession):
+        blocks = RatingBlocks(training.union(held_out), subject, [settings])
+        for epoch, ((trained, validated),) in blocks.errors([blocks.plan_fit(settings)], epochs):
+            _log.info("epoch %d: training error %.4f", epoch, trained.mse)
+            curve.append((epoch, trained.n_rows, trained.mse, validated.mse))
     schema = "epoch_no int, train_rows bigint, train_mse double, validation_mse double"
     return literal_table(blocks.spark, curve, schema)

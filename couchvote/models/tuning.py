@@ -4,7 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, pairwise, product
+from itertools import batched, product
 from math import inf, isnan
 from statistics import fmean
 
@@ -15,11 +15,11 @@ from couchvote.models.factor_model import FactorModel
 from couchvote.models.settings import FULL_GRID, Settings
 from couchvote.models.sgd import RatingBlocks
 from couchvote.operators.splits import fold_split
-from couchvote.runtime import checkpoint, literal_table, materialize
+from couchvote.runtime import literal_table, materialize
 
 _log = logging.getLogger(__name__)
 
-# Candidates that train in the same stages; each adds one model per fold to what is shuffled.
+# Candidates that train in the same stages; each adds one model per fold to what a task holds.
 _CANDIDATES_AT_ONCE = 9
 
 
@@ -81,7 +81,7 @@ def grid_search(
     if not grid:
         raise ValueError("the grid holds no candidate")
     rows = ratings.select(*dict.fromkeys([subject, "movie_id", "rating", *key]))
-    blocks = RatingBlocks(materialize(fold_split(rows, n_folds, seed, key)), subject, seed, key)
+    blocks = RatingBlocks(materialize(fold_split(rows, n_folds, seed, key)), subject, grid)
 
     by_settings = {}
     for candidates, stops in _sessions(grid):
@@ -95,37 +95,31 @@ def grid_search(
     return Search(trials, best, blocks.fit(best.settings))
 
 
-def _sessions(grid: Sequence[Settings]) -> Iterator[tuple[Sequence[Settings], Sequence[int]]]:
+def _sessions(grid: Sequence[Settings]) -> Iterator[tuple[Sequence[Settings], frozenset[int]]]:
     """Candidates that can train side by side, and the epochs after which to measure them.
 
-    A shorter fit that ends with a regular pooling is the beginning of a longer one, so
-    candidates that differ only in such numbers of epochs are trained once.
+    A shorter fit is the beginning of a longer one, so candidates that differ only in their
+    number of epochs are trained once.
     """
     stops = defaultdict(set)
     for settings in grid:
-        is_regular = settings.n_epochs % settings.merge_every == 0
-        shared = replace(settings, n_epochs=settings.merge_every) if is_regular else settings
-        stops[shared].add(settings.n_epochs)
-    by_schedule = defaultdict(list)
+        stops[replace(settings, n_epochs=1)].add(settings.n_epochs)
+    by_stops = defaultdict(list)
     for settings, epochs in stops.items():
-        by_schedule[settings.merge_every, tuple(sorted(epochs))].append(settings)
-    for (_, epochs), candidates in by_schedule.items():
+        by_stops[frozenset(epochs)].append(settings)
+    for epochs, candidates in by_stops.items():
         for together in batched(candidates, _CANDIDATES_AT_ONCE):
             yield together, epochs
 
 
 def _cross_validate(
-    blocks: RatingBlocks, candidates: Sequence[Settings], stops: Sequence[int], n_folds: int
+    blocks: RatingBlocks, candidates: Sequence[Settings], stops: frozenset[int], n_folds: int
 ) -> Iterator[Trial]:
     fits = [blocks.plan_fit(*choice) for choice in product(candidates, range(n_folds))]
-    state = None
-    for done, stop in pairwise([0, *stops]):
-        state = blocks.train(fits, stop - done, state)
-        if stop < stops[-1]:
-            state = checkpoint(state)
-        errors = sorted(blocks.errors(fits, state).where("is_held_out").collect())
-        if any(fold.n_rows == 0 for fold in errors):
+    for stop, errors in blocks.errors(fits, stops):
+        held_out = [error for _, error in errors]
+        if any(fold.n_rows == 0 for fold in held_out):
             raise ValueError(f"there are too few ratings to fill {n_folds} folds")
-        for settings, folds in zip(candidates, batched(errors, n_folds), strict=True):
+        for settings, folds in zip(candidates, batched(held_out, n_folds), strict=True):
             n_rows = sum(fold.n_rows for fold in folds)
             yield Trial(replace(settings, n_epochs=stop), n_rows, [fold.mse for fold in folds])

@@ -62,19 +62,14 @@ def _min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
 
 
-def find_hot_keys(
-    rows: DataFrame,
-    keys: Sequence[str],
-    n_tasks: int | None = None,
-    min_rows: float | None = None,
-) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: float | None = None) -> HotKeys:
     """Find the keys that hold more than a piece of ``rows``.
 
     There are a few pieces per task, which bounds the number of hot keys whatever the data.
     Without key columns the whole table is one hot key. Counts are exact if ``min_rows`` is 0.
     """
     spark = rows.sparkSession
-    n_pieces = _PIECES_PER_TASK * (n_tasks or min(max(task_count(spark), _MIN_TASKS), _MAX_TASKS))
+    n_pieces = _PIECES_PER_TASK * min(max(task_count(spark), _MIN_TASKS), _MAX_TASKS)
     if not keys:
         return HotKeys(keys, {0: n_pieces})
     if min_rows is None:

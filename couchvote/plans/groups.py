@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from couchvote.defaults import GROUP_SIZE, SEED
 from couchvote.operators.grouping import assign_groups, extend_groups
-from couchvote.operators.profiles import rosters
+from couchvote.operators.profiles import roster_pages, rosters
 from couchvote.operators.splits import sample_rows
 from couchvote.operators.taste import taste_groups
 from couchvote.runtime import output_folder
-from couchvote.sources.csv_files import ORDERED_MAPPING, read_mapping, write_csv
+from couchvote.sources.csv_files import ORDERED_MAPPING, write_csv
 from couchvote.sources.inputs import Inputs
 
 
@@ -30,7 +30,7 @@ def assign_users_to_groups(
     path = mapping_path(output_folder(spark, output))
     mapping = assign_groups(Inputs(spark, data_dir).raters(), group_size, seed)
     write_csv(mapping, path, ORDERED_MAPPING)
-    return read_mapping(spark, path)
+    return Inputs(spark, data_dir, user_groups=[path]).members()
 
 
 def place_ungrouped_users(
@@ -61,6 +61,11 @@ def group_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rosters(inputs.members(), inputs.valid_ratings())
 
 
+def group_roster_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """List each group's members in order, in pages, so that no group is too large for a row."""
+    return roster_pages(Inputs(spark, data_dir).members(), page_size)
+
+
 def sample_memberships(
     spark: SparkSession, data_dir: str, n: int = 5, seed: int | None = None
 ) -> DataFrame:

@@ -13,3 +13,9 @@ SELECT * FROM (
     FROM user_groups GROUP BY group_id)
 JOIN activity USING (group_id)
 """
+
+ROSTER_PAGES = """
+SELECT group_id, CAST(floor(member_pos / 1000) AS BIGINT) AS page,
+    list(user_id ORDER BY member_pos, user_id) AS members
+FROM user_groups GROUP BY ALL
+"""

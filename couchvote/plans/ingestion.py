@@ -1,15 +1,19 @@
-"""Jobs that take in delivered CSV lines. Rejected lines go to ``<output>/quarantine``."""
+"""Jobs that take in CSV files and lines. Rejected lines go to ``<output>/quarantine``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from couchvote.operators.profiles import with_groups
 from couchvote.operators.upserts import catalog_changes, merged_mapping
 from couchvote.plans.groups import mapping_path
 from couchvote.runtime import output_folder
+from couchvote.sources.by_header import REPORT, rating_lines
 from couchvote.sources.csv_files import MAPPING, MOVIES, RATINGS, Layout, write_csv
 from couchvote.sources.deliveries import Intake
 from couchvote.sources.inputs import Inputs
-from couchvote.sources.stored import KeyedTable
+from couchvote.sources.stored import KeyedTable, StoredTable
 
 
 def _accepted_lines(inputs: Inputs, folder: str, layout: Layout) -> DataFrame:
@@ -18,6 +22,30 @@ def _accepted_lines(inputs: Inputs, folder: str, layout: Layout) -> DataFrame:
     return intake.accepted.read()
 
 
+def load_training_input(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    ratings: Sequence[str] = (),
+    mapping: Sequence[str] = (),
+) -> DataFrame:
+    """Show the grouped ratings that training would get from CSV files, and report all other lines.
+
+    ``ratings`` and ``mapping`` name files of any name and column order, in place of the data
+    folder's ``ratings.csv`` and ``user_groups.csv``.
+    """
+    inputs = Inputs(spark, data_dir, user_groups=mapping)
+    lines = with_groups(
+        rating_lines(spark, ratings or [f"{data_dir}/ratings.csv"]), inputs.members(), "left"
+    )
+    reason = F.coalesce("reason", F.when(F.isnull("group_id"), "ungrouped_user"))
+    lines = lines.withColumn("reason", reason)
+    unused = lines.where("reason IS NOT NULL").select(REPORT)
+    quarantine = StoredTable(spark, f"{output_folder(spark, output)}/quarantine")
+    quarantine.replace(unused.union(inputs.unused_lines("user_groups")))
+    return lines.where("reason IS NULL").select("group_id", *RATINGS.names)
+
+
 def ingest_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load delivered ratings into a typed table; a rerun adds only lines that are new."""
     lines = _accepted_lines(Inputs(spark, data_dir), output_folder(spark, output), RATINGS)

@@ -12,6 +12,7 @@ from typing import ParamSpec, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.fs
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -81,12 +82,16 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_folder(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from there, without lineage."""
-    spark = rows.sparkSession
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Have checkpoints written to the shared folder."""
     folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
     if in_use is None or urlparse(folder).path not in in_use:
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and continue from there, without lineage."""
+    prepare_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -157,6 +162,13 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Like ``locate``, for task code. ``uri`` has a scheme; mounted files are memory-mapped."""
+    if uri.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""

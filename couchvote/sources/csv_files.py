@@ -4,6 +4,7 @@ Files are UTF-8 with one header line. A field is double-quoted where needed, wit
 doubled; backslashes and outer spaces are ordinary characters.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of one kind of file, in order."""
+    """The columns of one kind of file, in the order in which they are written."""
 
     kind: str
     fields: tuple[Field, ...]
@@ -66,36 +67,22 @@ MAPPING = Layout("mapping", (_USER, _GROUP))
 ORDERED_MAPPING = Layout("mapping", (_USER, _GROUP, _POSITION))
 
 
-def _files(spark: SparkSession, path: str) -> str:
+def current_files(spark: SparkSession, path: str) -> str:
+    """The newest revision if ``path`` is an output of ``write_csv``, and else the path itself."""
     latest = RevisionFolder(spark, path).latest()
     return latest.path if latest else path
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a file, a folder of files, or the newest output of ``write_csv``.
+def read_catalog(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read catalogue files, folders of them, or outputs of ``write_csv``.
 
-    A value that does not fit its declared type becomes null. Swapped columns of numbers would go
-    unnoticed that way, so their header must match. Only files with free text may break a record
-    over lines, because such files cannot be split between tasks.
+    An id that is no number becomes null. A title may hold line breaks, so unlike the files that
+    ``by_header`` reads, these cannot be split between tasks.
     """
-    schema = ", ".join(f"{field.header} {field.type}" for field in layout.fields)
-    reader = spark.read.schema(schema).options(header=True, encoding="UTF-8", **DIALECT)
-    if any(field.type == "string" for field in layout.fields):
-        # With a null marker that no text uses, an empty field is null and a quoted "" is empty.
-        reader = reader.options(multiLine=True, nullValue="\uffff")
-    else:
-        reader = reader.options(enforceSchema=False)
-    return reader.csv(_files(spark, path)).toDF(*layout.names)
-
-
-def read_mapping(spark: SparkSession, path: str) -> DataFrame:
-    """Read a mapping's complete rows. Without ``memberPos``, members are in ``user_id`` order."""
-    header = spark.read.text(_files(spark, path)).first()
-    if header and _POSITION.header in header.value:
-        mapping = read_csv(spark, path, ORDERED_MAPPING).fillna({"member_pos": 0})
-    else:
-        mapping = read_csv(spark, path, MAPPING).withColumn("member_pos", F.lit(0))
-    return mapping.dropna()
+    # With a null marker that no text uses, an empty field is null and a quoted "" is empty.
+    options = {"header": True, "encoding": "UTF-8", "multiLine": True, "nullValue": "\uffff"}
+    reader = spark.read.schema(MOVIES.schema).options(**options, **DIALECT)
+    return reader.csv([current_files(spark, path) for path in paths])
 
 
 def write_csv(rows: DataFrame, path: str, layout: Layout) -> str:

@@ -1,5 +1,6 @@
 """The input tables of a data folder, each read with a declared schema."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from couchvote.functions.columns import is_valid_rating
 from couchvote.models.factor_model import FactorModel
-from couchvote.runtime import materialize
-from couchvote.sources import csv_files
-from couchvote.sources.folders import exists
+from couchvote.runtime import literal_table, materialize
+from couchvote.sources import by_header, csv_files
+from couchvote.sources.folders import RevisionFolder, exists
+
+_log = logging.getLogger(__name__)
 
 _VECTOR = "bias double, factors array<double>"
 
@@ -35,11 +38,8 @@ SCHEMAS = {
 # A backlog is worked off in pieces of this size, so that a stop loses little.
 _MAX_MICRO_BATCH_BYTES = 256 * 2**30
 
-_CSV_READERS = {
-    "ratings": lambda spark, path: csv_files.read_csv(spark, path, csv_files.RATINGS),
-    "movies": lambda spark, path: csv_files.read_csv(spark, path, csv_files.MOVIES),
-    "user_groups": csv_files.read_mapping,
-}
+_LINE_READERS = {"ratings": by_header.rating_lines, "user_groups": by_header.mapping_lines}
+_CSV_TABLES = {"movies", *_LINE_READERS}
 
 # Whom each saved model estimates for, and the table that holds their vectors.
 _MODEL_SUBJECTS = {"member": ("user_id", "user_factors"), "group": ("group_id", "group_factors")}
@@ -53,27 +53,59 @@ def model_path(folder: str, name: str) -> str:
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
-    Ratings, movies and the mapping may be there as ``<name>.csv`` instead. A job that reads
-    them many times sets ``parse_once``, which converts each to scratch Parquet on first use.
+    Ratings, movies and the mapping may be there as ``<name>.csv`` instead, and one that a job has
+    written takes the place of a Parquet table. Or name their CSV files, wherever they are, in
+    ``paths``: ``Inputs(spark, folder, ratings=["votes.csv"])``. A job that reads CSV many times
+    sets ``parse_once``, which converts each table to scratch Parquet on first use.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, parse_once: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, parse_once: bool = False, **paths: Sequence[str]
+    ):
+        if unknown := set(paths) - _CSV_TABLES:
+            raise ValueError(f"these tables cannot be read from CSV: {sorted(unknown)}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.parse_once = parse_once
+        self._paths = paths
+        self._lines: dict[str, DataFrame] = {}
         self._parsed: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """All rows of a table, as stored."""
+        """All rows of a table, as stored. Of a CSV mapping, only the lines that count."""
+        if not (paths := self._csv_paths(name)):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._parsed:
+            rows = self._parse(name, paths)
+            self._parsed[name] = materialize(rows) if self.parse_once else rows
+        return self._parsed[name]
+
+    def unused_lines(self, name: str) -> DataFrame:
+        """The lines of CSV ``ratings`` or ``user_groups`` that no job uses, with the reason."""
+        self.table(name)
+        if name not in self._lines:
+            return literal_table(self.spark, [], ", ".join(f"{c} string" for c in by_header.REPORT))
+        return self._lines[name].where("reason IS NOT NULL").select(by_header.REPORT)
+
+    def _csv_paths(self, name: str) -> Sequence[str]:
+        if name not in _CSV_TABLES or self._paths.get(name):
+            return self._paths.get(name, ())
         stem = f"{self.folder}/{name}"
-        if name in _CSV_READERS and not exists(self.spark, f"{stem}.parquet"):
-            if not exists(self.spark, f"{stem}.csv"):
-                raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
-            if name not in self._parsed:
-                rows = _CSV_READERS[name](self.spark, f"{stem}.csv")
-                self._parsed[name] = materialize(rows) if self.parse_once else rows
-            return self._parsed[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
+        if exists(self.spark, f"{stem}.parquet"):
+            return [f"{stem}.csv"] if RevisionFolder(self.spark, f"{stem}.csv").latest() else []
+        if not exists(self.spark, f"{stem}.csv"):
+            raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
+        return [f"{stem}.csv"]
+
+    def _parse(self, name: str, paths: Sequence[str]) -> DataFrame:
+        if name not in _LINE_READERS:
+            return csv_files.read_catalog(self.spark, paths)
+        lines = self._lines[name] = _LINE_READERS[name](self.spark, paths)
+        if name == "user_groups":
+            if counts := dict(lines.groupBy("reason").count().dropna().collect()):
+                _log.warning("lines of the mapping %s are left out: %s", ", ".join(paths), counts)
+            lines = lines.where("reason IS NULL")
+        return lines.drop(*by_header.REPORT)
 
     def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream of the files that are there or arrive later."""

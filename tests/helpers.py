@@ -113,6 +113,22 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) ->
     assert_same_rows(result, rows)
 
 
+def plan_metric(executed: DataFrame, metric: str, nodes_named: str = "") -> int:
+    """The sum of a metric over the plan of a table that has been collected."""
+    total, nodes = 0, [executed._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name.startswith(nodes_named) and node.metrics().contains(metric):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
 class LocalModel(NamedTuple):
     """A factor model in memory, each vector starting with the bias, for brute-force answers."""
 
