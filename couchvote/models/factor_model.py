@@ -1,13 +1,18 @@
 """A fitted model as two tables of vectors, and its self-contained folder on disk."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Protocol
+from functools import partial
+from typing import Protocol, runtime_checkable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couchvote.defaults import RATING_SCALE
 from couchvote.functions.columns import clip, dot
+from couchvote.functions.matrices import to_matrix
 from couchvote.operators.skew import lookup
 from couchvote.runtime import is_small, literal_table, spread
 from couchvote.sources.folders import Revision, RevisionFolder, exists
@@ -29,6 +34,35 @@ class PairModel(Protocol):
         """Add ``est`` to rows that name a user or group and a ``movie_id``."""
 
 
+# Takes the vectors of some subjects and of some movies; returns a row of estimates per subject.
+Estimator = Callable[[pa.Array, pa.Array], np.ndarray]
+
+
+@runtime_checkable
+class BlockModel(Protocol):
+    """A model that estimates many pairs at once inside a task, so that they never become rows.
+
+    A *vector* is whatever it needs to know of a subject or a movie for that, of any Spark type.
+    """
+
+    subject: str
+    subjects: DataFrame
+
+    def with_vectors(self, rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+        """Add ``vector`` for the subject or movie whose id is in the column ``key``."""
+
+    def movies_per_block(self) -> int:
+        """How many movie vectors one task may be given at once."""
+
+    def estimator(self) -> Estimator:
+        """Task code that estimates a batch of subjects for a block of movies."""
+
+
+def max_block_bytes(spark: SparkSession) -> int:
+    """The session's limit on the movie vectors that are broadcast or that one task holds."""
+    return int(spark.conf.get(MAX_BLOCK_BYTES_SETTING, str(_MAX_BLOCK_BYTES)))
+
+
 class IncompleteModelError(RuntimeError):
     """A folder does not hold the whole of a model."""
 
@@ -93,8 +127,12 @@ class FactorModel:
 
     def movies_per_block(self) -> int:
         """How many movie vectors one task may be given at once."""
-        setting = self.movies.sparkSession.conf.get(MAX_BLOCK_BYTES_SETTING, str(_MAX_BLOCK_BYTES))
-        return max(1, int(setting) // (8 * self.n_factors + _OTHER_BYTES_PER_MOVIE))
+        per_movie = 8 * self.n_factors + _OTHER_BYTES_PER_MOVIE
+        return max(1, max_block_bytes(self.movies.sparkSession) // per_movie)
+
+    def estimator(self) -> Estimator:
+        """Task code that estimates a batch of subjects for a block of movies."""
+        return partial(_estimate, self.global_mean, self.scale)
 
     def parameters(self) -> DataFrame:
         """Both tables in one: ``side, id``, their other columns, and ``global_mean``."""
@@ -145,6 +183,15 @@ class FactorModel:
         )
 
 
+def _estimate(
+    mean: float, scale: tuple[float, float], subjects: pa.Array, movies: pa.Array
+) -> np.ndarray:
+    weights = to_matrix(movies, -1).copy()
+    base = mean + weights[:, 0]
+    weights[:, 0] = 1
+    return np.clip(to_matrix(subjects, -1) @ weights.T + base, *scale)
+
+
 def as_vector() -> Column:
     """``bias`` followed by ``factors``, the form in which tasks handle them."""
     return F.concat(F.array("bias"), "factors").alias("vector")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from couchvote.defaults import LIST_LENGTH, SCORE_DECIMALS
 from couchvote.models.biases import fit_damped
+from couchvote.models.factor_model import BlockModel, PairModel
+from couchvote.models.neighbours import fit_neighbours
 from couchvote.operators.catalog import listed, movie_genres, with_titles
 from couchvote.operators.profiles import seen_movies
 from couchvote.operators.skew import lookup
@@ -147,14 +149,29 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str, n: int = LIST_LE
     return with_titles(lists.select(columns), inputs.table("movies"))
 
 
+def recommend_with(
+    model: BlockModel | PairModel, inputs: Inputs, strategy: str, n: int = LIST_LENGTH
+) -> DataFrame:
+    """Every group's titles under a strategy, from any model that estimates user-movie pairs."""
+    ranker = recommender(model, inputs.candidates(), SCORE_DECIMALS)
+    lists = ranker.group_lists(inputs.members(), strategy, n)
+    return with_titles(lists, inputs.table("movies")).drop("strategy")
+
+
 def recommend_from_bias_model(
     spark: SparkSession, data_dir: str, strategy: str = LEAST_MISERY, n: int = LIST_LENGTH
 ) -> DataFrame:
     """Recommend from a bias-only baseline that is fitted on the spot, without a saved model."""
     inputs = Inputs(spark, data_dir)
-    ranker = recommender(fit_damped(inputs.valid_ratings()), inputs.candidates(), SCORE_DECIMALS)
-    lists = ranker.group_lists(inputs.members(), strategy, n)
-    return with_titles(lists, inputs.table("movies")).drop("strategy")
+    return recommend_with(fit_damped(inputs.valid_ratings()), inputs, strategy, n)
+
+
+def recommend_from_neighbour_model(
+    spark: SparkSession, data_dir: str, strategy: str = LEAST_MISERY, n: int = LIST_LENGTH
+) -> DataFrame:
+    """Recommend from the rating differences between movies, a model without biases or factors."""
+    inputs = Inputs(spark, data_dir)
+    return recommend_with(fit_neighbours(inputs.valid_ratings()), inputs, strategy, n)
 
 
 def approx_average_recommendations(

@@ -128,3 +128,23 @@ scores AS (
 lists AS (SELECT *, {RANK_IN_GROUP} AS rank FROM scores QUALIFY rank <= 10)
 SELECT group_id, rank, movie_id, title, score FROM lists JOIN movies USING (movie_id)
 """
+
+NEIGHBOUR_MODEL_TITLES = f"""
+WITH {CANDIDATES}, {VALID_RATINGS},
+means AS (SELECT user_id, movie_id, avg(rating) AS r FROM valid_ratings GROUP BY ALL),
+gaps AS (
+    SELECT a.movie_id, b.movie_id AS other, count(*) AS n, sum(a.r - b.r) AS gap
+    FROM means a JOIN means b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+shifted AS (
+    SELECT user_id, gaps.movie_id, sum(n * r + gap) / sum(n) AS est
+    FROM means JOIN gaps ON other = means.movie_id GROUP BY ALL),
+habits AS (SELECT user_id, avg(r) AS usual FROM means GROUP BY user_id),
+scores AS (
+    SELECT group_id, movie_id, round(min(least(5, greatest(0.5,
+        coalesce(est, usual, (SELECT avg(r) FROM means))))), 9) AS score
+    FROM (SELECT * FROM user_groups, candidates)
+    LEFT JOIN shifted USING (user_id, movie_id) LEFT JOIN habits USING (user_id)
+    GROUP BY group_id, movie_id),
+lists AS (SELECT *, {RANK_IN_GROUP} AS rank FROM scores QUALIFY rank <= 10)
+SELECT group_id, rank, movie_id, title, score FROM lists JOIN movies USING (movie_id)
+"""

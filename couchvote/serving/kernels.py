@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 from couchvote.defaults import SCORE_DECIMALS
 from couchvote.functions.matrices import (
+    as_array,
     best_columns,
     find,
     fractional_ranks,
@@ -58,7 +59,7 @@ Tallier = Callable[[pa.RecordBatch, MovieBlock, Sequence[str]], Iterator[Tally]]
 
 
 def _estimates(batch: pa.RecordBatch, block: MovieBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    vectors = to_matrix(batch["vector"], -1)
+    vectors = as_array(batch["vector"])
     for start in range(0, len(vectors), block.step):
         estimates = block.estimate(vectors[start : start + block.step])
         yield start + np.arange(len(estimates)), estimates
@@ -125,7 +126,7 @@ def list_values(batch: pa.RecordBatch, block: MovieBlock) -> Iterator[tuple]:
 def _tally(batch: pa.RecordBatch, block: MovieBlock, rules: Mapping[str, Rule]) -> Iterator[Tally]:
     """Go through the members a step at a time, carrying over a row that a step cuts in two."""
     owner, vectors = unnest(batch["vectors"])
-    vectors, carried = to_matrix(vectors, -1), {}
+    carried = {}
     for start in range(0, len(owner), block.step):
         end = start + block.step
         estimates = block.estimate(vectors[start:end])
@@ -163,7 +164,10 @@ def exact_tallies(
 def quick_tallies(
     batch: pa.RecordBatch, block: MovieBlock, strategies: Sequence[str]
 ) -> Iterator[Tally]:
-    """Like ``exact_tallies``, with shortcuts for the average and the Borda count."""
+    """Like ``exact_tallies``, with shortcuts for the average and the Borda count.
+
+    That for the average loses no winner, so it makes no difference that shards go without it.
+    """
     rules = {name: _RULES[name] for name in strategies if name != AVERAGE}
     if BORDA_COUNT in rules:
         rules[BORDA_COUNT] = Rule(partial(histogram_ranks, tolerance=BORDA_TOLERANCE))
@@ -175,30 +179,34 @@ def quick_tallies(
         yield from _tally_some(exact_tallies, batch, ~is_whole, block, AVERAGE)
 
 
+def _members_of_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
+    owner, vectors = unnest(batch["vectors"])
+    return np.split(to_matrix(vectors, -1), np.flatnonzero(np.diff(owner)) + 1)
+
+
 def _contender_sums(
     batch: pa.RecordBatch, block: MovieBlock, strategies: Sequence[str]
 ) -> Iterator[Tally]:
     """Exact sums for the movies that could make a group's list, minus infinity for the rest.
 
-    The group's mean vector gives its unclipped mean estimates at the cost of one member.
-    Clipping at the top only lowers a mean, so members are scored just for movies whose unclipped
-    mean reaches the true mean of the apparent winners. The only movies that can be missed are
-    those lifted onto the list by clipping at the bottom of the scale.
+    The group's mean vector gives its unclipped mean estimates at the cost of one member. Clipping
+    at the top only lowers a mean. How far clipping at the bottom can lift it is bounded by the
+    variance of the estimates (Scarf, 1958), and that by the lengths of the vectors. Members are
+    scored just for the movies whose ceiling reaches the true mean of the apparent winners.
     """
-    owner, vectors = unnest(batch["vectors"])
-    groups = np.split(to_matrix(vectors, -1), np.flatnonzero(np.diff(owner)) + 1)
-    n_items = int(to_vector(batch["n_items"]).max())
+    groups, n_items = _members_of_rows(batch), int(to_vector(batch["n_items"]).max())
+    floor, squared_lengths = block.scale[0], np.vecdot(block.weights, block.weights)
     for start in range(0, len(groups), block.step):
         some = groups[start : start + block.step]
         rows = start + np.arange(len(some))
-        ceilings = block.unclipped(np.array([members.mean(axis=0) for members in some]))
+        above = block.unclipped(np.array([members.mean(axis=0) for members in some])) - floor
+        variances = np.outer([members.var(axis=0).sum() for members in some], squared_lengths)
+        ceilings = floor + (above + np.sqrt(above**2 + variances)) / 2
         _strike_marked(ceilings, batch, rows, block)
         totals = np.full(ceilings.shape, -np.inf)
         for i, best in enumerate(best_columns(ceilings, n_items)):
-            best = best[best >= 0]
-            means = block.estimate(some[i], best).mean(axis=0)
-            bar = np.minimum(means, ceilings[i, best]).min(initial=np.inf) - 1e-9
-            contenders = np.flatnonzero(ceilings[i] >= bar)
+            means = block.estimate(some[i], best[best >= 0]).mean(axis=0)
+            contenders = np.flatnonzero(ceilings[i] >= means.min(initial=np.inf) - 1e-9)
             totals[i, contenders] = block.estimate(some[i], contenders).sum(axis=0)
         yield rows, strategies[0], totals
 
@@ -238,7 +246,13 @@ def best_totals(
 def marked_totals(
     batch: pa.RecordBatch, block: MovieBlock, strategies: Sequence[str]
 ) -> Iterator[tuple]:
-    """Strategy, movie and merged points of just the marked movies."""
-    for rows, name, totals in exact_tallies(batch, block, strategies):
-        row, column = _marked(batch, rows, block)
-        yield rows[row], pa.repeat(name, len(row)), block.ids[column], totals[row, column]
+    """Strategy, movie and merged points of the marked movies; no others are estimated."""
+    rows, columns = _marked(batch, np.arange(len(batch)), block)
+    per_row = np.split(columns, np.searchsorted(rows, np.arange(1, len(batch))))
+    totals = {name: [] for name in strategies}
+    for members, marked in zip(_members_of_rows(batch), per_row, strict=True):
+        estimates = block.estimate(members, marked)
+        for name, merged in totals.items():
+            merged.append(_RULES[name].merge.reduce(_RULES[name].points(estimates)))
+    for name, merged in totals.items():
+        yield rows, pa.repeat(name, len(rows)), block.ids[columns], np.concatenate(merged)

@@ -5,7 +5,7 @@ rank alike, and under ``highest_frequency`` all candidates tie.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from couchvote.defaults import LIST_LENGTH, SCORE_DECIMALS
 from couchvote.functions.columns import every_bucket, hash_bucket
-from couchvote.models.factor_model import FactorModel, PairModel
+from couchvote.models.factor_model import BlockModel, PairModel
 from couchvote.operators.ranking import best_first, check_length, top_n
 from couchvote.operators.skew import lookup
 from couchvote.operators.strategies import (
@@ -39,17 +39,18 @@ _IDS_PER_RUN = 1_000
 
 
 def recommender(
-    model: PairModel, candidates: DataFrame, decimals: int | None = None
+    model: BlockModel | PairModel, candidates: DataFrame, decimals: int | None = None
 ) -> "Recommender":
     """The fastest exact way to rank the distinct ``movie_id`` values of ``candidates``."""
-    kind = MatrixRecommender if isinstance(model, FactorModel) else Recommender
+    kind = MatrixRecommender if isinstance(model, BlockModel) else Recommender
     return kind(model, candidates, decimals)
 
 
 class Recommender:
     """Recommends with any model that estimates pairs, by asking it about every candidate.
 
-    With ``decimals``, scores are rounded before they are ranked.
+    That makes a row of every pair; a ``BlockModel`` avoids it. With ``decimals``, scores are
+    rounded before they are ranked.
     """
 
     def __init__(self, model: PairModel, candidates: DataFrame, decimals: int | None = None):
@@ -166,12 +167,12 @@ class Recommender:
 
 
 class MatrixRecommender(Recommender):
-    """Recommends with a factor model by matrix products, merging members inside the task."""
+    """Recommends with a model that estimates whole blocks, merging members inside the task."""
 
-    model: FactorModel
+    model: BlockModel
     _tallier = staticmethod(kernels.exact_tallies)
 
-    def __init__(self, model: FactorModel, candidates: DataFrame, decimals: int | None = None):
+    def __init__(self, model: BlockModel, candidates: DataFrame, decimals: int | None = None):
         super().__init__(model, candidates, decimals)
         self.tiles = CandidateTiles(model, candidates)
 
@@ -197,12 +198,12 @@ class MatrixRecommender(Recommender):
     def group_scores(
         self, members: DataFrame, pairs: DataFrame, strategies: Sequence[str], key: str = "group_id"
     ) -> DataFrame:
-        """``key, strategy, movie_id, score`` over all members, for given groups and candidates."""
+        """``key, strategy, movie_id, score`` by a factor model, for given groups and candidates."""
         names = check_strategies(strategies)
         if {FAIRNESS, BORDA_COUNT} & set(names):
             raise ValueError("fairness and the Borda count do not score a movie on its own")
         kernel = partial(kernels.marked_totals, strategies=names)
-        return self._merge(members.select(key, "user_id"), kernel, key, pairs)
+        return self._merge(self.tiles, members.select(key, "user_id"), kernel, key, pairs)
 
     def satisfaction(self, members: DataFrame, lists: DataFrame) -> DataFrame:
         """Per group and strategy, the mean and the lowest satisfaction of all its members.
@@ -245,20 +246,26 @@ class MatrixRecommender(Recommender):
     def _contenders(
         self, members: DataFrame, strategies: Sequence[str], key: str, seen: DataFrame | None
     ) -> DataFrame:
-        names, parts = list(strategies), []
-        if BORDA_COUNT in names and self.tiles.n_blocks > 1:
-            # A member's ranks depend on all candidates, and no tile sees them all.
-            names.remove(BORDA_COUNT)
-            parts.append(super()._contenders(members, [BORDA_COUNT], key, seen))
-        if names:
-            kernel = partial(
-                kernels.best_totals, tallier=self._tallier, strategies=names, decimals=self.decimals
-            )
-            parts.append(self._merge(members.drop("member_pos"), kernel, key, seen))
-        return reduce(DataFrame.unionByName, parts)
+        kernel = partial(
+            kernels.best_totals, tallier=self._tallier, strategies=strategies, decimals=self.decimals
+        )
+        # A member's ranks depend on all candidates, and no tile sees them all.
+        tiles = self._undivided if BORDA_COUNT in strategies else self.tiles
+        return self._merge(tiles, members.drop("member_pos"), kernel, key, seen)
+
+    @cached_property
+    def _undivided(self) -> CandidateTiles:
+        if self.tiles.n_blocks == 1:
+            return self.tiles
+        return CandidateTiles(self.model, self.candidates, undivided=True)
 
     def _merge(
-        self, members: DataFrame, kernel: Kernel, key: str, marked: DataFrame | None
+        self,
+        tiles: CandidateTiles,
+        members: DataFrame,
+        kernel: Kernel,
+        key: str,
+        marked: DataFrame | None,
     ) -> DataFrame:
         """Pack members into shards, tally each shard, and combine the tallies into scores."""
         spark = members.sparkSession
@@ -283,11 +290,11 @@ class MatrixRecommender(Recommender):
         marks = None
         if marked is not None:
             places = sharded.select(key, "shard").distinct()
-            marks = lookup(places, self.tiles.marks(marked, key), key, like=members)
+            marks = lookup(places, tiles.marks(marked, key), key, like=members)
 
         group = members.drop("user_id", "strategy").columns
         columns = "strategy string, movie_id bigint, total double"
-        totals = self.tiles.sweep(shards, kernel, [*group, "n_members"], columns, marks)
+        totals = tiles.sweep(shards, kernel, [*group, "n_members"], columns, marks)
         strategy, total = F.col("strategy"), F.sum("total")
         score = (
             F.when(strategy == LEAST_MISERY, F.min("total"))
@@ -299,9 +306,9 @@ class MatrixRecommender(Recommender):
 
 
 class QuickRecommender(MatrixRecommender):
-    """Trades a little accuracy of ``average`` and ``borda_count`` lists for less arithmetic.
+    """Makes a factor model's ``average`` and ``borda_count`` lists with less arithmetic.
 
-    Average scores stay exact, but members are estimated for promising movies only. Borda points
+    Average lists stay exact, but members are estimated for promising movies only. Borda points
     come from each member's histogram instead of a sort, within ``kernels.BORDA_TOLERANCE``.
     """
 

@@ -3,7 +3,8 @@
 A task multiplies a batch of rows with a block of movie vectors and keeps only the few cells
 that matter. Candidates within a size limit form one block, which is broadcast, so the rows are
 scored where they lie. Beyond it they are hashed into several blocks, and each block is shuffled
-together with each bucket of rows as one *tile* of bounded size.
+together with each bucket of rows as one *tile* of bounded size. Where a row must see them all
+at once, or the model has no factors, they are streamed past the rows instead (``streamed``).
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from couchvote.functions.columns import every_bucket, hash_bucket
 from couchvote.functions.matrices import as_array, to_matrix, to_vector
-from couchvote.models.factor_model import FactorModel
+from couchvote.models.factor_model import BlockModel, FactorModel
 from couchvote.runtime import checkpoint, task_count
+from couchvote.serving.streamed import store_candidates
 
 # Estimates are made about this many at a time, which keeps them in the processor's cache.
 _CELLS_PER_STEP = 2**18
@@ -49,9 +51,12 @@ class MovieBlock(NamedTuple):
         estimates += self.base[chosen]
         return estimates
 
-    def estimate(self, vectors: np.ndarray, columns: np.ndarray | None = None) -> np.ndarray:
+    def estimate(
+        self, vectors: np.ndarray | pa.Array, columns: np.ndarray | None = None
+    ) -> np.ndarray:
         """Estimates clipped to the rating scale."""
-        estimates = self.unclipped(vectors, columns)
+        matrix = vectors if isinstance(vectors, np.ndarray) else to_matrix(vectors, -1)
+        estimates = self.unclipped(matrix, columns)
         return np.clip(estimates, *self.scale, out=estimates)
 
 
@@ -78,26 +83,30 @@ class CandidateTiles:
     """A model's vectors for distinct ``candidates``, ready to be swept.
 
     Candidates may have a ``shelf`` column, such as a genre; kernels then see each shelf apart.
+    With ``undivided``, kernels see all of a shelf at once, however large it is.
     """
 
-    def __init__(self, model: FactorModel, candidates: DataFrame):
-        spark = candidates.sparkSession
-        self._capacity = model.movies_per_block()
-        self._mean, self._scale = model.global_mean, model.scale
-
+    def __init__(self, model: BlockModel, candidates: DataFrame, undivided: bool = False):
         shelf = F.col("shelf") if "shelf" in candidates.columns else F.lit("")
         movies = model.with_vectors(candidates.select("movie_id", shelf.alias("shelf")), "movie_id")
+        self._capacity, self.n_blocks = model.movies_per_block(), 1
+        has_factors = isinstance(model, FactorModel)
+        if has_factors:
+            self._mean, self._scale = model.global_mean, model.scale
         # Fetching one row more than fits is the size check.
-        fetched = movies.limit(self._capacity + 1).toArrow()
-        if fetched.num_rows <= self._capacity:
-            self.n_candidates = fetched.num_rows
+        if has_factors and len(few := movies.limit(self._capacity + 1).toArrow()) <= self._capacity:
+            self.n_candidates = len(few)
             # Plain tuples, since a broadcast value cannot bring its class along.
-            blocks = [tuple(block) for block in _to_blocks(fetched, self._mean, self._scale)]
-            self._broadcast = spark.sparkContext.broadcast(blocks)
-        else:
+            blocks = [tuple(block) for block in _to_blocks(few, self._mean, self._scale)]
+            broadcast = candidates.sparkSession.sparkContext.broadcast(blocks)
+            self._open_blocks = lambda: [MovieBlock(*block) for block in broadcast.value]
+        elif has_factors and not undivided:
             self._movies = checkpoint(movies)
             self.n_candidates = self._movies.count()
-        self.n_blocks = max(1, ceil(self.n_candidates / self._capacity))
+            self.n_blocks = ceil(self.n_candidates / self._capacity)
+        else:
+            self.n_candidates = candidates.count()
+            self._open_blocks = store_candidates(model, movies)
 
     def marks(self, pairs: DataFrame, key: str) -> DataFrame:
         """``key, movie_id`` pairs as one list ``marks`` per key and block, for ``sweep``."""
@@ -131,10 +140,10 @@ class CandidateTiles:
         if marks is not None:
             marks = marks.drop("block")
             rows = rows.join(marks, marks.drop("marks").columns, "left")
-        broadcast = self._broadcast
+        open_blocks = self._open_blocks
 
         def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = [MovieBlock(*block) for block in broadcast.value]
+            blocks = open_blocks()
             for batch in batches:
                 yield from score(batch, blocks)
 

@@ -4,20 +4,29 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from couchvote.models.factor_model import MAX_BLOCK_BYTES_SETTING
+from couchvote.models.factor_model import MAX_BLOCK_BYTES_SETTING, FactorModel
 from couchvote.models.movie_mean import MovieMeanModel
+from couchvote.models.neighbours import fit_neighbours
 from couchvote.operators.catalog import listed
 from couchvote.operators.strategies import STRATEGIES
 from couchvote.plans import recommendations, recommendations_sql
 from couchvote.runtime import literal_table
 from couchvote.serving import requests
-from couchvote.serving.recommender import MatrixRecommender, recommender
+from couchvote.serving.recommender import (
+    SHARD_SIZE_SETTING,
+    MatrixRecommender,
+    QuickRecommender,
+    recommender,
+)
 from couchvote.sources.inputs import SCHEMAS, Inputs
+from couchvote.sources.stored import StoredTable
 from tests.helpers import (
     LocalModel,
     assert_same_rows,
     best_ten,
     members_by_group,
+    plan_metric,
+    read_table,
     run_sql,
     session_settings,
 )
@@ -72,6 +81,14 @@ def test_any_users_can_ask_together(spark, awkward_dir):
     assert titles.collect() == sorted(row[1:] for row in everyone if row[0] == 7)
 
 
+def test_refused_requests_are_stored_and_get_no_answer(spark, small_dir, tmp_path):
+    answers = recommendations.recommend_for_member_requests(spark, small_dir, str(tmp_path))
+    refused = [row.request_id for row in StoredTable(spark, f"{tmp_path}/refused").read().collect()]
+    asked = {row[0] for row in read_table(small_dir, "rec_requests") if "member" in row}
+    answered = {row.request_id for row in answers.collect()}
+    assert refused and sorted(refused) == sorted(asked - answered)
+
+
 def test_refused_requests_are_reported_once_with_a_reason(spark):
     asks = {
         None: ([1, None, 1], "average", 3),
@@ -110,12 +127,12 @@ def listed_and_true(lists: list, truth: dict[int, pd.Series]) -> np.ndarray:
     return np.array([(score, truth[g][movie], tenth[g]) for g, _, movie, score in lists]).T
 
 
-def test_quick_averages_are_exact_and_miss_next_to_nothing(spark, medium_dir, true_estimates):
+def test_quick_averages_are_exact_and_miss_nothing(spark, medium_dir, true_estimates):
     lists = recommendations.approx_average_recommendations(spark, medium_dir).collect()
     truth = {group: frame.mean() for group, frame in true_estimates.items()}
     scores, true_scores, tenth = listed_and_true(lists, truth)
     assert scores == pytest.approx(true_scores, abs=1e-12)
-    assert (true_scores >= tenth).mean() > 0.99
+    assert (true_scores >= tenth - 1e-12).all()
 
 
 def test_quick_borda_shares_are_within_a_hundredth(spark, medium_dir, true_estimates):
@@ -124,3 +141,61 @@ def test_quick_borda_shares_are_within_a_hundredth(spark, medium_dir, true_estim
     scores, true_scores, tenth = listed_and_true(lists, truth)
     assert scores == pytest.approx(true_scores, abs=0.01)
     assert (true_scores >= tenth - 0.02).all()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [recommendations.approx_average_recommendations, recommendations.approx_borda_recommendations],
+)
+def test_quick_lists_are_the_same_under_any_size_limits(spark, small_dir, job):
+    expected = job(spark, small_dir).collect()
+    with session_settings(spark, {MAX_BLOCK_BYTES_SETTING: "300000", SHARD_SIZE_SETTING: "4"}):
+        assert_same_rows(job(spark, small_dir), expected)
+
+
+def test_a_borda_count_over_many_blocks_shuffles_no_pairs(spark, small_dir):
+    with session_settings(spark, {MAX_BLOCK_BYTES_SETTING: "300000"}):
+        lists = recommendations.recommend_borda_count(spark, small_dir)
+        lists.collect()
+    assert 0 < plan_metric(lists, "shuffleRecordsWritten") < 2000
+
+
+def hand_made_model(spark, users: list[tuple], movies: list[tuple]) -> FactorModel:
+    """A model around 2.5 with one factor, from pairs of bias and factor numbered from 0."""
+    tables = (
+        literal_table(
+            spark,
+            [(number, bias, [factor]) for number, (bias, factor) in enumerate(pairs)],
+            f"{key} bigint, bias double, factors array<double>",
+        )
+        for key, pairs in (("user_id", users), ("movie_id", movies))
+    )
+    return FactorModel("user_id", 2.5, 1, *tables)
+
+
+def test_quick_averages_allow_for_members_who_are_clipped_up(spark):
+    model = hand_made_model(spark, [(-2, -1), (0, 1)], [(0.1, 0)] * 10 + [(0, 2)] * 10)
+    members = literal_table(spark, [(0, 7, 0), (1, 7, 1)], SCHEMAS["user_groups"])
+    lists = QuickRecommender(model, model.movies.select("movie_id")).group_lists(members, "average")
+    assert_same_rows(lists.select("movie_id", "score"), [(movie, 2.5) for movie in range(10, 20)])
+
+
+def test_chosen_movies_are_scored_for_all_members(spark, any_layout):
+    model = hand_made_model(spark, [(1, 0), (0, 1)], [(0, 1), (0.5, -1), (0, 9)])
+    members = literal_table(spark, [(0, 7, 0), (1, 7, 1), (2, 8, 0)], SCHEMAS["user_groups"])
+    pairs = literal_table(spark, [(7, 1), (7, 2)], "group_id bigint, movie_id bigint")
+    ranker = MatrixRecommender(model, model.movies.select("movie_id"))
+    scores = ranker.group_scores(members, pairs, ["average", "least_misery"]).drop("group_id")
+    by_average = [("average", 1, 3.0), ("average", 2, 4.25)]
+    assert_same_rows(scores, [*by_average, ("least_misery", 1, 2.0), ("least_misery", 2, 3.5)])
+
+
+def test_the_neighbour_model_shifts_ratings_by_the_differences_between_movies(spark, any_layout):
+    votes = [(1, 1, 5), (1, 2, 3), (1, 3, 2), (2, 1, 2), (2, 1, 4), (2, 2, 4), (3, 2, 2), (3, 3, 5)]
+    model = fit_neighbours(literal_table(spark, votes, "user_id long, movie_id long, rating double"))
+    shelves = literal_table(spark, [(1, "old"), (9, "new")], "movie_id bigint, shelf string")
+    lists = recommender(model, shelves).best_movies(spark.range(3, 5).toDF("user_id"))
+    # Users 1 and 2 rate movie 1 half a star above movie 2, and user 1 three above movie 3.
+    known = [(3, 1, (2 * 2.5 + 8) / 3), (3, 9, 3.5)]
+    stranger = [(4, 1, 24 / 7), (4, 9, 24 / 7)]
+    assert_same_rows(lists.select("user_id", "movie_id", "score"), known + stranger)
