@@ -62,7 +62,7 @@ def whole_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def hash_bucket(n_buckets: Column | int, *identity: str) -> Column:
+def hash_bucket(n_buckets: Column | int, *identity: Column | str) -> Column:
     """A bucket number from 0 that depends on nothing but the given columns."""
     return F.pmod(F.xxhash64(*identity), F.lit(n_buckets)).cast("int")
 

@@ -10,6 +10,7 @@ from couchvote.serving.recommender import Recommender
 from couchvote.sources.stored import KeyedTable
 
 _PAIR = ["group_id", "movie_id"]
+_FIRST = "first"
 
 
 class UnseenLists:
@@ -28,7 +29,7 @@ class UnseenLists:
         """Write the first lists, unless there are some already."""
         if not self.table.exists():
             entries = self.ranker.best_movies(groups, self.n, seen)
-            self.table.replace(_as_rows(entries.withColumn("previous_rank", F.col("rank"))))
+            self.table.add(_as_rows(entries.withColumn("previous_rank", F.col("rank"))), _FIRST)
 
     def refresh(self, seen: DataFrame, newly_seen: DataFrame) -> int:
         """Rank again for the groups whose list holds a newly seen movie; returns how many."""
@@ -38,13 +39,13 @@ class UnseenLists:
         if n_stale:
             seen_by_stale = lookup(seen, stale, "group_id", "left_semi")
             entries = self.ranker.best_movies(stale, self.n, seen_by_stale)
-            before = self.read().select(*_PAIR, F.col("rank").alias("previous_rank"))
-            lists = _as_rows(entries.join(before, _PAIR, "left"))
+            first = self.table.changes(_FIRST).select("group_id", F.inline("entries"))
+            lists = _as_rows(entries.join(first.select(*_PAIR, "previous_rank"), _PAIR, "left"))
             self.table.add(stale.join(lists, "group_id", "left"))
         return n_stale
 
     def read(self) -> DataFrame:
-        """``group_id, rank, movie_id, score``, and the rank before the list last changed."""
+        """``group_id, rank, movie_id, score``, and ``previous_rank``, that in the first lists."""
         return self.table.read().select("group_id", F.inline("entries"))
 
 

@@ -1,7 +1,8 @@
 """Current ratings and group profiles under batches that add and replace votes.
 
 Each batch is applied under a label. A label that a table has seen is skipped, so a stopped run
-is resumed by starting it again.
+is resumed by starting it again. A label ends in a checksum of the batch's rows, so a batch that
+has grown since is applied again, which leaves the votes that it had before as they are.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from couchvote.functions.columns import is_valid_rating, rating_defect
 from couchvote.operators.profiles import with_groups
 from couchvote.operators.upserts import VOTE_KEY, VOTE_PRECEDENCE, latest_votes
-from couchvote.sources.stored import KeyedTable, StoredTable
+from couchvote.sources.stored import KeyedTable, StoredTable, checksum
 
 HISTORY = "history"
 _PROFILE_KEY = ["group_id", "movie_id"]
@@ -20,9 +21,19 @@ _PROFILE_KEY = ["group_id", "movie_id"]
 
 def deliveries(history: DataFrame, updates: DataFrame) -> Iterator[tuple[DataFrame, str]]:
     """The history and then the rows of each ``batch_no`` in turn, with their labels."""
-    yield history, HISTORY
-    for (number,) in sorted(updates.select("batch_no").distinct().collect()):
-        yield updates.where(F.col("batch_no") == number).select(history.columns), f"batch{number}"
+    yield history, f"{HISTORY}-{history.agg(checksum(history)).first()[0]}"
+    for number, digest in sorted(updates.groupBy("batch_no").agg(checksum(history)).collect()):
+        batch = updates.where(F.col("batch_no") == number).select(history.columns)
+        yield batch, f"batch{number}-{digest}"
+
+
+def _delivery(label: str) -> str:
+    return label.rpartition("-")[0] or label
+
+
+def _labels(table: StoredTable, delivery: str) -> list[str]:
+    """The labels under which a table has taken a delivery, oldest first."""
+    return [r.label for r in table.folder.revisions() if _delivery(r.label) == delivery]
 
 
 class CurrentRatings:
@@ -34,9 +45,12 @@ class CurrentRatings:
 
     def apply(self, rows: DataFrame, label: str) -> None:
         """Upsert one delivery. An older vote never replaces a newer one, however late it comes."""
-        is_valid = is_valid_rating()
-        notes = {"delivery": F.lit(label), "reason": rating_defect()}
-        self.quarantine.add(rows.where(~is_valid).withColumns(notes), label)
+        is_valid, delivery = is_valid_rating(), _delivery(label)
+        notes = {"delivery": F.lit(delivery), "reason": rating_defect()}
+        invalid = rows.where(~is_valid).withColumns(notes)
+        for earlier in _labels(self.quarantine, delivery):
+            invalid = invalid.exceptAll(self.quarantine.changes(earlier))
+        self.quarantine.add(invalid, label)
         self.table.add(latest_votes(rows.where(is_valid)), label)
 
     def read(self) -> DataFrame:
@@ -49,7 +63,9 @@ class CurrentProfiles:
 
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame):
         self.members = members
-        self.votes = KeyedTable(spark, f"{folder}/votes", VOTE_KEY, VOTE_PRECEDENCE)
+        self.votes = KeyedTable(
+            spark, f"{folder}/votes", VOTE_KEY, VOTE_PRECEDENCE, cluster_by="group_id"
+        )
         self.table = KeyedTable(spark, f"{folder}/profiles", _PROFILE_KEY)
 
     def apply(self, rows: DataFrame, label: str) -> None:
@@ -67,7 +83,6 @@ class CurrentProfiles:
 
     def read(self) -> DataFrame:
         """The profiles, with ``previous_rating``: the mean as the history alone had it."""
-        previous = self.table.changes(HISTORY).select(
-            *_PROFILE_KEY, F.col("rating").alias("previous_rating")
-        )
+        history = self.votes.changes(_labels(self.votes, HISTORY)[-1])
+        previous = history.groupBy(_PROFILE_KEY).agg(F.avg("rating").alias("previous_rating"))
         return self.table.read().join(previous, _PROFILE_KEY, "left")

@@ -1,4 +1,4 @@
-"""Jobs that apply delivered batches of votes to stored tables.
+"""Jobs that apply delivered votes and changes of membership to stored tables.
 
 Run again with the same ``output``, they resume after a stop and apply only what is new.
 """
@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from couchvote.defaults import LIST_LENGTH
 from couchvote.incremental.lists import UnseenLists
 from couchvote.incremental.ratings import CurrentProfiles, CurrentRatings, deliveries
+from couchvote.incremental.regrouping import GroupLists, changed_groups, revised_model
 from couchvote.operators.profiles import seen_movies
-from couchvote.runtime import output_folder
+from couchvote.operators.upserts import merged_mapping
+from couchvote.runtime import materialize, output_folder, scratch_scope
 from couchvote.serving.recommender import recommender
-from couchvote.sources.inputs import Inputs
+from couchvote.sources.csv_files import MAPPING
+from couchvote.sources.deliveries import parse_lines
+from couchvote.sources.inputs import Inputs, model_path
+from couchvote.sources.stored import checksum
 
 
 def merge_rating_updates(
@@ -45,6 +50,35 @@ def refresh_unseen_recommendations(
     lists = UnseenLists(spark, output_folder(spark, output), ranker, n)
     seen = seen_movies(inputs.table("ratings"), inputs.members())
     newly_seen = seen_movies(inputs.table("rating_updates"), inputs.members())
-    lists.create(inputs.groups(), seen)
-    lists.refresh(seen.union(newly_seen), newly_seen)
+    with scratch_scope(spark):
+        lists.create(inputs.groups(), seen)
+        lists.refresh(seen.union(newly_seen), newly_seen)
+    return lists.read()
+
+
+def regroup_and_recommend(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    penalty: float = 0.1,
+    n: int = LIST_LENGTH,
+) -> DataFrame:
+    """Make the group model and the stored lists follow the delivered changes of membership.
+
+    Groups that gained or lost a member are fitted anew on their present members' ratings, and the
+    revised model is saved in ``output``. All other vectors and lists stay as they are.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
+    model = inputs.model("group")
+    with scratch_scope(spark):
+        lists = GroupLists(spark, folder, materialize(inputs.candidates()), n)
+        lists.create(model, inputs.groups())
+        accepted = parse_lines(inputs.table("csv_lines"), MAPPING).where("reason IS NULL")
+        mapping = materialize(merged_mapping(inputs.members(), accepted))
+        label = f"mapping-{mapping.agg(checksum(mapping)).first()[0]}"
+        if not lists.table.has(label):
+            changed = materialize(changed_groups(mapping))
+            revised = revised_model(model, changed, mapping, inputs.valid_ratings(), penalty)
+            revised.save(model_path(folder, "group"))
+            lists.follow(revised, changed, mapping, label)
     return lists.read()

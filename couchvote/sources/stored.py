@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from couchvote.functions.columns import hash_bucket
 from couchvote.operators.ranking import top_n
 from couchvote.operators.skew import lookup
 from couchvote.runtime import is_small
@@ -12,7 +13,20 @@ from couchvote.sources.folders import Revision, RevisionFolder
 
 # The label of a revision that holds the whole table and supersedes all earlier ones.
 _SNAPSHOT = "snapshot"
-_REVISION = "_revision"
+# The label of one that supersedes all the upserts since the table's first live revision.
+_MERGED = "merged"
+_REVISION, _PART = "_revision", "_part"
+
+# A clustered table is sorted into this many parts, in pages so short that Parquet can skip most.
+_N_PARTS = 4096
+_PAGE_ROWS = 1000
+
+
+def checksum(rows: DataFrame) -> Column:
+    """Aggregate: a text for labels that changes with the rows, but not with their order."""
+    hashed = F.xxhash64(*(part for name in rows.columns for part in (name, F.isnull(name))))
+    total = F.pmod(F.sum(hashed.cast("decimal(20)")), F.lit(2**62)).cast("bigint")
+    return F.concat_ws("_", F.count("*"), F.hex(total))
 
 
 class StoredTable:
@@ -41,17 +55,18 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not show in the returned rows."""
-        return self._scan(self._live_paths()).drop(_REVISION)
+        return self._scan(self._live_paths()).drop(_REVISION, _PART)
 
     def changes(self, label: str) -> DataFrame:
         """The rows that were written under ``label``, also if they have since been superseded."""
         paths = [revision.path for revision in self.folder.revisions() if revision.label == label]
-        return self._scan(paths).drop(_REVISION)
+        return self._scan(paths).drop(_REVISION, _PART)
 
     def _commit(self, label: str, rows: DataFrame) -> None:
         def write(revision: Revision) -> None:
             stamped = rows.withColumn(_REVISION, F.lit(revision.number))
-            stamped.write.parquet(revision.path)
+            paging = {"parquet.page.row.count.limit": _PAGE_ROWS} if _PART in rows.columns else {}
+            stamped.write.options(**paging).parquet(revision.path)
             # Knowing the schema saves each later read the job that infers it.
             self._reader.schema(stamped.schema)
 
@@ -60,7 +75,8 @@ class StoredTable:
     def _live_paths(self) -> list[str]:
         revisions = self.folder.revisions()
         since = max((r.number for r in revisions if r.label == _SNAPSHOT), default=0)
-        return [revision.path for revision in revisions if revision.number >= since]
+        merged = max((r.number for r in revisions if r.label == _MERGED), default=0)
+        return [r.path for r in revisions if r.number == since or r.number >= max(since, merged)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -73,8 +89,10 @@ class KeyedTable(StoredTable):
 
     An upsert writes only the rows it brings, whatever the size of the table. Reading picks each
     key's winner: the row that is highest in the ``precedence`` columns, nulls lowest, and
-    otherwise the one written last. After ``max_revisions`` writes the winners become a new
-    snapshot, which keeps reads short.
+    otherwise the one written last. After ``max_revisions`` writes the upserts are merged into
+    one, which keeps reads short. The whole table is rewritten only once they reach half its size.
+
+    Rows are kept together by the id column ``cluster_by``, so that reading a few ids skips most.
     """
 
     def __init__(
@@ -84,24 +102,35 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         max_revisions: int = 32,
+        cluster_by: str | None = None,
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.max_revisions = max_revisions
+        self.cluster_by = cluster_by
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Upsert ``rows``, one per key. A change that is named by a ``label`` is applied once."""
         super().add(rows, label)
-        if len(self._live_paths()) > self.max_revisions:
+        base, *upserts = self._live_paths()
+        if len(upserts) < self.max_revisions:
+            return
+        if 2 * self._scan(upserts).count() < self._scan([base]).count():
+            self._commit(_MERGED, self._winners(self._scan(upserts)).drop(_REVISION, _PART))
+        else:
             self.replace(self.read())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of distinct ids, only those it names."""
         paths = self._live_paths()
         rows = self._scan(paths)
-        columns = rows.drop(_REVISION).columns
+        columns = rows.drop(_REVISION, _PART).columns
         if matching is not None:
+            if self.cluster_by in matching.columns:
+                parts = matching.select(self._part()).distinct().collect()
+                listed = ", ".join(str(part) for (part,) in parts)
+                rows = rows.where(f"{_PART} IN ({listed or 'NULL'})")
             rows = lookup(rows, matching, matching.columns, "left_semi")
         if len(paths) == 1:
             return rows.select(columns)
@@ -113,6 +142,15 @@ class KeyedTable(StoredTable):
         contested = rows.join(F.broadcast(upserted), self.keys, "left_semi")
         return left_alone.union(self._winners(contested)).select(columns)
 
+    def _part(self) -> Column:
+        return hash_bucket(_N_PARTS, F.col(self.cluster_by).cast("bigint")).alias(_PART)
+
+    def _commit(self, label: str, rows: DataFrame) -> None:
+        if self.cluster_by:
+            # Unlike a plain repartition, rebalancing splits the part that holds a hot id.
+            rows = rows.select("*", self._part()).hint("rebalance", _PART).sortWithinPartitions(_PART)
+        super()._commit(label, rows)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         order = [F.desc_nulls_last(name) for name in (*self.precedence, _REVISION)]
         return top_n(rows, self.keys, order, 1, rank="_place").drop("_place")

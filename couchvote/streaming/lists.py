@@ -37,7 +37,8 @@ class LiveTopLists(StreamJob):
         like: DataFrame | None = None,
     ):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/scores", ["group_id", "movie_id"])
+        pair = ["group_id", "movie_id"]
+        self.table = KeyedTable(spark, f"{folder}/scores", pair, cluster_by="group_id")
         self.lists = KeyedTable(spark, f"{folder}/lists", ["group_id"])
         self.members, self.n, self.like = members, n, like
 

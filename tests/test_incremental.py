@@ -1,13 +1,30 @@
 """Batch maintenance survives stops and repeats, and writes only what changes."""
 
+import shutil
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from couchvote.incremental.ratings import CurrentProfiles, CurrentRatings
-from couchvote.plans import maintenance, maintenance_sql
+from couchvote.plans import ingestion_sql, maintenance, maintenance_sql
 from couchvote.sources.inputs import Inputs
 from couchvote.sources.stored import StoredTable
-from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, run_sql, stop_at_commit
+from couchvote.streaming.lists import LiveTopLists
+from tests.helpers import (
+    LocalModel,
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    best_ten,
+    members_by_group,
+    plan_metric,
+    read_table,
+    run_sql,
+    stop_at_commit,
+    write_table,
+)
 
 
 def files_in(folder) -> set:
@@ -41,7 +58,8 @@ def test_profiles_resume_and_change_only_where_touched(spark, awkward_dir, tmp_p
     run_with_a_stop(job, statement, spark, awkward_dir, tmp_path, stop_at=4)
     inputs, pair = Inputs(spark, awkward_dir), ["group_id", "movie_id"]
     batch = inputs.valid_ratings("rating_updates").where(F.col("batch_no") == 2)
-    written = CurrentProfiles(spark, tmp_path, inputs.members()).table.changes("batch2")
+    table = CurrentProfiles(spark, tmp_path, inputs.members()).table
+    written = table.changes(table.folder.revisions()[2].label)
     touched = batch.join(inputs.members(), "user_id").select(pair).distinct()
     assert_same_rows(written.select(pair), touched)
 
@@ -55,3 +73,90 @@ def test_only_lists_that_change_are_replaced(spark, small_dir, tmp_path):
     written = StoredTable(spark, f"{tmp_path}/lists").changes("rows").select("group_id")
     assert 0 < len(changed) < len({entry[0] for entry in entries})
     assert_same_rows(written, zip(changed))
+
+
+def copy_without(data_dir: str, table: str, destination) -> str:
+    return str(shutil.copytree(data_dir, destination, ignore=shutil.ignore_patterns(f"{table}.*")))
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (maintenance.merge_rating_updates, maintenance_sql.CURRENT_RATINGS),
+        (maintenance.refresh_group_profiles, maintenance_sql.CURRENT_PROFILES),
+    ],
+    ids=["ratings", "profiles"],
+)
+def test_a_batch_that_is_completed_later_is_applied_in_full(spark, tmp_path, job, statement):
+    write_table(tmp_path, "ratings", [(1, 1, 3.0, 10)])
+    write_table(tmp_path, "user_groups", [(1, 0, 0), (2, 0, 1)])
+    invalid = (2, 1, 9.0, 20, 1)
+    halves = [(1, 1, 4.0, 20, 1), invalid], [(2, 1, 1.0, 30, 1), invalid]
+    for part, rows in enumerate(halves):
+        write_table(tmp_path, "rating_updates", rows, str(part))
+        assert_matches_sql(job(spark, str(tmp_path), str(tmp_path)), tmp_path, statement)
+    quarantine = CurrentRatings(spark, tmp_path).quarantine
+    assert job is maintenance.refresh_group_profiles or quarantine.read().count() == 2
+
+
+def test_previous_ranks_stay_those_of_the_first_lists(spark, awkward_dir, tmp_path):
+    data_dir = copy_without(awkward_dir, "rating_updates", tmp_path / "data")
+    statement, newly_seen = maintenance_sql.REFRESHED_UNSEEN_LISTS, []
+    for part in "abc":
+        write_table(tmp_path / "data", "rating_updates", newly_seen, part)
+        lists = maintenance.refresh_unseen_recommendations(spark, data_dir, str(tmp_path))
+        assert_matches_sql(lists, data_dir, statement)
+        leaders, members = lists.where("rank = 1").collect(), members_by_group(data_dir)
+        newly_seen = [(members[row.group_id][0], row.movie_id, 3.0, 0, 1) for row in leaders]
+    assert (1, 3) in {(row.rank, row.previous_rank) for row in leaders}
+
+
+def test_one_group_is_read_without_scanning_the_others(spark, tmp_path):
+    members = spark.range(5000).selectExpr("id AS user_id", "id DIV 10 AS group_id", "0 member_pos")
+    pairs = spark.range(100_000).selectExpr("id % 5000 AS user_id", "id DIV 5000 AS movie_id")
+    profiles = CurrentProfiles(spark, tmp_path, members)
+    profiles.apply(pairs.selectExpr("*", "3D AS rating", "0L AS rated_at"), "history")
+    lists = LiveTopLists(spark, tmp_path, members)
+    lists.table.add(pairs.toDF("group_id", "movie_id"))
+    for table, n_rows in ((profiles.votes, 200), (lists.table, 20)):
+        own = table.read(spark.range(7, 8).toDF("group_id"))
+        assert len(own.collect()) == n_rows <= plan_metric(own, "numOutputRows", "Scan") <= 2000
+
+
+def regrouped_lists(spark, data_dir: str) -> list[tuple]:
+    inputs, before, now = Inputs(spark, data_dir), members_by_group(data_dir), defaultdict(set)
+    for user, group, *_ in run_sql(data_dir, ingestion_sql.MERGED_MAPPING)[1]:
+        now[group].add(user)
+    model, ratings = LocalModel.of(inputs.model("group")), inputs.valid_ratings().toPandas()
+    candidates, lists = [row.movie_id for row in inputs.candidates().collect()], []
+    for group, users in now.items():
+        if is_changed := users != set(before[group]):
+            profile = ratings[ratings.user_id.isin(users)].groupby("movie_id").rating.mean()
+            movies = [model.movies.get(movie, model.zeros) for movie in profile.index]
+            terms = np.reshape(movies, (-1, len(model.zeros)))
+            targets, terms[:, 0] = profile.to_numpy() - model.mean - terms[:, 0], 1
+            system = terms.T @ terms + 0.1 * max(len(terms), 1) * np.eye(terms.shape[1])
+            model.subjects[group] = np.linalg.solve(system, terms.T @ targets)
+        scores = model.estimates([group], candidates)[0].round(9)
+        lists += [(group, *entry, is_changed) for entry in best_ten(candidates, scores)]
+    return lists
+
+
+def test_lists_follow_the_delivered_memberships(spark, small_dir, tmp_path):
+    lists = maintenance.regroup_and_recommend(spark, small_dir, str(tmp_path)).collect()
+    assert {row.is_changed for row in lists} == {False, True}
+    assert_same_rows(lists, regrouped_lists(spark, small_dir), 1e-8)
+    finished = files_in(tmp_path)
+    assert_same_rows(maintenance.regroup_and_recommend(spark, small_dir, str(tmp_path)), lists)
+    assert files_in(tmp_path) == finished
+
+
+def test_an_emptied_group_loses_its_list_and_gets_it_back(spark, awkward_dir, tmp_path):
+    data_dir = copy_without(awkward_dir, "csv_lines", tmp_path / "data")
+    for part, group in enumerate((12345, 5)):
+        moves = enumerate(members_by_group(data_dir)[5], 100 * part + 2)
+        lines = [(no, "moves.csv", "mapping", no, f"{user},{group}") for no, user in moves]
+        write_table(tmp_path / "data", "csv_lines", lines, str(part))
+        lists = maintenance.regroup_and_recommend(spark, data_dir, str(tmp_path)).collect()
+        assert {5, 12345} & {row.group_id for row in lists} == {group}
+        assert_same_rows(lists, regrouped_lists(spark, data_dir), 1e-8)

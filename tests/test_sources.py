@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from couchvote.plans import exploration, ingestion, ingestion_sql
+from couchvote.plans import exploration, groups, ingestion, ingestion_sql
 from couchvote.runtime import literal_table
 from couchvote.sources import csv_files
 from couchvote.sources.deliveries import Intake, parse_lines
 from couchvote.sources.inputs import SCHEMAS, Inputs
 from couchvote.sources.stored import KeyedTable, StoredTable
 from tests.awkward_data import RATING_LINES, TITLES
-from tests.helpers import assert_matches_sql, assert_same_rows, write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, session_settings, write_table
 
 PAIRS = "key bigint, value bigint"
 
@@ -53,10 +53,67 @@ def test_files_from_other_tools_are_read(spark, tmp_path):
         inputs.table("ratings")
 
 
-def test_swapped_columns_are_refused(spark, tmp_path):
-    (tmp_path / "user_groups.csv").write_text("groupId,userId\n0,7\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        Inputs(spark, tmp_path).members().collect()
+def test_each_file_is_read_by_its_own_header_and_unused_lines_are_reported(
+    spark, tmp_path, caplog, any_layout
+):
+    # The faults in these lines are made up for the test.
+    files = {
+        "votes/a.csv": "\ufeffrating,movieId,userId\r\n4.5,10,7\r\n4.5,10,7\r\n9,10,7\r\n4,10\r\n",
+        "votes/b.csv": 'userId,note,"timestamp",movieId,rating\n"3","a, ""b""",99,11,2\n8,,,11,2\n',
+        "clubs.txt": "groupId,userId\n0,7\n0,2.0\nx,4\n2,3\n1,3\n",
+    }
+    (tmp_path / "votes").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    paths = {"ratings": [f"{tmp_path}/votes"], "mapping": [f"{tmp_path}/clubs.txt"]}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
+        loaded = ingestion.load_training_input(spark, str(tmp_path), str(tmp_path), **paths)
+        assert_same_rows(loaded, [*[(0, 7, 10, 4.5, None)] * 2, (1, 3, 11, 2.0, 99)])
+    reasons = {
+        "9,10,7": "off_scale",
+        "4,10": "wrong_field_count",
+        "8,,,11,2": "ungrouped_user",
+        "0,2.0": "bad_user_id",
+        "x,4": "bad_group_id",
+        "2,3": "user_mapped_twice",
+    }
+    unused = StoredTable(spark, f"{tmp_path}/quarantine").read()
+    assert_same_rows(unused.select("line_text", "reason"), reasons.items())
+    assert "'user_mapped_twice': 1" in caplog.text
+
+
+def test_a_header_without_a_needed_column_is_refused(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("userId,movieId,stars\n1,2,3\n")
+    with pytest.raises(ValueError, match="ratings.csv must name rating"):
+        Inputs(spark, tmp_path).table("ratings")
+
+
+def test_a_mapping_written_beside_a_parquet_one_takes_effect(spark, tmp_path):
+    write_table(tmp_path, "ratings", [(user, 1, 3.0, 0) for user in range(6)])
+    write_table(tmp_path, "rating_updates", [])
+    write_table(tmp_path, "user_groups", [(0, 0, 0), (1, 0, 1)])
+    folder = str(tmp_path)
+    extended = groups.place_ungrouped_users(spark, folder, folder, group_size=2).collect()
+    groups.place_ungrouped_users(spark, folder, folder, group_size=4)
+    assert_same_rows(Inputs(spark, folder).members(), [row[:3] for row in extended])
+    groups.assign_users_to_groups(spark, folder, folder, group_size=6)
+    assert Inputs(spark, folder).groups().count() == 1
+
+
+@pytest.mark.parametrize(
+    "job, kind, line, reason",
+    [
+        (ingestion.merge_catalog_csv, "movies", "1,,Drama", "bad_title"),
+        (ingestion.merge_mapping_csv, "mapping", "1,x", "bad_group_id"),
+    ],
+)
+def test_bad_catalogue_and_mapping_lines_are_quarantined(spark, tmp_path, job, kind, line, reason):
+    write_table(tmp_path, "csv_lines", [(5, "a.csv", kind, 2, line)])
+    for name in ("movies", "user_groups"):
+        write_table(tmp_path, name, [])
+    assert job(spark, str(tmp_path), f"{tmp_path}/output").collect() == []
+    rejected = StoredTable(spark, f"{tmp_path}/output/quarantine").read()
+    assert_same_rows(rejected, [(5, "a.csv", 2, line, reason)])
 
 
 def test_random_catalogue_lines_parse_like_a_strict_reader(spark):
@@ -159,6 +216,16 @@ def test_upserts_outlast_compaction(spark, tmp_path):
     assert_same_rows(table.read(spark.range(2).toDF("key")), [(0, -4), (1, 0)])
 
 
+def test_few_upserts_are_merged_without_rewriting_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_revisions=2, cluster_by="key")
+    table.add(literal_table(spark, [(key, 0) for key in range(50)], PAIRS))
+    for number in (1, 2, 3):
+        table.add(literal_table(spark, [(0, number), (number, number)], PAIRS))
+    latest = table.folder.latest()
+    assert (latest.label, spark.read.parquet(latest.path).count()) == ("merged", 4)
+    assert_same_rows(table.read(), [(0, 3), *((key, key * (key < 4)) for key in range(1, 50))])
+
+
 def test_precedence_outranks_the_order_of_writing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], precedence=["value"])
     table.add(literal_table(spark, [(1, 9), (2, None), (3, 0)], PAIRS))
