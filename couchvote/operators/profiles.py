@@ -1,9 +1,9 @@
 """What groups and their members have rated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couchvote.operators.ranking import best_first, top_n
+from couchvote.operators.ranking import best_first, row_numbers, top_n
 from couchvote.operators.skew import lookup
 from couchvote.runtime import materialize, task_count
 
@@ -109,6 +109,47 @@ def sparse_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) ->
     )
 
 
+def _aligned(cells: Column, n_columns: Column) -> Column:
+    """Cells of ``column, stars`` in column order as a full row, null between and after them."""
+    nothing = F.lit(None).cast("double")
+
+    def with_gap(cell: Column, i: Column) -> Column:
+        gap = cell.column - F.coalesce(F.get(cells, i - 1).column, F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(nothing, gap), cell.stars)
+
+    rest = F.array_repeat(nothing, n_columns - F.element_at(cells, -1).column - 1)
+    return F.concat(F.flatten(F.transform(cells, with_gap)), rest)
+
+
+def full_matrices(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every group's matrix as ``group_id, row_no, user_id, titles, stars``.
+
+    Row 0 has the group's sorted ``titles``. The rows of its raters follow by ``user_id``, each
+    with their highest rating of every title, or null. No row is longer than the catalogue, and
+    rows are padded only after the last shuffle.
+    """
+    highest = materialize(_highest_ratings(_by_title(ratings, movies), members))
+    rated = lookup(highest.select("group_id", "movie_id").distinct(), movies, "movie_id")
+    by_title = F.sort_array(F.collect_list(F.struct("title", "movie_id"))).alias("columns")
+    headers = materialize(rated.groupBy("group_id").agg(by_title))
+    columns = headers.select(
+        "group_id",
+        F.size("columns.movie_id").alias("n_columns"),
+        F.posexplode("columns.movie_id").alias("column", "movie_id"),
+    )
+    cells = F.sort_array(F.collect_list(F.struct("column", F.col("rating").alias("stars"))))
+    rows = (
+        lookup(highest, materialize(columns), ["group_id", "movie_id"])
+        .groupBy("user_id")
+        .agg(cells.alias("cells"), F.max("n_columns").alias("n_columns"))
+    )
+    raters = materialize(highest.select("group_id", "user_id").distinct())
+    numbered = row_numbers(raters, ["group_id"], "user_id", "row_no").join(rows, "user_id")
+    stars = _aligned(F.col("cells"), F.col("n_columns")).alias("stars")
+    body = numbered.select("group_id", "row_no", "user_id", F.lit(None).alias("titles"), stars)
+    return body.union(headers.select("group_id", F.lit(0), F.lit(None), "columns.title", F.lit(None)))
+
+
 def wide_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
     """The matrix of one group's ``members`` with a column per title, null where unrated.
 

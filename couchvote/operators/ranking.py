@@ -75,6 +75,11 @@ def sorted_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _number_bands(banded, whole, order).select(*rows.columns, "position", "n_rows")
 
 
+def row_numbers(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each row's place in its key by rising ``value``, from 1; values must not tie."""
+    return fractional_rank(rows, by, value, name).withColumn(name, F.col(name).cast("int"))
+
+
 def shuffled_positions(
     rows: DataFrame, identity: Sequence[str], seed: int, purpose: str
 ) -> DataFrame:

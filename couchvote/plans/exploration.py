@@ -31,6 +31,13 @@ def group_rating_matrix(
     return profiles.sparse_matrix(*_ratings_members_movies(Inputs(spark, data_dir), group_ids))
 
 
+def full_rating_matrices(
+    spark: SparkSession, data_dir: str, group_ids: Sequence[int] = ()
+) -> DataFrame:
+    """Lay out the groups' matrices in full: a row of titles, then an aligned row per member."""
+    return profiles.full_matrices(*_ratings_members_movies(Inputs(spark, data_dir), group_ids))
+
+
 def wide_rating_matrix(spark: SparkSession, data_dir: str, group_id: int) -> DataFrame:
     """Show one group's user-by-title matrix with a column per title."""
     return profiles.wide_matrix(*_ratings_members_movies(Inputs(spark, data_dir), [group_id]))

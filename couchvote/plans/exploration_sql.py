@@ -18,6 +18,21 @@ SELECT user_id, group_id, list(title ORDER BY title) AS titles, list(cell ORDER
 FROM cells JOIN widths USING (group_id) GROUP BY user_id, group_id, n_columns
 """
 
+FULL_RATING_MATRICES = f"""
+WITH cells AS (
+    SELECT user_id, group_id, title, max(rating) AS cell
+    FROM ({GROUP_RATING_HISTORY}) WHERE title IS NOT NULL GROUP BY ALL),
+headings AS (SELECT DISTINCT group_id, title FROM cells),
+raters AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY group_id ORDER BY user_id) AS INTEGER) AS row_no
+    FROM (SELECT DISTINCT group_id, user_id FROM cells))
+SELECT group_id, row_no, user_id, NULL AS titles, list(cell ORDER BY title) AS stars
+FROM raters JOIN headings USING (group_id) LEFT JOIN cells USING (group_id, user_id, title)
+GROUP BY group_id, row_no, user_id
+UNION ALL
+SELECT group_id, 0, NULL, list(title ORDER BY title), NULL FROM headings GROUP BY group_id
+"""
+
 TOP_RATED_PER_MEMBER = f"""
 WITH best AS (
     SELECT user_id, group_id, movie_id, title, max(rating) AS rating
