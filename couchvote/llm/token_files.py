@@ -18,7 +18,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from couchvote.llm.arrays import bounds_of, to_binary
 from couchvote.llm.texts import limit_batch_size, slices, whole_text
 from couchvote.llm.tokens import END_ID, SharedTokenizer
-from couchvote.runtime import locate, task_count
+from couchvote.runtime import arrow_location, locate, task_count
 
 _SHARD = "shard int, name string, dtype string, n_docs bigint, n_tokens bigint"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -40,12 +39,6 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def _resolve(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def write_token_files(
     docs: DataFrame, tokenizer: SharedTokenizer, path: str, end_id: int = END_ID
 ) -> None:
@@ -67,7 +60,7 @@ def write_token_files(
             return
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
-        store, stem = _resolve(f"{folder}/{name}")
+        store, stem = arrow_location(f"{folder}/{name}")
         n_docs = n_tokens = 0
         with ExitStack() as files:
             tokens, offsets, doc_ids = (
@@ -108,7 +101,7 @@ class TokenShard:
     """
 
     def __init__(self, stem: str, dtype: str):
-        store, stem = _resolve(stem if ":" in stem else f"file:{stem}")
+        store, stem = arrow_location(stem if ":" in stem else f"file:{stem}")
         self._dtype = np.dtype(dtype)
         self._tokens, offsets, docs = (store.open_input_file(f"{stem}.{s}") for s in _SUFFIXES)
         with offsets, docs:
