@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -43,11 +44,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions that take a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -78,11 +79,11 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {**option, "type": next(iter(get_args(kind)), kind)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """The parser for all subcommands. Options that are not given keep the job's defaults."""
-    parser = argparse.ArgumentParser("couchvote", description="Movie recommendations for groups.")
+    parser = argparse.ArgumentParser("couchvote", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -93,10 +94,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or print the first rows of it."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, destination = jobs()[arguments.pop("job")], arguments.pop("save")
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one job of ``modules``, and save its result or print the first rows of it."""
+    arguments = vars(build_parser(modules).parse_args(argv))
+    job, destination = jobs(modules)[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("couchvote").setLevel(logging.INFO)
     result = job(build_session(), **arguments)

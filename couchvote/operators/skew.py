@@ -108,10 +108,10 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     typical = rows if like is None else like
     integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    hot = None
-    if not typical.isStreaming and not is_small(typical):
+    hot, integer_keys = None, [name for name in keys if name in integers]
+    if integer_keys and not typical.isStreaming and not is_small(typical):
         min_rows = _SHARE_FOR_JOINS * _min_hot_rows(rows.sparkSession)
-        hot = find_hot_keys(typical, [name for name in keys if name in integers], min_rows=min_rows)
+        hot = find_hot_keys(typical, integer_keys, min_rows)
     if not hot:
         return rows.join(table, keys, how)
     # The partition number also separates identical rows, and a retried task gets the same one.
