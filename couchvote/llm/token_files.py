@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,7 @@ class TokenShard:
     """
 
     def __init__(self, stem: str, dtype: str):
-        store, stem = arrow_location(stem if ":" in stem else f"file:{stem}")
+        store, stem = arrow_location(stem if ":/" in stem else f"file:{Path(stem).absolute()}")
         self._dtype = np.dtype(dtype)
         self._tokens, offsets, docs = (store.open_input_file(f"{stem}.{s}") for s in _SUFFIXES)
         with offsets, docs:
