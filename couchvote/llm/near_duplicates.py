@@ -6,8 +6,8 @@
    size. A few anchor nodes visit every cell of their home.
 3. A task takes a cell, estimates the similarity of nodes that share a bucket, confirms the
    promising pairs, and returns one label per node. Pairs never become rows.
-4. Buckets that still span several cells and several labels are settled in *tiles* of two blocks
-   of nodes each, leaving out blocks that are known to be connected.
+4. A bucket that still spans several cells and several labels is settled as a *tile* of its own,
+   or if it is large, in tiles of two blocks each, leaving out blocks known to be connected.
 
 A group of any size whose members are linked to an anchor is thus settled in linear time. Only
 look-alikes that stay unlinked cost quadratic work, which is spread over many bounded tasks.
@@ -107,10 +107,14 @@ def _homes(members: DataFrame) -> DataFrame:
     return lookup(near.toDF("node_id", "via", "n_shingles"), onward, "via").drop("via")
 
 
+def _total_weight() -> Column:
+    return F.sum(F.col("n_shingles") + _NODE_WEIGHT)
+
+
 def _deal(nodes: DataFrame, family: Column, name: str, capacity: int) -> DataFrame:
     """Split each family into ``n_parts`` of about ``capacity`` at most; ``name`` is a part's id."""
     nodes = nodes.withColumn("family", family)
-    n_parts = F.ceil(F.sum(F.col("n_shingles") + _NODE_WEIGHT) / capacity).cast("int")
+    n_parts = F.ceil(_total_weight() / capacity).cast("int")
     split = materialize(nodes.groupBy("family").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
     dealt = lookup(nodes, split, "family", "left").fillna(1, ["n_parts"])
     return dealt.withColumn(name, F.xxhash64("family", hash_bucket(F.col("n_parts"), "node_id")))
@@ -199,37 +203,49 @@ def _label_cells(homes: DataFrame, sets: DataFrame, similarity: Similarity) -> D
 def _open_members(members: DataFrame, labelled: DataFrame) -> DataFrame:
     """The labelled members of the buckets that span several cells and several labels.
 
-    ``is_outsider`` marks those whose label is not the most common one in the bucket.
+    Each comes with its bucket's total ``weight`` and most common label, ``main_label``.
     """
     entries = lookup(members.select("node_id", "bucket"), labelled, "node_id")
     per_label = entries.groupBy("bucket", "label").agg(
-        F.count("*").alias("n"), F.min("cell").alias("low"), F.max("cell").alias("high")
+        _total_weight().alias("weight"), F.min("cell").alias("low"), F.max("cell").alias("high")
+    )
+    buckets = per_label.groupBy("bucket").agg(
+        ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
+        F.max_by("label", "weight").alias("main_label"),
+        F.sum("weight").alias("weight"),
     )
-    is_open = (F.count("*") > 1) & (F.min("low") < F.max("high"))
-    main_label = F.max_by("label", "n").alias("main_label")
-    buckets = per_label.groupBy("bucket").agg(is_open.alias("is_open"), main_label)
     still_open = materialize(buckets.where("is_open").drop("is_open"))
-    entries = lookup(entries, still_open, "bucket", like=members)
-    return entries.withColumn("is_outsider", F.col("label") != F.col("main_label"))
+    return lookup(entries, still_open, "bucket", like=members)
 
 
-def _links_across_cells(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of labels that a link within one of the open buckets connects."""
-    family = F.xxhash64("home", "anchored")
-    nodes = materialize(entries.drop("bucket", "main_label", "is_outsider").distinct())
-    nodes = materialize(_deal(nodes, family, "block", similarity.cell_shingles))
+def _tiles_of_blocks(entries: DataFrame, capacity: int) -> DataFrame:
+    """``node_id, label, side, tile`` such that members of a bucket with different labels meet.
+
+    The same blocks serve all buckets, so two nodes meet once however many buckets they share.
+    """
+    nodes = materialize(entries.drop("bucket", "main_label", "weight").distinct())
+    nodes = _deal(nodes, F.xxhash64("home", "anchored"), "block_id", capacity)
     blocks = materialize(
-        lookup(entries, nodes.select("node_id", "block"), "node_id")
-        .groupBy("bucket", F.col("block").alias("block_id"))
-        .agg(F.max("is_outsider").alias("has_outsider"))
+        lookup(entries, nodes.select("node_id", "block_id"), "node_id")
+        .groupBy("bucket", "block_id")
+        .agg(F.max(F.col("label") != F.col("main_label")).alias("has_outsider"))
     )
     with_outsiders = blocks.where("has_outsider").select("bucket", F.col("block_id").alias("other"))
-    ends = F.least("block_id", "other").alias("low"), F.greatest("block_id", "other").alias("high")
-    tiles = lookup(blocks, with_outsiders, "bucket").select(*ends).distinct()
-    visits = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    side = F.when(F.col("low") == F.col("high"), F.col("cell")).otherwise(F.col("block"))
-    rows = screened_join(sets, F.col("node_id"), nodes["node_id", "cell", "label", "block"], "inner")
-    rows = rows.join(visits, "block").withColumn("side", side)
+    ends = F.sort_array(F.array_distinct(F.array("block_id", "other"))).alias("ends")
+    tiles = lookup(blocks, with_outsiders, "bucket").select(ends).distinct()
+    side = F.when(F.size("ends") == 1, F.col("cell")).otherwise(F.col("block_id"))
+    visits = nodes.join(tiles.withColumn("block_id", F.explode("ends")), "block_id")
+    return visits.select("node_id", "label", side, F.xxhash64("ends"))
+
+
+def _links_across_cells(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of labels that a link within one of the open buckets connects."""
+    fits_a_task = F.col("weight") <= similarity.cell_shingles
+    visits = entries.where(fits_a_task).select("node_id", "label", "cell", "bucket")
+    if not (in_large_buckets := entries.where(~fits_a_task)).isEmpty():
+        visits = visits.union(_tiles_of_blocks(in_large_buckets, similarity.cell_shingles))
+    visits = materialize(visits.toDF("node_id", "label", "side", "tile"))
+    rows = screened_join(sets, F.col("node_id"), visits, "inner")
 
     def link(rows: pa.Table) -> pa.Table:
         labels = rows["label"].to_numpy()
@@ -237,7 +253,7 @@ def _links_across_cells(entries: DataFrame, sets: DataFrame, similarity: Similar
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
         return pa.table({"label": pairs[:, 0], "other": pairs[:, 1]})
 
-    by_tile = rows.repartition(task_count(sets.sparkSession), "low", "high").groupBy("low", "high")
+    by_tile = rows.repartition(task_count(sets.sparkSession), "tile").groupBy("tile")
     return by_tile.applyInArrow(link, "label bigint, other bigint")
 
 
