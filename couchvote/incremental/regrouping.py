@@ -45,11 +45,14 @@ class GroupLists:
         if not self.table.exists():
             self.table.replace(self._lists(model, groups).withColumn("is_changed", F.lit(False)))
 
-    def follow(self, model: FactorModel, changed: DataFrame, members: DataFrame, label: str) -> None:
-        """Replace the lists of groups that are ``changed`` or were so before; empty ones get none."""
+    def follow(
+        self, model: FactorModel, changed: DataFrame, members: DataFrame, label: str
+    ) -> None:
+        """Replace the lists of groups that are or were ``changed``; emptied ones get none."""
         earlier = self.table.read().where("is_changed").select("group_id", F.lit(False))
         flagged = changed.withColumn("is_changed", F.lit(True)).union(earlier)
-        stale = materialize(flagged.groupBy("group_id").agg(F.max("is_changed").alias("is_changed")))
+        is_changed = F.max("is_changed").alias("is_changed")
+        stale = materialize(flagged.groupBy("group_id").agg(is_changed))
         peopled = members.select("group_id").distinct().join(stale, "group_id", "left_semi")
         lists = stale.join(self._lists(model, peopled), "group_id", "left")
         self.table.add(lists.select("group_id", "entries", "is_changed"), label)

@@ -147,7 +147,7 @@ def full_matrices(ratings: DataFrame, members: DataFrame, movies: DataFrame) ->
     numbered = row_numbers(raters, ["group_id"], "user_id", "row_no").join(rows, "user_id")
     stars = _aligned(F.col("cells"), F.col("n_columns")).alias("stars")
     body = numbered.select("group_id", "row_no", "user_id", F.lit(None).alias("titles"), stars)
-    return body.union(headers.select("group_id", F.lit(0), F.lit(None), "columns.title", F.lit(None)))
+    return body.union(headers.selectExpr("group_id", "0", "NULL", "columns.title", "NULL"))
 
 
 def wide_matrix(ratings: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:

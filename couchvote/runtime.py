@@ -165,7 +165,8 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Like ``locate``, for task code. ``uri`` has a scheme; mounted files are memory-mapped."""
     if uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
+        path = "/" + uri.removeprefix("file:").lstrip("/")
+        return pyarrow.fs.LocalFileSystem(use_mmap=True), path
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 

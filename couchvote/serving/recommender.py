@@ -246,9 +246,8 @@ class MatrixRecommender(Recommender):
     def _contenders(
         self, members: DataFrame, strategies: Sequence[str], key: str, seen: DataFrame | None
     ) -> DataFrame:
-        kernel = partial(
-            kernels.best_totals, tallier=self._tallier, strategies=strategies, decimals=self.decimals
-        )
+        tallied = partial(kernels.best_totals, tallier=self._tallier)
+        kernel = partial(tallied, strategies=strategies, decimals=self.decimals)
         # A member's ranks depend on all candidates, and no tile sees them all.
         tiles = self._undivided if BORDA_COUNT in strategies else self.tiles
         return self._merge(tiles, members.drop("member_pos"), kernel, key, seen)

@@ -68,7 +68,8 @@ def store_candidates(model: BlockModel, movies: DataFrame) -> Callable[[], list[
             columns = np.full(len(ids), -1)
             columns[rows] = np.arange(len(rows))
             step = max(1, cells_per_step // len(rows))
-            blocks.append(StreamedBlock(shelf, ids[rows], step, columns, files, per_block, estimator))
+            source = columns, files, per_block, estimator
+            blocks.append(StreamedBlock(shelf, ids[rows], step, *source))
         return blocks
 
     return open_shelves

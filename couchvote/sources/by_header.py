@@ -93,14 +93,12 @@ def mapping_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     have place 0, which puts them in ``user_id`` order.
     """
     defect = F.when(F.isnull("user_id"), "bad_user_id").when(F.isnull("group_id"), "bad_group_id")
-    lines = materialize(
-        read_by_header(spark, paths, ORDERED_MAPPING)
-        .fillna({"member_pos": 0})
-        .withColumns({"reason": F.coalesce("reason", defect), "id": F.monotonically_increasing_id()})
-    )
-    sound = lines.where("reason IS NULL")
+    lines = read_by_header(spark, paths, ORDERED_MAPPING).fillna({"member_pos": 0})
+    lines = lines.withColumn("reason", F.coalesce("reason", defect))
+    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
     first = F.min_by("id", F.struct("group_id", "member_pos", "id")).alias("first_id")
-    repeated = materialize(sound.groupBy("user_id").agg(F.count("*").alias("n"), first).where("n > 1"))
+    per_user = lines.where("reason IS NULL").groupBy("user_id").agg(F.count("*").alias("n"), first)
+    repeated = materialize(per_user.where("n > 1"))
     is_surplus = F.col("id") != F.col("first_id")
     checked = lookup(lines, repeated, "user_id", "left")
     reason = F.coalesce("reason", F.when(is_surplus, "user_mapped_twice"))

@@ -148,7 +148,8 @@ class KeyedTable(StoredTable):
     def _commit(self, label: str, rows: DataFrame) -> None:
         if self.cluster_by:
             # Unlike a plain repartition, rebalancing splits the part that holds a hot id.
-            rows = rows.select("*", self._part()).hint("rebalance", _PART).sortWithinPartitions(_PART)
+            rows = rows.select("*", self._part()).hint("rebalance", _PART)
+            rows = rows.sortWithinPartitions(_PART)
         super()._commit(label, rows)
 
     def _winners(self, rows: DataFrame) -> DataFrame:

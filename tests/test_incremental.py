@@ -20,7 +20,6 @@ from tests.helpers import (
     best_ten,
     members_by_group,
     plan_metric,
-    read_table,
     run_sql,
     stop_at_commit,
     write_table,

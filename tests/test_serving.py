@@ -192,7 +192,8 @@ def test_chosen_movies_are_scored_for_all_members(spark, any_layout):
 
 def test_the_neighbour_model_shifts_ratings_by_the_differences_between_movies(spark, any_layout):
     votes = [(1, 1, 5), (1, 2, 3), (1, 3, 2), (2, 1, 2), (2, 1, 4), (2, 2, 4), (3, 2, 2), (3, 3, 5)]
-    model = fit_neighbours(literal_table(spark, votes, "user_id long, movie_id long, rating double"))
+    ratings = literal_table(spark, votes, "user_id bigint, movie_id bigint, rating double")
+    model = fit_neighbours(ratings)
     shelves = literal_table(spark, [(1, "old"), (9, "new")], "movie_id bigint, shelf string")
     lists = recommender(model, shelves).best_movies(spark.range(3, 5).toDF("user_id"))
     # Users 1 and 2 rate movie 1 half a star above movie 2, and user 1 three above movie 3.
