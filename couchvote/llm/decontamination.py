@@ -48,8 +48,10 @@ class Overlap:
     min_item_words: int = 8
 
     def __post_init__(self):
-        if not 0 <= 2 * self.substitutions < self.words or not 1 < self.min_item_words <= self.words:
-            raise ValueError(f"most words of a window must match, and an item must fit one: {self}")
+        if not 0 <= 2 * self.substitutions < self.words:
+            raise ValueError(f"most words of a window must match, unlike in {self}")
+        if not 1 < self.min_item_words <= self.words:
+            raise ValueError(f"min_item_words must be from 2 to words, unlike in {self}")
 
     def tolerance(self, width: int | Column) -> int | Column:
         """How many words may differ in a window of ``width``, before rounding down."""
@@ -128,7 +130,10 @@ def _as_spans(positions: Column) -> Column:
     def edges(step: int) -> Column:
         return F.filter(positions, lambda p, i: ~(p + step).eqNullSafe(F.get(positions, i + step)))
 
-    return F.zip_with(edges(-1), edges(1), lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + 1).alias("end"))
+
+    return F.zip_with(edges(-1), edges(1), span)
 
 
 @frees_scratch
@@ -141,7 +146,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     suspects = materialize(_suspect_windows(docs, seed_filter, widths, overlap).distinct())
     hits = lookup(suspects.withColumn("seed", F.explode("seeds")), known, "seed")
     differs = F.zip_with("words", "item_words", lambda ours, theirs: ours != theirs)
-    verified = hits.where(F.size(F.array_remove(differs, False)) <= overlap.tolerance(F.size("words")))
+    n_different = F.size(F.array_remove(differs, False))
+    verified = hits.where(n_different <= overlap.tolerance(F.size("words")))
     window = F.struct("start", (F.col("start") + F.size("words") - 1).alias("last"))
     covered = F.flatten(F.transform(F.collect_set(window), lambda w: F.sequence(w.start, w.last)))
     return verified.groupBy(F.col("key").alias("text_key")).agg(

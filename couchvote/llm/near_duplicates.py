@@ -82,7 +82,7 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(texts: pa.Array) -> list:
         shingles, bounds = shingle_sets(texts, similarity.shingle_words)
         sizes = np.diff(bounds)
-        digest = (sums(part, bounds, np.uint64).view(np.int64) for part in (shingles, mix(shingles)))
+        digest = (sums(half.view(np.int64), bounds) for half in (shingles, mix(shingles)))
         # Smaller sets can reach the threshold only by being equal, which their digests show.
         is_banded = sizes / (sizes + 1) >= similarity.threshold
         keys = band_keys(sketch(shingles, bounds)[is_banded], per_band)
@@ -190,7 +190,7 @@ def _label_cells(homes: DataFrame, sets: DataFrame, similarity: Similarity) -> D
         rows = rows.sort_by([("anchored", "descending"), ("node_id", "ascending")])
         found = rows.select(["label", "anchored"]).take(_connect(rows, similarity))
         own = rows.select(["node_id", "n_shingles", "home", "cell"])
-        labelled = pa.table([*own.columns, *found.columns], [*own.schema.names, "label", "anchored"])
+        labelled = pa.table(own.columns + found.columns, own.column_names + found.column_names)
         return labelled[np.count_nonzero(rows["anchored"].to_numpy()) :]
 
     apart = {"label": F.col("node_id"), "side": F.col("node_id")}
@@ -299,11 +299,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     with scratch_scope(docs.sparkSession) as keep:
         grouped = group_near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
-        per_id = materialize(grouped.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept"))
-        exceptions = keep(per_id.select("doc_id"))
-        repeated = keep(per_id.where("kept").select("doc_id"))
+        per_id = grouped.groupBy("doc_id", "kept").count()
+        exceptions = keep(per_id.where("count > 1 OR NOT kept").drop("count"))
     unique = screened_join(docs, F.col("doc_id"), exceptions, "left_anti")
-    if repeated.isEmpty():
+    if (repeated := exceptions.where("kept").drop("kept")).isEmpty():
         return unique
     versions = screened_join(docs, F.col("doc_id"), repeated, "inner")
     preference = F.struct(F.length("text"), F.xxhash64(F.to_json(F.struct("*"))))

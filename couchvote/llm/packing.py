@@ -45,15 +45,10 @@ def cut_into_pieces(
     ends = F.sequence((n_ids - 1) % capacity + 1, n_ids, F.lit(capacity))
     start = F.greatest(F.col("end") - capacity, F.lit(0))
     length = F.col("end") - start
+    own_ids = F.substring("ids", (start * width + 1).cast("int"), (length * width).cast("int"))
     encoded = with_token_ids(docs.select("doc_id", "text"), tokenizer, end_id, dtype)
     return encoded.select("doc_id", "ids", F.posexplode(ends).alias("piece", "end")).select(
-        "doc_id",
-        "piece",
-        start.alias("start"),
-        length.alias("length"),
-        F.substring("ids", (start * width + 1).cast("int"), (length * width).cast("int")).alias(
-            "ids"
-        ),
+        "doc_id", "piece", start.alias("start"), length.alias("length"), own_ids.alias("ids")
     )
 
 
@@ -124,7 +119,7 @@ def _rank_within_length(stored: DataFrame, histogram: np.ndarray) -> DataFrame:
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id``, from 0, and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
+    """Add ``sequence_id``, from 0, and ``offset`` to rows with ``doc_id, piece, length``.
 
     Every row is placed once, repeated ones too. The pieces of a sequence follow each other
     without gaps, longest first. Which of several equally long pieces takes a place follows from

@@ -10,7 +10,7 @@ fitted on calibrate each view and weigh the two into one probability.
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couchvote.functions.columns import random_draw
-from couchvote.llm.arrays import mix, owners, sums
+from couchvote.llm.arrays import mix, owners
 from couchvote.llm.logistic import (
     INDEX_BITS,
     Weights,
@@ -105,7 +105,8 @@ def _page_features(texts: pa.Array, metadata: pa.Array) -> pa.Array:
         count = np.diff(np.searchsorted(np.flatnonzero(kinds == kind), bounds))
         shares.append(np.sqrt(2 * count / (sizes + _SMOOTHING_BYTES)))
     codec = pa.Codec("lz4_raw")
-    shares.append(1 - np.array([len(codec.compress(data[a:b])) for a, b in pairwise(bounds)]) / sizes)
+    compressed = np.array([len(codec.compress(data[start:end])) for start, end in pairwise(bounds)])
+    shares.append(1 - compressed / sizes)
     values = metadata.flatten().to_numpy().reshape(len(texts), -1)
     values = np.column_stack([np.zeros((len(texts), len(shares)), int), np.frexp(sizes)[1], values])
     amounts = np.full(values.shape, _PRESENT)
@@ -161,8 +162,8 @@ def _pseudo_labels(
         return F.when(chance >= plan.confidence, 1.0).when(1 - chance >= plan.confidence, 0.0)
 
     lessons = [
-        F.when(F.coalesce(sure_class(pupil) == sure_class(teacher), F.lit(True)), sure_class(teacher))
-        for pupil, teacher in zip(VIEWS, reversed(VIEWS), strict=True)
+        F.when(F.coalesce(pupil, teacher) == teacher, teacher)
+        for pupil, teacher in permutations(map(sure_class, VIEWS))
     ]
     judged = score(unlabelled, {"guess": classifier})
     n_offered = judged.agg(*map(F.count, lessons)).first()
@@ -178,7 +179,7 @@ def _pseudo_labels(
     drawn = judged.select("text_hash", F.inline(F.array(*offers))).where("label IS NOT NULL")
     once = drawn.groupBy("view", "text_hash").agg(F.min(F.struct("features", "label")).alias("row"))
     table = once.select("view", "text_hash", "row.*").toArrow().sort_by("text_hash")
-    return [table.filter(pc.field("view") == v).select(["features", "label"]) for v in VIEWS]
+    return [table.filter(pc.field("view") == view).select(["features", "label"]) for view in VIEWS]
 
 
 def co_train(

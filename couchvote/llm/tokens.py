@@ -215,7 +215,7 @@ class SharedTokenizer:
         self._state = spark.sparkContext.broadcast({"file": (file.suffix, file.read_bytes())})
 
     def encoder(self) -> Encoder:
-        """This process's encoder. It lives in the broadcast value, so it lasts from task to task."""
+        """This process's encoder, kept in the broadcast value to last from task to task."""
         state = self._state.value
         if "encoder" not in state:
             state["encoder"] = Encoder(*state["file"])

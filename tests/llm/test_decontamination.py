@@ -19,10 +19,12 @@ def test_the_job_equals_a_comparison_of_all_windows(spark, small_dir):
     numbers = {}
 
     def windows(text: str) -> np.ndarray:
-        ids = [numbers.setdefault(word, len(numbers)) for word in re.findall(r"[^\W_]+", text.lower())]
+        plain = re.findall(r"[^\W_]+", text.lower())
+        ids = [numbers.setdefault(word, len(numbers)) for word in plain]
         return sliding_window_view(ids, 13) if len(ids) >= 13 else np.zeros((0, 13), int)
 
-    items = [(item, row) for item, text in read_table(small_dir, "benchmark") for row in windows(text)]
+    benchmark = read_table(small_dir, "benchmark")
+    items = [(item, row) for item, text in benchmark for row in windows(text)]
     known = np.array([row for _, row in items])
     expected = []
     for doc_id, text, *_ in read_table(small_dir, "documents"):

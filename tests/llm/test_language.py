@@ -45,7 +45,8 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark, filters):
     crowded = LanguageFilters([*filters.languages, "crowded"], filters.orders, masks, rates)
     rng = random.Random(2)
     half_known = prose(rng, 2000) + " " + "".join(rng.choices("αβγδεζηθικλμνξοπρστυφχψω", k=14_000))
-    assert identify_languages(documents(spark, [(0, half_known)]), crowded).first().lang_pred == "aa"
+    docs = documents(spark, [(0, half_known)])
+    assert identify_languages(docs, crowded).first().lang_pred == "aa"
 
 
 def test_more_languages_than_a_byte_has_bits(spark):
@@ -53,7 +54,8 @@ def test_more_languages_than_a_byte_has_bits(spark):
     alphabets = {f"l{n:02d}": [chr(0x4E00 + 5 * n + i) for i in range(5)] for n in range(11)}
     rows = [(0, "".join(rng.choices(chars, k=500)), lang) for lang, chars in alphabets.items()]
     docs = documents(spark, rows, "lang string")
-    assert all(r.lang_pred == r.lang for r in identify_languages(docs, learn_languages(docs)).collect())
+    identified = identify_languages(docs, learn_languages(docs)).collect()
+    assert all(row.lang_pred == row.lang for row in identified)
 
 
 def test_ties_go_to_the_language_with_more_rows_and_then_by_name(spark):

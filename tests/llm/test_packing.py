@@ -86,7 +86,7 @@ def test_the_job_places_every_token_once_and_wastes_little(spark, medium_dir, li
 def test_ties_and_repeated_rows_are_placed_alike_in_any_order(spark, any_layout):
     rng = random.Random(1)
     rows = [(n, 0, rng.choice([3, 3, 3, 4, 9])) for n in range(300)] + [(None, 0, 2)] * 150
-    packed = [pack(literal_table(spark, order, PIECES), 10).collect() for order in (rows, rows[::-1])]
+    packed = [pack(literal_table(spark, rows[::step], PIECES), 10).collect() for step in (1, -1)]
     assert count_sequences(packed[0], 10) == len(piece_by_piece([row[2] for row in rows], 10))
     assert Counter(row[:3] for row in packed[0]) == Counter(rows)
     assert_same_rows(*packed)

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,8 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_carried, edited, prose, with_clashes
 
 FOOTER = "nami kuta rasu 2024"
+# The odd row whose one long word belongs to no language.
+FOREIGN_ID = 9006
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +49,8 @@ def test_every_stage_takes_effect_and_clean_texts_are_packed_whole(spark, corpus
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus, name, stage):
     footed = [(n, f"{prose(random.Random(n), 6)}\n{FOOTER}") for n in range(1, 6)]
-    rows = [(*row, None if row[0] in (None, 9006) else "aa", None, None) for row in [*ODD_ROWS, *footed]]
+    langs = {None: None, FOREIGN_ID: None}
+    rows = [(*row, langs.get(row[0], "aa"), None, None) for row in [*ODD_ROWS, *footed]]
     docs = literal_table(spark, rows, SCHEMAS["documents"])
     docs = with_clashes(docs, "score", "lang_pred", "dropped_lines", "kept", "spans", "ids")
     result = materialize(stage(spark, docs, corpus[0]))
@@ -56,7 +60,7 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus, name
         assert Counter(row.doc_id for row in firsts) == Counter(row[0] for row in rows)
         return
     staying = {
-        "language_id": [r for r in rows if any(map(str.isalpha, r[1] or "")) and r[0] != 9006],
+        "language_id": [r for r in rows if re.search("[a-z]", r[1] or "") and r[0] != FOREIGN_ID],
         "line_dedup": rows[:-4] + [(n, t[:-20], "aa", None, len(t) - 20) for n, t in footed[1:]],
         "near_dedup": set(rows),
         "decontamination": rows,

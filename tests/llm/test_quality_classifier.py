@@ -18,7 +18,8 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, medium_dir)
     shown = jobs.read_table(spark, medium_dir, "labels").where("doc_id < 600")
     scored = score(described, {"p": co_train(described, shown, "quality")})
     scores = dict(scored.select("doc_id", "p").collect())
-    hidden = [(scores[doc], good) for doc, good, _ in read_table(medium_dir, "labels") if doc >= 600]
+    truth = read_table(medium_dir, "labels")
+    hidden = [(scores[doc_id], good) for doc_id, good, _ in truth if doc_id >= 600]
     chances, labels = np.array(hidden).T
     assert np.mean((chances > 0.5) == labels) > 0.96
     assert chances.mean() == pytest.approx(labels.mean(), abs=0.04)
@@ -26,7 +27,8 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, medium_dir)
 
 def test_the_job_scores_every_document(spark, small_dir):
     rows = jobs.classify_quality(spark, small_dir).collect()
-    assert sorted(row.doc_id for row in rows) == [doc[0] for doc in read_table(small_dir, "documents")]
+    doc_ids = sorted(doc[0] for doc in read_table(small_dir, "documents"))
+    assert sorted(row.doc_id for row in rows) == doc_ids
     assert all(row.kept == (row.good and not row.toxic) for row in rows)
     assert 0.6 < np.mean([row.kept for row in rows]) < 0.95
 

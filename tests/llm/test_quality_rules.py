@@ -20,7 +20,7 @@ def base_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if spaced(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = {start + i for start, window in enumerate(windows) if seen[window] > 1 for i in range(5)}
+    repeats = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(5)}
     return (
         len(words),
         sum(map(len, words)),

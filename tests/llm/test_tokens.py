@@ -16,7 +16,8 @@ from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, with_cl
 
 # Contractions, all kinds of white space, marks, other scripts, recent characters, special tokens.
 TRICKY = [
-    *"aab  \n\t\r\x0b\x1c\x00\x85\xa0\u2028\u3000\u180e\u200b'''1²Ⅷ.,-é\u0301ß中\U0001f600\U00031350",
+    *"aab  \n\t\r\x0b\x1c\x00\x85\xa0\u2028\u3000\u180e\u200b",
+    *"'''1²Ⅷ.,-é\u0301ß中\U0001f600\U00031350",
     *("'s", "'ll", "'RE", " the", "<|endoftext|>", "<|endoftext"),
 ]
 
@@ -55,7 +56,7 @@ def test_a_hash_table_survives_keys_that_share_a_slot():
 
 
 def test_the_job_counts_as_the_library_does(spark, medium_dir, library_ids):
-    counted = [(doc[0], doc[1], len(library_ids(doc[1]))) for doc in read_table(medium_dir, "documents")]
+    counted = [(*doc[:2], len(library_ids(doc[1]))) for doc in read_table(medium_dir, "documents")]
     expected = [(doc_id, len(text.encode()), n, n > 1024) for doc_id, text, n in counted]
     assert_same_rows(jobs.count_document_tokens(spark, medium_dir), expected)
 

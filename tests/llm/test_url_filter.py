@@ -19,7 +19,8 @@ def test_spellings_of_a_page_share_a_canonical_url(spark):
         "example.org/a": None,
         "file:///a": None,
     }
-    assert_same_rows(urls(spark, canonical).select("url", canonical_url(F.col("url"))), canonical.items())
+    respelled = urls(spark, canonical).select("url", canonical_url(F.col("url")))
+    assert_same_rows(respelled, canonical.items())
 
 
 def test_the_longest_rule_outranks_shorter_ones_and_the_list(spark):
