@@ -24,7 +24,7 @@ NEAR_DUPLICATES = Similarity(threshold=0.8)
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Id and text, and the whole ``row`` where no result column of an operator can clash with it."""
+    """Id and text, and the whole ``row`` where no operator's result can clash with it."""
     return spread(docs).select("doc_id", "text", F.struct("*").alias("row"))
 
 
@@ -47,10 +47,8 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    staying = cleaned.where(is_untouched | F.col("text").rlike(r"\S"))
-    return staying.select(F.when(is_untouched, F.col("row")).otherwise(edited).alias("row")).select(
-        "row.*"
-    )
+    row = F.when(is_untouched, F.col("row")).otherwise(edited).alias("row")
+    return cleaned.where(is_untouched | F.col("text").rlike(r"\S")).select(row).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
