@@ -22,7 +22,8 @@ from couchvote.llm.texts import Words, annotate, let, spaced_words, text_key
 from couchvote.operators.skew import lookup
 from couchvote.runtime import frees_scratch, materialize
 
-_FIELDS = "fields array<struct<field: bigint, line: int, n_constant: int>>"
+# Per field: its hash, the number of its line, and how many fields of that must be constant.
+_FIELDS = "field array<bigint>, line array<int>, n_constant array<tinyint>"
 # A line with fewer plain tokens than this is data, such as a table row, and is not masked.
 _MIN_PLAIN_SHARE = 1 / 3
 
@@ -40,6 +41,10 @@ class TemplateTree:
     similarity: float = 0.7
     max_fields: int = 12
 
+    def __post_init__(self):
+        if self.leading_tokens < 1 or not 0 < self.max_fields < 100 or not 0 < self.similarity <= 1:
+            raise ValueError(f"leading_tokens, max_fields or similarity is out of range: {self}")
+
 
 def _is_value(words: Words) -> np.ndarray:
     """Which tokens hold a digit, ``@`` or ``/``: numbers, dates, addresses, links and paths."""
@@ -79,20 +84,30 @@ def _parse(texts: pa.Array, tree: TemplateTree) -> list[pa.Array]:
     n_kept = sums(is_kept, parts_of_lines)
     weight = sums(np.where(number == 0, n_plain, is_kept), parts_of_lines)
     n_variable = weight - np.ceil(np.round(tree.similarity * weight, 9))
-    columns = {
-        "field": mix(leaf + contents).view(np.int64),
-        "line": ranges(0, np.diff(lines_of_texts)).astype(np.int32)[line],
-        "n_constant": np.maximum(n_kept - n_variable, 1).astype(np.int32)[line],
-    }
-    fields = pa.StructArray.from_arrays([c[is_kept] for c in columns.values()], list(columns))
-    return [to_lists(fields, bounds_of(n_kept)[lines_of_texts])]
+    columns = (
+        mix(leaf + contents).view(np.int64),
+        ranges(0, np.diff(lines_of_texts)).astype(np.int32)[line],
+        np.maximum(n_kept - n_variable, 1).astype(np.int8)[line],
+    )
+    return [to_lists(column[is_kept], bounds_of(n_kept)[lines_of_texts]) for column in columns]
+
+
+def _distinct_texts(parsed: DataFrame) -> DataFrame:
+    """The row with the smallest id of each text. Only texts that have copies are shuffled."""
+    first = F.min_by("row_id", F.struct(F.isnull("doc_id"), "doc_id", "row_id")).alias("first_row")
+    per_text = parsed.groupBy("text_key").agg(first, F.count("*").alias("n"))
+    copied = materialize(per_text.where("n > 1").drop("n"))
+    rows = screened_join(parsed["row_id", "text_key"], F.col("text_key"), copied, "inner")
+    spare = materialize(rows.where("row_id <> first_row").select("row_id"))
+    return screened_join(parsed, F.col("row_id"), spare, "left_anti")
 
 
 def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
     """``text_key, doc_id, line, template`` for the lines with enough frequent fields."""
-    in_texts = parsed.select(F.explode(F.array_distinct("fields.field")).alias("field"))
+    in_texts = parsed.select(F.explode(F.array_distinct("field")).alias("field"))
     frequent = materialize(in_texts.groupBy("field").count().where(F.col("count") >= min_docs))
-    fields = parsed.select("text_key", "doc_id", F.inline("fields"))
+    per_field = F.inline(F.arrays_zip("field", "line", "n_constant"))
+    fields = parsed.select("text_key", "doc_id", per_field)
     by_count = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False)
     lines = (
         screened_join(fields, F.col("field"), frequent, "inner")
@@ -114,11 +129,13 @@ def find_recurring_lines(
     """``text_key, dropped_lines, templates`` for each distinct text with a recurring template."""
     texts = docs.select(text_key().alias("text_key"), "doc_id", "text")
     parsed = annotate(texts, lambda part: _parse(part, tree), _FIELDS)
-    parsed = materialize(parsed.groupBy("text_key", "fields").agg(F.min("doc_id").alias("doc_id")))
-    lines = materialize(_templates(parsed, tree.min_docs))
+    parsed = materialize(parsed.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
+    lines = materialize(_templates(_distinct_texts(parsed), tree.min_docs))
     recurring = materialize(
-        lines.groupBy("template")
-        .agg(F.count_distinct("text_key").alias("n_docs"), F.min("doc_id").alias("first_doc"))
+        lines.select("template", "text_key", "doc_id")
+        .distinct()
+        .groupBy("template")
+        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
         .where(F.col("n_docs") >= tree.min_docs)
     )
     dropped = lookup(lines, recurring, "template")
