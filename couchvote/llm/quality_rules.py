@@ -9,15 +9,17 @@ their merged language, then on the whole corpus.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couchvote.functions.columns import hash_bucket
 from couchvote.llm.texts import let, whole_text, with_fields
 from couchvote.operators.skew import lookup
 from couchvote.runtime import frees_scratch, materialize
 
-MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW_WORDS = 10, 20, 5
+MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 COUNTS = (
     "n_words",
     "word_chars",
@@ -29,11 +31,13 @@ COUNTS = (
     "n_punctuation",
 )
 
-_SPACE = r"\x20\x09-\x0D"
+_SPACES, _WINDOW_WORDS = " \t\n\v\f\r", 5
 # The quantiles that describe the bulk of a stratum; up to a fifth on either side may be junk.
 _BULK = (0.2, 0.5, 0.8)
-# A sketch is exact up to this many values, and its ranks are within about 0.1% beyond.
-_SKETCH_SIZE = 4096
+# A sketch is exact up to this many values, and its ranks are within about 0.3% beyond.
+_SKETCH_SIZE = 1024
+# Sketches are merged in this many parts before those are merged into one.
+_MERGE_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -60,44 +64,74 @@ def _n_matching_chars(text: Column, char_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, char_class, ""))
 
 
+def _joined(first: Column, n_first: int, second: Column, n_second: int) -> Column:
+    """From the 64-bit hashes of all runs of two lengths, those of the runs as long as both."""
+    n_runs = F.size(second) - n_first
+    return F.zip_with(
+        F.slice(first, 1, n_runs),
+        F.slice(second, n_first + 1, n_runs),
+        lambda start, end: F.shiftleft(start, n_second).bitwiseXOR(end),
+    )
+
+
+def _windows(hashes: Column) -> Column:
+    """The hashes of all five-word windows, built up from those of one, two and four words."""
+    fours = let(_joined(hashes, 1, hashes, 1), lambda twos: _joined(twos, 2, twos, 2))
+    return _joined(fours, 4, hashes, 1)
+
+
 def _words_in_repeats(windows: Column) -> Column:
     """How many words the windows cover that occur more than once; sorting brings those together."""
 
     def repeated(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
             before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry.words == before.words) | (entry.words == after.words)
+            return (entry.hash == before.hash) | (entry.hash == after.hash)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
         def newly_covered(start: Column, i: Column) -> Column:
-            return F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS))
+            return F.least(start - F.get(starts, i - 1), F.lit(_WINDOW_WORDS))
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    numbered = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
+    numbered = F.transform(windows, lambda w, i: F.struct(w.alias("hash"), i.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(has_repeats, let(let(F.sort_array(numbered), repeated), covered)).otherwise(0)
 
 
-def _counts(text: Column, words: Column, lines: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, WINDOW_WORDS)))
-    in_repeats = F.when(F.size(words) > WINDOW_WORDS, let(windows, _words_in_repeats)).otherwise(0)
+def _counts(text: Column, pieces: Column, lines: Column, rest: Column, hashes: Column) -> Column:
+    in_repeats = let(_windows(hashes), _words_in_repeats)
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _n_matching_chars(text, "[#*$%&|<>]"),
+        "n_words": F.size(hashes),
+        "word_chars": F.length(text) - (F.size(pieces) - 1),
+        "n_symbols": _n_matching_chars(rest, "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": in_repeats,
+        "n_repeat_words": F.when(F.size(hashes) > _WINDOW_WORDS, in_repeats).otherwise(0),
         "n_lines": F.size(lines),
-        "n_capitals": _n_matching_chars(text, r"\p{Lu}"),
-        "n_punctuation": _n_matching_chars(text, r"\p{P}"),
+        "n_capitals": _n_matching_chars(rest, r"\p{Lu}"),
+        "n_punctuation": _n_matching_chars(rest, r"\p{P}"),
     }
     return F.struct(*(counts[name].cast("bigint").alias(name) for name in COUNTS))
 
 
+def _count_text(text: Column) -> Column:
+    """The ``COUNTS`` of a text. Regular expressions are slow, so they see little of it."""
+    blanked = reduce(lambda t, space: F.replace(t, F.lit(space), F.lit(" ")), _SPACES[1:], text)
+    parts = F.struct(
+        F.split(blanked, " ").alias("pieces"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACES}]")).alias("lines"),
+        F.regexp_replace(text, "[a-z ]+", "").alias("rest"),
+    )
+
+    def count(part: Column) -> Column:
+        hashes = F.transform(F.array_remove(part.pieces, ""), lambda word: F.xxhash64(word))
+        return let(hashes, partial(_counts, text, part.pieces, part.lines, part.rest))
+
+    return let(parts, count)
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Add the ``COUNTS`` of every whole text, and ``base_failed``.
 
@@ -106,14 +140,8 @@ def measure(docs: DataFrame) -> DataFrame:
     five-word windows that occur twice or more. The base rule fails a text of under ten words or
     with over 20% of them in such windows. A null or empty text counts 0 throughout, and fails.
     """
-
-    def counts_of(text: Column) -> Column:
-        words = F.array_remove(F.split(text, f"[{_SPACE}]"), "")
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-        return let(words, lambda words: let(lines, lambda lines: _counts(text, words, lines)))
-
     # As the output of a generator, the counts are not computed again inside a later filter.
-    counted = with_fields(docs, F.explode(F.transform(F.array(whole_text()), counts_of)), COUNTS)
+    counted = with_fields(docs, F.explode(F.transform(F.array(whole_text()), _count_text)), COUNTS)
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
@@ -130,16 +158,18 @@ def _stratum_ids() -> list[Column]:
 
 
 def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """Per ``lang`` and ``source``, sketches of the length and signals of all base-rule passers.
+    """Sketches of the length and signals of all base-rule passers, by ``lang`` and ``source``.
 
+    A stratum that many tasks have seen comes in several rows, so that none has to merge it all.
     The tables of several corpora can be stored, and their union passed to ``derive_thresholds``.
     """
     values = {"n_words": F.col("n_words"), **{signal.name: _value(signal) for signal in signals}}
     sketches = (
-        F.kll_sketch_agg_double(value.cast("double"), _SKETCH_SIZE).alias(name)
+        F.kll_sketch_agg_float(value.cast("float"), _SKETCH_SIZE).alias(name)
         for name, value in values.items()
     )
-    return measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(*sketches)
+    team = (F.spark_partition_id() % _MERGE_PARTS).alias("team")
+    return measured.where(~F.col("base_failed")).groupBy("lang", "source", team).agg(*sketches)
 
 
 @frees_scratch
@@ -156,7 +186,7 @@ def derive_thresholds(
     """
 
     def quantile(name: str, rank: float) -> Column:
-        return F.kll_sketch_get_quantile_double(name, F.lit(rank))
+        return F.kll_sketch_get_quantile_float(name, F.lit(rank))
 
     def limit(signal: Signal) -> Column:
         low, median, high = (quantile(signal.name, rank) for rank in _BULK)
@@ -168,11 +198,14 @@ def derive_thresholds(
         return F.struct(*fields).alias(signal.name)
 
     names = ["n_words", *(signal.name for signal in signals)]
+    merges = [F.kll_merge_agg_float(name, _SKETCH_SIZE).alias(name) for name in names]
     merged = (
         sketches.withColumn("stratum_id", F.explode(F.array(*_stratum_ids())))
+        .groupBy("stratum_id", hash_bucket(_MERGE_PARTS, "lang", "source", "team"))
+        .agg(*merges)
         .groupBy("stratum_id")
-        .agg(*(F.kll_merge_agg_double(name, _SKETCH_SIZE).alias(name) for name in names))
-        .where(F.kll_sketch_get_n_double("n_words") >= min_docs)
+        .agg(*merges)
+        .where(F.kll_sketch_get_n_float("n_words") >= min_docs)
     )
     limits = F.struct(quantile("n_words", 0.5).alias("n_words"), *map(limit, signals))
     return merged.select("stratum_id", limits.alias("limits"))
