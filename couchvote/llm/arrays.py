@@ -40,6 +40,14 @@ def sums(flat: np.ndarray, bounds: np.ndarray, dtype: DTypeLike = np.int64) -> n
     return totals
 
 
+def starts_of_runs(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which elements are the first of their list or differ from the one before."""
+    is_start = np.ones(len(flat) + 1, bool)
+    is_start[1:-1] = flat[1:] != flat[:-1]
+    is_start[bounds] = True
+    return is_start[:-1]
+
+
 def mix(values: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
     """A well-scrambled 64-bit hash of each integer, and an unrelated one for another ``salt``."""
     mixed = values.astype(np.uint64, copy=False) + np.array(salt + 1, np.uint64, ndmin=1) * _GOLDEN

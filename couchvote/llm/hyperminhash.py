@@ -1,15 +1,12 @@
-"""Shingle sets and their HyperMinHash sketches (Yu and Weber, 2017), as task code.
+"""HyperMinHash sketches of sets of hashes (Yu and Weber, 2017), as task code.
 
 The hashes of a set fall into 256 buckets. Of the smallest in each, a 16-bit register keeps only
 the number of leading zeros and the ten bits after the first one, like a floating-point number.
 """
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from couchvote.llm.arrays import bounds_of, mix, owners, ranges, sums, window_sums
-from couchvote.llm.texts import spaced_words
+from couchvote.llm.arrays import mix, owners, starts_of_runs
 
 _BUCKET_BITS, _MANTISSA_BITS = 8, 10
 N_REGISTERS = 2**_BUCKET_BITS
@@ -20,35 +17,10 @@ _ORDER_BITS = 52
 _STAND_INS = mix(np.arange(N_REGISTERS**2)).reshape(N_REGISTERS, -1).argsort(0).astype(np.uint8)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of each text's distinct runs of ``width`` words, as a ragged list.
-
-    A to Z are lower-cased. A shorter text is one shingle, and a text without words has none.
-    """
-    words = spaced_words(pc.ascii_lower(texts))
-    n_words = np.diff(words.bounds)
-    padding = np.where(n_words < width, width - n_words, 0)
-    padded = np.insert(words.hashes, np.repeat(words.bounds[1:], padding), 0)
-    n_shingles = np.maximum(n_words - width + 1, n_words > 0)
-    starts = ranges(bounds_of(n_words + padding)[:-1], n_shingles)
-    shingles, bounds = mix(window_sums(padded, width)[starts]), bounds_of(n_shingles)
-    for text in np.flatnonzero(n_shingles > 1):
-        shingles[bounds[text] : bounds[text + 1]].sort()
-    is_new = _starts_of_runs(shingles, bounds)
-    return shingles[is_new], bounds_of(sums(is_new, bounds))
-
-
-def _starts_of_runs(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    is_start = np.ones(len(values) + 1, bool)
-    is_start[1:-1] = values[1:] != values[:-1]
-    is_start[bounds] = True
-    return is_start[:-1]
-
-
 def sketch(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A row of registers for each set of sorted hashes; 0 marks an empty bucket."""
     buckets = shingles >> (64 - _BUCKET_BITS)
-    smallest = np.flatnonzero(_starts_of_runs(buckets, bounds))
+    smallest = np.flatnonzero(starts_of_runs(buckets, bounds))
     value = shingles[smallest] << _BUCKET_BITS >> (64 - _ORDER_BITS) | 1
     fraction, n_digits = np.frexp(value.astype(np.float64))
     mantissa = np.ldexp(fraction - 0.5, _MANTISSA_BITS + 1).astype(np.uint16)
@@ -80,6 +52,10 @@ def band_keys(registers: np.ndarray, per_band: int) -> np.ndarray:
     return mix(tagged[:, used], used).reshape(-1, n_bands, per_band).sum(axis=2).view(np.int64)
 
 
+def _count_per_row(flags: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(np.packbits(flags, axis=1).view(np.uint64)).sum(axis=1, dtype=np.int64)
+
+
 def estimate_jaccard(
     one: np.ndarray, others: np.ndarray, size: int, other_sizes: np.ndarray
 ) -> np.ndarray:
@@ -88,8 +64,8 @@ def estimate_jaccard(
     Compressed registers can agree although their minima differ. The number of such collisions
     expected between disjoint sets of these sizes is taken off the matches.
     """
-    matches = ((others == one) & (one != 0)).sum(axis=1)
-    filled = ((others | one) != 0).sum(axis=1)
+    filled = _count_per_row((others | one) != 0)
+    matches = filled - _count_per_row(others != one)
     # A register's value stands for a range that is on average this wide, relative to its size.
     width = 2.0**-_MANTISSA_BITS / (2 * np.log(2))
     load, share = (size + other_sizes) / N_REGISTERS, size / (size + other_sizes)

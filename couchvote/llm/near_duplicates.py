@@ -3,7 +3,7 @@
 1. Documents with equal sets collapse into one *node*, so copies cost nothing further.
 2. Nodes that agree in a band of registers share a *bucket*; only those are compared. Each moves
    to the *home* of the smallest node nearby, and large homes are split into *cells* of bounded
-   size. A few anchor nodes visit every cell of their home.
+   size. A few of a home's most central nodes, its *anchors*, visit every one of its cells.
 3. A task takes a cell, estimates the similarity of nodes that share a bucket, confirms the
    promising pairs, and returns one label per node. Pairs never become rows.
 4. A bucket that still spans several cells and several labels is settled as a *tile* of its own,
@@ -23,16 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couchvote.functions.columns import every_bucket, hash_bucket
-from couchvote.llm.arrays import bounds_of, from_binary, mix, ranges, sums, to_binary, to_lists
+from couchvote.llm.arrays import bounds_of, from_binary, mix, sums, to_binary, to_lists
 from couchvote.llm.bloom import screened_join
 from couchvote.llm.components import connected_components
-from couchvote.llm.hyperminhash import (
-    N_REGISTERS,
-    band_keys,
-    estimate_jaccard,
-    shingle_sets,
-    sketch,
-)
+from couchvote.llm.hyperminhash import N_REGISTERS, band_keys, estimate_jaccard, sketch
+from couchvote.llm.shingles import ShingleSets, shingle_sets
 from couchvote.llm.texts import annotate
 from couchvote.operators.skew import lookup
 from couchvote.runtime import frees_scratch, materialize, scratch_scope, task_count
@@ -40,6 +35,8 @@ from couchvote.runtime import frees_scratch, materialize, scratch_scope, task_co
 # What a node weighs in a cell besides its shingles, which also bounds the pairs in a cell.
 _NODE_WEIGHT = 2048
 _ANCHORS = 8
+# Each block is sent to meet many others, so beyond this many they grow, to as many cells' worth.
+_FEW_BLOCKS = 8
 # Pairs are confirmed unless their estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 6
 _DIGEST = ["digest_low", "digest_high"]
@@ -93,28 +90,34 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """``node_id, n_shingles, bucket, smallest`` for the buckets that hold several nodes."""
+    """``node_id, n_shingles, bucket`` for shared buckets, and the ``smallest`` of their ``n``."""
     entries = nodes.select("node_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    extremes = F.min("node_id").alias("smallest"), F.count("*").alias("n")
-    shared = materialize(entries.groupBy("bucket").agg(*extremes).where("n > 1").drop("n"))
+    summary = F.min("node_id").alias("smallest"), F.count("*").alias("n")
+    shared = materialize(entries.groupBy("bucket").agg(*summary).where("n > 1"))
     return screened_join(entries, F.col("bucket"), shared, "inner")
 
 
 def _homes(members: DataFrame) -> DataFrame:
-    """``node_id, n_shingles, home``: two hops to the smallest node in any shared bucket."""
-    near = materialize(members.groupBy("node_id").agg(F.min("smallest"), F.max("n_shingles")))
-    onward = near.toDF("via", "home", "unused").drop("unused")
-    return lookup(near.toDF("node_id", "via", "n_shingles"), onward, "via").drop("via")
+    """Each node's ``home``, two hops to the smallest node of any bucket, and its ``n_mates``.
+
+    The original of many near copies is in all their large buckets, so it has the most mates.
+    """
+    near = members.groupBy("node_id").agg(F.min("smallest"), F.max("n_shingles"), F.sum("n"))
+    near = materialize(near.toDF("node_id", "via", "n_shingles", "n_mates"))
+    return lookup(near, near.selectExpr("node_id AS via", "via AS home"), "via").drop("via")
 
 
 def _total_weight() -> Column:
     return F.sum(F.col("n_shingles") + _NODE_WEIGHT)
 
 
-def _deal(nodes: DataFrame, family: Column, name: str, capacity: int) -> DataFrame:
-    """Split each family into ``n_parts`` of about ``capacity`` at most; ``name`` is a part's id."""
-    nodes = nodes.withColumn("family", family)
-    n_parts = F.ceil(_total_weight() / capacity).cast("int")
+def _deal(nodes: DataFrame, family: Column, name: str, capacity: int, slack: int = 1) -> DataFrame:
+    """Split each family into ``n_parts`` of about ``capacity`` at most; ``name`` is a part's id.
+
+    Rather than become more than ``slack``, parts grow to ``slack`` times the capacity.
+    """
+    nodes, load = nodes.withColumn("family", family), _total_weight() / capacity
+    n_parts = F.ceil(F.greatest(F.least(load, F.lit(slack)), load / slack)).cast("int")
     split = materialize(nodes.groupBy("family").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
     dealt = lookup(nodes, split, "family", "left").fillna(1, ["n_parts"])
     return dealt.withColumn(name, F.xxhash64("family", hash_bucket(F.col("n_parts"), "node_id")))
@@ -141,21 +144,12 @@ def _connect(rows: pa.Table, similarity: Similarity) -> np.ndarray:
 
     Rows with the same ``label`` are so already, and those with the same ``side`` are not compared.
     """
-    shingles, bounds = from_binary(rows["shingles"], np.uint64)
-    sizes = np.diff(bounds)
+    sets = ShingleSets(*from_binary(rows["shingles"], np.uint64))
+    sizes, threshold = sets.sizes, Fraction(similarity.threshold).limit_denominator()
     registers = from_binary(rows["registers"], np.uint16)[0].reshape(len(rows), -1)
     buckets = from_binary(rows["buckets"], np.int64)[0].reshape(len(rows), -1)
     sides, labels = rows["side"].to_numpy(), np.unique_all(rows["label"].to_numpy())
     firsts = labels.indices[labels.inverse_indices]
-    numerator, denominator = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
-
-    def confirm(row: int, others: np.ndarray) -> np.ndarray:
-        own = shingles[bounds[row] : bounds[row + 1]]
-        theirs = shingles[ranges(bounds[others], sizes[others])]
-        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        shared = sums(is_shared, bounds_of(sizes[others]))
-        return others[denominator * shared >= numerator * (sizes[row] + sizes[others] - shared)]
-
     for row in range(1, len(rows)):
         others = np.flatnonzero((firsts[:row] != firsts[row]) & (sides[:row] != sides[row]))
         others = others[(buckets[others] == buckets[row]).any(axis=1)]
@@ -167,7 +161,7 @@ def _connect(rows: pa.Table, similarity: Similarity) -> np.ndarray:
         # A link to the likeliest partner mostly makes it needless to confirm the others.
         for batch in (others[:1], others[1:]):
             batch = batch[firsts[batch] != firsts[row]]
-            if len(batch) and len(linked := confirm(row, batch)):
+            if len(batch) and len(linked := sets.similar(row, batch, threshold)):
                 merged = firsts[np.append(linked, row)]
                 firsts[np.isin(firsts, merged)] = merged.min()
     return firsts
@@ -179,7 +173,7 @@ def _label_cells(homes: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     anchors = (
         residents.where("n_parts > 1")
         .groupBy("home", "n_parts", F.pmod(F.hash("node_id"), F.lit(_ANCHORS)))
-        .agg(F.min("node_id").alias("node_id"))
+        .agg(F.max_by("node_id", F.struct("n_mates", "node_id")).alias("node_id"))
         .withColumn("part", every_bucket(F.col("n_parts")))
         .select("node_id", "home", F.xxhash64("home", "part").alias("cell"), F.lit(True))
     )
@@ -224,7 +218,7 @@ def _tiles_of_blocks(entries: DataFrame, capacity: int) -> DataFrame:
     The same blocks serve all buckets, so two nodes meet once however many buckets they share.
     """
     nodes = materialize(entries.drop("bucket", "main_label", "weight").distinct())
-    nodes = _deal(nodes, F.xxhash64("home", "anchored"), "block_id", capacity)
+    nodes = _deal(nodes, F.xxhash64("home", "anchored"), "block_id", capacity, _FEW_BLOCKS)
     blocks = materialize(
         lookup(entries, nodes.select("node_id", "block_id"), "node_id")
         .groupBy("bucket", "block_id")
