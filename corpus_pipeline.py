@@ -17,7 +17,8 @@ from couchvote.llm.line_templates import drop_recurring_lines
 from couchvote.llm.near_duplicates import Similarity, drop_near_duplicates
 from couchvote.llm.packing import cut_into_pieces, pack
 from couchvote.llm.tokens import SharedTokenizer
-from couchvote.runtime import build_session, materialize, scratch_scope, spread
+from couchvote.runtime import build_session, output_folder, scratch_scope, spread
+from couchvote.sources.stored import StoredTable
 
 MIN_LANGUAGE_SCORE = 0.3
 NEAR_DUPLICATES = Similarity(threshold=0.8)
@@ -79,19 +80,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, storing each result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last_stage) = STAGES
-    with scratch_scope(spark) as keep:
-        for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(last_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder, and return the last one's result.
+
+    Each result is stored as the Parquet table ``<output>/<stage>`` and read back from there. A
+    stage whose table is complete is skipped, so a stopped run is resumed by starting it again.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{folder}/{name}")
+        if not table.exists():
+            with scratch_scope(spark):
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
+    return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Prepare documents for language-model training.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the tables of all stages")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    run(build_session(), arguments.data_dir, arguments.output)
