@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from couchvote.llm.jobs import SCHEMAS
 from couchvote.runtime import literal_table, materialize
-from tests.helpers import assert_same_rows
+from tests.helpers import Stopped, assert_same_rows, stop_at_commit
 from tests.llm.corpus import ODD_ROWS, assert_carried, edited, prose, with_clashes
 
 FOOTER = "nami kuta rasu 2024"
@@ -38,12 +38,17 @@ def corpus(spark, tmp_path_factory):
     return str(folder), clean | {0: texts[0]}
 
 
-def test_every_stage_takes_effect_and_clean_texts_are_packed_whole(spark, corpus, library_ids):
-    folder, expected = corpus
-    packed = {}
-    for row in sorted(corpus_pipeline.run(spark, folder).collect()):
+def test_a_resumed_run_applies_every_stage_once_and_packs_the_clean_texts(
+    spark, corpus, tmp_path, library_ids
+):
+    (folder, expected), packed = corpus, {}
+    with stop_at_commit(4), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    for row in sorted(corpus_pipeline.run(spark, folder, str(tmp_path)).collect()):
         packed.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u2").tolist())
     assert packed == {doc_id: [*library_ids(text), 2] for doc_id, text in expected.items()}
+    attempts = [len(list(tmp_path.glob(f"{name}/0*"))) for name, _ in corpus_pipeline.STAGES]
+    assert attempts == [1, 1, 1, 2, 1]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
