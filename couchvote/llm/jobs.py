@@ -1,7 +1,5 @@
 """Each corpus operator as a job on a data folder, with the settings meant for production."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from couchvote.llm.texts import whole_text
 from couchvote.llm.token_counts import count_tokens
 from couchvote.llm.token_files import read_token_files, write_token_files
 from couchvote.llm.tokens import SharedTokenizer
-from couchvote.runtime import concurrently, materialize, output_folder, scratch_scope, spread
+from couchvote.runtime import materialize, output_folder, scratch_scope, spread
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -57,13 +55,14 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality and toxicity; ``kept`` if likely good and not toxic."""
-    targets = ("quality", "toxic")
+    labels = read_table(spark, data_dir, "labels")
     with scratch_scope(spark) as keep:
         described = materialize(quality_classifier.describe(_documents(spark, data_dir)))
-        train = partial(quality_classifier.co_train, described, read_table(spark, data_dir, "labels"))
-        fitted = concurrently(spark, *(partial(train, target) for target in targets))
-        named = {f"{target}_score": model for target, model in zip(targets, fitted, strict=True)}
-        scored = quality_classifier.score(described, named)
+        classifiers = {
+            f"{target}_score": quality_classifier.co_train(described, labels, target)
+            for target in ("quality", "toxic")
+        }
+        scored = quality_classifier.score(described, classifiers)
         scored = keep(scored.drop("text_hash", *quality_classifier.VIEWS))
     is_good, is_toxic = F.col("quality_score") >= 0.5, F.col("toxic_score") > 0.5
     return scored.withColumns({"good": is_good, "toxic": is_toxic, "kept": is_good & ~is_toxic})
@@ -109,7 +108,7 @@ def count_document_tokens(
 def export_token_files(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
-    """Write the corpus as flat token files, and list what they hold with a checksum per document."""
+    """Write the corpus as flat token files, and list each document's place and checksum."""
     folder = output_folder(spark, output)
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, SharedTokenizer(spark, tokenizer), folder)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from couchvote.functions.matrices import ArrowColumn
 from couchvote.llm.arrays import from_binary, owners, to_binary
 
 INDEX_BITS, _AMOUNT_BITS = 22, 10
@@ -17,6 +18,7 @@ _FULL_AMOUNT = 2**_AMOUNT_BITS - 1
 # A feature enters a model if it goes with the label by this many standard errors.
 _MIN_SIGNIFICANCE, _MAX_FEATURES = 3.5, 4096
 _PENALTY, _STEPS, _REMEMBERED_STEPS = 0.004, 100, 10
+_ROWS_AT_ONCE = 500
 
 
 def pack_features(indices: np.ndarray, amounts: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -37,13 +39,13 @@ class Weights(NamedTuple):
     indices: np.ndarray
     values: np.ndarray
 
-    def margins(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    def margins(self, features: ArrowColumn) -> np.ndarray:
         """The log-odds that the model gives each row of packed features."""
         rows, columns, amounts = _restricted(features, self.indices)
         return self.intercept + np.bincount(rows, amounts * self.values[columns], len(features))
 
 
-def _restricted(features: pa.Array | pa.ChunkedArray, indices: np.ndarray) -> tuple[np.ndarray, ...]:
+def _restricted(features: ArrowColumn, indices: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, position in ``indices`` and amount of each occurrence of one of these features."""
     packed, bounds = from_binary(features, np.uint32)
     positions = np.zeros(2**INDEX_BITS, np.uint16)
@@ -84,14 +86,16 @@ def _log_loss(margins: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarra
 
 def _telling_features(features: pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
     """The indices of the features that a score test finds related to the labels."""
-    packed, bounds = from_binary(features, np.uint32)
-    indices, amounts = packed >> _AMOUNT_BITS, (packed & _FULL_AMOUNT).astype(np.float32)
     rate = (labels.sum() + 1) / (len(labels) + 2)
-    residuals = np.repeat((labels - rate).astype(np.float32), np.diff(bounds))
     total, squares, covariance = np.zeros((3, 2**INDEX_BITS), np.float32)
-    np.add.at(total, indices, amounts)
-    np.add.at(squares, indices, amounts * amounts)
-    np.add.at(covariance, indices, amounts * residuals)
+    for start in range(0, len(labels), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        packed, bounds = from_binary(features[rows], np.uint32)
+        indices, amounts = packed >> _AMOUNT_BITS, (packed & _FULL_AMOUNT).astype(np.float32)
+        residuals = np.repeat((labels[rows] - rate).astype(np.float32), np.diff(bounds))
+        np.add.at(total, indices, amounts)
+        np.add.at(squares, indices, amounts * amounts)
+        np.add.at(covariance, indices, amounts * residuals)
     seen = np.flatnonzero(total)
     spread = np.maximum(squares[seen] - total[seen] ** 2 / len(labels), 1e-3 * squares[seen])
     significance = np.abs(covariance[seen]) / np.sqrt(rate * (1 - rate) * spread)
