@@ -37,6 +37,7 @@ _log = logging.getLogger(__name__)
 
 # Blocks grow with the square root of the ratings from this size, up to ``Settings.block_rows``.
 _MIN_BLOCK_ROWS = 10_000
+_MAX_VECTOR_BYTES_PER_BLOCK = 256 * 2**20
 _EPOCHS_PER_CHECKPOINT = 7
 
 # Fitted numbers are rounded to multiples of this. Their products and sums are then exact, so an
@@ -52,14 +53,14 @@ class Error(NamedTuple):
 
 
 class RatingBlocks:
-    """Ratings laid out once for any number of fits with the settings in ``grid``.
+    """Ratings laid out once for fits with the settings in ``grid``, up to ``n_fits`` at a time.
 
     ``ratings`` has the ``subject`` column, ``movie_id``, ``rating`` and optionally ``fold``. It
     is read four times, so store it first if it is costly. Rows of the fold ``VALIDATION`` are
     only measured, and have no part in the layout or in any model.
     """
 
-    def __init__(self, ratings: DataFrame, subject: str, grid: Sequence[Settings]):
+    def __init__(self, ratings: DataFrame, subject: str, grid: Sequence[Settings], n_fits: int = 1):
         self.spark = ratings.sparkSession
         self.subject = subject
         rows = ratings.select(
@@ -71,10 +72,11 @@ class RatingBlocks:
         training = rows.where(F.col("fold") != VALIDATION)
         # Decimals add up to the same total in any order.
         total = F.sum(F.col("rating").cast("decimal(18, 14)"))
-        self._folds = training.groupBy("fold").agg(F.count("*"), total).collect()
-        n_rows = sum(n for _, n, _ in self._folds)
-        balanced = 2 ** round(log2(max(1, n_rows / _MIN_BLOCK_ROWS)) / 2)
-        self.n_blocks = max(balanced, ceil(n_rows / min(s.block_rows for s in grid)))
+        sizes = F.count("*").alias("n_rows"), F.approx_count_distinct(subject).alias("n_subjects")
+        self._folds = training.groupBy("fold").agg(total.alias("total"), *sizes).collect()
+        n_rows = sum(fold.n_rows for fold in self._folds)
+        n_subjects = sum(fold.n_subjects for fold in self._folds)
+        self.n_blocks = _block_count(n_rows, n_subjects * n_fits, grid)
         # A hot subject would take much of a block, and is busy whichever fold is held out.
         min_hot_rows = max(n_rows / self.n_blocks / 4, 4 * max(s.busy_from for s in grid))
         hot = training.groupBy(subject).count().where(F.col("count") > min_hot_rows)
@@ -88,7 +90,7 @@ class RatingBlocks:
 
     def plan_fit(self, settings: Settings, held_out: int = VALIDATION) -> Fit:
         """Describe a fit on all ratings, or on all but one fold."""
-        training = [(n, total) for fold, n, total in self._folds if fold != held_out]
+        training = [(fold.n_rows, fold.total) for fold in self._folds if fold.fold != held_out]
         if not training:
             raise ValueError("there are no ratings to fit a model on")
         n_rows, total = map(sum, zip(*training, strict=True))
@@ -205,6 +207,14 @@ class RatingBlocks:
         return FactorModel(self.subject, fit.mean, fit.settings.n_factors, subjects, movies)
 
 
+def _block_count(n_rows: int, n_vectors: int, grid: Sequence[Settings]) -> int:
+    """Does not depend on the cluster, so that not even the rounding of a model does."""
+    balanced = 2 ** round(log2(max(1, n_rows / _MIN_BLOCK_ROWS)) / 2)
+    by_rows = n_rows / min(settings.block_rows for settings in grid)
+    vector_bytes = n_vectors * 4 * (1 + max(settings.n_factors for settings in grid))
+    return ceil(max(balanced, by_rows, vector_bytes / _MAX_VECTOR_BYTES_PER_BLOCK))
+
+
 def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for packed in (value.as_py() for batch in batches for value in batch["packed"]):
         block = descent.unpack(packed)

@@ -81,7 +81,8 @@ def grid_search(
     if not grid:
         raise ValueError("the grid holds no candidate")
     rows = ratings.select(*dict.fromkeys([subject, "movie_id", "rating", *key]))
-    blocks = RatingBlocks(materialize(fold_split(rows, n_folds, seed, key)), subject, grid)
+    folded = materialize(fold_split(rows, n_folds, seed, key))
+    blocks = RatingBlocks(folded, subject, grid, n_folds * min(len(grid), _CANDIDATES_AT_ONCE))
 
     by_settings = {}
     for candidates, stops in _sessions(grid):
