@@ -29,8 +29,8 @@ def assign_users_to_groups(
     """Shuffle all raters into near-equal groups and write the mapping as CSV."""
     path = mapping_path(output_folder(spark, output))
     mapping = assign_groups(Inputs(spark, data_dir).raters(), group_size, seed)
-    write_csv(mapping, path, ORDERED_MAPPING)
-    return Inputs(spark, data_dir, user_groups=[path]).members()
+    written = write_csv(mapping, path, ORDERED_MAPPING)
+    return spark.read.csv(written, ORDERED_MAPPING.schema, header=True)
 
 
 def place_ungrouped_users(

@@ -37,7 +37,7 @@ def _with_places(lines: DataFrame, layout: Layout) -> DataFrame:
     # A file's first split is read by one task, from its first line on.
     openings = lines.where("is_opening").withColumn("number", F.monotonically_increasing_id())
     first_line = F.min_by("line_text", "number").alias("header")
-    files = materialize(openings.groupBy("file_name").agg(first_line))
+    files = openings.groupBy("file_name").agg(first_line)
     headers = files.groupBy("header").agg(F.min("file_name")).take(_MAX_HEADERS + 1)
     described = [_places(*header, layout) for header in headers]
     if len(described) > _MAX_HEADERS:
