@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from couchvote.llm import quality_classifier, quality_rules
 from couchvote.llm.decontamination import mark_leaks
 from couchvote.llm.language import identify_languages, learn_languages
-from couchvote.llm.line_templates import drop_recurring_lines
+from couchvote.llm.line_templates import drop_recurring_lines, list_templates
 from couchvote.llm.near_duplicates import group_near_duplicates
 from couchvote.llm.packing import CAPACITY, cut_into_pieces, pack
 from couchvote.llm.texts import whole_text
 from couchvote.llm.token_counts import count_tokens
 from couchvote.llm.token_files import read_token_files, write_token_files
 from couchvote.llm.tokens import SharedTokenizer
+from couchvote.llm.url_filter import judge_urls
 from couchvote.runtime import materialize, output_folder, scratch_scope, spread
 
 SCHEMAS = {
@@ -79,6 +80,11 @@ def remove_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_dropped", F.size("dropped_lines"))
 
 
+def list_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the recurring line templates, with ``<*>`` for their variable fields."""
+    return list_templates(_documents(spark, data_dir))
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark passage, of which items and where."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
@@ -105,6 +111,12 @@ def count_document_tokens(
     )
 
 
+def apply_blocklist(spark: SparkSession, data_dir: str, blocklist: str) -> DataFrame:
+    """Judge the URL of every page by ``blocklist``, text files with one URL per line."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, spark.read.text(blocklist).toDF("url"))["page_id", "url", "verdict"]
+
+
 def export_token_files(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:

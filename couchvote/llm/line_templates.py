@@ -172,3 +172,23 @@ def drop_recurring_lines(
             **{name: F.coalesce(name, F.array()) for name in ("dropped_lines", "templates")},
         }
     )
+
+
+def list_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """``template, n_lines, pattern``: what ``drop_recurring_lines`` would take out, for review.
+
+    The pattern has ``<*>`` wherever the lines of the template differ.
+    """
+    recurring = find_recurring_lines(docs, tree)
+    marked = screened_join(docs.select("text"), text_key(), recurring, "inner")
+    dropped = let(F.split("text", "\n"), lambda own: F.transform("dropped_lines", lambda n: own[n]))
+    tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
+    spelling = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise("<*>")
+    places = (
+        marked.select(F.inline(F.arrays_zip("templates", dropped)).alias("template", "line"))
+        .select("template", F.posexplode(tokens).alias("place", "token"))
+        .groupBy("template", "place")
+        .agg(spelling.alias("token"), F.count("*").alias("n_lines"))
+    )
+    pattern = F.array_join(F.sort_array(F.collect_list(F.struct("place", "token")))["token"], " ")
+    return places.groupBy("template", "n_lines").agg(pattern.alias("pattern"))

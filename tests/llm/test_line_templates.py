@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from math import ceil
 
 from couchvote.llm import jobs
-from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines
+from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines, list_templates
 from tests.helpers import assert_same_rows, read_table
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, spaced, with_clashes
 
@@ -63,6 +63,12 @@ def test_variable_fields_are_generalised_and_prose_stays(spark, any_layout):
     assert len({tuple(row.templates) for row in result}) == 1
 
 
+def test_templates_can_be_listed_with_their_variable_fields(spark):
+    rows = [(n, f"Seen by {name} on {n} May\n{name}\nsee also") for n, name in enumerate("abcde")]
+    listed = list_templates(documents(spark, rows)).drop("template")
+    assert_same_rows(listed, [(5, "Seen by <*> on <*> May"), (5, "see also")])
+
+
 def test_copies_and_repeats_within_a_text_count_once_and_the_first_can_be_spared(spark):
     rng = random.Random(1)
     rows = [(n, "kaki tanu\n" * 9) for n in range(10, 20)]

@@ -1,8 +1,10 @@
 from pyspark.sql import functions as F
 
+from couchvote import cli
+from couchvote.llm import jobs
 from couchvote.llm.url_filter import ALLOW, BLOCK, Rule, canonical_url, judge_urls
 from couchvote.runtime import literal_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, read_table
 from tests.llm.corpus import assert_carried, with_clashes
 
 
@@ -61,3 +63,12 @@ def test_odd_urls_clashing_columns_and_empty_tables(spark):
     assert_same_rows(outcomes, [*((url, "", "", None, ALLOW) for url in odd), blocked])
     assert judge_urls(urls(spark, []), pages).collect() == []
     assert judge_urls(pages, urls(spark, [])).where("listed").collect() == []
+
+
+def test_a_list_is_applied_from_the_command_line(spark, small_dir, tmp_path):
+    page_id, url, _ = read_table(small_dir, "pages")[3]
+    (tmp_path / "list.txt").write_text(f"{url}#comments\n")
+    options = ["--blocklist", f"{tmp_path}/list.txt", "--save", f"{tmp_path}/judged"]
+    cli.main(["apply_blocklist", small_dir, *options], [jobs])
+    blocked = spark.read.parquet(f"{tmp_path}/judged").where(F.col("verdict") == BLOCK)
+    assert_same_rows(blocked, [(page_id, url, BLOCK)])
