@@ -39,8 +39,9 @@ class ShingleSets:
         self._shingles, self._bounds, self.sizes = shingles, bounds, np.diff(bounds)
         n_bits = 64 << int(self.sizes.mean() // 32).bit_length()
         cells = owners(bounds) * n_bits + (shingles.view(np.int64) & (n_bits - 1))
-        is_set = np.bincount(cells, minlength=len(self.sizes) * n_bits) & 1 == 1
-        self._bitmaps = np.packbits(is_set).view(np.uint64).reshape(len(self.sizes), -1)
+        flips = np.zeros(len(self.sizes) * n_bits, np.uint8)
+        np.add.at(flips, cells, np.uint8(1))
+        self._bitmaps = np.packbits(flips & 1).view(np.uint64).reshape(len(self.sizes), -1)
 
     def similar(self, one: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Those of the sets ``others`` that have at least this Jaccard similarity to ``one``."""
