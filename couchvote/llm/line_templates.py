@@ -23,6 +23,7 @@ from couchvote.operators.skew import lookup
 from couchvote.runtime import frees_scratch, materialize
 
 # Per field: its hash, the number of its line, and how many fields of that must be constant.
+# The hash is odd if the line is a passage.
 _FIELDS = "field array<bigint>, line array<int>, n_constant array<tinyint>"
 # A line with fewer plain tokens than this is data, such as a table row, and is not masked.
 _MIN_PLAIN_SHARE = 1 / 3
@@ -34,12 +35,15 @@ class TemplateTree:
 
     ``similarity`` is the share of a line that must stay constant. Each token after the leading
     ones is a field; in a line with more than ``max_fields`` of them, neighbours share one.
+    A line of over ``passage_tokens`` is a *passage*. No two authors write one alike by chance,
+    so it recurs as soon as a second text has it. With ``None``, all lines need ``min_docs``.
     """
 
     min_docs: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
     max_fields: int = 12
+    passage_tokens: int | None = 50
 
     def __post_init__(self):
         if self.leading_tokens < 1 or not 0 < self.max_fields < 100 or not 0 < self.similarity <= 1:
@@ -84,8 +88,9 @@ def _parse(texts: pa.Array, tree: TemplateTree) -> list[pa.Array]:
     n_kept = sums(is_kept, parts_of_lines)
     weight = sums(np.where(number == 0, n_plain, is_kept), parts_of_lines)
     n_variable = weight - np.ceil(np.round(tree.similarity * weight, 9))
+    is_passage = n_tokens > (np.inf if tree.passage_tokens is None else tree.passage_tokens)
     columns = (
-        mix(leaf + contents).view(np.int64),
+        mix(leaf + contents).view(np.int64) & ~1 | is_passage[line],
         ranges(0, np.diff(lines_of_texts)).astype(np.int32)[line],
         np.maximum(n_kept - n_variable, 1).astype(np.int8)[line],
     )
@@ -103,9 +108,17 @@ def _distinct_texts(parsed: DataFrame) -> DataFrame:
 
 
 def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
-    """``text_key, doc_id, line, template`` for the lines with enough frequent fields."""
+    """``text_key, doc_id, line, template`` for the lines with enough frequent fields.
+
+    ``n_needed`` is the number of texts from which that template recurs.
+    """
+
+    def n_needed(field: Column) -> Column:
+        return F.when(field.bitwiseAND(1) == 1, min(2, min_docs)).otherwise(min_docs)
+
     in_texts = parsed.select(F.explode(F.array_distinct("field")).alias("field"))
-    frequent = materialize(in_texts.groupBy("field").count().where(F.col("count") >= min_docs))
+    counts = in_texts.groupBy("field").count()
+    frequent = materialize(counts.where(F.col("count") >= n_needed(F.col("field"))))
     per_field = F.inline(F.arrays_zip("field", "line", "n_constant"))
     fields = parsed.select("text_key", "doc_id", per_field)
     by_count = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False)
@@ -117,9 +130,15 @@ def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
     )
     # Even a common value is variable if it is much rarer than the fields that must be constant.
     usual = F.element_at("fields", F.col("n_constant"))["count"]
-    constant = F.filter("fields", lambda field: 2 * field["count"] > usual)
-    template = F.xxhash64(F.sort_array(constant["field"]))
-    return lines.select("text_key", "doc_id", "line", template.alias("template"))
+    least = F.greatest(F.floor(usual / 2) + 1, F.least(usual, F.lit(min_docs)))
+    constant = F.filter("fields", lambda field: field["count"] >= least)
+    return lines.select(
+        "text_key",
+        "doc_id",
+        "line",
+        F.xxhash64(F.sort_array(constant["field"])).alias("template"),
+        n_needed(F.col("fields")[0]["field"]).alias("n_needed"),
+    )
 
 
 @frees_scratch
@@ -132,15 +151,16 @@ def find_recurring_lines(
     parsed = materialize(parsed.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
     lines = materialize(_templates(_distinct_texts(parsed), tree.min_docs))
     recurring = materialize(
-        lines.select("template", "text_key", "doc_id")
+        lines.drop("line")
         .distinct()
-        .groupBy("template")
+        .groupBy("template", "n_needed")
         .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
-        .where(F.col("n_docs") >= tree.min_docs)
+        .where("n_docs >= n_needed")
+        .drop("n_needed")
     )
-    dropped = lookup(lines, recurring, "template")
-    if spare_first:
-        dropped = dropped.where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
+    stays_once = F.lit(spare_first) | (F.col("n_docs") < tree.min_docs)
+    is_spared = stays_once & F.col("doc_id").eqNullSafe(F.col("first_doc"))
+    dropped = lookup(lines, recurring, "template").where(~is_spared)
     in_order = F.sort_array(F.collect_list(F.struct("line", "template")))
     return dropped.groupBy("text_key").agg(
         in_order["line"].alias("dropped_lines"), in_order["template"].alias("templates")
@@ -162,7 +182,10 @@ def drop_recurring_lines(
     and are all treated alike, whatever their ids, and repeats within one text do not count. With
     ``spare_first``, the text with the smallest ``doc_id`` keeps its lines of the template, so
     that nothing leaves the corpus altogether; null ids come last, and tied ones are all spared.
-    Blank lines stay. Null and empty texts stay as they are, and a text may end up empty.
+    A passage in fewer than ``tree.min_docs`` texts is quoted content rather than boilerplate,
+    so its first text is spared in any case. Blank lines stay. Null and empty texts stay as they
+    are, a text may end up empty, and no rows give no rows. Namesakes of the added columns are
+    replaced.
     """
     marked = screened_join(docs, text_key(), find_recurring_lines(docs, tree, spare_first), "left")
     cleaned = let(F.split("text", "\n"), _without_dropped)

@@ -23,25 +23,36 @@ def fields_of(line: str) -> tuple[list[tuple], int]:
     return [leaf, *fields], max(1, 1 + len(fields) - weight + ceil(7 * weight / 10))
 
 
-def brute_force(texts: set[str], min_docs: int = 5) -> dict[str, str]:
+def brute_force(texts: list[str], min_docs: int = 5) -> dict[str, str]:
+    """What is left of each of the texts, which come in the order of their ids."""
+
+    def n_needed(line: str) -> int:
+        return 2 if len(spaced(line)) > 50 else min_docs
+
     lines = {text: [line for line in text.split("\n") if spaced(line)] for text in texts}
     counts = Counter(f for own in lines.values() for f in {f for x in own for f in fields_of(x)[0]})
-    templates, holders = {}, defaultdict(set)
+    templates, holders = {}, defaultdict(list)
     for text, own in lines.items():
         for line in own:
             fields, n_constant = fields_of(line)
-            frequent = sorted((f for f in fields if counts[f] >= min_docs), key=counts.get)
+            frequent = sorted((f for f in fields if counts[f] >= n_needed(line)), key=counts.get)
             if len(frequent) >= n_constant:
                 usual = counts[frequent[-n_constant]]
-                templates[line] = frozenset(f for f in frequent if 2 * counts[f] > usual)
-                holders[templates[line]].add(text)
-    recurring = {line for line, template in templates.items() if len(holders[template]) >= min_docs}
-    return {text: "\n".join(x for x in text.split("\n") if x not in recurring) for text in texts}
+                common = (f for f in frequent if counts[f] >= min(usual, min_docs))
+                templates[line] = frozenset(f for f in common if 2 * counts[f] > usual)
+                holders[templates[line]].append(text)
+
+    def stays(line: str, text: str) -> bool:
+        sharing = holders[templates.get(line)]
+        n_docs = len(set(sharing))
+        return n_docs < n_needed(line) or (n_docs < min_docs and text == sharing[0])
+
+    return {text: "\n".join(x for x in text.split("\n") if stays(x, text)) for text in texts}
 
 
 def test_the_job_equals_a_brute_force(spark, medium_dir):
     docs = [doc[:2] for doc in read_table(medium_dir, "documents")]
-    cleaned = brute_force({text for _, text in docs})
+    cleaned = brute_force([text for _, text in sorted(docs)])
     assert 0.1 < sum(cleaned[text] != text for _, text in docs) / len(docs) < 0.6
     result = jobs.remove_boilerplate(spark, medium_dir).select("doc_id", "text")
     assert_same_rows(result, [(doc_id, cleaned[text]) for doc_id, text in docs])
@@ -63,6 +74,17 @@ def test_variable_fields_are_generalised_and_prose_stays(spark, any_layout):
     assert len({tuple(row.templates) for row in result}) == 1
 
 
+def test_a_passage_of_a_few_texts_stays_only_in_the_first(spark, any_layout):
+    rng = random.Random(2)
+    passage, too_short, own = prose(rng, 51), prose(rng, 50), [prose(rng, 60) for _ in range(4)]
+    quotes = [passage, passage, f"{passage}!", prose(rng, 51)]
+    rows = [(n, f"{own[n]}\n{too_short}\n{quotes[n]}") for n in range(4)]
+    docs = documents(spark, [*rows, (9, rows[0][1])])
+    changed = drop_recurring_lines(docs).where("size(dropped_lines) > 0")
+    assert_same_rows(changed["doc_id", "text"], [(n, f"{own[n]}\n{too_short}") for n in (1, 2)])
+    assert list_templates(docs, TemplateTree(passage_tokens=None)).collect() == []
+
+
 def test_templates_can_be_listed_with_their_variable_fields(spark):
     rows = [(n, f"Seen by {name} on {n} May\n{name}\nsee also") for n, name in enumerate("abcde")]
     listed = list_templates(documents(spark, rows)).drop("template")
