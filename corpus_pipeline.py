@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from couchvote.llm.decontamination import drop_leaks
 from couchvote.llm.jobs import read_table
 from couchvote.llm.language import identify_languages, learn_languages
-from couchvote.llm.line_templates import drop_recurring_lines
+from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines
 from couchvote.llm.near_duplicates import Similarity, drop_near_duplicates
 from couchvote.llm.packing import cut_into_pieces, pack
 from couchvote.llm.tokens import SharedTokenizer
@@ -21,6 +21,8 @@ from couchvote.runtime import build_session, output_folder, scratch_scope, sprea
 from couchvote.sources.stored import StoredTable
 
 MIN_LANGUAGE_SCORE = 0.3
+# Passages that few texts share stay, or the next stage would no longer recognise near copies.
+BOILERPLATE = TemplateTree(passage_tokens=None)
 NEAR_DUPLICATES = Similarity(threshold=0.8)
 
 
@@ -43,7 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each recurring line out of all but its first document, and drop those left blank."""
-    cleaned = drop_recurring_lines(_set_aside(docs), spare_first=True)
+    cleaned = drop_recurring_lines(_set_aside(docs), BOILERPLATE, spare_first=True)
     is_untouched = F.size("dropped_lines") == 0
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
