@@ -6,44 +6,66 @@ encoded. No pre-token is ever shuffled.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from couchvote.llm.arrays import sums
+from couchvote.llm.arrays import from_binary, sums, to_binary
 from couchvote.llm.texts import annotate, limit_batch_size, slices, whole_text
-from couchvote.llm.tokens import HashTable, SharedTokenizer
+from couchvote.llm.tokens import HashTable, Pieces, SharedTokenizer
+
+# Longer pre-tokens are left to the second tier, which bounds the bytes of a summary.
+_MAX_PIECE_BYTES = 32
+# A task trims its counts when it holds this many times as many as it will keep.
+_SLACK = 8
+_MERGE_LEVELS = 3
+_SUMMARY = pa.schema({"piece": pa.binary(), "n": pa.int64()})
+
+
+def _trimmed(n_entries: int, *counts: pa.Table) -> pa.Table:
+    """Merge counts into a summary of the most frequent pieces (Misra and Gries, 1982)."""
+    totals = pa.concat_tables(counts).group_by("piece", use_threads=False).aggregate([("n", "sum")])
+    n = totals["n_sum"].to_numpy()
+    kept, others = np.split(np.argsort(-n, kind="stable"), [n_entries])
+    lead = n[kept] - n[others].max(initial=0)
+    return pa.table([totals["piece"].take(kept), lead], schema=_SUMMARY)
 
 
 def frequent_lengths(
-    docs: DataFrame, tokenizer: SharedTokenizer, n_entries: int = 2**16, sample_docs: int = 2000
+    docs: DataFrame, tokenizer: SharedTokenizer, n_entries: int = 2**16
 ) -> HashTable:
-    """The token counts of the ``n_entries`` most frequent pre-tokens, at 18 bytes an entry.
+    """The token counts of ``n_entries`` frequent pre-tokens, at 18 bytes an entry.
 
-    Frequencies are those among about ``sample_docs`` random documents. They decide only which
-    tier answers for a pre-token, never a count, so a table can be reused for similar corpora.
+    Every text is read. Each task sends on one summary of bounded size, and a tree of tasks merges
+    those. A short pre-token that makes up over one in ``n_entries`` is sure to be in the table.
+    That decides only which tier answers, never a count, so a table can serve similar corpora.
     """
 
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, parts = tokenizer.encoder(), []
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [_SUMMARY.empty_table()]
         for (texts,) in (part for batch in batches for part in slices(batch[0])):
-            pieces, _ = encoder.cut(texts)
-            hashes, first, counts = np.unique(pieces.hashes, return_index=True, return_counts=True)
-            lengths = encoder.lengths(pieces.take(first))
-            parts.append(pa.table({"hash": hashes.view(np.int64), "length": lengths, "n": counts}))
-        if parts:
-            totals = pa.concat_tables(parts).group_by(["hash", "length"], use_threads=False)
-            ranked = totals.aggregate([("n", "sum")]).sort_by([("n_sum", "descending")])
-            yield from ranked.select(["hash", "length"])[:n_entries].to_batches()
+            pieces, _ = tokenizer.encoder().cut(texts)
+            spelled = to_binary(pieces.data, np.append(0, pieces.ends))
+            counts = pa.table(spelled.value_counts().flatten(), schema=_SUMMARY)
+            held.append(counts.filter(pc.binary_length(counts[0]).to_numpy() <= _MAX_PIECE_BYTES))
+            if sum(map(len, held)) > _SLACK * n_entries:
+                held = [_trimmed(n_entries, *held)]
+        for summary in _trimmed(n_entries, *held).combine_chunks().to_batches():
+            yield pa.record_batch({"summary": [summary.serialize().to_pybytes()]})
 
     limit_batch_size(docs.sparkSession)
-    sample = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0).select(whole_text())
-    found = sample.repartition(1).mapInArrow(most_frequent, "hash bigint, length bigint")
-    hashes, lengths = (column.to_numpy() for column in found.toArrow().columns)
+    packed = docs.select(whole_text()).mapInArrow(summarise, "summary binary")
+    summaries = packed.rdd.map(lambda row: pa.table(pa.ipc.read_record_batch(row[0], _SUMMARY)))
+    merge = partial(_trimmed, n_entries)
+    merged = summaries.treeAggregate(_SUMMARY.empty_table(), merge, merge, _MERGE_LEVELS)
+    frequent = Pieces.between(*from_binary(merged["piece"]))
+    lengths = tokenizer.encoder().lengths(frequent)
     fits = (lengths > 0) & (lengths < 256)
     table = HashTable.with_room(n_entries, np.uint8)
-    table.add(hashes[fits].view(np.uint64), lengths[fits])
+    table.add(frequent.hashes[fits], lengths[fits])
     return table
 
 
@@ -53,8 +75,9 @@ def count_tokens(
     """Add ``n_tokens``, the number of tokens in the whole text, to every row.
 
     No begin, end or padding token counts, and nothing is truncated. A null or empty text has 0.
-    Repeated rows stay repeated, and no other column plays a part. ``frequent`` is the first
-    tier, which by default is drawn from ``docs``.
+    Repeated rows stay repeated, no rows give no rows, and no other column plays a part; one
+    called ``n_tokens`` is replaced. ``frequent`` is the first tier. By default it is built from
+    ``docs``, which takes one more pass over them.
     """
     table = frequent_lengths(docs, tokenizer) if frequent is None else frequent
     first_tier = docs.sparkSession.sparkContext.broadcast(tuple(table))

@@ -82,6 +82,11 @@ class Pieces(NamedTuple):
     ends: np.ndarray
     hashes: np.ndarray
 
+    @classmethod
+    def between(cls, data: np.ndarray, cuts: np.ndarray) -> "Pieces":
+        """The spans from each of the ``cuts`` to the next."""
+        return cls(data, cuts[:-1], cuts[1:], hash_spans(data, cuts[:-1], cuts[1:]) | 1)
+
     def take(self, chosen: np.ndarray) -> "Pieces":
         """Only the pieces at the given positions."""
         return type(self)(self.data, self.starts[chosen], self.ends[chosen], self.hashes[chosen])
@@ -159,8 +164,7 @@ class Encoder:
                     is_start[bounds[text] : bounds[text + 1]] = False
         is_start[bounds] = True
         cuts = np.flatnonzero(is_start)
-        hashes = hash_spans(data, cuts[:-1], cuts[1:]) | 1
-        return Pieces(data, cuts[:-1], cuts[1:], hashes), np.searchsorted(cuts, bounds)
+        return Pieces.between(data, cuts), np.searchsorted(cuts, bounds)
 
     def _ask_library(self, pieces: Pieces) -> tuple[list[int], np.ndarray]:
         data = pieces.data.tobytes()

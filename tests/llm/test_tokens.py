@@ -73,6 +73,14 @@ def test_the_first_tier_answers_most_and_counting_shuffles_nothing(
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_the_first_tier_holds_what_is_frequent_in_any_part_of_the_corpus(spark, tokenizer):
+    rng = random.Random(2)
+    texts = [f"{prose(rng, 3)} everywhere" for _ in range(5000)] + [" once" * 4000]
+    docs = documents(spark, enumerate(texts)).repartition(12)
+    pieces, _ = tokenizer.encoder().cut(pa.array([" everywhere once"]))
+    assert frequent_lengths(docs, tokenizer, n_entries=8).get(pieces.hashes).tolist() == [1, 1]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_kinds_of_tokenizer_count_as_their_libraries_do(spark, name):
     path, texts = str(Path(default_tokenizer()).with_name(name)), tricky_texts(300)
