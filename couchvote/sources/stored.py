@@ -1,6 +1,7 @@
 """Parquet tables that jobs replace, append to or upsert into, each change all or nothing."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from couchvote.operators.skew import lookup
 from couchvote.runtime import is_small
 from couchvote.sources.folders import Revision, RevisionFolder
 
-# The label of a revision that holds the whole table and supersedes all earlier ones.
+# How the label of a revision starts that holds the whole table and supersedes all earlier ones.
 _SNAPSHOT = "snapshot"
 # The label of one that supersedes all the upserts since the table's first live revision.
 _MERGED = "merged"
@@ -29,6 +30,13 @@ def checksum(rows: DataFrame) -> Column:
     return F.concat_ws("_", F.count("*"), F.hex(total))
 
 
+def file_version(*tables: DataFrame) -> str:
+    """A text for labels that changes with the files that ``tables`` scan. It reads no column."""
+    described = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = reduce(DataFrame.union, (table.select(*described) for table in tables)).distinct()
+    return files.agg(checksum(files)).first()[0]
+
+
 class StoredTable:
     """A table made of its newest snapshot and the revisions appended since."""
 
@@ -44,9 +52,14 @@ class StoredTable:
         """Whether the change named ``label`` has been applied."""
         return self.folder.has(label)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(_SNAPSHOT, rows)
+    def replace(self, rows: DataFrame, origin: str | None = None) -> None:
+        """Make ``rows`` the whole table. ``origin`` is a label for what they were made from."""
+        self._commit(f"{_SNAPSHOT}-{origin}" if origin else _SNAPSHOT, rows)
+
+    def is_from(self, origin: str) -> bool:
+        """Whether the table's last change replaced it with rows of this ``origin``."""
+        latest = self.folder.latest()
+        return latest is not None and latest.label == f"{_SNAPSHOT}-{origin}"
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Append ``rows``. A change that is named by a ``label`` is applied only once."""
@@ -74,7 +87,7 @@ class StoredTable:
 
     def _live_paths(self) -> list[str]:
         revisions = self.folder.revisions()
-        since = max((r.number for r in revisions if r.label == _SNAPSHOT), default=0)
+        since = max((r.number for r in revisions if r.label.split("-")[0] == _SNAPSHOT), default=0)
         merged = max((r.number for r in revisions if r.label == _MERGED), default=0)
         return [r.path for r in revisions if r.number == since or r.number >= max(since, merged)]
 
