@@ -23,6 +23,9 @@ _MAX_BLOCK_BYTES = 128 * 2**20
 # Beside its factors, a movie takes its id, its bias and a few estimates in the making.
 _OTHER_BYTES_PER_MOVIE = 144
 
+# The label of a saved model that does not tell what it was made from.
+UNKNOWN_ORIGIN = "model"
+
 _HEADER = "subject string, global_mean double, n_factors int, low double, high double"
 _PARTS = ("header", "subjects", "movies")
 
@@ -149,8 +152,11 @@ class FactorModel:
         added = newcomers.select(self.subjects.columns)
         return replace(self, subjects=self.subjects.unionByName(added))
 
-    def save(self, path: str) -> None:
-        """Write the model to a folder of its own. It supersedes an earlier one once complete."""
+    def save(self, path: str, origin: str = UNKNOWN_ORIGIN) -> None:
+        """Write the model to a folder of its own. It supersedes an earlier one once complete.
+
+        ``origin`` labels the revision with what the model was made from.
+        """
         spark = self.subjects.sparkSession
         fields = (self.subject, self.global_mean, self.n_factors, *self.scale)
 
@@ -161,7 +167,7 @@ class FactorModel:
             header = literal_table(spark, [fields], _HEADER).withColumn("n_vectors", n_vectors)
             header.write.parquet(f"{revision.path}/header")
 
-        RevisionFolder(spark, path).commit("model", write)
+        RevisionFolder(spark, path).commit(origin, write)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FactorModel":
