@@ -18,7 +18,7 @@ from couchvote.llm.near_duplicates import Similarity, drop_near_duplicates
 from couchvote.llm.packing import cut_into_pieces, pack
 from couchvote.llm.tokens import SharedTokenizer
 from couchvote.runtime import build_session, output_folder, scratch_scope, spread
-from couchvote.sources.stored import StoredTable
+from couchvote.sources.stored import StoredTable, file_version
 
 MIN_LANGUAGE_SCORE = 0.3
 # Passages that few texts share stay, or the next stage would no longer recognise near copies.
@@ -86,14 +86,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` of a data folder, and return the last one's result.
 
     Each result is stored as the Parquet table ``<output>/<stage>`` and read back from there. A
-    stage whose table is complete is skipped, so a stopped run is resumed by starting it again.
+    stage that was completed from the same input files is skipped. So a stopped run is resumed by
+    starting it again, while new documents or benchmark items have all stages run anew.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
+    origin = file_version(docs, read_table(spark, sf_dir, "benchmark"))
     for name, stage in STAGES:
         table = StoredTable(spark, f"{folder}/{name}")
-        if not table.exists():
+        if not table.is_from(origin):
             with scratch_scope(spark):
-                table.replace(stage(spark, docs, sf_dir))
+                table.replace(stage(spark, docs, sf_dir), origin)
         docs = table.read()
     return docs
 
