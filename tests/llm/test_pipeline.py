@@ -51,6 +51,27 @@ def test_a_resumed_run_applies_every_stage_once_and_packs_the_clean_texts(
     assert attempts == [1, 1, 1, 2, 1]
 
 
+def test_a_rerun_takes_up_new_documents_and_benchmark_items(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
+    texts = [prose(random.Random(n), 20) for n in range(3)]
+
+    def deliver(name: str, *row) -> None:
+        rows = literal_table(spark, [row], SCHEMAS[name])
+        rows.write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+
+    def kept() -> list[int]:
+        result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/prepared")
+        return sorted(row.doc_id for row in result.collect())
+
+    deliver("benchmark", 0, texts[0])
+    deliver("documents", 1, texts[1], None, None, None)
+    assert kept() == [1]
+    deliver("documents", 2, texts[2], None, None, None)
+    assert kept() == [1, 2]
+    deliver("benchmark", 1, texts[1])
+    assert kept() == [2]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus, name, stage):
     footed = [(n, f"{prose(random.Random(n), 6)}\n{FOOTER}") for n in range(1, 6)]
