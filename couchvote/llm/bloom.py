@@ -9,7 +9,7 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couchvote.llm.arrays import to_lists
@@ -51,20 +51,21 @@ def build_filter(
     return words.ravel()
 
 
-def might_hold(spark: SparkSession, words: np.ndarray, hashed: Column) -> Column:
-    """Whether the filter may hold ``hashed``, as an expression that Spark compiles."""
+def probe(rows: DataFrame, words: np.ndarray, hashed: Column, name: str) -> DataFrame:
+    """Add the column ``name``: whether the filter may hold ``hashed``. Spark compiles the test."""
     stored = pa.table({"words": to_lists(words, np.array([0, len(words)]))})
-    shared = spark.createDataFrame(stored).scalar()
+    shared = rows.sparkSession.createDataFrame(stored).scalar()
     first = _block(hashed, len(words) // _WORDS_PER_BLOCK) * _WORDS_PER_BLOCK
-    probes = (
-        F.get(shared, first + word).bitwiseAND(_bit(hashed, word)) != 0
-        for word in range(_WORDS_PER_BLOCK)
+    # Tasks get a copy of the filter for every mention of it. A generator keeps that to one.
+    block = F.explode(F.array(F.slice(shared, first + 1, _WORDS_PER_BLOCK)))
+    is_set = (
+        F.get(name, word).bitwiseAND(_bit(hashed, word)) != 0 for word in range(_WORDS_PER_BLOCK)
     )
-    return reduce(and_, probes)
+    return rows.withColumn(name, block).withColumn(name, reduce(and_, is_set))
 
 
 def possible_hits(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The positions of the ``hashes`` that the filter may hold; ``might_hold`` for task code."""
+    """The positions of the ``hashes`` that the filter may hold; ``probe`` for task code."""
     hashes = hashes.view(np.int64)
     firsts = ((hashes >> _BLOCK_SHIFT) & (len(words) // _WORDS_PER_BLOCK - 1)) * _WORDS_PER_BLOCK
     left = np.flatnonzero((words[firsts] >> (hashes & 63)) & 1 == 1)
@@ -96,10 +97,10 @@ def screened_join(
     if words is None:
         joined = lookup(keyed, table, ["_hash", "_key"], how)
     else:
-        is_possible = might_hold(rows.sparkSession, words, F.col("_hash"))
-        joined = lookup(keyed.where(is_possible), table, ["_hash", "_key"], how)
+        probed = probe(keyed, words, F.col("_hash"), "_passes")
+        joined = lookup(probed.where("_passes"), table, ["_hash", "_key"], how)
         if how != "inner":
-            joined = joined.unionByName(keyed.where(~is_possible), allowMissingColumns=True)
+            joined = joined.unionByName(probed.where("NOT _passes"), allowMissingColumns=True)
     replaced = {name.lower() for name in added}
     clashing = [f"`{name}`" for name in rows.columns if name.lower() in replaced]
     carried = F.col("_row").dropFields(*clashing) if clashing else F.col("_row")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from couchvote.llm.bloom import build_filter, might_hold, possible_hits, screened_join
+from couchvote.llm.bloom import build_filter, possible_hits, probe, screened_join
 from couchvote.llm.components import connected_components
 from couchvote.llm.texts import annotate, plain_words, spaced_words
 from couchvote.runtime import literal_table
@@ -39,13 +39,20 @@ def test_bytes_that_are_not_utf8_reach_tasks_as_replacement_characters(spark):
 def test_a_filter_holds_its_keys_and_few_others_in_both_forms(spark):
     hashed = F.xxhash64("id")
     words = build_filter(spark.range(5000), hashed)
-    probed = spark.range(50_000).select(hashed, might_hold(spark, words, hashed)).toArrow()
+    probed = probe(spark.range(50_000), words, hashed, "passes").select(hashed, "passes").toArrow()
     hashes, passed = (column.to_numpy() for column in probed.columns)
     assert passed[:5000].all() and passed[5000:].mean() < 0.005
     assert possible_hits(words, hashes).tolist() == np.flatnonzero(passed).tolist()
     assert build_filter(spark.range(5000), hashed, max_bytes=200).nbytes == 128
 
 
+def test_a_task_is_sent_the_filter_once(spark, capsys):
+    ids, hashed = spark.range(100), F.xxhash64("id")
+    probe(ids, build_filter(ids, hashed), hashed, "passes").where("passes").explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert optimized.count("scalar-subquery") == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_screened_join_equals_a_plain_one(spark, any_layout, how):
     rows = literal_table(spark, zip([*range(200), None, 3, 3]), "id bigint")
