@@ -21,8 +21,7 @@ from couchvote.runtime import build_session, output_folder, scratch_scope, sprea
 from couchvote.sources.stored import StoredTable, file_version
 
 MIN_LANGUAGE_SCORE = 0.3
-# Passages that few texts share stay, or the next stage would no longer recognise near copies.
-BOILERPLATE = TemplateTree(passage_tokens=None)
+BOILERPLATE = TemplateTree()
 NEAR_DUPLICATES = Similarity(threshold=0.8)
 
 
@@ -44,8 +43,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each recurring line out of all but its first document, and drop those left blank."""
-    cleaned = drop_recurring_lines(_set_aside(docs), BOILERPLATE, spare_first=True)
+    """Take each recurring line out of all but its first document, and drop those left blank.
+
+    Confirmed near copies keep the passages that few texts share, for the next stage to remove them.
+    """
+    cleaned = drop_recurring_lines(
+        _set_aside(docs), BOILERPLATE, spare_first=True, near_copies=NEAR_DUPLICATES
+    )
     is_untouched = F.size("dropped_lines") == 0
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

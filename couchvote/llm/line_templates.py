@@ -10,6 +10,7 @@ follow from counts, so the result is the same in any order and no leaf is held b
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from couchvote.llm.arrays import bounds_of, mix, owners, ranges, sums, to_lists
 from couchvote.llm.bloom import screened_join
+from couchvote.llm.near_duplicates import Similarity
+from couchvote.llm.shingles import shingle_sets
 from couchvote.llm.texts import Words, annotate, let, spaced_words, text_key
 from couchvote.operators.skew import lookup
 from couchvote.runtime import frees_scratch, materialize
@@ -141,9 +144,94 @@ def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
     )
 
 
+def _text_without(numbers: Column) -> Column:
+    def joined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+    return let(F.split("text", "\n"), joined)
+
+
+def _outsiders(holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """``text_key, circle`` where no chain of near copies leads to the circle's spared text.
+
+    Texts are compared without boilerplate, and without the passages of circles they have ``left``.
+    """
+    numerator, denominator = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
+
+    def is_in_circle(line: Column) -> Column:
+        return line.circle.isNotNull() & ~F.array_contains("left", line.circle)
+
+    def shingle(texts: pa.Array) -> list[pa.Array]:
+        shingles, bounds = shingle_sets(texts, similarity.shingle_words)
+        return [to_lists(shingles.view(np.int64), bounds)]
+
+    def is_near(one: Column, other: Column) -> Column:
+        n_shared = F.size(F.array_intersect(one.shingles, other.shingles)).cast("bigint")
+        n_either = F.size(one.shingles) - n_shared + F.size(other.shingles)
+        return denominator * n_shared >= numerator * n_either
+
+    def still_apart(apart: Column, _: Column) -> Column:
+        reached = F.filter("members", lambda one: ~F.array_contains(apart, one.text_key))
+        waiting = F.filter("members", lambda one: F.array_contains(apart, one.text_key))
+        return F.filter(waiting, lambda one: ~F.exists(reached, lambda r: is_near(one, r))).text_key
+
+    dropped = F.filter("lines", lambda line: ~line.is_spared & ~is_in_circle(line))["line"]
+    seats = F.transform(
+        F.filter("lines", is_in_circle),
+        lambda line: F.struct(line.circle.alias("circle"), line.is_spared.alias("is_spared")),
+    )
+    # A document without an id is never removed as a near copy.
+    text = F.when(F.col("doc_id").isNotNull(), _text_without(dropped))
+    # As the output of a generator, the text's lambdas are not moved into the call of Python.
+    text = F.explode(F.array(text)).alias("text")
+    texts = holders.select("text_key", text, F.array_distinct(seats).alias("seats"))
+    circles = (
+        annotate(texts.where(F.size("seats") > 0), shingle, "shingles array<bigint>")
+        .select("text_key", "shingles", F.inline("seats"))
+        .groupBy("circle")
+        .agg(F.collect_list(F.struct("text_key", "shingles", "is_spared")).alias("members"))
+    )
+    later = F.filter("members", lambda one: ~one.is_spared)["text_key"]
+    apart = F.aggregate(later, later, still_apart)
+    return circles.select(F.explode(apart).alias("text_key"), "circle")
+
+
+def _except_near_copies(lines: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The recurring ``lines`` without the quotes that a near copy of their first text holds.
+
+    The few texts that hold a quote are its *circle*. A text that loses one quote may cease to be a
+    near copy in another circle, so texts are compared until none changes any more.
+    """
+    circle = F.xxhash64(F.sort_array(F.collect_set("text_key"))).alias("circle")
+    circles = materialize(lines.where("is_quote").groupBy("template").agg(circle))
+    if circles.isEmpty():
+        return lines
+    lines = materialize(lookup(lines, circles, "template", "left"))
+    own = F.collect_list(F.struct("line", "circle", "is_spared")).alias("lines")
+    per_text = lines.groupBy("text_key", "doc_id").agg(own)
+    quoting = materialize(per_text.where(F.exists("lines", lambda line: line.circle.isNotNull())))
+    texts = docs.select(text_key().alias("text_key"), "text")
+    holders = screened_join(texts, F.col("text_key"), quoting, "inner").dropDuplicates(["text_key"])
+    holders = materialize(holders)
+    at_first = holders.withColumn("left", F.array().cast("array<bigint>"))
+    outsiders = found = materialize(_outsiders(at_first, similarity))
+    while not found.isEmpty():
+        left = outsiders.groupBy("text_key").agg(F.collect_list("circle").alias("left"))
+        now = holders.join(left, "text_key", "left")
+        now = now.withColumn("left", F.coalesce("left", F.array()))
+        found = materialize(_outsiders(now, similarity))
+        outsiders = outsiders.union(found)
+    quoted = lines.where("is_quote").join(outsiders, ["text_key", "circle"], "left_semi")
+    return lines.where("is_spared OR NOT is_quote").unionByName(quoted).drop("circle")
+
+
 @frees_scratch
 def find_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), spare_first: bool = False
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    spare_first: bool = False,
+    near_copies: Similarity | None = None,
 ) -> DataFrame:
     """``text_key, dropped_lines, templates`` for each distinct text with a recurring template."""
     texts = docs.select(text_key().alias("text_key"), "doc_id", "text")
@@ -158,22 +246,24 @@ def find_recurring_lines(
         .where("n_docs >= n_needed")
         .drop("n_needed")
     )
-    stays_once = F.lit(spare_first) | (F.col("n_docs") < tree.min_docs)
-    is_spared = stays_once & F.col("doc_id").eqNullSafe(F.col("first_doc"))
-    dropped = lookup(lines, recurring, "template").where(~is_spared)
+    is_quote = F.col("n_docs") < tree.min_docs
+    is_spared = (is_quote | F.lit(spare_first)) & F.col("doc_id").eqNullSafe(F.col("first_doc"))
+    lines = lookup(lines, recurring, "template")
+    lines = lines.withColumns({"is_quote": is_quote, "is_spared": is_spared})
+    if near_copies:
+        lines = _except_near_copies(materialize(lines), docs, near_copies)
+    dropped = lines.where("NOT is_spared")
     in_order = F.sort_array(F.collect_list(F.struct("line", "template")))
     return dropped.groupBy("text_key").agg(
         in_order["line"].alias("dropped_lines"), in_order["template"].alias("templates")
     )
 
 
-def _without_dropped(lines: Column) -> Column:
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
-    return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-
-
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), spare_first: bool = False
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    spare_first: bool = False,
+    near_copies: Similarity | None = None,
 ) -> DataFrame:
     """Every row with the lines of recurring templates taken out of its ``text``.
 
@@ -186,9 +276,14 @@ def drop_recurring_lines(
     so its first text is spared in any case. Blank lines stay. Null and empty texts stay as they
     are, a text may end up empty, and no rows give no rows. Namesakes of the added columns are
     replaced.
+
+    With ``near_copies``, such a passage also stays in those of its holders that are near copies of
+    the first, directly or through other holders, going by the exact similarity of the returned
+    texts. ``drop_near_duplicates`` then removes them whole, instead of keeping their remnants.
     """
-    marked = screened_join(docs, text_key(), find_recurring_lines(docs, tree, spare_first), "left")
-    cleaned = let(F.split("text", "\n"), _without_dropped)
+    recurring = find_recurring_lines(docs, tree, spare_first, near_copies)
+    marked = screened_join(docs, text_key(), recurring, "left")
+    cleaned = _text_without(F.col("dropped_lines"))
     return marked.withColumns(
         {
             "text": F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(cleaned),

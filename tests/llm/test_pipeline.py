@@ -10,7 +10,7 @@ import corpus_pipeline
 from couchvote.llm.jobs import SCHEMAS
 from couchvote.runtime import literal_table, materialize
 from tests.helpers import Stopped, assert_same_rows, stop_at_commit
-from tests.llm.corpus import ODD_ROWS, assert_carried, edited, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, assert_carried, documents, edited, prose, with_clashes
 
 FOOTER = "nami kuta rasu 2024"
 # The odd row whose one long word belongs to no language.
@@ -51,6 +51,31 @@ def test_a_resumed_run_applies_every_stage_once_and_packs_the_clean_texts(
     assert attempts == [1, 1, 1, 2, 1]
 
 
+def test_a_shared_passage_is_left_once_and_near_copies_go_whole(spark, any_layout):
+    rng = random.Random(1)
+    passage, long_quote, second, original = (prose(rng, n) for n in (60, 600, 60, 100))
+    own = [prose(rng, 20) for _ in range(7)]
+    texts = {
+        0: f"{own[0]}\n{passage}",
+        1: f"{passage}\n{own[1]}",
+        # The third is a near copy of the first only through the second.
+        2: original,
+        3: f"{original}\n{own[2]}",
+        4: f"{original}\n{own[2]}\n{own[3]}",
+        # The last two are near copies only until they lose the long quote.
+        5: f"{long_quote}\n{prose(rng, 600)}",
+        6: f"{long_quote}\n{second}\n{own[4]}",
+        7: f"{long_quote}\n{second}\n{own[5]}",
+        None: f"{original}\n{own[6]}",
+    }
+    expected = texts | {1: own[1], 6: f"{second}\n{own[4]}", 7: own[5], None: own[6]}
+    docs = documents(spark, texts.items())
+    cleaned = materialize(corpus_pipeline.remove_recurring_lines(spark, docs, ""))
+    assert dict(cleaned.collect()) == expected
+    del expected[3], expected[4]
+    assert dict(corpus_pipeline.remove_near_duplicates(spark, cleaned, "").collect()) == expected
+
+
 def test_a_rerun_takes_up_new_documents_and_benchmark_items(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
     texts = [prose(random.Random(n), 20) for n in range(3)]
