@@ -4,30 +4,41 @@ The tree follows log parsers such as Drain (He et al., 2017). Tokens that look l
 masked, and a line descends by its number of tokens and its leading tokens to a *leaf*. Within
 the leaf, the line's remaining *fields* are constant where many documents agree with it, and
 variable elsewhere. So ``Posted by Ann on 3 May`` and ``Posted by Bo on 12 May`` share a template.
+Every token is a field. Very long lines of a leaf are compared with each other, token by token.
 
-Log parsers grow their tree line by line. Here its nodes are grouping keys and all decisions
-follow from counts, so the result is the same in any order and no leaf is held by one task.
+Log parsers grow their tree line by line. Here its nodes are grouping keys and all decisions follow
+from counts and links, so the result is the same in any order and no task holds a large leaf.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couchvote.llm.arrays import bounds_of, mix, owners, ranges, sums, to_lists
-from couchvote.llm.bloom import screened_join
+from couchvote.functions.columns import every_bucket, hash_bucket
+from couchvote.llm.arrays import bounds_of, mix, ranges, sums, to_binary, to_lists
+from couchvote.llm.bloom import build_filter, possible_hits, screened_join
+from couchvote.llm.components import connected_components
 from couchvote.llm.near_duplicates import Similarity
 from couchvote.llm.shingles import shingle_sets
 from couchvote.llm.texts import Words, annotate, let, spaced_words, text_key
 from couchvote.operators.skew import lookup
-from couchvote.runtime import frees_scratch, materialize
+from couchvote.runtime import frees_scratch, materialize, task_count
 
 # Per field: its hash, the number of its line, and how many fields of that must be constant.
-# The hash is odd if the line is a passage.
-_FIELDS = "field array<bigint>, line array<int>, n_constant array<tinyint>"
+_FIELDS = "field array<bigint>, line array<int>, n_constant array<int>"
+# Per passage: the number of its line, hashes of its leaf and of its unmasked tokens, and its text.
+_PASSAGES = (
+    "passages array<struct<line: int, leaf: bigint, wording: bigint, n_tokens: bigint>>,"
+    " spellings array<string>"
+)
+# A task compares the passages of one or two blocks of about this size. It changes no result.
+_BLOCK_TOKENS = 2**17
 # A line with fewer plain tokens than this is data, such as a table row, and is not masked.
 _MIN_PLAIN_SHARE = 1 / 3
 
@@ -36,21 +47,37 @@ _MIN_PLAIN_SHARE = 1 / 3
 class TemplateTree:
     """How lines are generalised, and how many different texts make a template recurring.
 
-    ``similarity`` is the share of a line that must stay constant. Each token after the leading
-    ones is a field; in a line with more than ``max_fields`` of them, neighbours share one.
+    ``similarity`` is the share of a line's unmasked tokens that must stay constant.
     A line of over ``passage_tokens`` is a *passage*. No two authors write one alike by chance,
-    so it recurs as soon as a second text has it. With ``None``, all lines need ``min_docs``.
+    so it recurs as soon as a second text has one in the same leaf with that share of equal tokens.
+    Passages that are linked so, also through others, have one template. With ``None``, no line is
+    a passage and all need ``min_docs``.
     """
 
     min_docs: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
-    max_fields: int = 12
     passage_tokens: int | None = 50
 
     def __post_init__(self):
-        if self.leading_tokens < 1 or not 0 < self.max_fields < 100 or not 0 < self.similarity <= 1:
-            raise ValueError(f"leading_tokens, max_fields or similarity is out of range: {self}")
+        if self.leading_tokens < 1 or not 0 < self.similarity <= 1:
+            raise ValueError(f"leading_tokens or similarity is out of range: {self}")
+
+
+class _Lines(NamedTuple):
+    """The lines of some texts. ``tokens`` hashes each token with its place, and is 0 if masked.
+
+    ``n_equal`` unmasked tokens of a line must be constant. Its ``leaf`` is odd if it is a passage.
+    """
+
+    data: np.ndarray
+    byte_bounds: np.ndarray
+    of_texts: np.ndarray
+    tokens: np.ndarray
+    starts: np.ndarray
+    n_tokens: np.ndarray
+    n_equal: np.ndarray
+    leaf: np.ndarray
 
 
 def _is_value(words: Words) -> np.ndarray:
@@ -62,42 +89,77 @@ def _is_value(words: Words) -> np.ndarray:
     return is_value
 
 
-def _parse(texts: pa.Array, tree: TemplateTree) -> list[pa.Array]:
-    """Each text's ``_FIELDS``: per line, a hash of its leaf and of each unmasked field in it."""
+def _split(texts: pa.Array, tree: TemplateTree) -> _Lines:
     words = spaced_words(texts)
     line_starts = np.append(0, np.flatnonzero(words.data == ord("\n")) + 1)
     lines_of_texts = np.searchsorted(line_starts, words.byte_bounds)
     tokens_of_lines = np.searchsorted(words.starts, line_starts)
-    n_tokens = np.diff(tokens_of_lines)
+    starts, n_tokens = tokens_of_lines[:-1], np.diff(tokens_of_lines)
 
     is_value = _is_value(words)
     is_prose = sums(~is_value, tokens_of_lines) >= _MIN_PLAIN_SHARE * n_tokens
     is_plain = ~(is_value & np.repeat(is_prose, n_tokens))
     placed = mix(words.hashes, ranges(0, n_tokens)) * is_plain
+    n_equal = np.ceil(np.round(tree.similarity * sums(is_plain, tokens_of_lines), 9))
 
-    # A line's first part is its leading tokens; the others are its fields.
     n_leading = np.minimum(n_tokens, tree.leading_tokens)
-    n_fields = np.minimum(n_tokens - n_leading, tree.max_fields)
-    parts_of_lines = bounds_of(n_fields + (n_tokens > 0))
-    line = owners(parts_of_lines)
-    number = np.arange(len(line)) - parts_of_lines[line]
-    taken = number * (n_tokens - n_leading)[line] // np.maximum(n_fields, 1)[line]
-    tokens_of_parts = np.append(0, (tokens_of_lines[:-1] + n_leading)[line] + taken)
-    contents = sums(placed, tokens_of_parts, np.uint64)
-    n_plain = sums(is_plain, tokens_of_parts)
-    leaf = mix(contents[parts_of_lines[line]], n_tokens[line])
-
-    is_kept = (number == 0) | (n_plain > 0)
-    n_kept = sums(is_kept, parts_of_lines)
-    weight = sums(np.where(number == 0, n_plain, is_kept), parts_of_lines)
-    n_variable = weight - np.ceil(np.round(tree.similarity * weight, 9))
+    leading = sums(placed[ranges(starts, n_leading)], bounds_of(n_leading), np.uint64)
     is_passage = n_tokens > (np.inf if tree.passage_tokens is None else tree.passage_tokens)
-    columns = (
-        mix(leaf + contents).view(np.int64) & ~1 | is_passage[line],
-        ranges(0, np.diff(lines_of_texts)).astype(np.int32)[line],
-        np.maximum(n_kept - n_variable, 1).astype(np.int8)[line],
+    leaf = mix(leading, n_tokens).view(np.int64) & ~1 | is_passage
+    return _Lines(words.data, line_starts, lines_of_texts, placed, starts, n_tokens, n_equal, leaf)
+
+
+def _shared_leaves(texts: DataFrame, tree: TemplateTree) -> np.ndarray:
+    """A Bloom filter of the leaves that enough documents reach for a line in them to recur."""
+
+    def leaves(part: pa.Array) -> list[pa.Array]:
+        lines = _split(part, tree)
+        return [to_lists(lines.leaf, lines.of_texts)]
+
+    reached = annotate(texts, leaves, "leaves array<bigint>")
+    reached = reached.select(F.explode(F.array_distinct("leaves")).alias("leaf"))
+    is_passage = F.col("leaf").bitwiseAND(1) == 1
+    n_needed = F.when(is_passage, min(2, tree.min_docs)).otherwise(tree.min_docs)
+    shared = reached.groupBy("leaf").count().where(F.col("count") >= n_needed)
+    return build_filter(materialize(shared.select("leaf")), F.col("leaf"))
+
+
+def _parse(texts: pa.Array, tree: TemplateTree, shared_leaves: np.ndarray) -> list[pa.Array]:
+    """Each text's ``_FIELDS`` and ``_PASSAGES``, for its lines in shared leaves.
+
+    A line that is no passage gives a hash of its leaf and of each unmasked field in it.
+    """
+    lines = _split(texts, tree)
+    numbers = ranges(0, np.diff(lines.of_texts)).astype(np.int32)
+    shared = possible_hits(shared_leaves, lines.leaf)
+    shared = shared[lines.n_tokens[shared] > 0]
+    short, long = (shared[lines.leaf[shared] & 1 == bit] for bit in (0, 1))
+
+    sizes = lines.n_tokens[short]
+    line, place = np.repeat(short, sizes), ranges(0, sizes)
+    tokens, is_leading = lines.tokens[lines.starts[line] + place], place < tree.leading_tokens
+    # The leaf is one field, which stands for all leading tokens.
+    n_constant = lines.n_equal[short] - sums(is_leading & (tokens != 0), bounds_of(sizes)) + 1
+    is_kept = np.where(is_leading, place == 0, tokens != 0)
+    fields = (
+        mix(lines.leaf[line].view(np.uint64) + tokens * ~is_leading).view(np.int64),
+        numbers[line],
+        np.repeat(np.maximum(n_constant, 1).astype(np.int32), sizes),
+    )
+    fields_of_texts = np.searchsorted(line[is_kept], lines.of_texts)
+
+    contents = sums(lines.tokens, bounds_of(lines.n_tokens), np.uint64)
+    wording = mix(contents, lines.n_tokens).view(np.int64)
+    described = [column[long] for column in (numbers, lines.leaf, wording, lines.n_tokens)]
+    spelled = to_binary(lines.data, lines.byte_bounds).take(long).cast(pa.string())
+    passages = (
+        pa.StructArray.from_arrays(described, ["line", "leaf", "wording", "n_tokens"]),
+        pc.ascii_rtrim(spelled, "\n"),
     )
-    return [to_lists(column[is_kept], bounds_of(n_kept)[lines_of_texts]) for column in columns]
+    return [
+        *(to_lists(column[is_kept], fields_of_texts) for column in fields),
+        *(to_lists(column, np.searchsorted(long, lines.of_texts)) for column in passages),
+    ]
 
 
 def _distinct_texts(parsed: DataFrame) -> DataFrame:
@@ -111,17 +173,10 @@ def _distinct_texts(parsed: DataFrame) -> DataFrame:
 
 
 def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
-    """``text_key, doc_id, line, template`` for the lines with enough frequent fields.
-
-    ``n_needed`` is the number of texts from which that template recurs.
-    """
-
-    def n_needed(field: Column) -> Column:
-        return F.when(field.bitwiseAND(1) == 1, min(2, min_docs)).otherwise(min_docs)
-
+    """``text_key, doc_id, line, template`` for the lines with enough frequent fields."""
     in_texts = parsed.select(F.explode(F.array_distinct("field")).alias("field"))
     counts = in_texts.groupBy("field").count()
-    frequent = materialize(counts.where(F.col("count") >= n_needed(F.col("field"))))
+    frequent = materialize(counts.where(F.col("count") >= min_docs))
     per_field = F.inline(F.arrays_zip("field", "line", "n_constant"))
     fields = parsed.select("text_key", "doc_id", per_field)
     by_count = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False)
@@ -140,10 +195,91 @@ def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
         "doc_id",
         "line",
         F.xxhash64(F.sort_array(constant["field"])).alias("template"),
-        n_needed(F.col("fields")[0]["field"]).alias("n_needed"),
     )
 
 
+def _first_alike(passages: _Lines) -> np.ndarray:
+    """For passages in the order of their leaves, the first one that each is connected to."""
+    fields = passages.tokens + np.repeat(passages.leaf.view(np.uint64), passages.n_tokens)
+    _, field, counts = np.unique(fields, return_inverse=True, return_counts=True)
+    n_shared = sums((counts[field] > 1) & (passages.tokens != 0), bounds_of(passages.n_tokens))
+    candidates, firsts = np.flatnonzero(n_shared >= passages.n_equal), np.arange(len(n_shared))
+    for rows in np.split(candidates, np.flatnonzero(np.diff(passages.leaf[candidates])) + 1):
+        if len(rows) < 2:
+            continue
+        places = np.arange(passages.n_tokens[rows[0]])
+        tokens = passages.tokens[passages.starts[rows, None] + places]
+        n_needed, left = passages.n_equal[rows], np.arange(len(rows))
+        while len(left):
+            group, left = [left[0]], left[1:]
+            for one in group:
+                n_equal = ((tokens[left] == tokens[one]) & (tokens[one] != 0)).sum(axis=1)
+                is_linked = n_equal >= np.maximum(n_needed[left], n_needed[one])
+                group.extend(left[is_linked])
+                if not len(left := left[~is_linked]):
+                    break
+            firsts[rows[group]] = rows[group[0]]
+    return firsts
+
+
+def _alike_wordings(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``wording, template``: the smallest wording that a passage is connected to, if not its own.
+
+    Small leaves share a *tile*, which one task settles. A large leaf is dealt into blocks, and
+    every two of them meet in a tile.
+    """
+    described = parsed.select(F.inline("passages")).drop("line")
+    n_tiles = (described.agg(F.sum("n_tokens")).first()[0] or 0) // _BLOCK_TOKENS
+    n_tiles = max(n_tiles, task_count(parsed.sparkSession))
+    n_blocks = F.ceil(F.sum("n_tokens") / _BLOCK_TOKENS).cast("int").alias("n_blocks")
+    large = materialize(described.distinct().groupBy("leaf").agg(n_blocks).where("n_blocks > 1"))
+    wordings = (
+        parsed.select(F.inline(F.arrays_zip("passages", "spellings")))
+        .select("passages.leaf", "passages.wording", F.col("spellings").alias("text"))
+        .dropDuplicates(["leaf", "wording"])
+    )
+    block = hash_bucket(F.col("n_blocks"), "wording")
+    pair = F.xxhash64("leaf", F.least(block, "other"), F.greatest(block, "other"))
+    is_whole = F.col("n_blocks") == 1
+    tile = F.when(is_whole, hash_bucket(n_tiles, "leaf")).otherwise(pair)
+    visits = (
+        lookup(wordings, large, "leaf", "left", like=described)
+        .fillna(1, ["n_blocks"])
+        .withColumn("other", every_bucket(F.col("n_blocks")))
+        .where(is_whole | (block != F.col("other")))
+        .select("leaf", "wording", "text", tile.alias("tile"))
+    )
+
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("leaf", "ascending"), ("wording", "ascending")])
+        own = rows["wording"].to_numpy()
+        first = own[_first_alike(_split(rows["text"].combine_chunks(), tree))]
+        return pa.table({"wording": own[own != first], "template": first[own != first]})
+
+    by_tile = visits.repartition(task_count(parsed.sparkSession), "tile").groupBy("tile")
+    links = by_tile.applyInArrow(link, "wording bigint, template bigint")
+    if large.isEmpty():
+        return materialize(links)
+    return connected_components(links).toDF("wording", "template")
+
+
+def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``text_key, doc_id, line, template`` for all lines that may recur, from ``n_needed`` on."""
+    texts = docs.select(text_key().alias("text_key"), "doc_id", "text")
+    leaves = docs.sparkSession.sparkContext.broadcast(_shared_leaves(docs.select("text"), tree))
+    columns = f"{_FIELDS}, {_PASSAGES}"
+    parsed = annotate(texts, lambda part: _parse(part, tree, leaves.value), columns)
+    parsed = materialize(parsed.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
+    distinct = _distinct_texts(parsed.drop("spellings"))
+    short = _templates(distinct, tree.min_docs).withColumn("n_needed", F.lit(tree.min_docs))
+    long = distinct.select("text_key", "doc_id", F.inline("passages"))
+    everywhere = parsed.select(F.inline("passages"))
+    long = lookup(long, _alike_wordings(parsed, tree), "wording", "left", like=everywhere)
+    long = long.withColumn("template", F.coalesce("template", "wording"))
+    long = long.withColumn("n_needed", F.lit(min(2, tree.min_docs)))
+    return short.union(long.select(short.columns))
+
+
 def _text_without(numbers: Column) -> Column:
     def joined(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -234,10 +370,7 @@ def find_recurring_lines(
     near_copies: Similarity | None = None,
 ) -> DataFrame:
     """``text_key, dropped_lines, templates`` for each distinct text with a recurring template."""
-    texts = docs.select(text_key().alias("text_key"), "doc_id", "text")
-    parsed = annotate(texts, lambda part: _parse(part, tree), _FIELDS)
-    parsed = materialize(parsed.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
-    lines = materialize(_templates(_distinct_texts(parsed), tree.min_docs))
+    lines = materialize(_templated_lines(docs, tree))
     recurring = materialize(
         lines.drop("line")
         .distinct()

@@ -1,9 +1,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 from math import ceil
 
-from couchvote.llm import jobs
+import pytest
+
+from couchvote.llm import jobs, line_templates
 from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines, list_templates
 from tests.helpers import assert_same_rows, read_table
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, spaced, with_clashes
@@ -16,13 +19,25 @@ def fields_of(line: str) -> tuple[list[tuple], int]:
     if 3 * sum(map(bool, masked)) >= len(tokens):
         tokens = masked
     leaf, rest = (len(tokens), *tokens[:2]), tokens[2:]
-    n = min(len(rest), 12)
-    parts = [rest[i * len(rest) // n : (i + 1) * len(rest) // n] for i in range(n)]
-    fields = [(leaf, i, *part) for i, part in enumerate(parts) if any(part)]
+    fields = [(leaf, i, token) for i, token in enumerate(rest) if token]
     weight = sum(map(bool, tokens[:2])) + len(fields)
     return [leaf, *fields], max(1, 1 + len(fields) - weight + ceil(7 * weight / 10))
 
 
+def passage_groups(passages: set[str]) -> dict[str, frozenset]:
+    """Each passage with all that it is connected to, from a comparison of every two in a leaf."""
+    groups, leaves = {line: frozenset([line]) for line in passages}, defaultdict(list)
+    for line in passages:
+        fields, n_constant = fields_of(line)
+        leaves[fields[0]].append((line, set(fields), n_constant))
+    for leaf in leaves.values():
+        for (one, ours, n_ours), (other, theirs, n_theirs) in combinations(leaf, 2):
+            if len(ours & theirs) >= max(n_ours, n_theirs):
+                merged = groups[one] | groups[other]
+                groups |= dict.fromkeys(merged, merged)
+    return groups
+
+
 def brute_force(texts: list[str], min_docs: int = 5) -> dict[str, str]:
     """What is left of each of the texts, which come in the order of their ids."""
 
@@ -31,12 +46,15 @@ def brute_force(texts: list[str], min_docs: int = 5) -> dict[str, str]:
 
     lines = {text: [line for line in text.split("\n") if spaced(line)] for text in texts}
     counts = Counter(f for own in lines.values() for f in {f for x in own for f in fields_of(x)[0]})
-    templates, holders = {}, defaultdict(list)
+    templates = passage_groups({x for own in lines.values() for x in own if len(spaced(x)) > 50})
+    holders = defaultdict(list)
     for text, own in lines.items():
         for line in own:
             fields, n_constant = fields_of(line)
             frequent = sorted((f for f in fields if counts[f] >= n_needed(line)), key=counts.get)
-            if len(frequent) >= n_constant:
+            if len(spaced(line)) > 50:
+                holders[templates[line]].append(text)
+            elif len(frequent) >= n_constant:
                 usual = counts[frequent[-n_constant]]
                 common = (f for f in frequent if counts[f] >= min(usual, min_docs))
                 templates[line] = frozenset(f for f in common if 2 * counts[f] > usual)
@@ -85,6 +103,30 @@ def test_a_passage_of_a_few_texts_stays_only_in_the_first(spark, any_layout):
     assert list_templates(docs, TemplateTree(passage_tokens=None)).collect() == []
 
 
+def replaced(rng: random.Random, line: str, places) -> str:
+    return " ".join(prose(rng, 1, "bb") if i in places else w for i, w in enumerate(line.split()))
+
+
+def test_three_tenths_of_a_long_line_may_vary_wherever_they_fall(spark):
+    rng, rows = random.Random(3), []
+    for n_words, n_varying, n_texts in [(40, 12, 5), (300, 90, 2), (40, 13, 5), (300, 91, 2)]:
+        line, places = prose(rng, n_words), range(2, 2 + 3 * n_varying, 3)
+        rows += [replaced(rng, line, places) for _ in range(n_texts)]
+    emptied = drop_recurring_lines(documents(spark, enumerate(rows))).where("text = ''")
+    assert sorted(row.doc_id for row in emptied.collect()) == [0, 1, 2, 3, 4, 6]
+
+
+@pytest.mark.parametrize("block_tokens", [400, 100_000])
+def test_a_passage_recurs_though_each_text_edits_other_words(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(line_templates, "_BLOCK_TOKENS", block_tokens, raising=False)
+    rng = random.Random(4)
+    passage = prose(rng, 100)
+    alike = [replaced(rng, passage, rng.sample(range(2, 100), 10)) for _ in range(12)]
+    unlike = [replaced(rng, passage, rng.sample(range(2, 100), 31)) for _ in range(12)]
+    result = drop_recurring_lines(documents(spark, enumerate(alike + unlike)))
+    assert_same_rows(result["doc_id", "text"], list(enumerate([""] * 12 + unlike)))
+
+
 def test_templates_can_be_listed_with_their_variable_fields(spark):
     rows = [(n, f"Seen by {name} on {n} May\n{name}\nsee also") for n, name in enumerate("abcde")]
     listed = list_templates(documents(spark, rows)).drop("template")
