@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from couchvote.llm import quality_classifier, quality_rules
 from couchvote.llm.decontamination import mark_leaks
 from couchvote.llm.language import identify_languages, learn_languages
-from couchvote.llm.line_templates import drop_recurring_lines, list_templates
+from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines, list_templates
 from couchvote.llm.near_duplicates import group_near_duplicates
 from couchvote.llm.packing import CAPACITY, cut_into_pieces, pack
 from couchvote.llm.texts import whole_text
@@ -22,6 +22,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
 }
+_BOILERPLATE = TemplateTree(count_copies=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,13 +77,13 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the lines whose template recurs across documents."""
-    cleaned = drop_recurring_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = drop_recurring_lines(_documents(spark, data_dir)["doc_id", "text"], _BOILERPLATE)
     return cleaned.withColumn("n_dropped", F.size("dropped_lines"))
 
 
 def list_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the recurring line templates, with ``<*>`` for their variable fields."""
-    return list_templates(_documents(spark, data_dir))
+    return list_templates(_documents(spark, data_dir), _BOILERPLATE)
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

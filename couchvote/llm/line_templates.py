@@ -51,13 +51,15 @@ class TemplateTree:
     A line of over ``passage_tokens`` is a *passage*. No two authors write one alike by chance,
     so it recurs as soon as a second text has one in the same leaf with that share of equal tokens.
     Passages that are linked so, also through others, have one template. With ``None``, no line is
-    a passage and all need ``min_docs``.
+    a passage and all need ``min_docs``. With ``count_copies``, a text counts once for each document
+    that has it.
     """
 
     min_docs: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
     passage_tokens: int | None = 50
+    count_copies: bool = False
 
     def __post_init__(self):
         if self.leading_tokens < 1 or not 0 < self.similarity <= 1:
@@ -163,26 +165,30 @@ def _parse(texts: pa.Array, tree: TemplateTree, shared_leaves: np.ndarray) -> li
 
 
 def _distinct_texts(parsed: DataFrame) -> DataFrame:
-    """The row with the smallest id of each text. Only texts that have copies are shuffled."""
+    """Each text's row with the smallest id, and its ``n_copies``. Only copies are shuffled."""
     first = F.min_by("row_id", F.struct(F.isnull("doc_id"), "doc_id", "row_id")).alias("first_row")
     per_text = parsed.groupBy("text_key").agg(first, F.count("*").alias("n"))
-    copied = materialize(per_text.where("n > 1").drop("n"))
+    copied = materialize(per_text.where("n > 1"))
     rows = screened_join(parsed["row_id", "text_key"], F.col("text_key"), copied, "inner")
-    spare = materialize(rows.where("row_id <> first_row").select("row_id"))
-    return screened_join(parsed, F.col("row_id"), spare, "left_anti")
+    counted = materialize(rows.selectExpr("row_id", "if(row_id = first_row, n, 0) AS n_copies"))
+    weighted = screened_join(parsed, F.col("row_id"), counted, "left")
+    return weighted.fillna(1, ["n_copies"]).where("n_copies > 0")
 
 
 def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
-    """``text_key, doc_id, line, template`` for the lines with enough frequent fields."""
-    in_texts = parsed.select(F.explode(F.array_distinct("field")).alias("field"))
-    counts = in_texts.groupBy("field").count()
-    frequent = materialize(counts.where(F.col("count") >= min_docs))
+    """``text_key, doc_id, weight, line, template`` for the lines with enough frequent fields.
+
+    Fields are ranked by their different texts, so copies of one do not make its values constant.
+    """
+    in_texts = parsed.select("weight", F.explode(F.array_distinct("field")).alias("field"))
+    counts = in_texts.groupBy("field").agg(F.count("*").alias("count"), F.sum("weight").alias("n"))
+    frequent = materialize(counts.where(F.col("n") >= min_docs).drop("n"))
     per_field = F.inline(F.arrays_zip("field", "line", "n_constant"))
-    fields = parsed.select("text_key", "doc_id", per_field)
+    fields = parsed.select("text_key", "doc_id", "weight", per_field)
     by_count = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False)
     lines = (
         screened_join(fields, F.col("field"), frequent, "inner")
-        .groupBy("text_key", "doc_id", "line", "n_constant")
+        .groupBy("text_key", "doc_id", "weight", "line", "n_constant")
         .agg(by_count.alias("fields"))
         .where(F.size("fields") >= F.col("n_constant"))
     )
@@ -193,6 +199,7 @@ def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
     return lines.select(
         "text_key",
         "doc_id",
+        "weight",
         "line",
         F.xxhash64(F.sort_array(constant["field"])).alias("template"),
     )
@@ -264,15 +271,16 @@ def _alike_wordings(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``text_key, doc_id, line, template`` for all lines that may recur, from ``n_needed`` on."""
+    """``text_key, doc_id, weight, line, template`` for lines that recur from ``n_needed`` on."""
     texts = docs.select(text_key().alias("text_key"), "doc_id", "text")
     leaves = docs.sparkSession.sparkContext.broadcast(_shared_leaves(docs.select("text"), tree))
     columns = f"{_FIELDS}, {_PASSAGES}"
     parsed = annotate(texts, lambda part: _parse(part, tree, leaves.value), columns)
     parsed = materialize(parsed.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
     distinct = _distinct_texts(parsed.drop("spellings"))
+    distinct = distinct.withColumn("weight", F.col("n_copies") if tree.count_copies else F.lit(1))
     short = _templates(distinct, tree.min_docs).withColumn("n_needed", F.lit(tree.min_docs))
-    long = distinct.select("text_key", "doc_id", F.inline("passages"))
+    long = distinct.select("text_key", "doc_id", "weight", F.inline("passages"))
     everywhere = parsed.select(F.inline("passages"))
     long = lookup(long, _alike_wordings(parsed, tree), "wording", "left", like=everywhere)
     long = long.withColumn("template", F.coalesce("template", "wording"))
@@ -369,27 +377,41 @@ def find_recurring_lines(
     spare_first: bool = False,
     near_copies: Similarity | None = None,
 ) -> DataFrame:
-    """``text_key, dropped_lines, templates`` for each distinct text with a recurring template."""
+    """``text_key, lines`` for each distinct text with a recurring template.
+
+    Each of the ``lines`` has its number ``line``, its ``template``, the text's smallest ``doc_id``,
+    and whether it ``is_spared`` in that document.
+    """
     lines = materialize(_templated_lines(docs, tree))
+    sizes = F.count("*").alias("n_texts"), F.sum("weight").alias("n_docs")
     recurring = materialize(
         lines.drop("line")
         .distinct()
         .groupBy("template", "n_needed")
-        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
+        .agg(*sizes, F.min("doc_id").alias("first_doc"))
         .where("n_docs >= n_needed")
-        .drop("n_needed")
+        .drop("n_docs", "n_needed")
     )
-    is_quote = F.col("n_docs") < tree.min_docs
+    is_quote = F.col("n_texts") < tree.min_docs
     is_spared = (is_quote | F.lit(spare_first)) & F.col("doc_id").eqNullSafe(F.col("first_doc"))
     lines = lookup(lines, recurring, "template")
     lines = lines.withColumns({"is_quote": is_quote, "is_spared": is_spared})
     if near_copies:
         lines = _except_near_copies(materialize(lines), docs, near_copies)
-    dropped = lines.where("NOT is_spared")
-    in_order = F.sort_array(F.collect_list(F.struct("line", "template")))
-    return dropped.groupBy("text_key").agg(
-        in_order["line"].alias("dropped_lines"), in_order["template"].alias("templates")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("line", "template", "doc_id", "is_spared")))
+    return lines.groupBy("text_key").agg(in_order.alias("lines"))
+
+
+def _marked(docs: DataFrame, recurring: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add the ``dropped_lines`` and their ``templates`` to every row."""
+
+    def is_dropped(line: Column) -> Column:
+        is_first = line.doc_id.eqNullSafe(F.col("doc_id")) if tree.count_copies else F.lit(True)
+        return ~(line.is_spared & is_first)
+
+    joined = screened_join(docs, text_key(), recurring.toDF("text_key", "dropped_lines"), "left")
+    dropped = F.filter(F.coalesce("dropped_lines", F.array()), is_dropped)
+    return joined.withColumns({"dropped_lines": dropped["line"], "templates": dropped["template"]})
 
 
 def drop_recurring_lines(
@@ -410,19 +432,17 @@ def drop_recurring_lines(
     are, a text may end up empty, and no rows give no rows. Namesakes of the added columns are
     replaced.
 
-    With ``near_copies``, such a passage also stays in those of its holders that are near copies of
+    With ``tree.count_copies`` every document counts, and the first is spared by its id, without its
+    copies. A template that recurs only thanks to copies always stays in that first document.
+
+    With ``near_copies``, a quoted passage stays in those of its holders that are near copies of
     the first, directly or through other holders, going by the exact similarity of the returned
     texts. ``drop_near_duplicates`` then removes them whole, instead of keeping their remnants.
     """
     recurring = find_recurring_lines(docs, tree, spare_first, near_copies)
-    marked = screened_join(docs, text_key(), recurring, "left")
     cleaned = _text_without(F.col("dropped_lines"))
-    return marked.withColumns(
-        {
-            "text": F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(cleaned),
-            **{name: F.coalesce(name, F.array()) for name in ("dropped_lines", "templates")},
-        }
-    )
+    text = F.when(F.size("dropped_lines") == 0, F.col("text")).otherwise(cleaned)
+    return _marked(docs, recurring, tree).withColumn("text", text)
 
 
 def list_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -431,7 +451,7 @@ def list_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     The pattern has ``<*>`` wherever the lines of the template differ.
     """
     recurring = find_recurring_lines(docs, tree)
-    marked = screened_join(docs.select("text"), text_key(), recurring, "inner")
+    marked = _marked(docs["doc_id", "text"], recurring, tree).where(F.size("dropped_lines") > 0)
     dropped = let(F.split("text", "\n"), lambda own: F.transform("dropped_lines", lambda n: own[n]))
     tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
     spelling = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise("<*>")

@@ -38,42 +38,55 @@ def passage_groups(passages: set[str]) -> dict[str, frozenset]:
     return groups
 
 
-def brute_force(texts: list[str], min_docs: int = 5) -> dict[str, str]:
+def brute_force(texts: list[str], min_docs: int = 5) -> list[str]:
     """What is left of each of the texts, which come in the order of their ids."""
 
     def n_needed(line: str) -> int:
         return 2 if len(spaced(line)) > 50 else min_docs
 
     lines = {text: [line for line in text.split("\n") if spaced(line)] for text in texts}
-    counts = Counter(f for own in lines.values() for f in {f for x in own for f in fields_of(x)[0]})
+    in_text = {text: {f for x in own for f in fields_of(x)[0]} for text, own in lines.items()}
+    counts = Counter(f for fields in in_text.values() for f in fields)
+    n_docs = Counter(f for text in texts for f in in_text[text])
     templates = passage_groups({x for own in lines.values() for x in own if len(spaced(x)) > 50})
     holders = defaultdict(list)
-    for text, own in lines.items():
-        for line in own:
+    for doc, text in enumerate(texts):
+        for line in lines[text]:
             fields, n_constant = fields_of(line)
-            frequent = sorted((f for f in fields if counts[f] >= n_needed(line)), key=counts.get)
+            frequent = sorted((f for f in fields if n_docs[f] >= n_needed(line)), key=counts.get)
             if len(spaced(line)) > 50:
-                holders[templates[line]].append(text)
+                holders[templates[line]].append(doc)
             elif len(frequent) >= n_constant:
                 usual = counts[frequent[-n_constant]]
                 common = (f for f in frequent if counts[f] >= min(usual, min_docs))
                 templates[line] = frozenset(f for f in common if 2 * counts[f] > usual)
-                holders[templates[line]].append(text)
+                holders[templates[line]].append(doc)
 
-    def stays(line: str, text: str) -> bool:
+    def stays(line: str, doc: int) -> bool:
         sharing = holders[templates.get(line)]
-        n_docs = len(set(sharing))
-        return n_docs < n_needed(line) or (n_docs < min_docs and text == sharing[0])
+        n_texts = len({texts[holder] for holder in sharing})
+        return len(set(sharing)) < n_needed(line) or (n_texts < min_docs and doc == sharing[0])
 
-    return {text: "\n".join(x for x in text.split("\n") if stays(x, text)) for text in texts}
+    return ["\n".join(x for x in text.split("\n") if stays(x, n)) for n, text in enumerate(texts)]
 
 
 def test_the_job_equals_a_brute_force(spark, medium_dir):
-    docs = [doc[:2] for doc in read_table(medium_dir, "documents")]
-    cleaned = brute_force([text for _, text in sorted(docs)])
-    assert 0.1 < sum(cleaned[text] != text for _, text in docs) / len(docs) < 0.6
+    ids, texts = zip(*sorted(doc[:2] for doc in read_table(medium_dir, "documents")))
+    cleaned = brute_force(texts)
+    assert 0.1 < sum(left != text for left, text in zip(cleaned, texts)) / len(texts) < 0.6
     result = jobs.remove_boilerplate(spark, medium_dir).select("doc_id", "text")
-    assert_same_rows(result, [(doc_id, cleaned[text]) for doc_id, text in docs])
+    assert_same_rows(result, list(zip(ids, cleaned)))
+
+
+def test_the_job_leaves_lines_that_recur_through_copies_in_the_first_document(spark, tmp_path):
+    rng = random.Random(5)
+    passage, rare, common = prose(rng, 60), prose(rng, 8), prose(rng, 9)
+    rows = [(n, f"{rare}\n{passage}") for n in (2, 1)] + [(n, common) for n in (None, 6, 5, 4, 3)]
+    rows += [(n, f"Seen last by {name}") for n, name in enumerate("aaaaabcde", 10)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    left = {1: f"{rare}\n{passage}", 2: rare, 3: common}
+    result = jobs.remove_boilerplate(spark, str(tmp_path)).select("doc_id", "text")
+    assert_same_rows(result, [(n, left.get(n, "")) for n, _ in rows])
 
 
 def test_variable_fields_are_generalised_and_prose_stays(spark, any_layout):
