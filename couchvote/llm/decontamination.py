@@ -83,8 +83,8 @@ def _windows(
     return pa.record_batch(columns).filter(starts + width <= words.bounds[text + 1])
 
 
-def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """``seed, item_id, item_words`` for every distinct window, under the first item that has it."""
+def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """``item_id`` and ``_WINDOW`` for every window of every item."""
 
     def all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, item_ids in (part for batch in batches for part in slices(*batch.columns)):
@@ -99,10 +99,7 @@ def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
     items = benchmark.select(whole_text(), F.col("item_id").cast("bigint"))
     windows = items.mapInArrow(all_windows, f"key bigint, {_WINDOW}")
-    distinct = windows.groupBy("words", "seeds").agg(F.min("key").alias("item_id"))
-    return distinct.select(F.explode("seeds"), "item_id", "words").toDF(
-        "seed", "item_id", "item_words"
-    )
+    return windows.withColumnRenamed("key", "item_id")
 
 
 def _suspect_windows(
@@ -137,10 +134,11 @@ def _as_spans(positions: Column) -> Column:
 
 
 @frees_scratch
-def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``text_key, item_ids, spans`` for each distinct text that overlaps a benchmark item."""
+def _find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """``text_key, spans`` and the hashes of the benchmark's ``windows`` for each text with some."""
     limit_batch_size(docs.sparkSession)
-    known = materialize(_benchmark_seeds(benchmark, overlap))
+    distinct = _benchmark_windows(benchmark, overlap).select("words", "seeds").distinct()
+    known = materialize(distinct.select(F.explode("seeds"), "words").toDF("seed", "item_words"))
     widths = [row[0] for row in known.select(F.size("item_words")).distinct().collect()]
     seed_filter = build_filter(known, F.col("seed"), _FILTER_BYTES_PER_SEED)
     suspects = materialize(_suspect_windows(docs, seed_filter, widths, overlap).distinct())
@@ -151,17 +149,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     window = F.struct("start", (F.col("start") + F.size("words") - 1).alias("last"))
     covered = F.flatten(F.transform(F.collect_set(window), lambda w: F.sequence(w.start, w.last)))
     return verified.groupBy(F.col("key").alias("text_key")).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set(F.xxhash64("item_words")).alias("windows"),
         let(F.sort_array(F.array_distinct(covered)), _as_spans).alias("spans"),
     )
 
 
+@frees_scratch
+def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """``text_key, item_ids, spans`` for each distinct text that overlaps a benchmark item."""
+    overlaps = _find_overlaps(docs, benchmark, overlap)
+    windows = _benchmark_windows(benchmark, overlap)
+    members = materialize(windows.select(F.xxhash64("words").alias("window"), "item_id").distinct())
+    held = overlaps.select("text_key", "spans", F.posexplode("windows").alias("number", "window"))
+    held = held.withColumn("spans", F.when(F.col("number") == 0, F.col("spans")))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    spans = F.first("spans", ignorenulls=True).alias("spans")
+    return lookup(held, members, "window").groupBy("text_key").agg(item_ids, spans)
+
+
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Add ``item_ids``, ``spans`` and ``contaminated`` to every row, going by its whole text.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared without case and punctuation.
     ``spans`` are the overlapping stretches, in word positions from 0, and ``item_ids`` their items:
-    of several with the same window the smallest, and none for an item without an id. Null and
+    all that have one of the matched windows, except for items without an id. Null and
     empty texts overlap nothing on either side, and without items nothing is contaminated.
     Repeated rows stay repeated, and document ids play no part.
     """
@@ -172,4 +183,4 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that ``mark_leaks`` finds clean, unchanged."""
-    return screened_join(docs, text_key(), find_leaks(docs, benchmark, overlap), "left_anti")
+    return screened_join(docs, text_key(), _find_overlaps(docs, benchmark, overlap), "left_anti")

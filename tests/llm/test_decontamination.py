@@ -79,7 +79,16 @@ def test_odd_rows_on_both_sides_and_clashing_columns(spark):
     assert_carried(rows)
     assert len(rows) == len(ODD_ROWS) + 3
     leaks = [(row.doc_id, row.item_ids) for row in rows if row.contaminated]
-    assert_same_rows(leaks, [(None, [3]), (1, []), (1, [])])
+    assert_same_rows(leaks, [(None, [3, 4]), (1, []), (1, [])])
+
+
+def test_repeated_and_contained_items_are_all_named(spark, any_layout):
+    long = words(random.Random(5), 40)
+    whole, inner, end = " ".join(long), " ".join(long[5:20]), " ".join(long[25:])
+    benchmark = literal_table(spark, [(1, whole), (2, inner), (3, whole)], ITEMS)
+    marked = mark_leaks(documents(spark, enumerate([whole, inner, end])), benchmark)
+    expected = [(0, [1, 2, 3], [(0, 40)]), (1, [1, 2, 3], [(0, 15)]), (2, [1, 3], [(0, 15)])]
+    assert_same_rows(marked["doc_id", "item_ids", "spans"], expected)
 
 
 def test_either_table_may_be_empty(spark):
