@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couchvote.llm import quality_classifier, quality_rules
+from couchvote.llm.clustering import KMeans, cluster_vectors
 from couchvote.llm.decontamination import mark_leaks
+from couchvote.llm.fingerprints import compare_fingerprints, fingerprint
+from couchvote.llm.hard_negatives import mine_hard_negatives
 from couchvote.llm.language import identify_languages, learn_languages
 from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines, list_templates
 from couchvote.llm.near_duplicates import group_near_duplicates
@@ -21,6 +24,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
 }
 _BOILERPLATE = TemplateTree(count_copies=True)
 
@@ -126,3 +130,42 @@ def export_token_files(
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, SharedTokenizer(spark, tokenizer), folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", _ids_checksum())
+
+
+def cluster_embeddings(
+    spark: SparkSession, data_dir: str, dimensions: int = 64, n_clusters: int = 16
+) -> DataFrame:
+    """Give every usable vector its cluster, with the inertias and a digest of the centroid."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    members, clusters = cluster_vectors(vectors, KMeans(dimensions, n_clusters))
+    (inertia,) = clusters.agg(F.sum("inertia")).first()
+    figures = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("bigint").alias("inertia"),
+        F.expr("sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    described = members.join(F.broadcast(figures), "cluster")
+    return described.select("vec_id", "cluster", "distance", *figures.columns[1:])
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint, by which later versions of it can be compared."""
+    return fingerprint(_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+def find_changed_documents(spark: SparkSession, data_dir: str, fingerprints: str) -> DataFrame:
+    """List the documents that differ from their saved ``fingerprints``, and by which paragraphs.
+
+    New and vanished documents are compared with an empty text.
+    """
+    earlier = spark.read.parquet(fingerprints).selectExpr("doc_id", "fingerprint AS earlier")
+    both = fingerprint_documents(spark, data_dir).join(earlier, "doc_id", "full")
+    changed = both.where("fingerprint IS DISTINCT FROM earlier")
+    return compare_fingerprints(changed, "earlier", "fingerprint").drop("earlier")
+
+
+def mine_training_triples(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Find positives and hard negatives for each vector whose id ``anchor_every`` divides."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(vectors, F.col("vec_id") % anchor_every == 0)

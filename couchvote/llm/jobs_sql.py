@@ -24,3 +24,60 @@ components AS (SELECT doc_id, min(other) AS smallest FROM reached GROUP BY doc_i
 SELECT doc_id, len(shingles) AS n_shingles, coalesce(smallest, doc_id) AS component_id,
     doc_id IS NOT DISTINCT FROM component_id AS kept
 FROM sets LEFT JOIN components USING (doc_id)"""
+
+_IS_FINITE = "len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)"
+
+
+def _assigned(n: int) -> str:
+    return f"""
+assigned_{n} AS (
+    SELECT vec_id, point, cluster, centroid, CAST(list_sum([
+        (point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)
+    ]) AS BIGINT) AS distance
+    FROM points, centroids_{n}
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1)"""
+
+
+def _moved(n: int) -> str:
+    return f"""{_assigned(n)},
+centroids_{n + 1} AS (
+    SELECT cluster, coalesce(mean, centroid) AS centroid FROM centroids_{n} LEFT JOIN (
+        SELECT cluster, list(component ORDER BY i) AS mean FROM (
+            SELECT cluster, i, CAST(floor(sum(point[i]) / count(*)) AS BIGINT) AS component
+            FROM assigned_{n}, range(1, 65) places(i) GROUP BY cluster, i)
+        GROUP BY cluster) USING (cluster)),"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id,
+        [CAST(floor(64 * CAST(x AS DOUBLE)) AS BIGINT) FOR x IN embedding] AS point
+    FROM embeddings WHERE len(embedding) = 64 AND {_IS_FINITE}),
+centroids_0 AS (
+    SELECT CAST(row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS INTEGER) AS cluster,
+        point AS centroid
+    FROM points QUALIFY cluster < 16),{_moved(0)}{_moved(1)}{_moved(2)}{_assigned(3)}
+SELECT vec_id, cluster, distance,
+    CAST(sum(distance) OVER (PARTITION BY cluster) AS BIGINT) AS cluster_inertia,
+    CAST(sum(distance) OVER () AS BIGINT) AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3"""
+
+TRAINING_TRIPLES = f"""
+WITH points AS (
+    SELECT vec_id, label, [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS point
+    FROM embeddings WHERE label IS NOT NULL AND {_IS_FINITE}),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        CAST(list_inner_product(a.point, b.point) AS BIGINT) AS score
+    FROM points a JOIN points b ON a.vec_id <> b.vec_id WHERE a.vec_id % 100 = 0),
+positives AS (
+    SELECT * FROM scores WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+    CAST(row_number() OVER (
+        PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id) AS INTEGER) AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5"""

@@ -28,9 +28,9 @@ def limit_batch_size(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
-def whole_text() -> Column:
-    """The ``text`` column with null as empty, and U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """A column of texts with null as empty, and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def text_key() -> Column:
