@@ -9,7 +9,7 @@ from couchvote.operators.profiles import with_groups
 from couchvote.operators.upserts import catalog_changes, merged_mapping
 from couchvote.plans.groups import mapping_path
 from couchvote.runtime import output_folder
-from couchvote.sources.by_header import REPORT, rating_lines
+from couchvote.sources.by_header import REPORT, catalog_records, rating_lines
 from couchvote.sources.csv_files import MAPPING, MOVIES, RATINGS, Layout, write_csv
 from couchvote.sources.deliveries import Intake
 from couchvote.sources.inputs import Inputs
@@ -46,6 +46,20 @@ def load_training_input(
     return lines.where("reason IS NULL").select("group_id", *RATINGS.names)
 
 
+def load_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None, movies: Sequence[str] = ()
+) -> DataFrame:
+    """Show the movies that catalogue files hold, file by file, and report all other records.
+
+    ``movies`` names files of any name and column order in place of the folder's ``movies.csv``.
+    Each needs ``movieId`` and ``title``. Titles and genres that are empty or absent are null.
+    """
+    records = catalog_records(spark, movies or [f"{data_dir}/movies.csv"])
+    quarantine = StoredTable(spark, f"{output_folder(spark, output)}/quarantine")
+    quarantine.replace(records.where("reason IS NOT NULL").select(REPORT))
+    return records.where("reason IS NULL").select("file_name", *MOVIES.names).replace("", None)
+
+
 def ingest_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load delivered ratings into a typed table; a rerun adds only lines that are new."""
     lines = _accepted_lines(Inputs(spark, data_dir), output_folder(spark, output), RATINGS)

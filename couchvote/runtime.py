@@ -9,10 +9,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import wraps
 from typing import ParamSpec, TypeVar
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.fs
+import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -95,21 +96,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """A new folder in the shared one.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else when the application ends.
+    """
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return f"{scope}/{uuid.uuid4().hex}"
+    file_system, location = locate(spark, path := output_folder(spark, None))
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame, split_by: str | None = None, **options: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table whose true size later joins can be planned by.
 
     With ``split_by``, the rows of each value of that column can be read and sized on their own.
-    The table is new scratch space in the shared folder. It is removed at the end of the enclosing
-    ``scratch_scope``, or else when the application ends.
+    The table lies in a ``scratch_path``, and ``options`` are those of its writer.
     """
-    spark = rows.sparkSession
-    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else output_folder(spark, None)
-    rows.write.parquet(path, partitionBy=split_by)
-    if not scope:
-        file_system, location = locate(spark, path)
-        file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(rows.sparkSession)
+    rows.write.options(**options).parquet(path, mode="append", partitionBy=split_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -170,6 +178,17 @@ def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def stored_files(table: DataFrame) -> list[str]:
+    """The files of a materialized table, for ``open_parquet``."""
+    return sorted(map(unquote, table.inputFiles()))
+
+
+def open_parquet(uri: str) -> pq.ParquetFile:
+    """Open a file in the shared folder from task code."""
+    store, path = arrow_location(uri)
+    return pq.ParquetFile(path, filesystem=store)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""

@@ -1,4 +1,4 @@
-"""Reading rating and mapping files of any name and column order, each by its own header.
+"""Reading CSV files of any name and column order, each by its own header.
 
 Lines that cannot be used are not dropped here: they come with a ``reason``.
 """
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from couchvote.functions.columns import rating_defect
 from couchvote.operators.skew import lookup
 from couchvote.runtime import literal_table, materialize
-from couchvote.sources.csv_files import ORDERED_MAPPING, RATINGS, Layout, current_files
+from couchvote.sources.csv_files import MOVIES, ORDERED_MAPPING, RATINGS, Layout, current_files
+from couchvote.sources.records import read_records
 
 # What the report of an unused line holds.
 REPORT = ["file_name", "line_text", "reason"]
@@ -32,12 +33,8 @@ def _places(header: str, file_name: str, layout: Layout) -> tuple[str, int, list
     return header, len(names), places
 
 
-def _with_places(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``header, n_columns, places`` of each line's file."""
-    # A file's first split is read by one task, from its first line on.
-    openings = lines.where("is_opening").withColumn("number", F.monotonically_increasing_id())
-    first_line = F.min_by("line_text", "number").alias("header")
-    files = openings.groupBy("file_name").agg(first_line)
+def _with_places(lines: DataFrame, files: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``header, n_columns, places`` to each line, from ``file_name, header`` of all files."""
     headers = files.groupBy("header").agg(F.min("file_name")).take(_MAX_HEADERS + 1)
     described = [_places(*header, layout) for header in headers]
     if len(described) > _MAX_HEADERS:
@@ -50,10 +47,27 @@ def _with_places(lines: DataFrame, layout: Layout) -> DataFrame:
     return lookup(lines, materialize(files), "file_name")
 
 
-def _fields(line: Column) -> Column:
+def _unquoted(field: Column) -> Column:
+    """A field's value. An empty field is null, and a quoted empty one is empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(r'(?s)\A".*"\z'), inner).when(field != "", field)
+
+
+def _typed(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The layout's columns and ``REPORT``, for lines that know their file's places."""
+    line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD))
-    unquoted = F.transform(quoted, lambda field: F.regexp_replace(field, '^"(.*)"$', "$1"))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    has_quotes = line.contains('"')
+    fields = F.when(has_quotes, F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
+    # As the output of a generator, the fields are not split again inside later filters.
+    split = lines.withColumn("fields", F.explode(F.array(fields)))
+    is_whole, values = F.size("fields") == F.col("n_columns"), []
+    for i, field in enumerate(layout.fields):
+        text = F.get("fields", F.col("places")[i])
+        is_given = is_whole & ((text != "") | has_quotes)
+        values.append(F.when(is_given, text.try_cast(field.type)).alias(field.name))
+    reason = F.when(~is_whole, "wrong_field_count").alias("reason")
+    return split.select(*values, "file_name", "line_text", reason)
 
 
 def read_by_header(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
@@ -68,16 +82,23 @@ def read_by_header(spark: SparkSession, paths: Sequence[str], layout: Layout) ->
         (F.col("_metadata.file_block_start") == 0).alias("is_opening"),
         F.col("value").alias("line_text"),
     )
-    body = _with_places(lines, layout).where("line_text <> header")
-    # As the output of a generator, the fields are not split again inside later filters.
-    split = body.withColumn("fields", F.explode(F.array(_fields(F.col("line_text")))))
-    is_whole = F.size("fields") == F.col("n_columns")
-    values = (
-        F.when(is_whole, F.get("fields", F.col("places")[i]).try_cast(field.type)).alias(field.name)
-        for i, field in enumerate(layout.fields)
-    )
-    reason = F.when(~is_whole, "wrong_field_count").alias("reason")
-    return split.select(*values, "file_name", "line_text", reason)
+    # A file's first split is read by one task, from its first line on.
+    openings = lines.where("is_opening").withColumn("number", F.monotonically_increasing_id())
+    files = openings.groupBy("file_name").agg(F.min_by("line_text", "number").alias("header"))
+    return _typed(_with_places(lines, files, layout).where("line_text <> header"), layout)
+
+
+def catalog_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """All records of catalogue files but headers and blank ones; ``reason`` is null for a movie.
+
+    Paths and headers are taken as by ``read_by_header``. Titles and genres come character for
+    character, also with quoted line breaks, and a large file is still read by many tasks.
+    """
+    records = read_records(spark, [current_files(spark, path) for path in paths])
+    files = records.where("record_no = 0").selectExpr("file_name", "line_text AS header")
+    body = _with_places(records.where("record_no > 0 AND line_text <> ''"), files, MOVIES)
+    reason = F.coalesce("reason", F.when(F.isnull("movie_id"), "bad_movie_id"))
+    return _typed(body, MOVIES).withColumn("reason", reason)
 
 
 def rating_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -4,7 +4,6 @@ Files are UTF-8 with one header line. A field is double-quoted where needed, wit
 doubled; backslashes and outer spaces are ordinary characters.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,18 +72,6 @@ def current_files(spark: SparkSession, path: str) -> str:
     return latest.path if latest else path
 
 
-def read_catalog(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read catalogue files, folders of them, or outputs of ``write_csv``.
-
-    An id that is no number becomes null. A title may hold line breaks, so unlike the files that
-    ``by_header`` reads, these cannot be split between tasks.
-    """
-    # With a null marker that no text uses, an empty field is null and a quoted "" is empty.
-    options = {"header": True, "encoding": "UTF-8", "multiLine": True, "nullValue": "\uffff"}
-    reader = spark.read.schema(MOVIES.schema).options(**options, **DIALECT)
-    return reader.csv([current_files(spark, path) for path in paths])
-
-
 def write_csv(rows: DataFrame, path: str, layout: Layout) -> str:
     """Replace the files at ``path`` with a new revision, and return the folder that holds them."""
     headed = rows.select([F.col(field.name).alias(field.header) for field in layout.fields])

@@ -42,6 +42,7 @@ class RevisionFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: set[Revision] = set()
 
     def revisions(self) -> list[Revision]:
         """The committed revisions, oldest first."""
@@ -77,8 +78,18 @@ class RevisionFolder:
         _, marker = locate(self.spark, f"{self.path}/{_MARKERS}/{name}")
         file_system.create(marker).close()
         _log.info("committed %s", revision.path)
+        self._written.add(revision)
         return revision
 
+    def withdraw(self, revision: Revision) -> None:
+        """Remove a revision that this very object committed, its marker first."""
+        if revision not in self._written:
+            raise ValueError(f"{revision.path} was not written by this run and is not removed")
+        name = revision.path.rsplit("/", 1)[1]
+        for path in (f"{self.path}/{_MARKERS}/{name}", revision.path):
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+
     def _revision(self, name: str) -> Revision:
         number, rest = name.split("-", 1)
         return Revision(int(number), rest.rsplit("-", 1)[0], f"{self.path}/{name}")

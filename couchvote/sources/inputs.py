@@ -38,8 +38,11 @@ SCHEMAS = {
 # A backlog is worked off in pieces of this size, so that a stop loses little.
 _MAX_MICRO_BATCH_BYTES = 256 * 2**30
 
-_LINE_READERS = {"ratings": by_header.rating_lines, "user_groups": by_header.mapping_lines}
-_CSV_TABLES = {"movies", *_LINE_READERS}
+_CSV_READERS = {
+    "ratings": by_header.rating_lines,
+    "movies": by_header.catalog_records,
+    "user_groups": by_header.mapping_lines,
+}
 
 # Whom each saved model estimates for, and the table that holds their vectors.
 _MODEL_SUBJECTS = {"member": ("user_id", "user_factors"), "group": ("group_id", "group_factors")}
@@ -50,6 +53,11 @@ def model_path(folder: str, name: str) -> str:
     return f"{folder}/{name}_model"
 
 
+def progress_path(folder: str, name: str) -> str:
+    """Where a folder keeps the finished trials and the snapshots of a model's training."""
+    return f"{folder}/{name}_progress"
+
+
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
@@ -62,7 +70,7 @@ class Inputs:
     def __init__(
         self, spark: SparkSession, folder: str, parse_once: bool = False, **paths: Sequence[str]
     ):
-        if unknown := set(paths) - _CSV_TABLES:
+        if unknown := paths.keys() - _CSV_READERS:
             raise ValueError(f"these tables cannot be read from CSV: {sorted(unknown)}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -72,7 +80,7 @@ class Inputs:
         self._parsed: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """All rows of a table, as stored. Of a CSV mapping, only the lines that count."""
+        """All rows of a table, as stored. Of a CSV mapping or catalogue, the lines that count."""
         if not (paths := self._csv_paths(name)):
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         if name not in self._parsed:
@@ -81,14 +89,14 @@ class Inputs:
         return self._parsed[name]
 
     def unused_lines(self, name: str) -> DataFrame:
-        """The lines of CSV ``ratings`` or ``user_groups`` that no job uses, with the reason."""
+        """The lines of a CSV table that no job uses, with the reason."""
         self.table(name)
         if name not in self._lines:
             return literal_table(self.spark, [], ", ".join(f"{c} string" for c in by_header.REPORT))
         return self._lines[name].where("reason IS NOT NULL").select(by_header.REPORT)
 
     def _csv_paths(self, name: str) -> Sequence[str]:
-        if name not in _CSV_TABLES or self._paths.get(name):
+        if name not in _CSV_READERS or self._paths.get(name):
             return self._paths.get(name, ())
         stem = f"{self.folder}/{name}"
         if exists(self.spark, f"{stem}.parquet"):
@@ -98,12 +106,10 @@ class Inputs:
         return [f"{stem}.csv"]
 
     def _parse(self, name: str, paths: Sequence[str]) -> DataFrame:
-        if name not in _LINE_READERS:
-            return csv_files.read_catalog(self.spark, paths)
-        lines = self._lines[name] = _LINE_READERS[name](self.spark, paths)
-        if name == "user_groups":
+        lines = self._lines[name] = _CSV_READERS[name](self.spark, paths)
+        if name != "ratings":
             if counts := dict(lines.groupBy("reason").count().dropna().collect()):
-                _log.warning("lines of the mapping %s are left out: %s", ", ".join(paths), counts)
+                _log.warning("lines of %s are left out: %s", ", ".join(paths), counts)
             lines = lines.where("reason IS NULL")
         return lines.drop(*by_header.REPORT)
 
