@@ -1,236 +1,245 @@
-"""Distributed stochastic gradient descent for the biased factor model.
+"""Stochastic gradient descent for the biased factor model: distributed, exact and resumable.
 
-Ratings are hashed by subject into blocks of bounded size, a hot subject into all of them. A block
-and the vectors of its ids stay in one partition throughout. After each epoch, blocks exchange
-only their summed steps for the ids that they share (``models.pooling``). Several fits, such as
-all candidates and folds of a cross-validation, advance together on one copy of the ratings.
-The model is the same, up to rounding, for any number of blocks; ``models.descent`` says why.
+An epoch takes the strata of ``models.strata`` one after the other, each as one Spark stage in which
+the blocks of movie vectors have moved on by a lane. Every rating moves its subject and its movie at
+the stated rate, so the model is that of a plain loop over ``Strata.steps``. A task holds one lane's
+subjects, one block of movies and one page of ratings, of a single fit. Several fits, such as the
+candidates and folds of a search, share the stored ratings and the stages.
 
-The loop runs on RDDs because they keep their partitioning through Python code. DataFrames would
-shuffle the ratings and all subjects' vectors again in every epoch.
+The steps of one id follow each other, so an epoch lasts at least as long as its most frequent id.
+
+Every few stages the vectors are stored as a snapshot (``models.snapshots``). That cuts the lineage,
+and a fit that is started again with the same ``progress`` folder goes on from there.
 """
 
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import replace
-from functools import partial
-from math import ceil, log2
+from functools import partial, reduce
+from math import nan
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couchvote.functions.columns import hash_bucket
-from couchvote.functions.matrices import to_lists, to_matrix, to_vector
-from couchvote.models import descent, tasks
-from couchvote.models.factor_model import FactorModel, as_vector
-from couchvote.models.pooling import pool_sums, side_by_side
+from couchvote.models import tasks
+from couchvote.models.factor_model import FactorModel
 from couchvote.models.settings import Settings
-from couchvote.models.tasks import VALIDATION, Fit
-from couchvote.operators.skew import lookup
-from couchvote.runtime import literal_table, materialize, prepare_checkpoints, scratch_scope
+from couchvote.models.snapshots import Snapshots
+from couchvote.models.strata import VALIDATION, Strata
+from couchvote.models.tasks import GRID, MOVIES, Fit
+from couchvote.runtime import literal_table, materialize, scratch_path, scratch_scope, task_count
+from couchvote.sources.stored import checksum
 
 _log = logging.getLogger(__name__)
 
-# Blocks grow with the square root of the ratings from this size, up to ``Settings.block_rows``.
-_MIN_BLOCK_ROWS = 10_000
-_MAX_VECTOR_BYTES_PER_BLOCK = 256 * 2**20
-_EPOCHS_PER_CHECKPOINT = 7
-
-# Fitted numbers are rounded to multiples of this. Their products and sums are then exact, so an
-# estimate is the same to the last bit whichever way it is computed, and ties stay ties.
-_GRID = 2.0**-20
+# Session setting: a snapshot is taken after as many whole epochs as fit these stages, or after one.
+SNAPSHOT_STAGES_SETTING = "spark.couchvote.stagesPerSnapshot"
+_SNAPSHOT_STAGES = 10
 
 
 class Error(NamedTuple):
     """A number of ratings and, if there are any, the mean squared error on them."""
 
-    n_rows: int
-    mse: float | None
+    n_rows: int = 0
+    mse: float | None = None
 
 
-class RatingBlocks:
-    """Ratings laid out once for fits with the settings in ``grid``, up to ``n_fits`` at a time.
+class Trainer:
+    """Fits models on ratings that are laid out once, by ``cell_rows`` and ``seed`` of ``layout``.
 
-    ``ratings`` has the ``subject`` column, ``movie_id``, ``rating`` and optionally ``fold``. It
-    is read four times, so store it first if it is costly. Rows of the fold ``VALIDATION`` are
-    only measured, and have no part in the layout or in any model.
+    ``Strata`` says what ``ratings`` must be. Snapshots go to the folder ``progress``, or without
+    one to scratch space.
     """
 
-    def __init__(self, ratings: DataFrame, subject: str, grid: Sequence[Settings], n_fits: int = 1):
+    def __init__(
+        self, ratings: DataFrame, subject: str, layout: Settings, progress: str | None = None
+    ):
         self.spark = ratings.sparkSession
-        self.subject = subject
-        rows = ratings.select(
-            F.col(subject).cast("bigint"),
-            F.col("movie_id").cast("bigint"),
-            F.col("rating").cast("double"),
-            F.col("fold") if "fold" in ratings.columns else F.lit(0).alias("fold"),
-        )
-        training = rows.where(F.col("fold") != VALIDATION)
-        # Decimals add up to the same total in any order.
-        total = F.sum(F.col("rating").cast("decimal(18, 14)"))
-        sizes = F.count("*").alias("n_rows"), F.approx_count_distinct(subject).alias("n_subjects")
-        self._folds = training.groupBy("fold").agg(total.alias("total"), *sizes).collect()
-        n_rows = sum(fold.n_rows for fold in self._folds)
-        n_subjects = sum(fold.n_subjects for fold in self._folds)
-        self.n_blocks = _block_count(n_rows, n_subjects * n_fits, grid)
-        # A hot subject would take much of a block, and is busy whichever fold is held out.
-        min_hot_rows = max(n_rows / self.n_blocks / 4, 4 * max(s.busy_from for s in grid))
-        hot = training.groupBy(subject).count().where(F.col("count") > min_hot_rows)
-        self._assigned = self._assign_blocks(rows, materialize(hot.select(subject)))
-        columns, seed = self._assigned.drop("block").columns, grid[0].seed
-
-        def arrange(rows: pa.Table) -> dict[str, np.ndarray]:
-            return descent.arrange(*(to_vector(rows[name]) for name in columns), seed)._asdict()
-
-        self._ratings = self._as_messages(self._assigned, tasks.RATINGS, arrange)
+        self.strata = Strata(ratings, subject, layout.cell_rows, layout.seed)
+        self.checksum = self.strata.checksum() if progress else None
+        self._folder = f"{progress}/snapshots" if progress else scratch_path(self.spark)
 
     def plan_fit(self, settings: Settings, held_out: int = VALIDATION) -> Fit:
         """Describe a fit on all ratings, or on all but one fold."""
-        training = [(fold.n_rows, fold.total) for fold in self._folds if fold.fold != held_out]
-        if not training:
-            raise ValueError("there are no ratings to fit a model on")
-        n_rows, total = map(sum, zip(*training, strict=True))
         # The mean is only ever added, so it can keep the finer steps of a product.
-        return Fit(settings, held_out, round(float(total / n_rows) / _GRID**2) * _GRID**2)
+        return Fit(settings, held_out, round(self.strata.mean(held_out) / GRID**2) * GRID**2)
 
     def fit(self, settings: Settings, start: FactorModel | None = None) -> FactorModel:
         """Fit one model on all ratings, from scratch or on from the model ``start``.
 
-        Ids of ``start`` that have no rating here keep their vectors.
+        That keeps its mean, and its ids without a rating here keep their vectors.
         """
         if start is None:
             return self._model(self.plan_fit(settings))
         fit = Fit(replace(settings, n_factors=start.n_factors), VALIDATION, start.global_mean)
-        new = self._model(fit, self._vectors_of(start))
+        new = self._model(fit, materialize(self._state_of(start)))
 
         def completed(fresh: DataFrame, old: DataFrame, key: str) -> DataFrame:
             return fresh.unionByName(old.select(fresh.columns).join(fresh, key, "left_anti"))
 
         return replace(
             start,
-            subjects=completed(new.subjects, start.subjects, self.subject),
+            subjects=completed(new.subjects, start.subjects, new.subject),
             movies=completed(new.movies, start.movies, "movie_id"),
         )
 
     def errors(
-        self, fits: Sequence[Fit], stops: Collection[int]
-    ) -> Iterator[tuple[int, list[list[Error]]]]:
-        """Each epoch in ``stops``, with every fit's error on its training and its other ratings."""
-        for epoch, state in self._train(fits, stops):
-            totals = state.mapPartitions(partial(tasks.measure, fits)).treeReduce(np.add).tolist()
-            yield epoch, [[Error(round(n), e / n if n else None) for n, e in own] for own in totals]
+        self, fits: Sequence[Fit], stops: Collection[int], all_folds: bool = False
+    ) -> Iterator[tuple[int, list[dict[int, Error]]]]:
+        """Each epoch in ``stops``, with every fit's error on its held-out fold or on ``all_folds``.
 
-    def _train(
-        self, fits: Sequence[Fit], stops: Collection[int], *starts: RDD
-    ) -> Iterator[tuple[int, RDD]]:
-        """Each epoch in ``stops`` with the messages after it, which are cached until the next."""
-        prepare_checkpoints(self.spark)
-        ratings = self._ratings.persist(StorageLevel.MEMORY_AND_DISK)
-        state, cached = side_by_side(ratings, *starts), []
-        try:
-            for epoch in range(1, max(stops) + 1):
-                moved = state.mapPartitions(partial(tasks.run_epoch, fits), True)
-                cached.append(moved.persist(StorageLevel.MEMORY_AND_DISK))
-                if epoch % _EPOCHS_PER_CHECKPOINT == 0:
-                    moved.checkpoint()
-                    moved.count()
-                    while len(cached) > 1:
-                        cached.pop(0).unpersist()
-                pulls = moved.flatMapValues(lambda sent: sent[1:] if sent[0] == tasks.PULLS else ())
-                totals = pool_sums(pulls).mapValues(lambda piece: (tasks.TOTALS, piece))
-                state = side_by_side(ratings, moved, totals)
-                if epoch in stops:
-                    yield epoch, state
-        finally:
-            for rdd in (ratings, *cached):
-                rdd.unpersist()
-
-    def _assign_blocks(self, rows: DataFrame, hot: DataFrame) -> DataFrame:
-        """Add ``weight, is_spread, block``. A hot subject's identical ratings become one row."""
-        ordinary = lookup(rows, hot, self.subject, "left_anti").select(
-            "*",
-            F.lit(1).alias("weight"),
-            F.lit(False).alias("is_spread"),
-            hash_bucket(self.n_blocks, self.subject).alias("block"),
-        )
-        counted = lookup(rows, hot, self.subject, "left_semi").groupBy(rows.columns).count()
-        return ordinary.union(
-            counted.select("*", F.lit(True), hash_bucket(self.n_blocks, *rows.columns))
-        )
+        The last snapshot is removed once all results have been taken.
+        """
+        snapshots = self._snapshots(fits)
+        for epoch, state in self._train(fits, stops, snapshots):
+            errors = [{} for _ in fits]
+            for fit, fold, n_rows, total in self._measure(state, fits, all_folds).collect():
+                errors[fit][fold] = Error(n_rows, total / n_rows)
+            yield epoch, errors
+        snapshots.discard()
+
+    def _snapshots(self, fits: Sequence[Fit], start: DataFrame | None = None) -> Snapshots:
+        # A shorter fit is the beginning of a longer one.
+        endless = [fit._replace(settings=replace(fit.settings, n_epochs=1)) for fit in fits]
+        begun_at = start and start.agg(checksum(start)).first()[0]
+        return Snapshots(self.spark, self._folder, self.checksum, endless, begun_at)
 
-    def _as_messages(
-        self, rows: DataFrame, kind: str, to_arrays: Callable[[pa.Table], dict[str, np.ndarray]]
-    ) -> RDD:
-        """One message per block, of the arrays that ``to_arrays`` makes of its rows."""
-
-        def pack(rows: pa.Table) -> pa.Table:
-            packed = descent.pack(**to_arrays(rows))
-            return pa.table({"block": rows["block"][:1], "packed": [packed]})
-
-        by_block = rows.repartitionById(self.n_blocks, "block").groupBy("block")
-        packed = by_block.applyInArrow(pack, "block int, packed binary").rdd.map(tuple)
-        return packed.partitionBy(self.n_blocks).mapValues(lambda own: (kind, descent.unpack(own)))
-
-    def _vectors_of(self, model: FactorModel) -> RDD:
-        """A model's vectors, dealt to the blocks in which their ids occur."""
-
-        def dealt(table: DataFrame, key: str) -> DataFrame:
-            places = self._assigned.select("block", key).distinct()
-            return places.join(table, key).select(
-                "block",
-                F.lit(key == "movie_id").alias("is_movie"),
-                F.col(key).alias("ids"),
-                as_vector().cast("array<float>").alias("vectors"),
-            )
-
-        def to_arrays(rows: pa.Table) -> dict[str, np.ndarray]:
-            names = {name: to_vector(rows[name]) for name in ("is_movie", "ids")}
-            return {**names, "vectors": to_matrix(rows["vectors"], -1)}
-
-        both = dealt(model.subjects, self.subject).union(dealt(model.movies, "movie_id"))
-        return self._as_messages(both, tasks.START, to_arrays)
-
-    def _model(self, fit: Fit, *starts: RDD) -> FactorModel:
-        for _, state in self._train([fit], [fit.settings.n_epochs], *starts):
-            packed = state.mapPartitions(partial(tasks.export, fit)).toDF("packed binary")
-            rows = packed.mapInArrow(
-                _as_rows, "is_movie boolean, id bigint, bias double, factors array<double>"
-            )
-            vectors = materialize(rows.dropDuplicates(["is_movie", "id"]), split_by="is_movie")
+    def _train(
+        self,
+        fits: Sequence[Fit],
+        stops: Collection[int],
+        snapshots: Snapshots,
+        start: DataFrame | None = None,
+    ) -> Iterator[tuple[int, DataFrame]]:
+        """Each epoch in ``stops`` with the state after it, which can be read until the next."""
+        n_lanes, n_waves = self.strata.shape
+        n_stages = int(self.spark.conf.get(SNAPSHOT_STAGES_SETTING, str(_SNAPSHOT_STAGES)))
+        epoch, state = snapshots.latest(min(stops))
+        if start and not epoch:
+            state = start
+        for stop in sorted(stops):
+            while n_epochs := min(stop - epoch, max(1, n_stages // (n_lanes * n_waves))):
+                epoch += n_epochs
+                with scratch_scope(self.spark):
+                    state = snapshots.save(epoch, self._after_epochs(state, fits, n_epochs))
+            yield stop, state
+
+    def _after_epochs(self, state: DataFrame, fits: Sequence[Fit], n_epochs: int) -> DataFrame:
+        n_lanes, n_waves = self.strata.shape
+        if n_lanes * n_waves == 1:
+            # The vectors would only come back to the same task.
+            return self._after_turn(state, fits, 0, 0, n_epochs)
+        if n_waves == 1:
+            return self._after_turns(state, fits, 0, n_epochs * n_lanes)
+        for _ in range(n_epochs):
+            movies, done = state.where(F.col("wave") == MOVIES), []
+            for wave in range(n_waves):
+                working = state.where(F.col("wave") == wave).unionByName(movies)
+                moved = materialize(self._after_turns(working, fits, wave, n_lanes), "wave")
+                movies = moved.where(F.col("wave") == MOVIES)
+                done.append(moved.where(F.col("wave") == wave))
+            state = reduce(DataFrame.unionByName, done, movies)
+        return state
+
+    def _after_turns(self, state: DataFrame, fits: Sequence[Fit], wave: int, n: int) -> DataFrame:
+        for turn in range(n):
+            state = self._after_turn(state, fits, wave, turn % self.strata.shape.n_lanes)
+        return state
+
+    def _after_turn(
+        self, state: DataFrame, fits: Sequence[Fit], wave: int, turn: int, n_times: int = 1
+    ) -> DataFrame:
+        """The vectors of a wave and of all movies after the steps of one stratum."""
+        n_lanes = self.strata.shape.n_lanes
+        lane = F.expr(f"if(wave = {MOVIES}, pmod(block - {turn}, {n_lanes}), block)")
+        pages = _per_fit(self.strata.stratum(wave, turn), fits)
+        pages = pages.where(f"fold NOT IN (held_out, {VALIDATION})")
+        sides = state.withColumn("place", lane), pages.withColumn("place", F.col("lane"))
+        work = partial(tasks.take_steps, fits, n_lanes, n_times)
+        return _meet(*sides, n_lanes, len(fits) * n_lanes, work, tasks.VECTORS)
+
+    def _measure(self, state: DataFrame, fits: Sequence[Fit], all_folds: bool) -> DataFrame:
+        """``fit, fold``, its number of ratings and their summed squared error, all in one stage."""
+        n_lanes, n_waves = self.strata.shape
+
+        def cell(lane_of_all_waves: Column, block: Column) -> Column:
+            return lane_of_all_waves * n_lanes + block
+
+        def each(n: int, place: Callable[[Column], Column]) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), place)
+
+        wave, lane, block = map(F.col, ("wave", "lane", "block"))
+        of_movies = each(n_waves * n_lanes, lambda other: cell(other, block))
+        of_subjects = each(n_lanes, lambda other: cell(wave * n_lanes + block, other))
+        cells = F.explode(F.when(wave == MOVIES, of_movies).otherwise(of_subjects))
+        own_cell = cell(wave * n_lanes + lane, (lane + F.col("turn")) % n_lanes)
+        pages = _per_fit(self.strata.pages, fits).where(f"{all_folds} OR fold = held_out")
+        sides = state.withColumn("place", cells), pages.withColumn("place", own_cell)
+        n_cells, work = n_waves * n_lanes**2, partial(tasks.measure, fits, n_lanes)
+        n_tasks = min(len(fits) * n_cells, task_count(self.spark))
+        per_page = _meet(*sides, n_cells, n_tasks, work, tasks.ERRORS)
+        # Decimals add up to the same total in any order, but have no NaN to tell of divergence.
+        total = F.sum(F.col("squared_error").try_cast("decimal(28, 12)")).cast("double")
+        total = F.when(F.isnan(F.max("squared_error")), nan).otherwise(total)
+        return per_page.groupBy("fit", "fold").agg(F.sum("n_rows"), total)
+
+    def _state_of(self, model: FactorModel) -> DataFrame:
+        """A model's vectors of the ids that have ratings here."""
+        shape, subject = self.strata.shape, self.strata.subject
+        bias, one = F.col("bias"), F.lit(1.0)
+
+        def placed(table: DataFrame, key: str, place: Sequence[Column], *head: Column) -> DataFrame:
+            rated = table.join(self.strata.rows.select(key).distinct(), key, "left_semi")
+            vector = F.concat(F.array(*head), "factors").cast("array<float>")
+            return rated.select(*place, F.col(key).cast("bigint"), vector)
+
+        subjects = placed(model.subjects, subject, shape.wave_and_lane(subject), bias, one)
+        movies = placed(model.movies, "movie_id", [F.lit(MOVIES), shape.block()], one, bias)
+        both = subjects.union(movies).toDF("wave", "block", "id", "vector")
+        return both.groupBy("wave", "block").applyInArrow(tasks.import_block, tasks.VECTORS)
+
+    def _model(self, fit: Fit, start: DataFrame | None = None) -> FactorModel:
+        stops, subject = [fit.settings.n_epochs], self.strata.subject
+        ((_, state),) = self._train([fit], stops, self._snapshots([fit], start), start)
+        vectors = materialize(state.mapInArrow(tasks.export, tasks.PARAMETERS), "is_movie")
         is_movie, key = F.col("is_movie"), F.col("id")
-        subjects = vectors.where(~is_movie).select(key.alias(self.subject), "bias", "factors")
+        subjects = vectors.where(~is_movie).select(key.alias(subject), "bias", "factors")
         movies = vectors.where(is_movie).select(key.alias("movie_id"), "bias", "factors")
-        return FactorModel(self.subject, fit.mean, fit.settings.n_factors, subjects, movies)
+        return FactorModel(subject, fit.mean, fit.settings.n_factors, subjects, movies)
 
 
-def _block_count(n_rows: int, n_vectors: int, grid: Sequence[Settings]) -> int:
-    """Does not depend on the cluster, so that not even the rounding of a model does."""
-    balanced = 2 ** round(log2(max(1, n_rows / _MIN_BLOCK_ROWS)) / 2)
-    by_rows = n_rows / min(settings.block_rows for settings in grid)
-    vector_bytes = n_vectors * 4 * (1 + max(settings.n_factors for settings in grid))
-    return ceil(max(balanced, by_rows, vector_bytes / _MAX_VECTOR_BYTES_PER_BLOCK))
+def _per_fit(pages: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Each page once for every ``fit``, with that fit's ``held_out`` fold."""
+    folds = ", ".join(str(fit.held_out) for fit in fits)
+    return pages.selectExpr("*", f"posexplode(array({folds})) AS (fit, held_out)")
 
 
-def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for packed in (value.as_py() for batch in batches for value in batch["packed"]):
-        block = descent.unpack(packed)
-        if not np.isfinite(block["vectors"]).all():
-            raise ValueError("training diverged; lower the learning rate")
-        vectors = np.rint(block["vectors"].astype(float) / _GRID) * _GRID
-        columns = [block["is_movie"], block["ids"], vectors[:, 0], to_lists(vectors[:, 1:])]
-        yield pa.record_batch(columns, ["is_movie", "id", "bias", "factors"])
+def _meet(
+    vectors: DataFrame, pages: DataFrame, n_places: int, n_tasks: int, work: Callable, columns: str
+) -> DataFrame:
+    """Run ``work`` on the vectors and then the pages of each ``fit`` and ``place``."""
+    return (
+        vectors.unionByName(pages, allowMissingColumns=True)
+        .repartitionById(n_tasks, F.expr(f"int((fit * {n_places} + place) % {n_tasks})"))
+        .sortWithinPartitions("fit", "place", F.isnull("ids"), "page", "fold")
+        .mapInArrow(work, columns)
+    )
 
 
 def fit_factors(
-    ratings: DataFrame, subject: str, settings: Settings, start: FactorModel | None = None
+    ratings: DataFrame,
+    subject: str,
+    settings: Settings,
+    start: FactorModel | None = None,
+    progress: str | None = None,
 ) -> FactorModel:
-    """Fit one model on all of ``ratings``, from scratch or on from the model ``start``."""
+    """Fit one model on all of ``ratings``, from scratch or on from the model ``start``.
+
+    With a ``progress`` folder, a fit that was stopped is resumed and gives the same model.
+    """
     rows = ratings.select(subject, "movie_id", "rating")
-    return RatingBlocks(rows, subject, [settings]).fit(settings, start)
+    return Trainer(rows, subject, settings, progress).fit(settings, start)
 
 
 def learning_curve(
@@ -241,9 +250,9 @@ def learning_curve(
     held_out = validation.select(subject, "movie_id", "rating", F.lit(VALIDATION))
     curve, epochs = [], range(1, settings.n_epochs + 1)
     with scratch_scope(ratings.sparkSession):
-        blocks = RatingBlocks(training.union(held_out), subject, [settings])
-        for epoch, ((trained, validated),) in blocks.errors([blocks.plan_fit(settings)], epochs):
-            _log.info("epoch %d: training error %.4f", epoch, trained.mse)
-            curve.append((epoch, trained.n_rows, trained.mse, validated.mse))
+        trainer = Trainer(training.union(held_out), subject, settings)
+        for epoch, (folds,) in trainer.errors([trainer.plan_fit(settings)], epochs, all_folds=True):
+            _log.info("epoch %d: training error %.4f", epoch, folds[0].mse)
+            curve.append((epoch, *folds[0], folds.get(VALIDATION, Error()).mse))
     schema = "epoch_no int, train_rows bigint, train_mse double, validation_mse double"
-    return literal_table(blocks.spark, curve, schema)
+    return literal_table(trainer.spark, curve, schema)

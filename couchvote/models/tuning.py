@@ -1,26 +1,29 @@
-"""Choosing factor model settings by cross-validation."""
+"""Choosing factor model settings by cross-validation, in a search that can be resumed."""
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import batched, product
 from math import inf, isnan
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from couchvote.defaults import N_FOLDS, SEED
 from couchvote.models.factor_model import FactorModel
 from couchvote.models.settings import FULL_GRID, Settings
-from couchvote.models.sgd import RatingBlocks
+from couchvote.models.sgd import Trainer
 from couchvote.operators.splits import fold_split
 from couchvote.runtime import literal_table, materialize
+from couchvote.sources.stored import StoredTable
 
 _log = logging.getLogger(__name__)
 
-# Candidates that train in the same stages; each adds one model per fold to what a task holds.
-_CANDIDATES_AT_ONCE = 9
+# Candidates that train in the same stages. Each adds tasks to those, and models to a snapshot.
+CANDIDATES_AT_ONCE = 27
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,32 @@ class Trial:
         return fmean(self.fold_mse)
 
 
+class TrialLog:
+    """The table ``<progress>/trials`` of all trials that any search has finished there.
+
+    A trial is known by its settings and by a checksum of the ratings in their folds, so it is never
+    taken for one with other data, folds or settings.
+    """
+
+    def __init__(self, spark: SparkSession, progress: str):
+        self._spark, self.table = spark, StoredTable(spark, f"{progress}/trials")
+
+    def finished(self, checksum: str, grid: Collection[Settings]) -> list[Trial]:
+        """The stored trials of the given candidates."""
+        if not self.table.exists():
+            return []
+        named = {settings.describe(): settings for settings in grid}
+        rows = self.table.read().where(F.col("checksum") == checksum)
+        rows = rows.where(F.col("params").isin(*named))
+        return [Trial(named[row.params], row.n_rows, row.fold_mse) for row in rows.collect()]
+
+    def record(self, checksum: str, trials: Sequence[Trial]) -> None:
+        """Store trials, all of them or none."""
+        rows = [(checksum, own.settings.describe(), own.n_rows, own.fold_mse) for own in trials]
+        schema = "checksum string, params string, n_rows bigint, fold_mse array<double>"
+        self.table.add(literal_table(self._spark, rows, schema).coalesce(1))
+
+
 @dataclass(frozen=True)
 class Search:
     """All trials in grid order, the winning one, and its model refitted on all rows."""
@@ -49,7 +78,10 @@ class Search:
         rows = [
             (
                 number,
+                trial.settings.n_epochs,
+                trial.settings.learning_rate,
                 trial.settings.penalty,
+                trial.settings.n_factors,
                 trial.settings.describe(),
                 trial.n_rows,
                 trial.fold_mse,
@@ -59,8 +91,8 @@ class Search:
             for number, trial in enumerate(self.trials)
         ]
         schema = (
-            "candidate int, penalty double, params string, n_rows bigint, "
-            "fold_mse array<double>, mean_mse double, is_best boolean"
+            "candidate int, n_epochs int, learning_rate double, penalty double, n_factors int, "
+            "params string, n_rows bigint, fold_mse array<double>, mean_mse double, is_best boolean"
         )
         return literal_table(self.model.movies.sparkSession, rows, schema)
 
@@ -72,55 +104,75 @@ def grid_search(
     n_folds: int = N_FOLDS,
     seed: int = SEED,
     key: Sequence[str] = (),
+    progress: str | None = None,
 ) -> Search:
     """Cross-validate every candidate on the same folds, then refit the best on all rows.
 
     The lowest mean squared error wins, ties going to the first. A candidate that diverges is
     reported with NaN errors and loses. Name a unique ``key`` of the rows if they have one.
+
+    The folder ``progress`` keeps finished trials and the snapshots of running fits. A search that
+    is started again there, also with more candidates, repeats neither and has the same result.
     """
     if not grid:
         raise ValueError("the grid holds no candidate")
     rows = ratings.select(*dict.fromkeys([subject, "movie_id", "rating", *key]))
     folded = materialize(fold_split(rows, n_folds, seed, key))
-    blocks = RatingBlocks(folded, subject, grid, n_folds * min(len(grid), _CANDIDATES_AT_ONCE))
-
-    by_settings = {}
-    for candidates, stops in _sessions(grid):
-        for trial in _cross_validate(blocks, candidates, stops, n_folds):
-            by_settings[trial.settings] = trial
-        _log.info("cross-validated %d of %d candidates", len(by_settings), len(set(grid)))
-
-    trials = [by_settings[settings] for settings in grid]
+    trainer = cache(lambda layout: Trainer(folded, subject, layout, progress))
+    log = TrialLog(ratings.sparkSession, progress) if progress else None
+
+    done = {}
+    for layout, candidates in _sessions(grid):
+        checksum = trainer(layout).checksum
+        done |= {own.settings: own for own in (log.finished(checksum, candidates) if log else ())}
+        unfinished = [settings for settings in candidates if settings not in done]
+        for trials in _cross_validate(trainer(layout), unfinished, n_folds) if unfinished else ():
+            if log:
+                log.record(checksum, trials)
+            done |= {trial.settings: trial for trial in trials}
+            _log.info("cross-validated %d of %d candidates", len(done), len(set(grid)))
+
+    trials = [done[settings] for settings in grid]
     best = min(trials, key=lambda trial: inf if isnan(trial.mean_mse) else trial.mean_mse)
     _log.info("refitting %s, whose error is %.4f", best.settings.describe(), best.mean_mse)
-    return Search(trials, best, blocks.fit(best.settings))
+    return Search(trials, best, trainer(_layout(best.settings)).fit(best.settings))
 
 
-def _sessions(grid: Sequence[Settings]) -> Iterator[tuple[Sequence[Settings], frozenset[int]]]:
-    """Candidates that can train side by side, and the epochs after which to measure them.
+def _layout(settings: Settings) -> Settings:
+    """What candidates must agree in to share one copy of the ratings."""
+    return Settings(cell_rows=settings.cell_rows, seed=settings.seed)
 
-    A shorter fit is the beginning of a longer one, so candidates that differ only in their
-    number of epochs are trained once.
-    """
-    stops = defaultdict(set)
-    for settings in grid:
-        stops[replace(settings, n_epochs=1)].add(settings.n_epochs)
-    by_stops = defaultdict(list)
-    for settings, epochs in stops.items():
-        by_stops[frozenset(epochs)].append(settings)
-    for epochs, candidates in by_stops.items():
-        for together in batched(candidates, _CANDIDATES_AT_ONCE):
-            yield together, epochs
+
+def _runs(grid: Sequence[Settings]) -> dict[Settings, list[Settings]]:
+    """The candidates that differ only in their epochs, and so can all be read off one fit."""
+    runs = defaultdict(list)
+    for settings in dict.fromkeys(grid):
+        runs[replace(settings, n_epochs=1)].append(settings)
+    return runs
+
+
+def _sessions(grid: Sequence[Settings]) -> Iterator[tuple[Settings, list[Settings]]]:
+    """A layout and candidates that can train on it side by side, to the same last epoch."""
+    alike = defaultdict(list)
+    for run, candidates in _runs(grid).items():
+        alike[_layout(run), max(own.n_epochs for own in candidates)].append(candidates)
+    for (layout, _), runs in alike.items():
+        for together in batched(runs, CANDIDATES_AT_ONCE):
+            yield layout, [settings for run in together for settings in run]
 
 
 def _cross_validate(
-    blocks: RatingBlocks, candidates: Sequence[Settings], stops: frozenset[int], n_folds: int
-) -> Iterator[Trial]:
-    fits = [blocks.plan_fit(*choice) for choice in product(candidates, range(n_folds))]
-    for stop, errors in blocks.errors(fits, stops):
-        held_out = [error for _, error in errors]
-        if any(fold.n_rows == 0 for fold in held_out):
+    trainer: Trainer, candidates: Sequence[Settings], n_folds: int
+) -> Iterator[list[Trial]]:
+    """The trials of the candidates, in lists as their numbers of epochs are reached."""
+    runs = _runs(candidates)
+    fits = [trainer.plan_fit(*choice) for choice in product(runs, range(n_folds))]
+    for stop, errors in trainer.errors(fits, {settings.n_epochs for settings in candidates}):
+        if not all(errors):
             raise ValueError(f"there are too few ratings to fill {n_folds} folds")
-        for settings, folds in zip(candidates, batched(held_out, n_folds), strict=True):
-            n_rows = sum(fold.n_rows for fold in folds)
-            yield Trial(replace(settings, n_epochs=stop), n_rows, [fold.mse for fold in folds])
+        held_out = (own[fit.held_out] for fit, own in zip(fits, errors, strict=True))
+        trials = (
+            Trial(replace(run, n_epochs=stop), sum(n for n, _ in folds), [mse for _, mse in folds])
+            for run, folds in zip(runs, batched(held_out, n_folds), strict=True)
+        )
+        yield [trial for trial in trials if trial.settings in candidates]
