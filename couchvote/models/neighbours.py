@@ -1,41 +1,84 @@
 """Weighted Slope One (Lemire and Maclachlan, 2005): a model without biases or factors.
 
-For every two movies it knows how many users rated both, and by how much their ratings differ in
-total. A user's estimate of a movie is the mean of their own ratings, each shifted by those
-differences. The model grows with the square of the catalogue, but not with the ratings.
+For every two movies that someone rated both of, it knows how many users did, and by how much their
+ratings differ in total. A user's estimate of a movie is the mean of their own ratings, each shifted
+by those differences. The model takes 16 bytes per such pair, and nothing for all other pairs.
+
+Each movie has one sparse row of its *neighbours*. Rows are stored in order and in small row groups,
+so a scoring task reads little more than the rows of the movies that its users rated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couchvote.defaults import RATING_SCALE
-from couchvote.functions.columns import every_bucket, hash_bucket
-from couchvote.functions.matrices import as_array, to_vector
+from couchvote.functions.columns import hash_bucket
+from couchvote.functions.matrices import find, to_vector, unnest
 from couchvote.models.factor_model import Estimator, max_block_bytes
 from couchvote.operators.ranking import sorted_positions
 from couchvote.operators.skew import lookup
-from couchvote.runtime import materialize, task_count
+from couchvote.runtime import materialize, open_parquet, stored_files, task_count
+
+# A neighbour's position, the number of common raters, and the sum of their ratings of the neighbour
+# less those of the row's own movie.
+NEIGHBOUR = np.dtype([("position", "<u4"), ("n_raters", "<u4"), ("shift", "<f8")])
+
+_ROWS = "position bigint, neighbours binary"
+_FILE_LAYOUT = {"parquet.block.row.count.limit": "8", "parquet.enable.dictionary": "false"}
+
+
+class CoRatings(NamedTuple):
+    """The stored rows of ``n_movies``, as task code reads them."""
 
-# A movie's vector has a row for every movie: the number of common raters, and the sum of their
-# ratings of the one less those of the other.
-_BYTES_PER_NEIGHBOUR = 16
+    files: Sequence[str]
+    n_movies: int
+
+    def rows(self, positions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of the ascending ``positions``, its index and its ``NEIGHBOUR`` entries."""
+        for file in self.files:
+            with open_parquet(file) as stored:
+                for number in range(stored.num_row_groups):
+                    held = stored.metadata.row_group(number).column(0).statistics
+                    if np.ptp(np.searchsorted(positions, [held.min, held.max + 1])):
+                        group = stored.read_row_group(number, use_threads=False)
+                        is_wanted, indexes = find(positions, to_vector(group["position"]))
+                        wanted = map(_entries, group["neighbours"].filter(is_wanted))
+                        yield from zip(indexes, wanted, strict=True)
+
+    def spread_out(self, positions: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Per movie in ``positions``, a row of raters and one of shifts over ``columns``."""
+        # Neighbours that nobody asks for all land in one spare column.
+        places = np.full(self.n_movies + 1, len(columns))
+        places[columns] = np.arange(len(columns))
+        slab = np.zeros((len(positions), 2, len(columns) + 1))
+        for index, entries in self.rows(positions):
+            slab[index][:, places[entries["position"]]] = entries["n_raters"], entries["shift"]
+        return slab[:, :, :-1]
 
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """``subjects`` has each user's mean ratings by movie position, ``movies`` their vectors."""
+    """A user's vector holds their mean ratings by movie position, and a movie's is its position.
+
+    ``co_ratings`` is the stored table of each position's ``neighbours``.
+    """
 
     global_mean: float
     n_movies: int
     subjects: DataFrame
     movies: DataFrame
+    co_ratings: DataFrame
     subject: str = "user_id"
 
     def with_vectors(self, rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
@@ -44,46 +87,123 @@ class NeighbourModel:
 
     def movies_per_block(self) -> int:
         """How many movie vectors one task may be given at once."""
-        return _movies_per_block(self.movies, self.n_movies)
+        return _entries_per_task(self.movies)
 
     def estimator(self) -> Estimator:
         """Task code that estimates a batch of users for a block of movies."""
-        return partial(_estimate, self.global_mean, self.n_movies)
-
-
-def _movies_per_block(table: DataFrame, n_movies: int) -> int:
-    # A task holds a block up to four times while it converts it.
-    per_movie = 4 * _BYTES_PER_NEIGHBOUR * max(n_movies, 1)
-    return max(1, max_block_bytes(table.sparkSession) // per_movie)
-
-
-def _profiles(users: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The movie positions and the ratings of each user."""
-    users = as_array(users)
-    ends = np.cumsum(to_vector(users.value_lengths().fill_null(0)))[:-1]
-    positions, ratings = map(to_vector, users.flatten().flatten())
-    return zip(np.split(positions, ends), np.split(ratings, ends), strict=True)
-
-
-def _estimate(global_mean: float, n_movies: int, users: pa.Array, movies: pa.Array) -> np.ndarray:
-    by_neighbour = np.zeros((n_movies, 2, len(movies)))
-    for column, vector in enumerate(movies):
-        if vector.is_valid:
-            by_neighbour[:, :, column] = np.frombuffer(vector.as_buffer()).reshape(-1, 2)
-    estimates = np.empty((len(users), len(movies)))
-    for row, (positions, ratings) in zip(estimates, _profiles(users), strict=True):
-        rated = by_neighbour[positions]
-        n_pairs, shift = rated.sum(axis=0)
-        row[:] = ratings.mean() if len(ratings) else global_mean
-        np.divide(ratings @ rated[:, 0] + shift, n_pairs, out=row, where=n_pairs > 0)
+        store = CoRatings(stored_files(self.co_ratings), self.n_movies)
+        return partial(_estimate, self.global_mean, store, self.movies_per_block())
+
+
+def _entries_per_task(table: DataFrame) -> int:
+    # A task holds them up to twice while it works on them.
+    return max(1, max_block_bytes(table.sparkSession) // (2 * NEIGHBOUR.itemsize))
+
+
+def _entries(row: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(row.as_buffer(), NEIGHBOUR)
+
+
+def _votes(users: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The user's number, the movie's position and the rating of all that some users rated."""
+    owners, votes = unnest(users)
+    return owners, *map(to_vector, votes.flatten())
+
+
+def _by_value(rows: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """Cut ``rows`` wherever their ``values`` change."""
+    return np.split(rows, np.flatnonzero(np.diff(values[rows])) + 1)
+
+
+def _estimate(
+    global_mean: float, store: CoRatings, max_entries: int, users: pa.Array, movies: pa.Array
+) -> np.ndarray:
+    owners, positions, ratings = _votes(users)
+    rated, rows = np.unique_inverse(positions)
+    columns, height = to_vector(movies.fill_null(store.n_movies)), ceil(max_entries / len(movies))
+    n_pairs, totals = np.zeros((2, len(users), len(movies)))
+    for first in range(0, len(rated), height):
+        slab = store.spread_out(rated[first : first + height], columns)
+        for own in _by_value(np.flatnonzero((first <= rows) & (rows < first + height)), owners):
+            theirs = slab[rows[own] - first]
+            n_raters, shifts = theirs.sum(axis=0)
+            n_pairs[owners[own[0]]] += n_raters
+            totals[owners[own[0]]] += ratings[own] @ theirs[:, 0] + shifts
+    n_rated, stars = (np.bincount(owners, weights, len(users)) for weights in (None, ratings))
+    own_means = np.where(n_rated > 0, stars / np.maximum(n_rated, 1), global_mean)
+    estimates = np.where(n_pairs > 0, totals / np.maximum(n_pairs, 1), own_means[:, None])
     return np.clip(estimates, *RATING_SCALE, out=estimates)
 
 
+def _neighbours(positions: np.ndarray, n_raters: ArrayLike, shifts: np.ndarray) -> np.ndarray:
+    entries = np.empty(len(positions), NEIGHBOUR)
+    entries["position"], entries["n_raters"], entries["shift"] = positions, n_raters, shifts
+    return entries
+
+
+def _added_up(entries: np.ndarray, own_position: int) -> bytes:
+    """A movie's row: one entry for each other position among the given ones."""
+    positions, index = np.unique_inverse(entries["position"])
+    sums = (np.bincount(index, entries[name]) for name in ("n_raters", "shift"))
+    return _neighbours(positions, *sums)[positions != own_position].tobytes()
+
+
+def _add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One of the sorted ``_ROWS`` for each position."""
+    rows = {}
+    for batch in batches:
+        parts = zip(*batch.to_pydict().values(), strict=True)
+        for position, own in groupby(parts, itemgetter(0)):
+            joined = b"".join([rows.get(position, b""), *(part for _, part in own)])
+            rows[position] = _added_up(np.frombuffer(joined, NEIGHBOUR), position)
+        unfinished = rows.popitem()
+        yield from _as_batches(rows)
+        rows = dict([unfinished])
+    yield from _as_batches(rows)
+
+
+def _as_batches(rows: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    if rows:
+        yield pa.record_batch({"position": list(rows), "neighbours": list(rows.values())})
+
+
+def _rows_per_bucket(users: DataFrame, n_blocks: int) -> DataFrame:
+    """Partial ``_ROWS``. A task adds up one bucket of users for one block of movies."""
+    n_buckets = ceil(task_count(users.sparkSession) / n_blocks)
+
+    def add_users(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = {}
+        for batch in batches:
+            owners, positions, ratings = _votes(batch["vector"])
+            votes, cuts = _neighbours(positions, 1, ratings), np.flatnonzero(np.diff(owners)) + 1
+            profiles = [own.tobytes() for own in np.split(votes, cuts)]
+            in_block = np.flatnonzero((positions - key[0].as_py()) % n_blocks == 0)
+            for raters in _by_value(in_block[np.argsort(positions[in_block])], positions):
+                position = int(positions[raters[0]])
+                theirs = [profiles[owner] for owner in owners[raters].tolist()]
+                sizes = [len(profile) // NEIGHBOUR.itemsize for profile in theirs]
+                with_earlier = bytearray().join([*theirs, rows.get(position, b"")])
+                pairs = np.frombuffer(with_earlier, NEIGHBOUR)
+                pairs["shift"][: sum(sizes)] -= np.repeat(ratings[raters], sizes)
+                rows[position] = _added_up(pairs, position)
+        return _as_batches(rows)
+
+    blocks = F.array_distinct(F.transform("vector", lambda vote: vote.position % n_blocks))
+    tile = hash_bucket(n_buckets, "user_id") * n_blocks + F.col("block")
+    return (
+        users.withColumn("block", F.explode(blocks))
+        .select(tile.cast("int").alias("tile"), "vector")
+        .repartitionById(n_buckets * n_blocks, "tile")
+        .groupBy("tile")
+        .applyInArrow(add_users, _ROWS)
+    )
+
+
 def fit_neighbours(ratings: DataFrame) -> NeighbourModel:
     """Fit on valid ratings. A user's ratings of one movie count as their mean.
 
-    So no user weighs more than the catalogue. Each task adds up a bucket of users for a block of
-    movies in memory, and pairs of movies never become rows.
+    So no user weighs more than the catalogue. Pairs of movies are added up inside the tasks and
+    never become rows, and the raters of a popular movie are spread over all buckets.
     """
     means = materialize(ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating")))
     global_mean, n_movies = means.agg(F.avg("rating"), F.count_distinct("movie_id")).first()
@@ -94,34 +214,11 @@ def fit_neighbours(ratings: DataFrame) -> NeighbourModel:
     profile = F.sort_array(F.collect_list(F.struct("position", "rating"))).alias("vector")
     users = materialize(lookup(means, positions, "movie_id").groupBy("user_id").agg(profile))
 
-    width = _movies_per_block(ratings, n_movies)
-    n_blocks = ceil(n_movies / width)
-    n_buckets = ceil(task_count(ratings.sparkSession) / n_blocks)
-
-    def add_users(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = key[0].as_py() % n_blocks * width
-        sums = np.zeros((min(width, n_movies - first), n_movies), complex)
-        for own, stars in (profile for batch in batches for profile in _profiles(batch["vector"])):
-            mine = slice(*np.searchsorted(own, [first, first + width]))
-            # A complex number keeps a count and a difference side by side.
-            sums[np.ix_(own[mine] - first, own)] += 1 + 1j * (stars[mine, None] - stars)
-        np.fill_diagonal(sums[:, first:], 0)
-        vectors = [row.tobytes() for row in sums]
-        yield pa.record_batch({"position": first + np.arange(len(sums)), "vector": vectors})
-
-    def add_buckets(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(v.as_buffer()) for batch in batches for v in batch["vector"])
-        yield pa.record_batch({"position": [key[0].as_py()], "vector": [total.tobytes()]})
-
-    tile = (hash_bucket(n_buckets, "user_id") * n_blocks + F.col("block")).alias("tile")
-    movies = (
-        users.withColumn("block", every_bucket(n_blocks))
-        .select(tile, "vector")
-        .repartitionById(n_buckets * n_blocks, "tile")
-        .groupBy("tile")
-        .applyInArrow(add_users, "position bigint, vector binary")
-        .groupBy("position")
-        .applyInArrow(add_buckets, "position bigint, vector binary")
-    )
-    named = materialize(lookup(movies, positions, "position", like=positions).drop("position"))
-    return NeighbourModel(global_mean, n_movies, users, named)
+    per_vote = users.select(F.explode("vector.position"), F.size("vector").alias("n_rated"))
+    longest = per_vote.groupBy("col").agg(F.least(F.sum("n_rated"), F.lit(n_movies)).alias("n"))
+    n_blocks = ceil(longest.agg(F.sum("n")).first()[0] / _entries_per_task(ratings))
+    rows = materialize(_rows_per_bucket(users, n_blocks))
+    in_order = rows.repartitionByRange(n_blocks, "position").sortWithinPartitions("position")
+    co_ratings = materialize(in_order.mapInArrow(_add_buckets, _ROWS), **_FILE_LAYOUT)
+    movies = positions.withColumnRenamed("position", "vector")
+    return NeighbourModel(global_mean, n_movies, users, movies, co_ratings)

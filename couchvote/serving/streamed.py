@@ -1,27 +1,20 @@
 """Streaming any number of stored candidates past a bounded batch of subjects, inside the task.
 
 This serves where a subject's estimates of all candidates must meet, as for Borda ranks, and for
-models whose movie vectors are too long to broadcast. Tasks read the vectors from the shared
-folder a block at a time and keep only the estimates, so neither is shuffled.
+models without factors. Tasks read the vectors from the shared folder a block at a time and keep
+only the estimates, so neither is shuffled.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from couchvote.functions.matrices import to_vector
 from couchvote.models.factor_model import BlockModel, Estimator, max_block_bytes
-from couchvote.runtime import arrow_location, materialize
-
-
-def _open(file: str) -> pq.ParquetFile:
-    store, path = arrow_location(file)
-    return pq.ParquetFile(path, filesystem=store)
+from couchvote.runtime import materialize, open_parquet, stored_files
 
 
 class StreamedBlock(NamedTuple):
@@ -42,7 +35,7 @@ class StreamedBlock(NamedTuple):
         """A row of estimates per subject vector, from one pass over the stored candidates."""
         estimates, done = np.empty((len(vectors), len(self.ids))), 0
         for file in self.files:
-            with _open(file) as stored:
+            with open_parquet(file) as stored:
                 for block in stored.iter_batches(self.movies_per_block, columns=["vector"]):
                     columns, done = self.columns[done : done + len(block)], done + len(block)
                     if (is_here := columns >= 0).any():
@@ -53,13 +46,13 @@ class StreamedBlock(NamedTuple):
 
 def store_candidates(model: BlockModel, movies: DataFrame) -> Callable[[], list[StreamedBlock]]:
     """Store ``movie_id, shelf, vector`` rows, and return task code that opens them by shelf."""
-    files = sorted(map(unquote, materialize(movies).inputFiles()))
+    files = stored_files(materialize(movies))
     per_block, estimator = model.movies_per_block(), model.estimator()
     # Ranking takes several arrays as large as the estimates.
     cells_per_step = max_block_bytes(movies.sparkSession) // 32
 
     def open_shelves() -> list[StreamedBlock]:
-        listed = pa.concat_tables(_open(file).read(["movie_id", "shelf"]) for file in files)
+        listed = pa.concat_tables(open_parquet(file).read(["movie_id", "shelf"]) for file in files)
         ids, shelves = to_vector(listed["movie_id"]), listed["shelf"].combine_chunks()
         shelves, blocks = shelves.dictionary_encode(), []
         for number, shelf in enumerate(shelves.dictionary.to_pylist()):

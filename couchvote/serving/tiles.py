@@ -106,7 +106,8 @@ class CandidateTiles:
             self.n_blocks = ceil(self.n_candidates / self._capacity)
         else:
             self.n_candidates = candidates.count()
-            self._open_blocks = store_candidates(model, movies)
+            n_files = ceil(max(self.n_candidates, 1) / self._capacity)
+            self._open_blocks = store_candidates(model, movies.repartition(n_files))
 
     def marks(self, pairs: DataFrame, key: str) -> DataFrame:
         """``key, movie_id`` pairs as one list ``marks`` per key and block, for ``sweep``."""
@@ -120,11 +121,13 @@ class CandidateTiles:
         keep: Sequence[str],
         columns: str,
         marks: DataFrame | None = None,
+        prepare: Callable[[MovieBlock], object] = lambda block: block,
     ) -> DataFrame:
         """Run ``kernel`` for every row and block, and return ``keep`` plus the DDL ``columns``.
 
         A row has one ``vector`` or a bounded list of ``vectors``. With ``marks``, it also gets
-        its list for the block at hand, or null.
+        its list for the block at hand, or null. The kernel gets what ``prepare`` makes of a block,
+        which happens once for all the rows that a task has for it.
         """
         schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(columns)]).toNullable()
         arrow_schema, keep = to_arrow_schema(schema), list(keep)
@@ -136,14 +139,14 @@ class CandidateTiles:
                     yield pa.record_batch([*kept, *values], schema=arrow_schema)
 
         if self.n_blocks > 1:
-            return self._sweep_tiles(rows, score, schema, marks)
+            return self._sweep_tiles(rows, score, prepare, schema, marks)
         if marks is not None:
             marks = marks.drop("block")
             rows = rows.join(marks, marks.drop("marks").columns, "left")
         open_blocks = self._open_blocks
 
         def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = open_blocks()
+            blocks = list(map(prepare, open_blocks()))
             for batch in batches:
                 yield from score(batch, blocks)
 
@@ -153,7 +156,12 @@ class CandidateTiles:
         return hash_bucket(self.n_blocks, "movie_id").alias("block")
 
     def _sweep_tiles(
-        self, rows: DataFrame, score: Callable, schema: StructType, marks: DataFrame | None
+        self,
+        rows: DataFrame,
+        score: Callable,
+        prepare: Callable,
+        schema: StructType,
+        marks: DataFrame | None,
     ) -> DataFrame:
         mean, scale = self._mean, self._scale
 
@@ -162,7 +170,7 @@ class CandidateTiles:
             batch = pa.RecordBatch.from_struct_array(as_array(tile["row"]).drop_null())
             movies = pa.Table.from_struct_array(as_array(tile["movie"]).drop_null())
             if batch.num_rows:
-                yield from score(batch, _to_blocks(movies, mean, scale))
+                yield from score(batch, list(map(prepare, _to_blocks(movies, mean, scale))))
 
         rows = checkpoint(rows)
         n_vectors = F.sum(F.size("vectors")) if "vectors" in rows.columns else F.count("*")
