@@ -18,6 +18,9 @@ LIKE_THRESHOLD = 3.0
 MIN_LIKES = 2
 GROUP_LIKE_THRESHOLD = 3.5
 
+# A vote is credited to a recommendation for this long: seven days.
+ATTRIBUTION_SECONDS = 604_800
+
 # Scores whose last bits depend on the order of summation are rounded to this before ranking.
 SCORE_DECIMALS = 9
 

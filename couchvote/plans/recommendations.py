@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couchvote.defaults import LIST_LENGTH, SCORE_DECIMALS
+from couchvote.defaults import ATTRIBUTION_SECONDS, LIST_LENGTH, SCORE_DECIMALS
 from couchvote.models.biases import fit_damped
 from couchvote.models.factor_model import BlockModel, PairModel
 from couchvote.models.neighbours import fit_neighbours
+from couchvote.operators.attribution import credit_votes
 from couchvote.operators.catalog import listed, movie_genres, with_titles
-from couchvote.operators.profiles import seen_movies
+from couchvote.operators.profiles import seen_movies, with_groups
 from couchvote.operators.skew import lookup
 from couchvote.operators.strategies import AVERAGE, BORDA_COUNT, LEAST_MISERY, STRATEGIES
 from couchvote.runtime import literal_table, materialize, output_folder
 from couchvote.serving import requests, voting
+from couchvote.serving.pruned import PrunedRecommender
 from couchvote.serving.recommender import QuickRecommender, Recommender, recommender
 from couchvote.sources.inputs import Inputs
 from couchvote.sources.stored import StoredTable
@@ -48,6 +50,24 @@ def recommend_least_misery(spark: SparkSession, data_dir: str, n: int = LIST_LEN
     return _titled_member_lists(inputs, inputs.members(), [LEAST_MISERY], n).drop("strategy")
 
 
+def search_group_model_index(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """Give every group its best titles from the group model, through an index of the movies.
+
+    The lists are exact. In a large catalogue, only a small share of the movies is estimated.
+    """
+    inputs = Inputs(spark, data_dir)
+    ranker = PrunedRecommender(inputs.model("group"), inputs.candidates())
+    return with_titles(ranker.search_best_movies(inputs.groups(), n).lists, inputs.table("movies"))
+
+
+def search_least_misery(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """Give every group its exact least-misery titles, scoring only until the list is certain."""
+    inputs = Inputs(spark, data_dir)
+    ranker = PrunedRecommender(inputs.model("member"), inputs.candidates())
+    found = ranker.search_least_misery(inputs.members(), n)
+    return with_titles(found.lists, inputs.table("movies"))
+
+
 def recommend_borda_count(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Give every group the titles that win when each member ranks all candidates."""
     inputs = Inputs(spark, data_dir)
@@ -94,6 +114,24 @@ def recommend_for_member_requests(
     return requests.answer_member_requests(checked, ranker, inputs.table("movies"))
 
 
+def attribute_votes_to_requests(
+    spark: SparkSession, data_dir: str, seconds: int = ATTRIBUTION_SECONDS
+) -> DataFrame:
+    """Show for every title served to a group how many members rated it soon after, and how well.
+
+    A vote counts once however often it was delivered, for the latest request that named its movie.
+    """
+    inputs = Inputs(spark, data_dir)
+    asked = requests.check_group_requests(inputs.table("rec_requests"), "requested_at").distinct()
+    served = asked.where("reason IS NULL").drop("reason")
+    lists = _ranker(inputs, "group").best_movies(served, F.col("n_items"))
+    picks = with_titles(lists, inputs.table("movies")).drop("n_items", "title", "score")
+    delivered = inputs.valid_ratings("rating_updates").where("rated_at IS NOT NULL")
+    votes = with_groups(delivered.drop("batch_no").distinct(), inputs.members())
+    credited = credit_votes(materialize(picks), votes, seconds)
+    return credited.select("request_id", "rank", "group_id", "movie_id", "n_votes", "mean_rating")
+
+
 def recommend_per_user(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Give every rater a personal list from the member model."""
     inputs = Inputs(spark, data_dir)

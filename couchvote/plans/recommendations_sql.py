@@ -12,7 +12,9 @@ from couchvote.plans.shared_sql import (
     RANK_IN_GROUP,
     STRATEGY_LISTS,
     VALID_RATINGS,
+    VALID_UPDATES,
 )
+from couchvote.plans.streams_sql import GROUP_REQUEST_ANSWERS
 
 GROUP_MODEL_TITLES = f"""
 WITH {CANDIDATES}, {GROUP_ESTIMATES}, {GROUP_MODEL_LISTS}
@@ -148,3 +150,21 @@ scores AS (
 lists AS (SELECT *, {RANK_IN_GROUP} AS rank FROM scores QUALIFY rank <= 10)
 SELECT group_id, rank, movie_id, title, score FROM lists JOIN movies USING (movie_id)
 """
+
+VOTES_PER_PICK = f"""
+WITH {VALID_UPDATES},
+picks AS (
+    SELECT request_id, rank, group_id, movie_id, made_at FROM ({GROUP_REQUEST_ANSWERS})
+    JOIN (SELECT DISTINCT request_id, epoch_us(requested_at) AS made_at FROM rec_requests)
+        USING (request_id)),
+votes AS (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM valid_updates),
+credited AS (
+    SELECT request_id, rank, rating
+    FROM votes JOIN user_groups USING (user_id) JOIN picks USING (group_id, movie_id)
+    WHERE CAST(rated_at AS HUGEINT) * 1000000 - made_at BETWEEN 0 AND 604800000000
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id, rating, rated_at
+        ORDER BY made_at DESC, request_id DESC) = 1)
+SELECT request_id, rank, group_id, movie_id, count(rating) AS n_votes, avg(rating) AS mean_rating
+FROM picks LEFT JOIN credited USING (request_id, rank) GROUP BY ALL
+"""

@@ -179,7 +179,8 @@ def quick_tallies(
         yield from _tally_some(exact_tallies, batch, ~is_whole, block, AVERAGE)
 
 
-def _members_of_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
+def members_of_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The ``vectors`` of each row as a matrix."""
     owner, vectors = unnest(batch["vectors"])
     return np.split(to_matrix(vectors, -1), np.flatnonzero(np.diff(owner)) + 1)
 
@@ -194,7 +195,7 @@ def _contender_sums(
     variance of the estimates (Scarf, 1958), and that by the lengths of the vectors. Members are
     scored just for the movies whose ceiling reaches the true mean of the apparent winners.
     """
-    groups, n_items = _members_of_rows(batch), int(to_vector(batch["n_items"]).max())
+    groups, n_items = members_of_rows(batch), int(to_vector(batch["n_items"]).max())
     floor, squared_lengths = block.scale[0], np.vecdot(block.weights, block.weights)
     for start in range(0, len(groups), block.step):
         some = groups[start : start + block.step]
@@ -250,7 +251,7 @@ def marked_totals(
     rows, columns = _marked(batch, np.arange(len(batch)), block)
     per_row = np.split(columns, np.searchsorted(rows, np.arange(1, len(batch))))
     totals = {name: [] for name in strategies}
-    for members, marked in zip(_members_of_rows(batch), per_row, strict=True):
+    for members, marked in zip(members_of_rows(batch), per_row, strict=True):
         estimates = block.estimate(members, marked)
         for name, merged in totals.items():
             merged.append(_RULES[name].merge.reduce(_RULES[name].points(estimates)))

@@ -258,34 +258,41 @@ class MatrixRecommender(Recommender):
             return self.tiles
         return CandidateTiles(self.model, self.candidates, undivided=True)
 
-    def _merge(
-        self,
-        tiles: CandidateTiles,
-        members: DataFrame,
-        kernel: Kernel,
-        key: str,
-        marked: DataFrame | None,
-    ) -> DataFrame:
-        """Pack members into shards, tally each shard, and combine the tallies into scores."""
-        spark = members.sparkSession
-        shard_size = int(spark.conf.get(SHARD_SIZE_SETTING, str(_SHARD_SIZE)))
+    def _sharded(self, members: DataFrame, key: str) -> DataFrame:
+        """Add each member's ``shard`` of their group, and whether that ``is_whole``."""
+        shard_size = int(members.sparkSession.conf.get(SHARD_SIZE_SETTING, str(_SHARD_SIZE)))
         large = (
             members.groupBy(key)
             .agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
             .where(F.col("n_shards") > 1)
         )
-        sharded = lookup(members, large, key, "left").select(
+        return lookup(members, large, key, "left").select(
             *members.columns,
             hash_bucket(F.coalesce("n_shards", F.lit(1)), "user_id").alias("shard"),
             F.col("n_shards").isNull().alias("is_whole"),
         )
+
+    def _packed(self, sharded: DataFrame, key: str, like: DataFrame) -> DataFrame:
+        """One row per shard, with the ``vectors`` of its ``n_members``."""
         in_order = F.sort_array(F.collect_list(F.struct("user_id", "vector")))
-        shards = (
-            self._with_vectors(sharded, [key, "shard"], members)
-            .repartition(task_count(spark), key, "shard")
+        return (
+            self._with_vectors(sharded, [key, "shard"], like)
+            .repartition(task_count(sharded.sparkSession), key, "shard")
             .groupBy(sharded.drop("user_id").columns)
             .agg(in_order["vector"].alias("vectors"), F.count("*").alias("n_members"))
         )
+
+    def _merge(
+        self,
+        tiles: CandidateTiles,
+        members: DataFrame,
+        kernel: Kernel,
+        key: str,
+        marked: DataFrame | None,
+    ) -> DataFrame:
+        """Pack members into shards, tally each shard, and combine the tallies into scores."""
+        sharded = self._sharded(members, key)
+        shards = self._packed(sharded, key, members)
         marks = None
         if marked is not None:
             places = sharded.select(key, "shard").distinct()

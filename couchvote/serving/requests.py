@@ -31,13 +31,13 @@ def check_member_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def check_group_requests(requests: DataFrame) -> DataFrame:
-    """The requests that name a group, retries included."""
+def check_group_requests(requests: DataFrame, *carried: str) -> DataFrame:
+    """The requests that name a group, retries included, with any ``carried`` further columns."""
     reason = F.when(F.col("group_id").isNull(), "missing_group").when(
         _fails(F.col("n_items") > 0), "bad_list_length"
     )
     for_groups = requests.where(F.col("model_name") == "group")
-    return for_groups.select("request_id", "group_id", "n_items", reason.alias("reason"))
+    return for_groups.select("request_id", "group_id", "n_items", *carried, reason.alias("reason"))
 
 
 def refused(checked: DataFrame) -> DataFrame:
