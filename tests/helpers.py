@@ -8,6 +8,7 @@ from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -133,6 +134,22 @@ def plan_metric(executed: DataFrame, metric: str, nodes_named: str = "") -> int:
     return total
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that ends up with the number of rows that the block's jobs shuffled."""
+    context, group, counted = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counted
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    counted.append(sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+
+
 class LocalModel(NamedTuple):
     """A factor model in memory, each vector starting with the bias, for brute-force answers."""
 
