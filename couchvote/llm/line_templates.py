@@ -1,44 +1,45 @@
 """Dropping boilerplate lines by the templates of a fixed-depth parse tree.
 
 The tree follows log parsers such as Drain (He et al., 2017). Tokens that look like values are
-masked, and a line descends by its number of tokens and its leading tokens to a *leaf*. Within
-the leaf, the line's remaining *fields* are constant where many documents agree with it, and
-variable elsewhere. So ``Posted by Ann on 3 May`` and ``Posted by Bo on 12 May`` share a template.
-Every token is a field. Very long lines of a leaf are compared with each other, token by token.
-
-Log parsers grow their tree line by line. Here its nodes are grouping keys and all decisions follow
-from counts and links, so the result is the same in any order and no task holds a large leaf.
+masked, which gives a line's *wording*. A line descends by its number of tokens and its leading
+tokens to a *leaf*, and joins the template of a more common wording there that it differs from in
+few places. So ``Posted by Ann on 3 May`` and ``Posted by Bo on 12 May`` share a template.
+
+Log parsers compare a line with all templates of its leaf. Here, the places of a line are dealt into
+one more *part* than may differ, so that two wordings which fit each other agree in a whole part. A
+wording is compared only with the *exemplars* of its parts: the most common wordings that have them.
+That takes linear time at any length of line and size of leaf, and no task holds a leaf.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couchvote.functions.columns import every_bucket, hash_bucket
-from couchvote.llm.arrays import bounds_of, mix, ranges, sums, to_binary, to_lists
+from couchvote.llm.arrays import bounds_of, mix, owners, ranges, sums, to_lists
 from couchvote.llm.bloom import build_filter, possible_hits, screened_join
-from couchvote.llm.components import connected_components
-from couchvote.llm.near_duplicates import Similarity
-from couchvote.llm.shingles import shingle_sets
-from couchvote.llm.texts import Words, annotate, let, spaced_words, text_key
+from couchvote.llm.texts import (
+    Words,
+    annotate,
+    let,
+    limit_batch_size,
+    slices,
+    spaced_words,
+    text_key,
+    whole_text,
+)
 from couchvote.operators.skew import lookup
-from couchvote.runtime import frees_scratch, materialize, task_count
-
-# Per field: its hash, the number of its line, and how many fields of that must be constant.
-_FIELDS = "field array<bigint>, line array<int>, n_constant array<int>"
-# Per passage: the number of its line, hashes of its leaf and of its unmasked tokens, and its text.
-_PASSAGES = (
-    "passages array<struct<line: int, leaf: bigint, wording: bigint, n_tokens: bigint>>,"
-    " spellings array<string>"
+from couchvote.runtime import frees_scratch, materialize
+
+# Per line: its number and hashes of its wording, its shared parts and, if it has any, its tokens.
+_LINES = (
+    "lines array<struct<line: int, wording: bigint, n_tokens: bigint, n_free: bigint,"
+    " parts: array<bigint>, tokens: array<int>>>"
 )
-# A task compares the passages of one or two blocks of about this size. It changes no result.
-_BLOCK_TOKENS = 2**17
 # A line with fewer plain tokens than this is data, such as a table row, and is not masked.
 _MIN_PLAIN_SHARE = 1 / 3
 
@@ -47,39 +48,49 @@ _MIN_PLAIN_SHARE = 1 / 3
 class TemplateTree:
     """How lines are generalised, and how many different texts make a template recurring.
 
-    ``similarity`` is the share of a line's unmasked tokens that must stay constant.
-    A line of over ``passage_tokens`` is a *passage*. No two authors write one alike by chance,
-    so it recurs as soon as a second text has one in the same leaf with that share of equal tokens.
-    Passages that are linked so, also through others, have one template. With ``None``, no line is
-    a passage and all need ``min_docs``. With ``count_copies``, a text counts once for each document
-    that has it.
+    ``similarity`` is the share of a line's unmasked tokens that must stay constant. A template
+    recurs if ``min_docs`` texts have it, or as soon as its repeats in further texts add up to
+    ``repeated_tokens``: the longer a line, the fewer authors write it alike by chance. With
+    ``None``, lines of any length need ``min_docs``. With ``count_copies``, a text counts once for
+    each document that has it.
     """
 
     min_docs: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
-    passage_tokens: int | None = 50
+    repeated_tokens: int | None = 50
     count_copies: bool = False
 
     def __post_init__(self):
-        if self.leading_tokens < 1 or not 0 < self.similarity <= 1:
-            raise ValueError(f"leading_tokens or similarity is out of range: {self}")
+        if self.leading_tokens < 1 or self.min_docs < 2 or not 0 < self.similarity <= 1:
+            raise ValueError(f"leading_tokens, min_docs or similarity is out of range: {self}")
+
+    def n_free(self, n_tokens: np.ndarray) -> np.ndarray:
+        """How many of so many tokens may vary."""
+        return n_tokens - np.ceil(np.round(self.similarity * n_tokens, 9)).astype(np.int64)
+
+    def recurs(self, n_holders: Column) -> Column:
+        """Whether a template of ``n_tokens`` recurs in so many texts."""
+        is_common = n_holders >= self.min_docs
+        if self.repeated_tokens is None:
+            return is_common
+        return is_common | ((n_holders - 1) * F.col("n_tokens") >= self.repeated_tokens)
 
 
 class _Lines(NamedTuple):
-    """The lines of some texts. ``tokens`` hashes each token with its place, and is 0 if masked.
+    """The lines of some texts that are not blank, with ragged lists of their tokens and parts.
 
-    ``n_equal`` unmasked tokens of a line must be constant. Its ``leaf`` is odd if it is a passage.
+    A token is hashed with its place, and is 0 if masked. Wordings are odd and parts are even.
     """
 
-    data: np.ndarray
-    byte_bounds: np.ndarray
-    of_texts: np.ndarray
+    texts: np.ndarray
+    numbers: np.ndarray
+    wordings: np.ndarray
+    n_free: np.ndarray
     tokens: np.ndarray
-    starts: np.ndarray
-    n_tokens: np.ndarray
-    n_equal: np.ndarray
-    leaf: np.ndarray
+    token_bounds: np.ndarray
+    parts: np.ndarray
+    part_bounds: np.ndarray
 
 
 def _is_value(words: Words) -> np.ndarray:
@@ -95,279 +106,138 @@ def _split(texts: pa.Array, tree: TemplateTree) -> _Lines:
     words = spaced_words(texts)
     line_starts = np.append(0, np.flatnonzero(words.data == ord("\n")) + 1)
     lines_of_texts = np.searchsorted(line_starts, words.byte_bounds)
-    tokens_of_lines = np.searchsorted(words.starts, line_starts)
-    starts, n_tokens = tokens_of_lines[:-1], np.diff(tokens_of_lines)
+    n_tokens = np.diff(np.searchsorted(words.starts, line_starts))
+    filled = np.flatnonzero(n_tokens)
+    names = owners(lines_of_texts)[filled], ranges(0, np.diff(lines_of_texts))[filled]
+    n_tokens, bounds = n_tokens[filled], bounds_of(n_tokens[filled])
 
-    is_value = _is_value(words)
-    is_prose = sums(~is_value, tokens_of_lines) >= _MIN_PLAIN_SHARE * n_tokens
+    is_value, places = _is_value(words), ranges(0, n_tokens)
+    is_prose = sums(~is_value, bounds) >= _MIN_PLAIN_SHARE * n_tokens
     is_plain = ~(is_value & np.repeat(is_prose, n_tokens))
-    placed = mix(words.hashes, ranges(0, n_tokens)) * is_plain
-    n_equal = np.ceil(np.round(tree.similarity * sums(is_plain, tokens_of_lines), 9))
-
-    n_leading = np.minimum(n_tokens, tree.leading_tokens)
-    leading = sums(placed[ranges(starts, n_leading)], bounds_of(n_leading), np.uint64)
-    is_passage = n_tokens > (np.inf if tree.passage_tokens is None else tree.passage_tokens)
-    leaf = mix(leading, n_tokens).view(np.int64) & ~1 | is_passage
-    return _Lines(words.data, line_starts, lines_of_texts, placed, starts, n_tokens, n_equal, leaf)
+    tokens = mix(words.hashes, places) * is_plain
+    wordings = mix(sums(tokens, bounds, np.uint64), n_tokens).view(np.int64) | 1
 
+    leaves = mix(sums(tokens * (places < tree.leading_tokens), bounds, np.uint64), n_tokens)
+    n_parts = tree.n_free(n_tokens) + 1
+    parts, part_bounds = np.repeat(leaves, n_parts), bounds_of(n_parts)
+    dealt_to = np.repeat(part_bounds[:-1], n_tokens) + places % np.repeat(n_parts, n_tokens)
+    np.add.at(parts, dealt_to, tokens)
+    n_free, parts = tree.n_free(sums(is_plain, bounds)), mix(parts).view(np.int64) & ~1
+    return _Lines(*names, wordings, n_free, tokens, bounds, parts, part_bounds)
 
-def _shared_leaves(texts: DataFrame, tree: TemplateTree) -> np.ndarray:
-    """A Bloom filter of the leaves that enough documents reach for a line in them to recur."""
 
-    def leaves(part: pa.Array) -> list[pa.Array]:
-        lines = _split(part, tree)
-        return [to_lists(lines.leaf, lines.of_texts)]
+def _shared_keys(docs: DataFrame, tree: TemplateTree) -> np.ndarray:
+    """A Bloom filter of the wordings that occur twice, and of the parts that two wordings have."""
 
-    reached = annotate(texts, leaves, "leaves array<bigint>")
-    reached = reached.select(F.explode(F.array_distinct("leaves")).alias("leaf"))
-    is_passage = F.col("leaf").bitwiseAND(1) == 1
-    n_needed = F.when(is_passage, min(2, tree.min_docs)).otherwise(tree.min_docs)
-    shared = reached.groupBy("leaf").count().where(F.col("count") >= n_needed)
-    return build_filter(materialize(shared.select("leaf")), F.col("leaf"))
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (texts,) in (part for batch in batches for part in slices(batch[0])):
+            lines = _split(texts, tree)
+            tags = (lines.wordings >> 32).astype(np.int32)
+            of_keys = np.append(tags, np.repeat(tags, np.diff(lines.part_bounds)))
+            yield pa.record_batch({"key": np.append(lines.wordings, lines.parts), "tag": of_keys})
 
+    limit_batch_size(docs.sparkSession)
+    per_key = docs.select(whole_text()).mapInArrow(keys, "key bigint, tag int").groupBy("key")
+    is_shared = F.expr("if(key % 2 = 0, min(tag) < max(tag), count(*) > 1) AS is_shared")
+    return build_filter(materialize(per_key.agg(is_shared).where("is_shared")), F.col("key"))
 
-def _parse(texts: pa.Array, tree: TemplateTree, shared_leaves: np.ndarray) -> list[pa.Array]:
-    """Each text's ``_FIELDS`` and ``_PASSAGES``, for its lines in shared leaves.
 
-    A line that is no passage gives a hash of its leaf and of each unmasked field in it.
-    """
+def _parse(texts: pa.Array, tree: TemplateTree, shared_keys: np.ndarray) -> list[pa.Array]:
+    """Each text's ``_LINES``, of those that may share their wording or a part."""
     lines = _split(texts, tree)
-    numbers = ranges(0, np.diff(lines.of_texts)).astype(np.int32)
-    shared = possible_hits(shared_leaves, lines.leaf)
-    shared = shared[lines.n_tokens[shared] > 0]
-    short, long = (shared[lines.leaf[shared] & 1 == bit] for bit in (0, 1))
-
-    sizes = lines.n_tokens[short]
-    line, place = np.repeat(short, sizes), ranges(0, sizes)
-    tokens, is_leading = lines.tokens[lines.starts[line] + place], place < tree.leading_tokens
-    # The leaf is one field, which stands for all leading tokens.
-    n_constant = lines.n_equal[short] - sums(is_leading & (tokens != 0), bounds_of(sizes)) + 1
-    is_kept = np.where(is_leading, place == 0, tokens != 0)
-    fields = (
-        mix(lines.leaf[line].view(np.uint64) + tokens * ~is_leading).view(np.int64),
-        numbers[line],
-        np.repeat(np.maximum(n_constant, 1).astype(np.int32), sizes),
-    )
-    fields_of_texts = np.searchsorted(line[is_kept], lines.of_texts)
-
-    contents = sums(lines.tokens, bounds_of(lines.n_tokens), np.uint64)
-    wording = mix(contents, lines.n_tokens).view(np.int64)
-    described = [column[long] for column in (numbers, lines.leaf, wording, lines.n_tokens)]
-    spelled = to_binary(lines.data, lines.byte_bounds).take(long).cast(pa.string())
-    passages = (
-        pa.StructArray.from_arrays(described, ["line", "leaf", "wording", "n_tokens"]),
-        pc.ascii_rtrim(spelled, "\n"),
-    )
-    return [
-        *(to_lists(column[is_kept], fields_of_texts) for column in fields),
-        *(to_lists(column, np.searchsorted(long, lines.of_texts)) for column in passages),
-    ]
-
-
-def _distinct_texts(parsed: DataFrame) -> DataFrame:
-    """Each text's row with the smallest id, and its ``n_copies``. Only copies are shuffled."""
-    first = F.min_by("row_id", F.struct(F.isnull("doc_id"), "doc_id", "row_id")).alias("first_row")
-    per_text = parsed.groupBy("text_key").agg(first, F.count("*").alias("n"))
-    copied = materialize(per_text.where("n > 1"))
-    rows = screened_join(parsed["row_id", "text_key"], F.col("text_key"), copied, "inner")
-    counted = materialize(rows.selectExpr("row_id", "if(row_id = first_row, n, 0) AS n_copies"))
-    weighted = screened_join(parsed, F.col("row_id"), counted, "left")
-    return weighted.fillna(1, ["n_copies"]).where("n_copies > 0")
-
-
-def _templates(parsed: DataFrame, min_docs: int) -> DataFrame:
-    """``text_key, doc_id, weight, line, template`` for the lines with enough frequent fields.
-
-    Fields are ranked by their different texts, so copies of one do not make its values constant.
-    """
-    in_texts = parsed.select("weight", F.explode(F.array_distinct("field")).alias("field"))
-    counts = in_texts.groupBy("field").agg(F.count("*").alias("count"), F.sum("weight").alias("n"))
-    frequent = materialize(counts.where(F.col("n") >= min_docs).drop("n"))
-    per_field = F.inline(F.arrays_zip("field", "line", "n_constant"))
-    fields = parsed.select("text_key", "doc_id", "weight", per_field)
-    by_count = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False)
-    lines = (
-        screened_join(fields, F.col("field"), frequent, "inner")
-        .groupBy("text_key", "doc_id", "weight", "line", "n_constant")
-        .agg(by_count.alias("fields"))
-        .where(F.size("fields") >= F.col("n_constant"))
-    )
-    # Even a common value is variable if it is much rarer than the fields that must be constant.
-    usual = F.element_at("fields", F.col("n_constant"))["count"]
-    least = F.greatest(F.floor(usual / 2) + 1, F.least(usual, F.lit(min_docs)))
-    constant = F.filter("fields", lambda field: field["count"] >= least)
-    return lines.select(
-        "text_key",
-        "doc_id",
-        "weight",
-        "line",
-        F.xxhash64(F.sort_array(constant["field"])).alias("template"),
-    )
-
-
-def _first_alike(passages: _Lines) -> np.ndarray:
-    """For passages in the order of their leaves, the first one that each is connected to."""
-    fields = passages.tokens + np.repeat(passages.leaf.view(np.uint64), passages.n_tokens)
-    _, field, counts = np.unique(fields, return_inverse=True, return_counts=True)
-    n_shared = sums((counts[field] > 1) & (passages.tokens != 0), bounds_of(passages.n_tokens))
-    candidates, firsts = np.flatnonzero(n_shared >= passages.n_equal), np.arange(len(n_shared))
-    for rows in np.split(candidates, np.flatnonzero(np.diff(passages.leaf[candidates])) + 1):
-        if len(rows) < 2:
-            continue
-        places = np.arange(passages.n_tokens[rows[0]])
-        tokens = passages.tokens[passages.starts[rows, None] + places]
-        n_needed, left = passages.n_equal[rows], np.arange(len(rows))
-        while len(left):
-            group, left = [left[0]], left[1:]
-            for one in group:
-                n_equal = ((tokens[left] == tokens[one]) & (tokens[one] != 0)).sum(axis=1)
-                is_linked = n_equal >= np.maximum(n_needed[left], n_needed[one])
-                group.extend(left[is_linked])
-                if not len(left := left[~is_linked]):
-                    break
-            firsts[rows[group]] = rows[group[0]]
-    return firsts
-
-
-def _alike_wordings(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``wording, template``: the smallest wording that a passage is connected to, if not its own.
-
-    Small leaves share a *tile*, which one task settles. A large leaf is dealt into blocks, and
-    every two of them meet in a tile.
-    """
-    described = parsed.select(F.inline("passages")).drop("line")
-    n_tiles = (described.agg(F.sum("n_tokens")).first()[0] or 0) // _BLOCK_TOKENS
-    n_tiles = max(n_tiles, task_count(parsed.sparkSession))
-    n_blocks = F.ceil(F.sum("n_tokens") / _BLOCK_TOKENS).cast("int").alias("n_blocks")
-    large = materialize(described.distinct().groupBy("leaf").agg(n_blocks).where("n_blocks > 1"))
-    wordings = (
-        parsed.select(F.inline(F.arrays_zip("passages", "spellings")))
-        .select("passages.leaf", "passages.wording", F.col("spellings").alias("text"))
-        .dropDuplicates(["leaf", "wording"])
-    )
-    block = hash_bucket(F.col("n_blocks"), "wording")
-    pair = F.xxhash64("leaf", F.least(block, "other"), F.greatest(block, "other"))
-    is_whole = F.col("n_blocks") == 1
-    tile = F.when(is_whole, hash_bucket(n_tiles, "leaf")).otherwise(pair)
-    visits = (
-        lookup(wordings, large, "leaf", "left", like=described)
-        .fillna(1, ["n_blocks"])
-        .withColumn("other", every_bucket(F.col("n_blocks")))
-        .where(is_whole | (block != F.col("other")))
-        .select("leaf", "wording", "text", tile.alias("tile"))
-    )
-
-    def link(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("leaf", "ascending"), ("wording", "ascending")])
-        own = rows["wording"].to_numpy()
-        first = own[_first_alike(_split(rows["text"].combine_chunks(), tree))]
-        return pa.table({"wording": own[own != first], "template": first[own != first]})
-
-    by_tile = visits.repartition(task_count(parsed.sparkSession), "tile").groupBy("tile")
-    links = by_tile.applyInArrow(link, "wording bigint, template bigint")
-    if large.isEmpty():
-        return materialize(links)
-    return connected_components(links).toDF("wording", "template")
+    shared_parts = possible_hits(shared_keys, lines.parts)
+    n_shared = np.diff(np.searchsorted(shared_parts, lines.part_bounds))
+    kept = np.union1d(np.flatnonzero(n_shared), possible_hits(shared_keys, lines.wordings))
+    n_tokens = np.diff(lines.token_bounds)[kept]
+    n_listed = n_tokens * (n_shared[kept] > 0)
+    tokens = lines.tokens[ranges(lines.token_bounds[kept], n_listed)].astype(np.int32)
+    described = {
+        "line": lines.numbers[kept].astype(np.int32),
+        "wording": lines.wordings[kept],
+        "n_tokens": n_tokens,
+        "n_free": lines.n_free[kept],
+        "parts": to_lists(lines.parts[shared_parts], bounds_of(n_shared[kept])),
+        "tokens": to_lists(tokens, bounds_of(n_listed)),
+    }
+    of_texts = np.searchsorted(lines.texts[kept], np.arange(len(texts) + 1))
+    return [to_lists(pa.record_batch(described).to_struct_array(), of_texts)]
+
+
+def _exemplars(wordings: DataFrame) -> DataFrame:
+    """``wording, template`` where a wording fits an exemplar; the best ``standing`` wins."""
+    held = wordings.select("wording", "standing", F.explode("parts").alias("part"))
+    best = materialize(held.groupBy("part").agg(F.min("standing").wording.alias("template")))
+    offered = lookup(held.drop("standing"), best, "part").where("template <> wording")
+    offered = materialize(offered.select("wording", "template").distinct())
+    theirs = wordings.selectExpr("wording AS template", "struct(standing, tokens, n_free) AS other")
+    ours = offered.join(wordings.select("wording", "tokens", "n_free"), "wording")
+    differs = F.zip_with("tokens", "other.tokens", lambda one, other: one != other)
+    fits = F.size(F.array_remove(differs, False)) <= F.least("n_free", "other.n_free")
+    fitting = lookup(ours, theirs, "template", like=offered).where(fits)
+    return fitting.groupBy("wording").agg(F.min("other.standing").wording.alias("template"))
 
 
 def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``text_key, doc_id, weight, line, template`` for lines that recur from ``n_needed`` on."""
-    texts = docs.select(text_key().alias("text_key"), "doc_id", "text")
-    leaves = docs.sparkSession.sparkContext.broadcast(_shared_leaves(docs.select("text"), tree))
-    columns = f"{_FIELDS}, {_PASSAGES}"
-    parsed = annotate(texts, lambda part: _parse(part, tree, leaves.value), columns)
-    parsed = materialize(parsed.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
-    distinct = _distinct_texts(parsed.drop("spellings"))
-    distinct = distinct.withColumn("weight", F.col("n_copies") if tree.count_copies else F.lit(1))
-    short = _templates(distinct, tree.min_docs).withColumn("n_needed", F.lit(tree.min_docs))
-    long = distinct.select("text_key", "doc_id", "weight", F.inline("passages"))
-    everywhere = parsed.select(F.inline("passages"))
-    long = lookup(long, _alike_wordings(parsed, tree), "wording", "left", like=everywhere)
-    long = long.withColumn("template", F.coalesce("template", "wording"))
-    long = long.withColumn("n_needed", F.lit(min(2, tree.min_docs)))
-    return short.union(long.select(short.columns))
+    """``text_key, doc_id, n_copies, line, n_tokens, template`` for the lines that may recur.
 
-
-def _text_without(numbers: Column) -> Column:
-    def joined(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-
-    return let(F.split("text", "\n"), joined)
-
-
-def _outsiders(holders: DataFrame, similarity: Similarity) -> DataFrame:
-    """``text_key, circle`` where no chain of near copies leads to the circle's spared text.
-
-    Texts are compared without boilerplate, and without the passages of circles they have ``left``.
+    A line counts for the template that it joins, and for that which its own wording may lead.
     """
-    numerator, denominator = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
-
-    def is_in_circle(line: Column) -> Column:
-        return line.circle.isNotNull() & ~F.array_contains("left", line.circle)
-
-    def shingle(texts: pa.Array) -> list[pa.Array]:
-        shingles, bounds = shingle_sets(texts, similarity.shingle_words)
-        return [to_lists(shingles.view(np.int64), bounds)]
-
-    def is_near(one: Column, other: Column) -> Column:
-        n_shared = F.size(F.array_intersect(one.shingles, other.shingles)).cast("bigint")
-        n_either = F.size(one.shingles) - n_shared + F.size(other.shingles)
-        return denominator * n_shared >= numerator * n_either
-
-    def still_apart(apart: Column, _: Column) -> Column:
-        reached = F.filter("members", lambda one: ~F.array_contains(apart, one.text_key))
-        waiting = F.filter("members", lambda one: F.array_contains(apart, one.text_key))
-        return F.filter(waiting, lambda one: ~F.exists(reached, lambda r: is_near(one, r))).text_key
-
-    dropped = F.filter("lines", lambda line: ~line.is_spared & ~is_in_circle(line))["line"]
-    seats = F.transform(
-        F.filter("lines", is_in_circle),
-        lambda line: F.struct(line.circle.alias("circle"), line.is_spared.alias("is_spared")),
-    )
-    # A document without an id is never removed as a near copy.
-    text = F.when(F.col("doc_id").isNotNull(), _text_without(dropped))
-    # As the output of a generator, the text's lambdas are not moved into the call of Python.
-    text = F.explode(F.array(text)).alias("text")
-    texts = holders.select("text_key", text, F.array_distinct(seats).alias("seats"))
-    circles = (
-        annotate(texts.where(F.size("seats") > 0), shingle, "shingles array<bigint>")
-        .select("text_key", "shingles", F.inline("seats"))
-        .groupBy("circle")
-        .agg(F.collect_list(F.struct("text_key", "shingles", "is_spared")).alias("members"))
+    shared_keys = docs.sparkSession.sparkContext.broadcast(_shared_keys(docs, tree))
+    texts = docs.select(text_key().alias("text_key"), "doc_id", "text")
+    parsed = annotate(texts, lambda part: _parse(part, tree, shared_keys.value), _LINES)
+    parsed = materialize(parsed.select("text_key", "doc_id", F.inline("lines")))
+    shared_keys.destroy()
+    per_text = parsed.groupBy("text_key", "line", "n_tokens", "wording")
+    first, n_copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
+    lines = materialize(per_text.agg(first, n_copies))
+
+    standing = "struct(-count(*), min(doc_id) IS NULL, min(doc_id), min(line), wording) AS standing"
+    spelled = parsed.where("size(parts) > 0").select("wording", "n_free", "parts", "tokens")
+    wordings = spelled.distinct().join(lines.groupBy("wording").agg(F.expr(standing)), "wording")
+    joined = lookup(lines, materialize(_exemplars(materialize(wordings))), "wording", "left")
+    templates = F.explode(F.array_compact(F.array("template", "wording")))
+    return joined.withColumn("template", templates).drop("wording")
+
+
+def _with_holders(lines: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Add the ``holder`` that a line counts for: its text, or that text's group of near copies."""
+    if groups is None:
+        return lines.withColumns({"holder": F.xxhash64("text_key"), "is_copy": F.lit(False)})
+    leaders = groups.select("doc_id", "component_id").dropna().distinct()
+    holder = F.expr("nvl2(component_id, xxhash64(component_id), xxhash64(text_key))")
+    is_copy = F.expr("doc_id IS DISTINCT FROM component_id")
+    grouped = lookup(lines, leaders, "doc_id", "left")
+    return grouped.withColumns({"holder": holder, "is_copy": is_copy})
+
+
+def _recurring(lines: DataFrame, tree: TemplateTree, spare_first: bool) -> DataFrame:
+    """The ``lines`` of recurring templates, with their ``n_holders`` and if each ``is_spared``."""
+    weight = F.max("n_copies") if tree.count_copies else F.lit(1)
+    seniority = F.struct("is_copy", F.isnull("doc_id"), "doc_id")
+    per_holder = materialize(
+        lines.groupBy("template", "n_tokens", "holder").agg(
+            weight.alias("weight"), F.min(seniority).alias("seniority")
+        )
     )
-    later = F.filter("members", lambda one: ~one.is_spared)["text_key"]
-    apart = F.aggregate(later, later, still_apart)
-    return circles.select(F.explode(apart).alias("text_key"), "circle")
-
-
-def _except_near_copies(lines: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The recurring ``lines`` without the quotes that a near copy of their first text holds.
-
-    The few texts that hold a quote are its *circle*. A text that loses one quote may cease to be a
-    near copy in another circle, so texts are compared until none changes any more.
-    """
-    circle = F.xxhash64(F.sort_array(F.collect_set("text_key"))).alias("circle")
-    circles = materialize(lines.where("is_quote").groupBy("template").agg(circle))
-    if circles.isEmpty():
-        return lines
-    lines = materialize(lookup(lines, circles, "template", "left"))
-    own = F.collect_list(F.struct("line", "circle", "is_spared")).alias("lines")
-    per_text = lines.groupBy("text_key", "doc_id").agg(own)
-    quoting = materialize(per_text.where(F.exists("lines", lambda line: line.circle.isNotNull())))
-    texts = docs.select(text_key().alias("text_key"), "text")
-    holders = screened_join(texts, F.col("text_key"), quoting, "inner").dropDuplicates(["text_key"])
-    holders = materialize(holders)
-    at_first = holders.withColumn("left", F.array().cast("array<bigint>"))
-    outsiders = found = materialize(_outsiders(at_first, similarity))
-    while not found.isEmpty():
-        left = outsiders.groupBy("text_key").agg(F.collect_list("circle").alias("left"))
-        now = holders.join(left, "text_key", "left")
-        now = now.withColumn("left", F.coalesce("left", F.array()))
-        found = materialize(_outsiders(now, similarity))
-        outsiders = outsiders.union(found)
-    quoted = lines.where("is_quote").join(outsiders, ["text_key", "circle"], "left_semi")
-    return lines.where("is_spared OR NOT is_quote").unionByName(quoted).drop("circle")
+    sizes = F.count("*").alias("n_holders"), F.sum("weight").alias("n_docs")
+    first = F.min("seniority").alias("first")
+    templates = per_holder.groupBy("template", "n_tokens").agg(*sizes, first)
+    recurring = materialize(templates.where(tree.recurs(F.col("n_docs"))).drop("n_tokens"))
+    is_spared = F.expr(f"({spare_first} OR n_holders < {tree.min_docs}) AND seniority = first")
+    verdicts = lookup(per_holder, recurring, "template").withColumn("is_spared", is_spared)
+    key = ["template", "holder"]
+    return lookup(lines, verdicts.select(*key, "n_holders", "is_spared"), key)
+
+
+def _superseded(lines: DataFrame, recurring: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``text_key`` of each text that still repeats an earlier one of an edited group."""
+    dropped = recurring.where("NOT is_spared")
+    left = lines.join(dropped, ["text_key", "line"], "left_anti")
+    left = lookup(left, dropped.select("holder").distinct(), "holder", "left_semi", like=lines)
+    within = ["holder", "template", "n_tokens"]
+    figures = F.count_distinct("text_key").alias("n"), F.min("doc_id").alias("first_doc")
+    repeats = materialize(left.groupBy(within).agg(*figures).where(tree.recurs(F.col("n"))))
+    return lookup(lines, repeats, within).where("doc_id > first_doc").select("text_key").distinct()
 
 
 @frees_scratch
@@ -375,31 +245,23 @@ def find_recurring_lines(
     docs: DataFrame,
     tree: TemplateTree = TemplateTree(),
     spare_first: bool = False,
-    near_copies: Similarity | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """``text_key, lines`` for each distinct text with a recurring template.
 
     Each of the ``lines`` has its number ``line``, its ``template``, the text's smallest ``doc_id``,
-    and whether it ``is_spared`` in that document.
+    and whether it ``is_spared`` in that document. With ``groups``, ``superseded`` follows.
     """
-    lines = materialize(_templated_lines(docs, tree))
-    sizes = F.count("*").alias("n_texts"), F.sum("weight").alias("n_docs")
-    recurring = materialize(
-        lines.drop("line")
-        .distinct()
-        .groupBy("template", "n_needed")
-        .agg(*sizes, F.min("doc_id").alias("first_doc"))
-        .where("n_docs >= n_needed")
-        .drop("n_docs", "n_needed")
-    )
-    is_quote = F.col("n_texts") < tree.min_docs
-    is_spared = (is_quote | F.lit(spare_first)) & F.col("doc_id").eqNullSafe(F.col("first_doc"))
-    lines = lookup(lines, recurring, "template")
-    lines = lines.withColumns({"is_quote": is_quote, "is_spared": is_spared})
-    if near_copies:
-        lines = _except_near_copies(materialize(lines), docs, near_copies)
-    in_order = F.sort_array(F.collect_list(F.struct("line", "template", "doc_id", "is_spared")))
-    return lines.groupBy("text_key").agg(in_order.alias("lines"))
+    lines = materialize(_with_holders(_templated_lines(docs, tree), groups))
+    recurring = materialize(_recurring(lines, tree, spare_first))
+    decisive = F.min(F.struct("is_spared", -F.col("n_holders"), "template")).alias("by")
+    per_line = recurring.groupBy("text_key", "doc_id", "line").agg(decisive)
+    verdict = F.struct("line", "by.template", "doc_id", "by.is_spared")
+    found = per_line.groupBy("text_key").agg(F.sort_array(F.collect_list(verdict)).alias("lines"))
+    if groups is None:
+        return found
+    superseded = _superseded(lines, recurring, tree).withColumn("superseded", F.lit(True))
+    return found.join(superseded, "text_key", "full")
 
 
 def _marked(docs: DataFrame, recurring: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -409,40 +271,52 @@ def _marked(docs: DataFrame, recurring: DataFrame, tree: TemplateTree) -> DataFr
         is_first = line.doc_id.eqNullSafe(F.col("doc_id")) if tree.count_copies else F.lit(True)
         return ~(line.is_spared & is_first)
 
-    joined = screened_join(docs, text_key(), recurring.toDF("text_key", "dropped_lines"), "left")
+    verdicts = recurring.withColumnRenamed("lines", "dropped_lines")
+    joined = screened_join(docs, text_key(), verdicts, "left")
     dropped = F.filter(F.coalesce("dropped_lines", F.array()), is_dropped)
     return joined.withColumns({"dropped_lines": dropped["line"], "templates": dropped["template"]})
 
 
+def _text_without(numbers: Column) -> Column:
+    def joined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+    return let(F.split("text", "\n"), joined)
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     tree: TemplateTree = TemplateTree(),
     spare_first: bool = False,
-    near_copies: Similarity | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Every row with the lines of recurring templates taken out of its ``text``.
 
     Adds ``dropped_lines``, their numbers from 0, and ``templates``, an id of each one's template.
-    A template recurs if ``tree.min_docs`` different texts have it. So copies of a text count once
-    and are all treated alike, whatever their ids, and repeats within one text do not count. With
-    ``spare_first``, the text with the smallest ``doc_id`` keeps its lines of the template, so
-    that nothing leaves the corpus altogether; null ids come last, and tied ones are all spared.
-    A passage in fewer than ``tree.min_docs`` texts is quoted content rather than boilerplate,
-    so its first text is spared in any case. Blank lines stay. Null and empty texts stay as they
-    are, a text may end up empty, and no rows give no rows. Namesakes of the added columns are
-    replaced.
+    Templates are counted over different texts. So copies of a text count once and are all treated
+    alike, whatever their ids, and repeats within one text do not count. Of equally common wordings,
+    that in the first document is the exemplar. With ``spare_first``, the text with the smallest
+    ``doc_id`` keeps its lines of a template, so that nothing leaves the corpus altogether; null ids
+    come last, and tied ones are all spared. What recurs in fewer than ``tree.min_docs`` texts is
+    quoted content rather than boilerplate, so its first text is spared in any case. Blank lines
+    stay. Null and empty texts stay as they are, a text may end up empty, and no rows give no rows.
+    Namesakes of the added columns are replaced.
 
     With ``tree.count_copies`` every document counts, and the first is spared by its id, without its
     copies. A template that recurs only thanks to copies always stays in that first document.
 
-    With ``near_copies``, a quoted passage stays in those of its holders that are near copies of
-    the first, directly or through other holders, going by the exact similarity of the returned
-    texts. ``drop_near_duplicates`` then removes them whole, instead of keeping their remnants.
+    ``groups`` is what ``group_near_duplicates`` found in ``docs``. Each group then counts as one
+    text, so near copies keep what they share and can be removed whole. If a group loses any line,
+    its texts may no longer be linked. Those that repeat an earlier one's passages all the same are
+    marked in the further column ``superseded``.
     """
-    recurring = find_recurring_lines(docs, tree, spare_first, near_copies)
+    marked = _marked(docs, find_recurring_lines(docs, tree, spare_first, groups), tree)
+    if groups is not None:
+        marked = marked.withColumn("superseded", F.col("superseded").isNotNull())
     cleaned = _text_without(F.col("dropped_lines"))
     text = F.when(F.size("dropped_lines") == 0, F.col("text")).otherwise(cleaned)
-    return _marked(docs, recurring, tree).withColumn("text", text)
+    return marked.withColumn("text", text)
 
 
 def list_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

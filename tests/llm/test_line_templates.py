@@ -1,71 +1,58 @@
 import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations
-from math import ceil
 
-import pytest
-
-from couchvote.llm import jobs, line_templates
+from couchvote.llm import jobs
 from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines, list_templates
-from tests.helpers import assert_same_rows, read_table
+from tests.helpers import assert_same_rows, read_table, shuffled_rows
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, spaced, with_clashes
 
 
-def fields_of(line: str) -> tuple[list[tuple], int]:
-    """A line's leaf and fields under the standard tree, and how many must be constant."""
+def wording_of(line: str) -> tuple:
+    """A line's tokens under the standard tree, with ``None`` for values."""
     tokens = spaced(line)
     masked = [None if re.search("[0-9@/]", token) else token for token in tokens]
-    if 3 * sum(map(bool, masked)) >= len(tokens):
-        tokens = masked
-    leaf, rest = (len(tokens), *tokens[:2]), tokens[2:]
-    fields = [(leaf, i, token) for i, token in enumerate(rest) if token]
-    weight = sum(map(bool, tokens[:2])) + len(fields)
-    return [leaf, *fields], max(1, 1 + len(fields) - weight + ceil(7 * weight / 10))
-
-
-def passage_groups(passages: set[str]) -> dict[str, frozenset]:
-    """Each passage with all that it is connected to, from a comparison of every two in a leaf."""
-    groups, leaves = {line: frozenset([line]) for line in passages}, defaultdict(list)
-    for line in passages:
-        fields, n_constant = fields_of(line)
-        leaves[fields[0]].append((line, set(fields), n_constant))
-    for leaf in leaves.values():
-        for (one, ours, n_ours), (other, theirs, n_theirs) in combinations(leaf, 2):
-            if len(ours & theirs) >= max(n_ours, n_theirs):
-                merged = groups[one] | groups[other]
-                groups |= dict.fromkeys(merged, merged)
-    return groups
-
-
-def brute_force(texts: list[str], min_docs: int = 5) -> list[str]:
-    """What is left of each of the texts, which come in the order of their ids."""
+    return tuple(masked if 3 * sum(map(bool, masked)) >= len(tokens) else tokens)
+
+
+def parts_of(wording: tuple) -> list[tuple]:
+    n_parts = 3 * len(wording) // 10 + 1
+    return [(len(wording), wording[:2], n, wording[n::n_parts]) for n in range(n_parts)]
+
+
+def fit(one: tuple, other: tuple) -> bool:
+    n_plain = min(sum(map(bool, wording)) for wording in (one, other))
+    return sum(a != b for a, b in zip(one, other, strict=True)) <= 3 * n_plain // 10
 
-    def n_needed(line: str) -> int:
-        return 2 if len(spaced(line)) > 50 else min_docs
 
-    lines = {text: [line for line in text.split("\n") if spaced(line)] for text in texts}
-    in_text = {text: {f for x in own for f in fields_of(x)[0]} for text, own in lines.items()}
-    counts = Counter(f for fields in in_text.values() for f in fields)
-    n_docs = Counter(f for text in texts for f in in_text[text])
-    templates = passage_groups({x for own in lines.values() for x in own if len(spaced(x)) > 50})
-    holders = defaultdict(list)
+def brute_force(texts: list[str]) -> list[str]:
+    """What is left of each of the texts, which come in the order of their ids."""
+    places = defaultdict(list)
     for doc, text in enumerate(texts):
-        for line in lines[text]:
-            fields, n_constant = fields_of(line)
-            frequent = sorted((f for f in fields if n_docs[f] >= n_needed(line)), key=counts.get)
-            if len(spaced(line)) > 50:
-                holders[templates[line]].append(doc)
-            elif len(frequent) >= n_constant:
-                usual = counts[frequent[-n_constant]]
-                common = (f for f in frequent if counts[f] >= min(usual, min_docs))
-                templates[line] = frozenset(f for f in common if 2 * counts[f] > usual)
-                holders[templates[line]].append(doc)
+        for number, line in enumerate(text.split("\n")):
+            places[wording_of(line)].append((doc, number))
+    places.pop((), None)
+
+    def standing(wording: tuple) -> tuple:
+        docs, numbers = zip(*places[wording], strict=True)
+        return -len({texts[doc] for doc in docs}), min(docs), min(numbers)
+
+    exemplars, templates, holders = {}, defaultdict(set), defaultdict(set)
+    for wording in sorted(places, key=standing):
+        offered = [exemplars.setdefault(part, wording) for part in parts_of(wording)]
+        joined = min((other for other in offered if fit(wording, other)), key=standing, default=())
+        templates[wording] = {wording, joined or wording}
+        for template in templates[wording]:
+            holders[template].update(doc for doc, _ in places[wording])
+
+    def takes(template: tuple, doc: int) -> bool:
+        sharing = holders[template]
+        is_spared = len({texts[holder] for holder in sharing}) < 5 and doc == min(sharing)
+        return (len(sharing) >= 5 or (len(sharing) - 1) * len(template) >= 50) and not is_spared
 
     def stays(line: str, doc: int) -> bool:
-        sharing = holders[templates.get(line)]
-        n_texts = len({texts[holder] for holder in sharing})
-        return len(set(sharing)) < n_needed(line) or (n_texts < min_docs and doc == sharing[0])
+        return not any(takes(template, doc) for template in templates[wording_of(line)])
 
     return ["\n".join(x for x in text.split("\n") if stays(x, n)) for n, text in enumerate(texts)]
 
@@ -77,6 +64,13 @@ def test_the_job_equals_a_brute_force(spark, medium_dir):
     result = jobs.remove_boilerplate(spark, medium_dir).select("doc_id", "text")
     assert_same_rows(result, list(zip(ids, cleaned)))
 
+    leaves = defaultdict(list)
+    for doc, text in enumerate(cleaned):
+        for wording in (own for own in map(wording_of, text.split("\n")) if len(own) >= 50):
+            leaves[len(wording), wording[:2]].append((doc, wording))
+    pairs = (pair for leaf in leaves.values() for pair in combinations(leaf, 2))
+    assert not any(one != other and fit(ours, theirs) for (one, ours), (other, theirs) in pairs)
+
 
 def test_the_job_leaves_lines_that_recur_through_copies_in_the_first_document(spark, tmp_path):
     rng = random.Random(5)
@@ -107,13 +101,35 @@ def test_variable_fields_are_generalised_and_prose_stays(spark, any_layout):
 
 def test_a_passage_of_a_few_texts_stays_only_in_the_first(spark, any_layout):
     rng = random.Random(2)
-    passage, too_short, own = prose(rng, 51), prose(rng, 50), [prose(rng, 60) for _ in range(4)]
+    passage, too_short, own = prose(rng, 51), prose(rng, 16), [prose(rng, 60) for _ in range(4)]
     quotes = [passage, passage, f"{passage}!", prose(rng, 51)]
     rows = [(n, f"{own[n]}\n{too_short}\n{quotes[n]}") for n in range(4)]
     docs = documents(spark, [*rows, (9, rows[0][1])])
     changed = drop_recurring_lines(docs).where("size(dropped_lines) > 0")
     assert_same_rows(changed["doc_id", "text"], [(n, f"{own[n]}\n{too_short}") for n in (1, 2)])
-    assert list_templates(docs, TemplateTree(passage_tokens=None)).collect() == []
+    assert list_templates(docs, TemplateTree(repeated_tokens=None)).collect() == []
+
+
+def test_the_longer_a_line_the_fewer_texts_make_it_recur(spark):
+    rng, rows, emptied = random.Random(6), [], []
+    for n_words, n_needed in {200: 2, 51: 2, 50: 2, 49: 3, 25: 3, 24: 4, 17: 4, 16: 5}.items():
+        for n_texts in (n_needed - 1, n_needed):
+            line = prose(rng, n_words)
+            if n_texts == n_needed:
+                emptied += range(len(rows) + (n_texts < 5), len(rows) + n_texts)
+            rows += [replaced(rng, line, [5]) for _ in range(n_texts)]
+    result = drop_recurring_lines(documents(spark, enumerate(rows))).where("text = ''")
+    assert sorted(row.doc_id for row in result.collect()) == emptied
+
+
+def test_a_leaf_of_unrelated_paragraphs_takes_linear_work(spark):
+    rng, n_rows = random.Random(7), []
+    for n_texts in (2000, 4000):
+        docs = documents(spark, [(n, f"In the {prose(rng, 98)}") for n in range(n_texts)])
+        with shuffled_rows(spark) as counted:
+            assert drop_recurring_lines(docs).where("size(dropped_lines) > 0").collect() == []
+        n_rows += counted
+    assert 1.8 < n_rows[1] / n_rows[0] < 2.2
 
 
 def replaced(rng: random.Random, line: str, places) -> str:
@@ -129,9 +145,7 @@ def test_three_tenths_of_a_long_line_may_vary_wherever_they_fall(spark):
     assert sorted(row.doc_id for row in emptied.collect()) == [0, 1, 2, 3, 4, 6]
 
 
-@pytest.mark.parametrize("block_tokens", [400, 100_000])
-def test_a_passage_recurs_though_each_text_edits_other_words(spark, monkeypatch, block_tokens):
-    monkeypatch.setattr(line_templates, "_BLOCK_TOKENS", block_tokens, raising=False)
+def test_a_passage_recurs_though_each_text_edits_other_words(spark):
     rng = random.Random(4)
     passage = prose(rng, 100)
     alike = [replaced(rng, passage, rng.sample(range(2, 100), 10)) for _ in range(12)]

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -54,7 +55,7 @@ def test_a_resumed_run_applies_every_stage_once_and_packs_the_clean_texts(
 def test_a_shared_passage_is_left_once_and_near_copies_go_whole(spark, any_layout):
     rng = random.Random(1)
     passage, long_quote, second, original = (prose(rng, n) for n in (60, 600, 60, 100))
-    own = [prose(rng, 20) for _ in range(7)]
+    own = [prose(rng, 20) for _ in range(8)]
     texts = {
         0: f"{own[0]}\n{passage}",
         1: f"{passage}\n{own[1]}",
@@ -62,13 +63,15 @@ def test_a_shared_passage_is_left_once_and_near_copies_go_whole(spark, any_layou
         2: original,
         3: f"{original}\n{own[2]}",
         4: f"{original}\n{own[2]}\n{own[3]}",
-        # The last two are near copies only until they lose the long quote.
         5: f"{long_quote}\n{prose(rng, 600)}",
+        # These three are near copies only until they lose the long quote.
         6: f"{long_quote}\n{second}\n{own[4]}",
         7: f"{long_quote}\n{second}\n{own[5]}",
+        8: f"{long_quote}\n{own[7]}",
         None: f"{original}\n{own[6]}",
     }
-    expected = texts | {1: own[1], 6: f"{second}\n{own[4]}", 7: own[5], None: own[6]}
+    expected = texts | {1: own[1], 6: f"{second}\n{own[4]}", 8: own[7], None: own[6]}
+    del expected[7]
     docs = documents(spark, texts.items())
     cleaned = materialize(corpus_pipeline.remove_recurring_lines(spark, docs, ""))
     assert dict(cleaned.collect()) == expected
@@ -76,6 +79,20 @@ def test_a_shared_passage_is_left_once_and_near_copies_go_whole(spark, any_layou
     assert dict(corpus_pipeline.remove_near_duplicates(spark, cleaned, "").collect()) == expected
 
 
+def test_any_number_of_near_copies_leaves_one_document_and_no_stub(spark):
+    rng, texts, expected = random.Random(2), [], {}
+    for n_copies, has_footer in product((4, 5, 500), (False, True)):
+        article = "\n".join(prose(rng, n) for n in (200, 70, 20, 10))
+        copies = [f"{article}\n{prose(rng, 6)}" for _ in range(n_copies)]
+        expected[len(texts)] = copies[0]
+        texts += [copy + has_footer * f"\n{FOOTER}" for copy in copies]
+    footed = {n: f"{prose(rng, 30)}\n{FOOTER}" for n in (-2, -1)}
+    expected |= {-2: footed[-2], -1: footed[-1].removesuffix(f"\n{FOOTER}")}
+    docs = documents(spark, [*enumerate(texts), *footed.items()])
+    cleaned = materialize(corpus_pipeline.remove_recurring_lines(spark, docs, ""))
+    assert dict(corpus_pipeline.remove_near_duplicates(spark, cleaned, "").collect()) == expected
+
+
 def test_a_rerun_takes_up_new_documents_and_benchmark_items(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
     texts = [prose(random.Random(n), 20) for n in range(3)]
