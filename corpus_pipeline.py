@@ -14,7 +14,7 @@ from couchvote.llm.decontamination import drop_leaks
 from couchvote.llm.jobs import read_table
 from couchvote.llm.language import identify_languages, learn_languages
 from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines
-from couchvote.llm.near_duplicates import Similarity, drop_near_duplicates
+from couchvote.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from couchvote.llm.packing import cut_into_pieces, pack
 from couchvote.llm.tokens import SharedTokenizer
 from couchvote.runtime import build_session, output_folder, scratch_scope, spread
@@ -45,11 +45,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each recurring line out of all but its first document, and drop those left blank.
 
-    Confirmed near copies keep the passages that few texts share, for the next stage to remove them.
+    Any number of near copies count as one text, so they reach the next stage whole, not as stubs.
+    Where this stage edits such a group, the next might no longer link it, so the copies that still
+    repeat a passage of an earlier one go here.
     """
-    cleaned = drop_recurring_lines(
-        _set_aside(docs), BOILERPLATE, spare_first=True, near_copies=NEAR_DUPLICATES
-    )
+    groups = group_near_duplicates(spread(docs), NEAR_DUPLICATES)
+    cleaned = drop_recurring_lines(_set_aside(docs), BOILERPLATE, spare_first=True, groups=groups)
+    cleaned = cleaned.where("NOT superseded")
     is_untouched = F.size("dropped_lines") == 0
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
