@@ -4,18 +4,24 @@ A *seed* is the hash of a window of words under a mask that ignores some of its
 tolerate ``k`` substitutions, the positions are dealt in turn into ``k + 2`` groups, and there is
 one mask for every two groups, ignoring all others. Wherever the substitutions fall, two groups
 are untouched, so the seeds miss no overlap. Training seeds are screened by a Bloom filter of the
-benchmark's, joined with them, and each hit is verified word by word over its whole window.
+benchmark's and joined with them.
+
+Items from one template share seeds by the thousand, so hits are not verified pair by pair. Each
+distinct window around a hit is hashed once more for every choice of ``k`` positions to ignore. Two
+windows are within the tolerance exactly if they have one of these *variants* in common.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couchvote.functions.matrices import to_matrix, to_vector
 from couchvote.llm.arrays import mix, to_lists, window_sums
 from couchvote.llm.bloom import build_filter, possible_hits, screened_join
 from couchvote.llm.texts import (
@@ -28,7 +34,7 @@ from couchvote.llm.texts import (
     whole_text,
 )
 from couchvote.operators.skew import lookup
-from couchvote.runtime import frees_scratch, materialize
+from couchvote.runtime import materialize, scratch_scope
 
 _WINDOW = "start bigint, words array<bigint>, seeds array<bigint>"
 # Every word of the corpus is looked up several times, so false positives must be very rare.
@@ -40,7 +46,8 @@ class Overlap:
     """A leak: ``words`` consecutive words of an item, at most ``substitutions`` of them replaced.
 
     A shorter item must occur whole, with proportionally fewer substitutions. An item of under
-    ``min_item_words`` is a phrase that any text may hold by chance, and is never a leak.
+    ``min_item_words`` is a *phrase* that any text may hold by chance. It is matched exactly and
+    reported, but is no leak.
     """
 
     words: int = 13
@@ -53,14 +60,21 @@ class Overlap:
         if not 1 < self.min_item_words <= self.words:
             raise ValueError(f"min_item_words must be from 2 to words, unlike in {self}")
 
-    def tolerance(self, width: int | Column) -> int | Column:
-        """How many words may differ in a window of ``width``, before rounding down."""
-        return width * self.substitutions / self.words
+    def tolerance(self, width: int) -> int:
+        """How many words may differ in a window of ``width``."""
+        return width * self.substitutions // self.words if width >= self.min_item_words else 0
+
+
+class Leaks(NamedTuple):
+    """Marked documents, and ``item_set, item_id`` for the sets of items that they name."""
+
+    documents: DataFrame
+    members: DataFrame
 
 
 def _seeds(hashes: np.ndarray, width: int, overlap: Overlap) -> Iterator[np.ndarray]:
     """For each mask, the seed of the window that starts at every word."""
-    n_groups = int(overlap.tolerance(width)) + 2
+    n_groups = overlap.tolerance(width) + 2
     groups = [window_sums(hashes, width, range(g, width, n_groups)) for g in range(n_groups)]
     for one, other in combinations(groups, 2):
         yield mix(one + other, width).view(np.int64)
@@ -91,7 +105,7 @@ def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
             words = plain_words(texts)
             n_words = np.diff(words.bounds)
             widths = np.repeat(np.minimum(n_words, overlap.words), n_words)
-            for width in np.unique(widths[widths >= overlap.min_item_words]).tolist():
+            for width in np.unique(widths).tolist():
                 seeds = np.array(list(_seeds(words.hashes, width, overlap)))
                 starts = np.flatnonzero(widths[: seeds.shape[1]] == width)
                 repeated = np.tile(starts, len(seeds))
@@ -133,54 +147,90 @@ def _as_spans(positions: Column) -> Column:
     return F.zip_with(edges(-1), edges(1), span)
 
 
-@frees_scratch
-def _find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """``text_key, spans`` and the hashes of the benchmark's ``windows`` for each text with some."""
+def _variants(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """``window, variant`` for each distinct window and each choice of positions to ignore."""
+
+    def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = to_vector(batch["words"].value_lengths())
+            for width in np.unique(widths).tolist():
+                rows = batch.filter(widths == width)
+                terms = mix(to_matrix(rows["words"], width), np.arange(width))
+                whole = terms.sum(axis=1)
+                for ignored in map(list, combinations(range(width), overlap.tolerance(width))):
+                    variants = mix(whole - terms[:, ignored].sum(axis=1), width).view(np.int64)
+                    yield pa.record_batch({"window": rows["window"], "variant": variants})
+
+    return windows["window", "words"].distinct().mapInArrow(vary, "window bigint, variant bigint")
+
+
+def _hits(docs: DataFrame, items: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The suspect windows of ``docs``, and those of the benchmark's that share a seed with one."""
     limit_batch_size(docs.sparkSession)
-    distinct = _benchmark_windows(benchmark, overlap).select("words", "seeds").distinct()
-    known = materialize(distinct.select(F.explode("seeds"), "words").toDF("seed", "item_words"))
-    widths = [row[0] for row in known.select(F.size("item_words")).distinct().collect()]
-    seed_filter = build_filter(known, F.col("seed"), _FILTER_BYTES_PER_SEED)
-    suspects = materialize(_suspect_windows(docs, seed_filter, widths, overlap).distinct())
-    hits = lookup(suspects.withColumn("seed", F.explode("seeds")), known, "seed")
-    differs = F.zip_with("words", "item_words", lambda ours, theirs: ours != theirs)
-    n_different = F.size(F.array_remove(differs, False))
-    verified = hits.where(n_different <= overlap.tolerance(F.size("words")))
+    known = materialize(items.withColumn("window", F.xxhash64("words")))
+    widths = [row[0] for row in known.select(F.size("words")).distinct().collect()]
+    seeded = known.withColumn("seed", F.explode("seeds"))
+    seed_filter = build_filter(seeded, F.col("seed"), _FILTER_BYTES_PER_SEED)
+    suspects = _suspect_windows(docs, seed_filter, widths, overlap).distinct()
+    suspects = materialize(suspects.withColumn("window", F.xxhash64("words")))
+    passed = suspects.select(F.explode("seeds").alias("seed")).distinct()
+    return suspects, lookup(seeded, materialize(passed), "seed", "left_semi")
+
+
+def _per_text(verified: DataFrame, overlap: Overlap) -> DataFrame:
+    """``key``, the ``spans`` of its leaks and the sets of items behind those and behind phrases."""
+    is_leak = F.size("words") >= overlap.min_item_words
     window = F.struct("start", (F.col("start") + F.size("words") - 1).alias("last"))
-    covered = F.flatten(F.transform(F.collect_set(window), lambda w: F.sequence(w.start, w.last)))
-    return verified.groupBy(F.col("key").alias("text_key")).agg(
-        F.collect_set(F.xxhash64("item_words")).alias("windows"),
+    windows = F.collect_set(F.when(is_leak, window))
+    covered = F.flatten(F.transform(windows, lambda own: F.sequence(own.start, own.last)))
+    described = F.struct("n_items", "first_item", "item_set")
+    return verified.groupBy("key").agg(
         let(F.sort_array(F.array_distinct(covered)), _as_spans).alias("spans"),
+        F.sort_array(F.collect_set(F.when(is_leak, described))).alias("leaks"),
+        F.sort_array(F.collect_set(F.when(~is_leak, described))).alias("phrases"),
     )
 
 
-@frees_scratch
-def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``text_key, item_ids, spans`` for each distinct text that overlaps a benchmark item."""
-    overlaps = _find_overlaps(docs, benchmark, overlap)
-    windows = _benchmark_windows(benchmark, overlap)
-    members = materialize(windows.select(F.xxhash64("words").alias("window"), "item_id").distinct())
-    held = overlaps.select("text_key", "spans", F.posexplode("windows").alias("number", "window"))
-    held = held.withColumn("spans", F.when(F.col("number") == 0, F.col("spans")))
-    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    spans = F.first("spans", ignorenulls=True).alias("spans")
-    return lookup(held, members, "window").groupBy("text_key").agg(item_ids, spans)
-
-
-def mark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Add ``item_ids``, ``spans`` and ``contaminated`` to every row, going by its whole text.
+def mark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> Leaks:
+    """Add ``spans``, ``leaks``, ``phrases`` and ``contaminated`` to every row, by its whole text.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared without case and punctuation.
-    ``spans`` are the overlapping stretches, in word positions from 0, and ``item_ids`` their items:
-    all that have one of the matched windows, except for items without an id. Null and
-    empty texts overlap nothing on either side, and without items nothing is contaminated.
-    Repeated rows stay repeated, and document ids play no part.
+    ``spans`` are the leaked stretches, in word positions from 0. ``leaks`` lists the sets of items
+    that share a matched wording, smallest first, each as ``n_items, first_item, item_set``. So
+    stock wording, which many items have, can be told from the leak of one. ``members`` has all
+    items of each set. ``phrases`` lists the same for short items, which contaminate no row.
+
+    Items without an id count as one. Null and empty texts overlap nothing on either side. Without
+    items nothing is contaminated, and no rows give no rows. Repeated rows stay repeated, document
+    ids play no part, and namesakes of the added columns are replaced.
     """
-    marked = screened_join(docs, text_key(), find_leaks(docs, benchmark, overlap), "left")
-    filled = {name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")}
-    return marked.withColumns({**filled, "contaminated": F.col("spans").isNotNull()})
+    with scratch_scope(docs.sparkSession) as keep:
+        suspects, hit = _hits(docs, _benchmark_windows(benchmark, overlap), overlap)
+        holders = materialize(hit.select("window", "words", "item_id").distinct())
+        held = lookup(holders.drop("words"), materialize(_variants(holders, overlap)), "window")
+        held = materialize(held.select("variant", "item_id").distinct())
+        sets = held.groupBy("variant").agg(
+            F.bit_xor(F.xxhash64("item_id")).alias("item_set"),
+            F.count("*").alias("n_items"),
+            F.min("item_id").alias("first_item"),
+        )
+        matched = materialize(_variants(suspects, overlap).join(sets, "variant"))
+        per_window = materialize(matched.drop("variant").distinct())
+        found = keep(_per_text(lookup(suspects, per_window, "window"), overlap))
+        examples = matched.groupBy("item_set").agg(F.min("variant").alias("variant"))
+        members = keep(held.join(examples, "variant").select("item_set", "item_id"))
+    filled = {name: F.coalesce(name, F.array()) for name in found.columns[1:]}
+    marked = screened_join(docs, text_key(), found, "left").withColumns(filled)
+    return Leaks(marked.withColumn("contaminated", F.size("leaks") > 0), members)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows that ``mark_leaks`` finds clean, unchanged."""
-    return screened_join(docs, text_key(), _find_overlaps(docs, benchmark, overlap), "left_anti")
+    """The rows that ``mark_leaks`` does not find contaminated, unchanged."""
+    items = _benchmark_windows(benchmark, overlap).where(F.size("words") >= overlap.min_item_words)
+    with scratch_scope(docs.sparkSession) as keep:
+        suspects, hit = _hits(docs, items, overlap)
+        ours, theirs = _variants(suspects, overlap), _variants(hit, overlap)
+        matched = ours.join(theirs.select("variant").distinct(), "variant").select("window")
+        leaked = lookup(suspects, materialize(matched.distinct()), "window", "left_semi")
+        texts = keep(leaked.select("key").distinct())
+    return screened_join(docs, text_key(), texts, "left_anti")

@@ -18,6 +18,7 @@ from couchvote.llm.token_files import read_token_files, write_token_files
 from couchvote.llm.tokens import SharedTokenizer
 from couchvote.llm.url_filter import judge_urls
 from couchvote.runtime import materialize, output_folder, scratch_scope, spread
+from couchvote.sources.stored import StoredTable
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -90,11 +91,17 @@ def list_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_templates(_documents(spark, data_dir), _BOILERPLATE)
 
 
-def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it holds a benchmark passage, of which items and where."""
+def find_benchmark_leaks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Tell for every document whether it holds a benchmark passage, of which items and where.
+
+    All items of the sets that the result names are stored in ``<output>/item_sets``.
+    """
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    marked = mark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return marked.select("doc_id", "contaminated", "item_ids", "spans")
+    marked, members = mark_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    StoredTable(spark, f"{output_folder(spark, output)}/item_sets").replace(members)
+    return marked.select("doc_id", "contaminated", "spans", "leaks", "phrases")
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -1,21 +1,35 @@
 import random
 import re
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 
 from couchvote.llm import jobs
-from couchvote.llm.decontamination import Overlap, drop_leaks, mark_leaks
+from couchvote.llm.decontamination import Leaks, Overlap, drop_leaks, mark_leaks
 from couchvote.runtime import literal_table
-from tests.helpers import assert_same_rows, read_table
+from couchvote.sources.stored import StoredTable
+from tests.helpers import assert_same_rows, read_table, shuffled_rows
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, with_clashes, words
 
 ITEMS = "item_id bigint, text string"
 
 
-def test_the_job_equals_a_comparison_of_all_windows(spark, small_dir):
+def items_of(members: DataFrame) -> Callable[[list], list]:
+    """Gives the ids of all items in some sets."""
+    rows = members.dropna().collect()
+    return lambda sets: sorted({item for own in sets for key, item in rows if key == own.item_set})
+
+
+def contaminated(found: Leaks) -> list[tuple]:
+    named, rows = items_of(found.members), found.documents.where("contaminated").collect()
+    return [(row.doc_id, named(row.leaks), row.spans) for row in rows]
+
+
+def test_the_job_equals_a_comparison_of_all_windows(spark, small_dir, tmp_path):
     numbers = {}
 
     def windows(text: str) -> np.ndarray:
@@ -32,9 +46,11 @@ def test_the_job_equals_a_comparison_of_all_windows(spark, small_dir):
         covered = {int(start) + place for start in starts for place in range(13)}
         item_ids = {items[match][0] for match in matches}
         expected.append((doc_id, bool(covered), sorted(item_ids), sorted(covered)))
+    rows = jobs.find_benchmark_leaks(spark, small_dir, str(tmp_path)).collect()
+    named = items_of(StoredTable(spark, f"{tmp_path}/item_sets").read())
     found = [
-        (*row[:3], [place for span in row.spans for place in range(*span)])
-        for row in jobs.find_benchmark_leaks(spark, small_dir).collect()
+        (*row[:2], named(row.leaks), [place for span in row.spans for place in range(*span)])
+        for row in rows
     ]
     assert any(row[1] for row in expected)
     assert_same_rows(found, expected)
@@ -51,7 +67,7 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark,
     benchmark = literal_table(spark, [(7, " ".join(item))], ITEMS)
     marked = mark_leaks(documents(spark, enumerate(texts)), benchmark)
     expected = [(n, [7], [(3, 16)]) for n, places in enumerate(choices) if len(places) <= 2]
-    assert_same_rows(marked.where("contaminated").select("doc_id", "item_ids", "spans"), expected)
+    assert_same_rows(contaminated(marked), expected)
 
 
 def test_short_items_spelling_and_the_ends_of_texts(spark):
@@ -70,15 +86,42 @@ def test_short_items_spelling_and_the_ends_of_texts(spark):
     assert_same_rows(clean, list(enumerate(texts))[2:])
 
 
+def test_phrases_are_matched_exactly_and_reported_apart(spark):
+    rng = random.Random(6)
+    seven, long = words(rng, 7), prose(rng, 20)
+    items = enumerate([" ".join(seven), "Xyz?", long])
+    texts = [" ".join(seven), " ".join(["x", *seven[1:]]), f"xyz {long} {' '.join(seven)}", "xyzz"]
+    found = mark_leaks(documents(spark, enumerate(texts)), literal_table(spark, items, ITEMS))
+    named = found.documents["doc_id", "phrases.first_item", "leaks.first_item", "contaminated"]
+    clean = [(doc_id, [], [], False) for doc_id in (1, 3)]
+    assert_same_rows(named, [(0, [0], [], False), (2, [0, 1], [2], True), *clean])
+
+
+def test_a_stem_that_all_items_and_documents_share_takes_linear_work(spark):
+    rng, n_rows = random.Random(7), []
+    stem = prose(rng, 12)
+    for n in (2500, 5000):
+        items = [(number, f"{stem} q{number}") for number in range(n)]
+        docs = documents(spark, [items[7], *((-i, f"{stem} d{i}") for i in range(n))])
+        with shuffled_rows(spark) as counted:
+            marked, members = mark_leaks(docs, literal_table(spark, items, ITEMS))
+            sizes = dict(marked.select("doc_id", "leaks.n_items").collect())
+        n_rows += counted
+        assert sizes.pop(7) == [1, n] and list(sizes.values()) == [[n]] * n
+        assert members.count() == n + 1
+    assert n_rows[1] < 2.2 * n_rows[0]
+
+
 def test_odd_rows_on_both_sides_and_clashing_columns(spark):
     named, unnamed = prose(random.Random(2), 15), prose(random.Random(3), 15)
     items = [*ODD_ROWS, (4, named), (3, named), (3, named), (None, unnamed)]
     docs = documents(spark, [*ODD_ROWS, (None, named), (1, unnamed), (1, unnamed)])
-    docs = with_clashes(docs, "spans", "Item_Ids", "contaminated", "key", "seed")
-    rows = mark_leaks(docs, literal_table(spark, items, ITEMS)).collect()
+    docs = with_clashes(docs, "spans", "Leaks", "contaminated", "key", "seed")
+    marked = mark_leaks(docs, literal_table(spark, items, ITEMS))
+    rows = marked.documents.collect()
     assert_carried(rows)
     assert len(rows) == len(ODD_ROWS) + 3
-    leaks = [(row.doc_id, row.item_ids) for row in rows if row.contaminated]
+    leaks = [row[:2] for row in contaminated(marked)]
     assert_same_rows(leaks, [(None, [3, 4]), (1, []), (1, [])])
 
 
@@ -88,12 +131,13 @@ def test_repeated_and_contained_items_are_all_named(spark, any_layout):
     benchmark = literal_table(spark, [(1, whole), (2, inner), (3, whole)], ITEMS)
     marked = mark_leaks(documents(spark, enumerate([whole, inner, end])), benchmark)
     expected = [(0, [1, 2, 3], [(0, 40)]), (1, [1, 2, 3], [(0, 15)]), (2, [1, 3], [(0, 15)])]
-    assert_same_rows(marked["doc_id", "item_ids", "spans"], expected)
+    assert_same_rows(contaminated(marked), expected)
 
 
 def test_either_table_may_be_empty(spark):
     some = [(1, prose(random.Random(4), 20))]
-    assert mark_leaks(documents(spark, []), literal_table(spark, some, ITEMS)).collect() == []
+    marked = mark_leaks(documents(spark, []), literal_table(spark, some, ITEMS))
+    assert marked.documents.collect() == marked.members.collect() == []
     assert_same_rows(drop_leaks(documents(spark, some), literal_table(spark, [], ITEMS)), some)
 
 
