@@ -183,7 +183,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     The score is the share of the text's n-grams that the language holds, from 0 to 1; a low one
     points to a language that was not learned. Ties go to the language with more training rows,
     then to the first by name. A text that is null or has no letter gets ``und`` and 0, as does
-    every text if no language was learned. Repeated rows stay repeated. Nothing is shuffled.
+    every text if no language was learned. Repeated rows stay repeated, no rows give no rows, and
+    namesakes of the added columns are replaced. Nothing is shuffled.
     """
     shared_masks = docs.sparkSession.sparkContext.broadcast(filters.masks)
     names = [*filters.languages, UNDETERMINED]

@@ -2,7 +2,8 @@
 
 The first tier is a compact, broadcast hash table of how many tokens the frequent pre-tokens
 have. What it lacks goes to the second, the worker's own cache, and only what that lacks too is
-encoded. No pre-token is ever shuffled.
+encoded. Counting shuffles nothing. To find the frequent pre-tokens beforehand, each task sends on
+one summary of bounded size.
 """
 
 from collections.abc import Iterator

@@ -81,8 +81,9 @@ def judge_urls(
     The longest fitting rule decides, and of equally long ones a blocking one. Without a rule, a
     page is blocked if it is ``listed``: its canonical URL is that of a ``url`` in ``blocklist``.
     A URL that is null or lacks ``://`` has an empty host and path and is allowed; in the list it
-    is ignored, as are repeats. Repeated pages stay repeated. Either table may be empty. The size
-    of the filter changes how many rows are joined, never a verdict.
+    is ignored, as are repeats. Repeated pages stay repeated. Either table may be empty, and
+    namesakes of the added columns are replaced. The size of the filter changes how many rows are
+    joined, never a verdict.
     """
     url = F.col("url").cast("string")
     canonical = blocklist.select(F.explode(F.array(canonical_url(url))).alias("canonical"))
