@@ -42,21 +42,20 @@ _MERGE_PARTS = 64
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. ``min_spread`` stands in where a stratum barely varies in it."""
+    """A ratio of two counts."""
 
     name: str
     count: str
     per: str
-    min_spread: float
     can_be_too_low: bool = False
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.15, can_be_too_low=True),
-    Signal("symbols", "n_symbols", "n_words", 0.015),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.06),
-    Signal("capitals", "n_capitals", "word_chars", 0.02),
-    Signal("punctuation", "n_punctuation", "word_chars", 0.015),
+    Signal("word_length", "word_chars", "n_words", can_be_too_low=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("punctuation", "n_punctuation", "word_chars"),
 )
 
 
@@ -139,6 +138,7 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words inside
     five-word windows that occur twice or more. The base rule fails a text of under ten words or
     with over 20% of them in such windows. A null or empty text counts 0 throughout, and fails.
+    No rows give no rows, and namesakes of the added columns are replaced.
     """
     # As the output of a generator, the counts are not computed again inside a later filter.
     counted = with_fields(docs, F.explode(F.transform(F.array(whole_text()), _count_text)), COUNTS)
@@ -158,12 +158,13 @@ def _stratum_ids() -> list[Column]:
 
 
 def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """Sketches of the length and signals of all base-rule passers, by ``lang`` and ``source``.
+    """Sketches of the signals and sizes of all base-rule passers, by ``lang`` and ``source``.
 
     A stratum that many tasks have seen comes in several rows, so that none has to merge it all.
     The tables of several corpora can be stored, and their union passed to ``derive_thresholds``.
     """
-    values = {"n_words": F.col("n_words"), **{signal.name: _value(signal) for signal in signals}}
+    values = {signal.per: F.col(signal.per) for signal in signals}
+    values |= {signal.name: _value(signal) for signal in signals}
     sketches = (
         F.kll_sketch_agg_float(value.cast("float"), _SKETCH_SIZE).alias(name)
         for name, value in values.items()
@@ -181,8 +182,10 @@ def derive_thresholds(
 ) -> DataFrame:
     """``stratum_id, limits`` for each stratum, language and the corpus, if it has ``min_docs``.
 
-    A signal may stray from its median ``reach`` times as far as the bulk does on that side. So
-    unlike a cut at a percentile, the limits reject nothing in a stratum that is all clean.
+    A signal may stray from its median by ``reach`` spreads. A spread combines how far the bulk goes
+    on that side with how far a count varies by chance in a text of the median size, which is all
+    there is where most texts count 0. Every one of these figures comes from the stratum's sketches.
+    So unlike a cut at a percentile, the limits reject nothing in a stratum that is all clean.
     """
 
     def quantile(name: str, rank: float) -> Column:
@@ -190,14 +193,13 @@ def derive_thresholds(
 
     def limit(signal: Signal) -> Column:
         low, median, high = (quantile(signal.name, rank) for rank in _BULK)
-        below, above = (
-            reach * F.greatest(spread, F.lit(signal.min_spread))
-            for spread in (median - low, high - median)
-        )
-        fields = median.alias("median"), below.alias("below"), above.alias("above")
-        return F.struct(*fields).alias(signal.name)
-
-    names = ["n_words", *(signal.name for signal in signals)]
+        size = quantile(signal.per, 0.5)
+        by_chance = F.sqrt(median * size + 1) / size
+        below, above = (reach * F.hypot(bulk, by_chance) for bulk in (median - low, high - median))
+        fields = {"median": median, "below": below, "above": above, "size": size}
+        return F.struct(*(value.alias(name) for name, value in fields.items())).alias(signal.name)
+
+    names = list(dict.fromkeys(name for signal in signals for name in (signal.per, signal.name)))
     merges = [F.kll_merge_agg_float(name, _SKETCH_SIZE).alias(name) for name in names]
     merged = (
         sketches.withColumn("stratum_id", F.explode(F.array(*_stratum_ids())))
@@ -205,10 +207,9 @@ def derive_thresholds(
         .agg(*merges)
         .groupBy("stratum_id")
         .agg(*merges)
-        .where(F.kll_sketch_get_n_float("n_words") >= min_docs)
+        .where(F.kll_sketch_get_n_float(names[0]) >= min_docs)
     )
-    limits = F.struct(quantile("n_words", 0.5).alias("n_words"), *map(limit, signals))
-    return merged.select("stratum_id", limits.alias("limits"))
+    return merged.select("stratum_id", F.struct(*map(limit, signals)).alias("limits"))
 
 
 def apply_thresholds(
@@ -219,7 +220,9 @@ def apply_thresholds(
     A row is kept if it passes the base rule and has no outlier; a value on a limit is within it.
     Ratios of few words are noisy, so the limits widen for texts shorter than their stratum's
     median. A null language or source is a stratum of its own. Without any thresholds the base
-    rule alone decides. Repeated rows stay repeated, and ids play no part.
+    rule alone decides. Repeated rows stay repeated, ids play no part, no rows give no rows, and
+    namesakes of the added columns are replaced. Sketches of over 1,024 values are drawn at random,
+    so the verdict on a value very near a limit can differ between runs.
     """
     # Only the few distinct strata look through the fallbacks, so the rows are joined once.
     scopes = [f"scope_{depth}" for depth in range(3)]
@@ -231,7 +234,7 @@ def apply_thresholds(
 
     def is_outlier(signal: Signal) -> Column:
         limit = F.col("limits")[signal.name]
-        noise = F.sqrt(F.greatest(F.try_divide("limits.n_words", "row.n_words"), F.lit(1.0)))
+        noise = F.sqrt(F.greatest(F.try_divide(limit.size, f"row.{signal.per}"), F.lit(1.0)))
         excess = (F.col("values")[signal.name] - limit.median) / noise
         return (excess > limit.above) | (F.lit(signal.can_be_too_low) & (-excess > limit.below))
 

@@ -1,14 +1,20 @@
 import random
 from collections import Counter
+from itertools import compress
+
+import numpy as np
+import pandas as pd
 
 from couchvote.llm import jobs
 from couchvote.llm.quality_rules import (
     COUNTS,
+    SIGNALS,
     apply_thresholds,
     derive_thresholds,
     measure,
     sketch_signals,
 )
+from couchvote.runtime import materialize
 from tests.helpers import assert_same_rows, read_table
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, spaced, with_clashes
 
@@ -58,6 +64,38 @@ def test_the_job_keeps_good_documents_and_drops_junk(spark, medium_dir):
     assert verdicts[0, True] <= 0.05 * verdicts[0, False]
 
 
+def test_all_limits_follow_their_stratum_as_with_exact_quantiles(spark):
+    rng, frames = np.random.default_rng(0), []
+    for source, n_docs, spread in (("even", 400, 0.1), ("varied", 400, 0.6), ("tiny", 20, 1.0)):
+        frame = pd.DataFrame({"source": source, "n_words": rng.integers(100, 900, n_docs)})
+        frame["n_lines"] = frame.n_words // 10
+        for signal, rate in zip(SIGNALS, (5, 0.05, 0.1, 0.03, 0.03), strict=True):
+            factors = np.exp(spread * rng.standard_t(1, n_docs).clip(-9, 9) * 2.5).clip(0.2, 30)
+            frame[signal.count] = rng.poisson(rate * frame[signal.per] * factors)
+        frames.append(frame.assign(lang="aa", base_failed=False))
+    counts, expected, widths = pd.concat(frames, ignore_index=True), [], []
+    for frame in frames:
+        known, flags = frame if len(frame) >= 50 else counts, []
+        for signal in SIGNALS:
+            ratios = known[signal.count] / known[signal.per]
+            low, median, high = np.quantile(ratios, [0.2, 0.5, 0.8], method="inverted_cdf")
+            size = np.quantile(known[signal.per], 0.5, method="inverted_cdf")
+            by_chance = np.sqrt(median * size + 1) / size
+            below, above = 6 * np.hypot([median - low, high - median], by_chance)
+            excess = frame[signal.count] / frame[signal.per] - median
+            excess /= np.sqrt(np.maximum(size / frame[signal.per], 1))
+            flags.append((excess > above) | signal.can_be_too_low & (-excess > below))
+            widths.append(above)
+        expected += [[s.name for s in compress(SIGNALS, own)] for own in np.transpose(flags)]
+    assert all(varied > 1.5 * even for even, varied in zip(widths[:5], widths[5:10], strict=True))
+    assert {name for names in expected for name in names} == {signal.name for signal in SIGNALS}
+
+    measured = materialize(spark.createDataFrame(counts.reset_index()))
+    judged = apply_thresholds(measured, derive_thresholds(sketch_signals(measured)))
+    verdicts = [(number, names, not names) for number, names in enumerate(expected)]
+    assert_same_rows(judged["index", "outliers", "kept"], verdicts)
+
+
 def test_what_is_an_outlier_depends_on_the_stratum(spark, any_layout):
     rng = random.Random(1)
 
