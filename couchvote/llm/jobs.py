@@ -61,10 +61,14 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality and toxicity; ``kept`` if likely good and not toxic."""
+    """Score every document for quality and toxicity; ``kept`` if likely good and not toxic.
+
+    A score of exactly 0.5, as all are without labels, counts in the document's favour.
+    """
+    docs = _documents(spark, data_dir).withColumn("size_class", F.floor(F.log2("n_chars")))
     labels = read_table(spark, data_dir, "labels")
     with scratch_scope(spark) as keep:
-        described = materialize(quality_classifier.describe(_documents(spark, data_dir)))
+        described = materialize(quality_classifier.describe(docs, ["source", "lang", "size_class"]))
         classifiers = {
             f"{target}_score": quality_classifier.co_train(described, labels, target)
             for target in ("quality", "toxic")

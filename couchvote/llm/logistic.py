@@ -16,7 +16,7 @@ INDEX_BITS, _AMOUNT_BITS = 22, 10
 _FULL_AMOUNT = 2**_AMOUNT_BITS - 1
 
 # A feature enters a model if it goes with the label by this many standard errors.
-_MIN_SIGNIFICANCE, _MAX_FEATURES = 3.5, 4096
+_MIN_SIGNIFICANCE = 3.5
 _PENALTY, _STEPS, _REMEMBERED_STEPS = 0.004, 100, 10
 _ROWS_AT_ONCE = 500
 
@@ -33,7 +33,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Weights(NamedTuple):
-    """The intercept and the few non-zero weights of a linear model."""
+    """The intercept and the non-zero weights of a linear model."""
 
     intercept: float
     indices: np.ndarray
@@ -48,7 +48,7 @@ class Weights(NamedTuple):
 def _restricted(features: ArrowColumn, indices: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, position in ``indices`` and amount of each occurrence of one of these features."""
     packed, bounds = from_binary(features, np.uint32)
-    positions = np.zeros(2**INDEX_BITS, np.uint16)
+    positions = np.zeros(2**INDEX_BITS, np.min_scalar_type(len(indices)))
     positions[indices] = np.arange(1, len(indices) + 1)
     columns = positions.take(packed >> _AMOUNT_BITS)
     used = np.flatnonzero(columns != 0)
@@ -99,8 +99,7 @@ def _telling_features(features: pa.ChunkedArray, labels: np.ndarray) -> np.ndarr
     seen = np.flatnonzero(total)
     spread = np.maximum(squares[seen] - total[seen] ** 2 / len(labels), 1e-3 * squares[seen])
     significance = np.abs(covariance[seen]) / np.sqrt(rate * (1 - rate) * spread)
-    best = np.argsort(-significance, kind="stable")[:_MAX_FEATURES]
-    return seen[best[significance[best] >= _MIN_SIGNIFICANCE]]
+    return seen[significance >= _MIN_SIGNIFICANCE]
 
 
 def fit_weights(features: pa.ChunkedArray, labels: np.ndarray) -> Weights:

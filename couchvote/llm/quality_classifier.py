@@ -1,8 +1,8 @@
 """A document classifier learned from few labels by co-training (Blum and Mitchell, 1998).
 
-Two logistic regressions see separate *views* of a document. One reads its content: the words it
-uses and the marks between them. The other sees only the page: metadata such as source and
-declared language, its size, compressed size and layout. In each round both judge every unlabelled
+Two logistic regressions see separate *views* of a document. One reads its content: the words, the
+marks between them, its layout and how well it compresses. The other never sees the text, only the
+page's metadata, such as source and declared language. In each round both judge every unlabelled
 document, and what one is sure of becomes training data for the other. Labels that neither is
 fitted on calibrate each view and weigh the two into one probability.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couchvote.functions.columns import random_draw
-from couchvote.llm.arrays import mix, owners
+from couchvote.llm.arrays import bounds_of, mix, owners, ranges
 from couchvote.llm.logistic import (
     INDEX_BITS,
     Weights,
@@ -33,13 +33,14 @@ from couchvote.llm.texts import annotate, plain_words, terminated_bytes, whole_t
 
 VIEWS = ("content", "page")
 
-# The kinds of byte whose shares describe a page's layout.
-_LAYOUT = ("\n", " ", string.ascii_uppercase, string.digits, ".,", string.punctuation)
+# The kinds of byte whose shares describe a text's layout.
+_LAYOUT = ("\n", " ", string.ascii_uppercase, string.digits)
 _KIND_OF_BYTE = bytes(
     next((kind for kind, chars in enumerate(_LAYOUT) if chr(byte) in chars), len(_LAYOUT))
     for byte in range(256)
 )
-# The first content features are rates: of repeated words, and of each mark by its ASCII code.
+# The first content features are rates: of each mark by its ASCII code and, below those, of repeated
+# words, of the kinds of byte and of what compression saves.
 _N_RATES = 128
 _IS_MARK = np.array([chr(byte) in string.punctuation for byte in range(256)])
 # Rates are taken as if texts were this much longer, or very short ones would have extreme ones.
@@ -76,8 +77,21 @@ class Classifier(NamedTuple):
     n_exchanged: Sequence[Sequence[int]] = ()
 
 
+def _shapes(texts: pa.Array) -> np.ndarray:
+    """Per text, the shares of its ``_LAYOUT`` and how well it compresses."""
+    data, bounds = terminated_bytes(texts)
+    sizes, shares = np.diff(bounds), []
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    for kind in range(len(_LAYOUT)):
+        count = np.diff(np.searchsorted(np.flatnonzero(kinds == kind), bounds))
+        shares.append(np.sqrt(2 * count / (sizes + _SMOOTHING_BYTES)))
+    codec = pa.Codec("lz4_raw")
+    compressed = np.array([len(codec.compress(data[start:end])) for start, end in pairwise(bounds)])
+    return np.column_stack([*shares, 1 - compressed / sizes])
+
+
 def _content_features(texts: pa.Array) -> pa.Array:
-    """Which words a text has, how often each mark between them, and how often a word repeats."""
+    """Which words a text has, and its rates."""
     words = plain_words(texts)
     text_of, n_words = owners(words.bounds), np.diff(words.bounds)
     marks = np.flatnonzero(_IS_MARK.take(words.data))
@@ -85,47 +99,35 @@ def _content_features(texts: pa.Array) -> pa.Array:
     counts = np.bincount(cells, minlength=len(texts) * _N_RATES).reshape(-1, _N_RATES)
     repeats = (words.hashes[1:] == words.hashes[:-1]) & (text_of[1:] == text_of[:-1])
     counts[:, 0] = np.bincount(text_of[1:][repeats], minlength=len(texts))
-    text, rate = np.nonzero(counts)
+    rates = np.sqrt(counts / (n_words[:, None] + _SMOOTHING_WORDS))
+    rates[:, 1 : len(_LAYOUT) + 2] = _shapes(texts)
+    text, rate = np.nonzero(rates > 0)
     indices = np.maximum(words.hashes >> (64 - INDEX_BITS), _N_RATES).view(np.int64)
     keys = np.sort(np.concatenate([text << INDEX_BITS | rate, text_of << INDEX_BITS | indices]))
     keys = keys[np.diff(keys, prepend=-1) != 0]
     indices, amounts = keys & (2**INDEX_BITS - 1), np.full(len(keys), _PRESENT)
-    amounts[indices < _N_RATES] = np.sqrt(counts[text, rate] / (n_words[text] + _SMOOTHING_WORDS))
+    amounts[indices < _N_RATES] = rates[text, rate]
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << INDEX_BITS)
     return pack_features(indices, amounts, bounds)
 
 
-def _page_features(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-    """The shares of a page's ``_LAYOUT``, how well it compresses, its size and its metadata."""
-    data, bounds = terminated_bytes(texts)
-    sizes = np.diff(bounds)
-    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-    shares = []
-    for kind in range(len(_LAYOUT)):
-        count = np.diff(np.searchsorted(np.flatnonzero(kinds == kind), bounds))
-        shares.append(np.sqrt(2 * count / (sizes + _SMOOTHING_BYTES)))
-    codec = pa.Codec("lz4_raw")
-    compressed = np.array([len(codec.compress(data[start:end])) for start, end in pairwise(bounds)])
-    shares.append(1 - compressed / sizes)
-    values = metadata.flatten().to_numpy().reshape(len(texts), -1)
-    values = np.column_stack([np.zeros((len(texts), len(shares)), int), np.frexp(sizes)[1], values])
-    amounts = np.full(values.shape, _PRESENT)
-    amounts[:, : len(shares)] = np.column_stack(shares)
-    indices = mix(mix(values), np.arange(values.shape[1])) >> (64 - INDEX_BITS)
-    rows = np.arange(len(texts) + 1) * values.shape[1]
-    return pack_features(indices.ravel(), amounts.ravel(), rows)
+def _page_features(metadata: pa.Array) -> pa.Array:
+    """One feature for each of a page's hashed metadata values."""
+    bounds = bounds_of(metadata.value_lengths().to_numpy())
+    hashes = mix(metadata.flatten().to_numpy(), ranges(0, np.diff(bounds)))
+    return pack_features(hashes >> (64 - INDEX_BITS), np.full(len(hashes), _PRESENT), bounds)
 
 
 def describe(docs: DataFrame, metadata: Sequence[str] = ("source", "lang")) -> DataFrame:
     """``doc_id``, ``text_hash`` and the features of both ``VIEWS`` for the whole text of each row.
 
-    A null text counts as empty, and null metadata is a value like any other. Training reads the
-    result several times, so store it first.
+    A null text counts as empty, and null metadata is a value like any other. Further columns are
+    ignored, and no rows give no rows. Training reads the result several times, so store it first.
     """
     hashed = F.array(*(F.xxhash64(F.col(name).cast("string")) for name in metadata))
     described = annotate(
         docs.select("doc_id", "text", hashed.cast("array<bigint>").alias("metadata")),
-        lambda texts, values: (_content_features(texts), _page_features(texts, values)),
+        lambda texts, values: (_content_features(texts), _page_features(values)),
         "content binary, page binary",
         [whole_text(), "metadata"],
     )
@@ -220,7 +222,7 @@ def score(described: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFr
     """Add each classifier's probability of label 1 to every row, under its name.
 
     ``<name>_content`` and ``<name>_page`` follow with those of the single views. Repeated rows
-    stay repeated, and ids play no part.
+    stay repeated, ids play no part, no rows give no rows, and namesakes of the scores are replaced.
     """
     models = list(classifiers.values())
 

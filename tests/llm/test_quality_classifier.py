@@ -1,13 +1,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from couchvote.llm import jobs
-from couchvote.llm.quality_classifier import CoTraining, co_train, describe, score
+from couchvote.llm.logistic import fit_weights, pack_features, sigmoid
+from couchvote.llm.quality_classifier import VIEWS, CoTraining, co_train, describe, score
 from couchvote.runtime import literal_table, materialize
 from tests.helpers import read_table
-from tests.llm.corpus import ODD_ROWS, documents, with_clashes, words
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words
 
 METADATA = "lang string, source string"
 LABELS = "doc_id bigint, quality int"
@@ -55,6 +57,85 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     assert error_on_site_2(2, "p_page") < 0.1
 
 
+def dense(features: list[bytes]) -> np.ndarray:
+    packed = [np.frombuffer(own, np.uint32) for own in features]
+    indices = np.unique(np.concatenate(packed) >> 10)
+    matrix = np.zeros((len(packed), len(indices)))
+    for row, own in zip(matrix, packed, strict=True):
+        row[np.searchsorted(indices, own >> 10)] = (own & 1023) / 1023
+    return matrix
+
+
+def newton_margins(table: np.ndarray, rows, labels, penalty: float, usual: float) -> np.ndarray:
+    """The log-odds of all of ``table``, by weights fitted on some rows and drawn to ``usual``."""
+    design = np.column_stack([table, np.ones(len(table))])
+    weights = prior = np.append(np.full(table.shape[1], usual), 0)
+    for _ in range(150):
+        chances = sigmoid(design[rows] @ weights)
+        bend = design[rows].T * chances * (1 - chances) @ design[rows]
+        slope = (chances - labels) @ design[rows] + penalty * (weights - prior)
+        weights = weights - np.linalg.solve(bend + penalty * np.eye(len(prior)), slope) / 4
+    return design @ weights
+
+
+def plain_co_training(views: list, labels: np.ndarray, is_held_out: np.ndarray, n_rounds: int):
+    """Everyone's score and the sizes of the exchanges, where the first rows have ``labels``."""
+    held, fitted, exchanged = np.flatnonzero(is_held_out), np.flatnonzero(~is_held_out), []
+    lessons = [(fitted, labels[fitted])] * 2
+    while True:
+        margins = []
+        for view, (rows, taught) in zip(views, lessons, strict=True):
+            rate, seen = (taught.sum() + 1) / (len(rows) + 2), view[rows]
+            spread = np.maximum(len(rows) * seen.var(axis=0), 1e-3 * (seen**2).sum(axis=0))
+            is_telling = np.abs((taught - rate) @ seen) > 3.5 * np.sqrt(rate * (1 - rate) * spread)
+            raw = newton_margins(view[:, is_telling], rows, taught, 0.004, 0)
+            margins.append(newton_margins(raw[:, None], held, labels[held], 1, 1))
+        if len(exchanged) == n_rounds:
+            blended = newton_margins(np.transpose(margins), held, labels[held], 1, 0.5)
+            return sigmoid(blended), exchanged
+        sure = np.sign(margins) * (sigmoid(np.abs(margins)) >= 0.95)
+        sure[:, : len(labels)] = 0
+        new = [np.flatnonzero((sure[1 - n] != 0) & (sure[n] != -sure[1 - n])) for n in (0, 1)]
+        for n, (rows, taught) in enumerate(lessons):
+            lessons[n] = np.append(rows, new[n]), np.append(taught, sure[1 - n, new[n]] > 0)
+        exchanged.append([len(rows) for rows in new])
+
+
+def test_the_exchange_equals_a_plain_loop_over_dense_matrices(spark):
+    rng = random.Random(1)
+    vocabularies = {(good, topic): words(rng, 15) for good in (0, 1) for topic in "ab"}
+    kinds = [(n % 2, *kind) for kind in ("a1", "b1", "b2") for n in range(400)]
+    rows = [
+        (number, " ".join(rng.sample(vocabularies[good, topic], 10)), None, f"{site}-{good}")
+        for number, (good, topic, site) in enumerate(kinds)
+    ]
+    described = materialize(describe(documents(spark, rows, METADATA)))
+    labels = literal_table(spark, [(number, number % 2) for number in range(400)], LABELS)
+    classifier = co_train(described, labels, "quality", CoTraining(rounds=2))
+    scored = sorted(score(described, {"p": classifier}).collect())
+
+    views = [dense([row[view] for row in scored]) for view in VIEWS]
+    is_held_out = np.array([row.text_hash % 4 == 0 for row in scored[:400]])
+    chances, exchanged = plain_co_training(views, np.arange(400) % 2, is_held_out, 2)
+    assert np.array(classifier.n_exchanged) == pytest.approx(np.array(exchanged), abs=2)
+    assert [row.p for row in scored] == pytest.approx(chances, abs=0.01)
+
+
+def test_each_view_depends_on_its_own_columns_alone(spark):
+    texts = ["kaki, tanu!", prose(random.Random(2), 100_000)]
+    rows = [(0, text, "aa", source) for text in texts for source in ("news", "forum")]
+    content, page = zip(*describe(documents(spark, rows, METADATA)).select(*VIEWS).collect())
+    assert content[0] == content[1] != content[2] == content[3]
+    assert page[0] == page[2] != page[1] == page[3]
+
+
+def test_every_telling_feature_enters_a_model():
+    n_features, labels = 70_000, np.repeat([1.0, 0.0], 8)
+    indices, bounds = np.tile(np.arange(n_features), 8), np.arange(17).clip(max=8) * n_features
+    features = pa.chunked_array([pack_features(indices, np.ones(len(indices)), bounds)])
+    assert np.count_nonzero(fit_weights(features, labels).values) == n_features
+
+
 def test_odd_rows_odd_labels_and_clashing_columns(spark):
     docs = documents(spark, [(*row, None, None) for row in ODD_ROWS], METADATA)
     described = materialize(describe(with_clashes(docs, "content", "page", "metadata", "label")))
