@@ -1,12 +1,15 @@
 import random
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from couchvote.llm import jobs
 from couchvote.llm.language import LanguageFilters, identify_languages, learn_languages
-from tests.helpers import read_table
+from tests.helpers import assert_same_rows, read_table
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, assert_carried, documents, prose, with_clashes
 
 
@@ -26,6 +29,33 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.985
 
 
+def test_the_filters_decide_as_exact_sets_of_n_grams_do(spark, small_dir):
+    rows = {row.doc_id: row for row in jobs.predict_languages(spark, small_dir).collect()}
+    grams, counts = {}, defaultdict(Counter)
+    for doc_id, text, lang, *_ in read_table(small_dir, "documents"):
+        plain = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+        grams[doc_id] = [plain[at : at + n] for n in (2, 4) for at in range(len(plain) - n + 1)]
+        counts[lang].update([] if rows[doc_id].held_out else grams[doc_id])
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def holds(lang: str, gram: str) -> bool:
+        shares = {other: counts[other][gram] / totals[other] for other in counts}
+        return shares[lang] >= max(2e-6, max(shares.values()) / 8)
+
+    sets = {lang: {gram for gram in own if holds(lang, gram)} for lang, own in counts.items()}
+    for doc_id, own in grams.items():
+        shares = {lang: np.mean([gram in held for gram in own]) for lang, held in sets.items()}
+        assert shares[rows[doc_id].lang_pred] == max(shares.values())
+        assert rows[doc_id].score == pytest.approx(max(shares.values()), abs=0.02 + 1 / len(own))
+
+
+def test_the_language_of_held_out_documents_changes_no_prediction(spark, small_dir, tmp_path):
+    hidden = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'zz', lang)")
+    docs = jobs.read_table(spark, small_dir, "documents").withColumn("lang", hidden)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(*(jobs.predict_languages(spark, str(at)) for at in (tmp_path, small_dir)), 0)
+
+
 def test_the_whole_text_decides_and_unknown_scripts_score_low(spark, filters):
     rng = random.Random(1)
     texts = [
