@@ -57,7 +57,6 @@ class Trainer:
     ):
         self.spark = ratings.sparkSession
         self.strata = Strata(ratings, subject, layout.cell_rows, layout.seed)
-        self.checksum = self.strata.checksum() if progress else None
         self._folder = f"{progress}/snapshots" if progress else scratch_path(self.spark)
 
     def plan_fit(self, settings: Settings, held_out: int = VALIDATION) -> Fit:
@@ -102,8 +101,8 @@ class Trainer:
     def _snapshots(self, fits: Sequence[Fit], start: DataFrame | None = None) -> Snapshots:
         # A shorter fit is the beginning of a longer one.
         endless = [fit._replace(settings=replace(fit.settings, n_epochs=1)) for fit in fits]
-        begun_at = start and start.agg(checksum(start)).first()[0]
-        return Snapshots(self.spark, self._folder, self.checksum, endless, begun_at)
+        begun_at = None if start is None else start.agg(checksum(start)).first()[0]
+        return Snapshots(self.spark, self._folder, self.strata.checksum, endless, begun_at)
 
     def _train(
         self,
@@ -116,7 +115,7 @@ class Trainer:
         n_lanes, n_waves = self.strata.shape
         n_stages = int(self.spark.conf.get(SNAPSHOT_STAGES_SETTING, str(_SNAPSHOT_STAGES)))
         epoch, state = snapshots.latest(min(stops))
-        if start and not epoch:
+        if start is not None and not epoch:
             state = start
         for stop in sorted(stops):
             while n_epochs := min(stop - epoch, max(1, n_stages // (n_lanes * n_waves))):

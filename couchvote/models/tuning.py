@@ -123,7 +123,7 @@ def grid_search(
 
     done = {}
     for layout, candidates in _sessions(grid):
-        checksum = trainer(layout).checksum
+        checksum = trainer(layout).strata.checksum
         done |= {own.settings: own for own in (log.finished(checksum, candidates) if log else ())}
         unfinished = [settings for settings in candidates if settings not in done]
         for trials in _cross_validate(trainer(layout), unfinished, n_folds) if unfinished else ():

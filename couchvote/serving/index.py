@@ -19,8 +19,8 @@ _MAIN_DIRECTIONS = 12
 _CELL_MOVIES = 32
 # Cells, movies and members are taken in portions that grow by this factor.
 _GROWTH = 4
-# Ceilings are raised by more than rounding can take from them, so that no tie is lost.
-_ROUNDING = 1e-9
+# Bounds are loosened by more than rounding can take from them, so that no tie is lost.
+ROUNDING = 1e-9
 
 
 def _portions(n: int, first: int = 1) -> list[slice]:
@@ -118,7 +118,7 @@ class MovieIndex:
         Returns them best first, ties going to the lower column, with their scores and the number
         of estimates that were made.
         """
-        offsets = members[:, 0] + members[:, 1:] @ self._centre + _ROUNDING
+        offsets = members[:, 0] + members[:, 1:] @ self._centre + ROUNDING
         # Harsh members rule the most out, so they go first.
         members, offsets = members[np.argsort(offsets)], np.sort(offsets)
         queries = np.column_stack([offsets, np.ones(len(members)), *self._split(members[:, 1:])])

@@ -23,7 +23,7 @@ from couchvote.operators.ranking import best_first, check_length, top_n
 from couchvote.operators.skew import lookup
 from couchvote.operators.strategies import LEAST_MISERY
 from couchvote.runtime import materialize
-from couchvote.serving.index import MovieIndex
+from couchvote.serving.index import ROUNDING, MovieIndex
 from couchvote.serving.kernels import members_of_rows
 from couchvote.serving.recommender import MatrixRecommender
 
@@ -101,7 +101,7 @@ class PrunedRecommender(MatrixRecommender):
         n_checked = min(n_proposals, self.tiles.n_candidates)
         checks = floors.selectExpr(key, f"{n_checked} * size AS n_estimates")
         spent = checks.union(proposed.select(checks.columns))
-        return floors.selectExpr(key, "size AS group_size", "floor"), spent
+        return floors.selectExpr(key, "size AS group_size", f"floor - {ROUNDING} AS floor"), spent
 
     def _search(self, rows: DataFrame, key: str) -> DataFrame:
         columns = "picks array<struct<movie_id: bigint, score: double>>, n_estimates bigint"
