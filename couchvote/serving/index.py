@@ -10,37 +10,33 @@ ceiling, and stops once the list is full of scores that no further cell can reac
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 
 from couchvote.serving.tiles import MovieBlock
 
-_MAIN_DIRECTIONS = 12
+# A main direction has this many times the mean variance. Weaker ones would only loosen the boxes.
+_MIN_STRENGTH, _MAX_DIRECTIONS = 2, 16
 _CELL_MOVIES = 32
-# Cells, movies and members are taken in portions that grow by this factor.
-_GROWTH = 4
+# Cells, movies and members are taken in growing portions, which keeps the array calls few.
+_FIRST_CELLS, _MOST_CELLS, _FIRST_MOVIES_PER_PLACE, _GROWTH = 32, 256, 4, 8
 # Bounds are loosened by more than rounding can take from them, so that no tie is lost.
 ROUNDING = 1e-9
 
 
-def _portions(n: int, first: int = 1) -> list[slice]:
-    ends = [0, int(first)]
-    while ends[-1] < n:
-        ends.append(ends[-1] * _GROWTH)
-    return list(map(slice, ends, ends[1:]))
-
-
-def _cells(points: np.ndarray) -> list[np.ndarray]:
-    """Row numbers in small groups, from halving along the widest coordinate again and again."""
+def _cells(points: np.ndarray) -> np.ndarray:
+    """Row numbers by cell, from halving along the widest coordinate; -1 fills up the last one."""
     cells, waiting = [], [np.arange(len(points))]
     while waiting:
         if len(rows := waiting.pop()) <= _CELL_MOVIES:
             cells.append(rows)
             continue
-        own, half = points[rows], len(rows) // 2
+        own, half = points[rows], _CELL_MOVIES * ceil(len(rows) / _CELL_MOVIES / 2)
         order = np.argpartition(own[:, own.var(axis=0).argmax()], half)
-        waiting += rows[order[:half]], rows[order[half:]]
-    return cells
+        waiting += rows[order[half:]], rows[order[:half]]
+    padding = np.full(-len(points) % _CELL_MOVIES, -1)
+    return np.concatenate([*cells, padding]).reshape(-1, _CELL_MOVIES)
 
 
 class _Shortlist:
@@ -55,21 +51,23 @@ class _Shortlist:
         return (ceilings > self.floor) | (ceilings == self.floor) & (columns < last)
 
     def within_reach(
-        self, ceilings: np.ndarray, lowest_columns: np.ndarray, first: int
+        self, ceilings: np.ndarray, lowest_columns: np.ndarray, size: int, most: int
     ) -> Iterator[np.ndarray]:
         """Portions of cells or movies by falling ceiling, as long as they may still join."""
         order = np.flatnonzero(self._may_join(ceilings, lowest_columns))
-        order = order[np.lexsort((lowest_columns[order], -ceilings[order]))]
-        for some in (order[portion] for portion in _portions(len(order), first)):
-            if not len(some := some[self._may_join(ceilings[some], lowest_columns[some])]):
-                return
-            yield some
+        order = order[np.argsort(ROUNDING * lowest_columns[order] - ceilings[order])]
+        while len(order):
+            yield order[:size]
+            order, size = order[size:], min(size * _GROWTH, most)
+            order = order[self._may_join(ceilings[order], lowest_columns[order])]
 
     def consider(self, columns: np.ndarray) -> None:
         """Score movies, giving each up as soon as one member's estimate rules it out."""
         scores = np.full(len(columns), np.inf)
-        for some in _portions(len(self._members)):
-            estimates = self._block.estimate(self._members[some], columns)
+        waiting, size = self._members, 1
+        while len(waiting) and len(columns):
+            estimates = self._block.estimate(waiting[:size], columns)
+            waiting, size = waiting[size:], size * _GROWTH
             self.n_estimates += estimates.size
             scores = np.minimum(scores, estimates.min(axis=0))
             stays = self._may_join(scores, columns)
@@ -88,27 +86,27 @@ class MovieIndex:
         self.block, factors = block, block.weights[:, 1:]
         self._centre = factors.mean(axis=0)
         centred = factors - self._centre
-        self._directions = np.linalg.eigh(centred.T @ centred)[1][:, -_MAIN_DIRECTIONS:]
-        self._summaries = np.column_stack([block.weights[:, 0], block.base, *self._split(centred)])
+        variances, directions = np.linalg.eigh(centred.T @ centred)
+        is_main = variances * len(variances) >= _MIN_STRENGTH * variances.sum()
+        self._directions = directions[:, is_main][:, -_MAX_DIRECTIONS:]
+        summaries = np.column_stack([block.weights[:, 0], block.base, *self._split(centred)])
 
         # A coordinate matters as far as subjects vary in it, which is about as far as movies do.
-        importance = np.sqrt((self._summaries**2).mean(axis=0))
+        importance = np.sqrt((summaries**2).mean(axis=0))
         importance[1] = 1
-        self._cells = _cells(self._summaries * importance)
-        self._lowest_columns = np.array([cell.min() for cell in self._cells])
-        corners = [(own.max(axis=0), own.min(axis=0)) for own in map(self._of, self._cells)]
-        self._boxes = np.array(corners).reshape(len(self._cells), -1)
+        self._cells = _cells(summaries * importance)
+        filled_up = np.where(self._cells < 0, self._cells[:, :1], self._cells)
+        self._lowest_columns, self._summaries = filled_up.min(axis=1), summaries[filled_up]
+        self._boxes = np.hstack([self._summaries.max(axis=1), self._summaries.min(axis=1)])
 
     def _split(self, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The coordinates along the main directions, and the length of the remainder."""
         main = factors @ self._directions
         return main, np.linalg.norm(factors - main @ self._directions.T, axis=1)
 
-    def _of(self, columns: np.ndarray) -> np.ndarray:
-        return self._summaries.take(columns, axis=0)
-
     def _ceilings(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return (queries @ targets.T).min(axis=0).clip(*self.block.scale)
+        products = queries @ targets.reshape(-1, queries.shape[1]).T
+        return products.min(axis=0).clip(*self.block.scale)
 
     def search(
         self, members: np.ndarray, n: int, floor: float = -np.inf
@@ -125,9 +123,11 @@ class MovieIndex:
         by_sign = np.hstack([queries.clip(min=0), queries.clip(max=0)])
 
         best = _Shortlist(self.block, members, n, floor)
-        of_cells = self._ceilings(by_sign, self._boxes)
-        for cells in best.within_reach(of_cells, self._lowest_columns, _GROWTH):
-            columns = np.concatenate([self._cells[cell] for cell in cells])
-            for chosen in best.within_reach(self._ceilings(queries, self._of(columns)), columns, n):
+        of_cells, n_first = self._ceilings(by_sign, self._boxes), _FIRST_MOVIES_PER_PLACE * int(n)
+        for cells in best.within_reach(of_cells, self._lowest_columns, _FIRST_CELLS, _MOST_CELLS):
+            columns = self._cells[cells].ravel()
+            of_movies = self._ceilings(queries, self._summaries[cells])
+            columns, of_movies = columns[columns >= 0], of_movies[columns >= 0]
+            for chosen in best.within_reach(of_movies, columns, n_first, len(columns)):
                 best.consider(columns[chosen])
         return best.columns, best.scores, best.n_estimates

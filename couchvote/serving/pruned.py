@@ -5,7 +5,7 @@ cannot find its threshold inside one task, so that takes three steps (Cao and Wa
 proposes its best movies; all members score just those, which gives a *floor* for the true list; and
 every shard then reports only the movies that all its members estimate at the floor or above.
 
-This pays off from some ten thousand candidates on. With fewer, dense products are as fast.
+This pays off for catalogues near 100,000 movies and beyond. With few, dense products are faster.
 """
 
 from collections.abc import Iterator
