@@ -75,15 +75,17 @@ def fractional_ranks(values: np.ndarray) -> np.ndarray:
     """Each cell's place in its row by rising value, from 1; equal values share their mean place."""
     n_rows, width = values.shape
     order = (np.argsort(values, axis=1) + width * np.arange(n_rows)[:, None]).ravel()
-    ordered = values.ravel()[order]
-    starts_run = np.empty(values.size, dtype=bool)
-    starts_run[1:] = ordered[1:] != ordered[:-1]
-    starts_run[::width] = True
-    first = np.flatnonzero(starts_run)
-    length = np.diff(first, append=values.size)
-    places = np.empty(values.size)
-    places[order] = np.repeat(first + (length + 1) / 2, length)
-    return places.reshape(values.shape) - width * np.arange(n_rows)[:, None]
+    ordered = values.take(order)
+    ties_last = np.zeros(values.size + 1, dtype=bool)
+    ties_last[1:-1] = ordered[1:] == ordered[:-1]
+    ties_last[::width] = False
+    first, last = np.flatnonzero(np.diff(ties_last)).reshape(-1, 2).T
+    places = np.tile(np.arange(1.0, width + 1), n_rows)
+    shared = np.repeat((places[first] + places[last]) / 2, last - first + 1)
+    places[ties_last[:-1] | ties_last[1:]] = shared
+    ranks = np.empty(values.size)
+    ranks[order] = places
+    return ranks.reshape(values.shape)
 
 
 def histogram_ranks(values: np.ndarray, tolerance: float) -> np.ndarray:
