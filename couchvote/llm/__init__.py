@@ -1,5 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take documents as a DataFrame with ``doc_id`` and ``text``. One that adds columns carries all
-others along and replaces those named like its results. ``jobs`` applies each to a data folder.
+They take documents as a DataFrame with ``doc_id`` and ``text``, or vectors with ``vec_id`` and
+``embedding``. One that adds columns carries all others along and replaces those named like its
+results. ``jobs`` applies each to a data folder.
 """
