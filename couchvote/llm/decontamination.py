@@ -177,6 +177,11 @@ def _hits(docs: DataFrame, items: DataFrame, overlap: Overlap) -> tuple[DataFram
     return suspects, lookup(seeded, materialize(passed), "seed", "left_semi")
 
 
+def _verified(suspects: DataFrame, theirs: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each suspect ``window`` with the rows of ``theirs``, one per ``variant``, that it matches."""
+    return lookup(_variants(suspects, overlap), materialize(theirs), "variant")
+
+
 def _per_text(verified: DataFrame, overlap: Overlap) -> DataFrame:
     """``key``, the ``spans`` of its leaks and the sets of items behind those and behind phrases."""
     is_leak = F.size("words") >= overlap.min_item_words
@@ -214,7 +219,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
             F.count("*").alias("n_items"),
             F.min("item_id").alias("first_item"),
         )
-        matched = materialize(_variants(suspects, overlap).join(sets, "variant"))
+        matched = materialize(_verified(suspects, sets, overlap))
         per_window = materialize(matched.drop("variant").distinct())
         found = keep(_per_text(lookup(suspects, per_window, "window"), overlap))
         examples = matched.groupBy("item_set").agg(F.min("variant").alias("variant"))
@@ -229,8 +234,8 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     items = _benchmark_windows(benchmark, overlap).where(F.size("words") >= overlap.min_item_words)
     with scratch_scope(docs.sparkSession) as keep:
         suspects, hit = _hits(docs, items, overlap)
-        ours, theirs = _variants(suspects, overlap), _variants(hit, overlap)
-        matched = ours.join(theirs.select("variant").distinct(), "variant").select("window")
+        theirs = _variants(hit, overlap).select("variant").distinct()
+        matched = _verified(suspects, theirs, overlap).select("window")
         leaked = lookup(suspects, materialize(matched.distinct()), "window", "left_semi")
         texts = keep(leaked.select("key").distinct())
     return screened_join(docs, text_key(), texts, "left_anti")

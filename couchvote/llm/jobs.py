@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from couchvote.llm import quality_classifier, quality_rules
 from couchvote.llm.clustering import KMeans, cluster_vectors
 from couchvote.llm.decontamination import mark_leaks
-from couchvote.llm.fingerprints import compare_fingerprints, fingerprint
+from couchvote.llm.fingerprints import N_CELLS, compare_fingerprints, fingerprint
 from couchvote.llm.hard_negatives import mine_hard_negatives
 from couchvote.llm.language import identify_languages, learn_languages
 from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines, list_templates
@@ -160,20 +160,23 @@ def cluster_embeddings(
     return described.select("vec_id", "cluster", "distance", *figures.columns[1:])
 
 
-def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_documents(spark: SparkSession, data_dir: str, n_cells: int = N_CELLS) -> DataFrame:
     """Give every document a fingerprint, by which later versions of it can be compared."""
-    return fingerprint(_documents(spark, data_dir)).select("doc_id", "fingerprint")
+    return fingerprint(_documents(spark, data_dir), n_cells).select("doc_id", "fingerprint")
 
 
-def find_changed_documents(spark: SparkSession, data_dir: str, fingerprints: str) -> DataFrame:
+def find_changed_documents(
+    spark: SparkSession, data_dir: str, fingerprints: str, n_cells: int = N_CELLS
+) -> DataFrame:
     """List the documents that differ from their saved ``fingerprints``, and by which paragraphs.
 
-    New and vanished documents are compared with an empty text.
+    New and vanished documents are compared with an empty text. The changes are null where there
+    are too many for ``n_cells``.
     """
     earlier = spark.read.parquet(fingerprints).selectExpr("doc_id", "fingerprint AS earlier")
-    both = fingerprint_documents(spark, data_dir).join(earlier, "doc_id", "full")
+    both = fingerprint_documents(spark, data_dir, n_cells).join(earlier, "doc_id", "full")
     changed = both.where("fingerprint IS DISTINCT FROM earlier")
-    return compare_fingerprints(changed, "earlier", "fingerprint").drop("earlier")
+    return compare_fingerprints(changed, "earlier", "fingerprint", n_cells).drop("earlier")
 
 
 def mine_training_triples(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:

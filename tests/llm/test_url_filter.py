@@ -1,3 +1,6 @@
+import re
+from urllib.parse import urlsplit
+
 from pyspark.sql import functions as F
 
 from couchvote import cli
@@ -45,6 +48,33 @@ def test_the_longest_rule_outranks_shorter_ones_and_the_list(spark):
     assert_same_rows(judged, [(url, *outcome) for url, outcome in expected.items()])
 
 
+def test_all_sample_pages_are_judged_as_by_plain_python(spark, medium_dir):
+    def page_of(url: str) -> tuple:
+        parts, tracking = urlsplit(url), "(utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|$)|$"
+        telling = sorted(pair for pair in parts.query.split("&") if not re.match(tracking, pair))
+        return parts.hostname.removeprefix("www."), parts.path.rstrip("/"), *telling
+
+    allowing = [Rule(ALLOW, "com", "/"), Rule(ALLOW, "www.example.com", "/en/")]
+    sections = [("example.com", "/en/"), ("net", "/es/"), ("net", "/fr/")]
+    blocking = [Rule(BLOCK, *section) for section in sections]
+    rules = sorted(allowing + blocking, key=lambda rule: -len(rule.host + rule.path))
+    pages, expected = read_table(medium_dir, "pages"), []
+    listed = {page_of(url) for page_id, url, _ in pages if page_id % 4 == 0}
+    for page_id, url, _ in pages:
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        fitting = (
+            (rule.host + rule.path, rule.verdict)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        )
+        by_list = None, BLOCK if page_of(url) in listed else ALLOW
+        expected.append((page_id, host, path, *next(fitting, by_list)))
+    assert {(None, BLOCK), (None, ALLOW), ("com/", ALLOW)} < {row[3:] for row in expected}
+    table = jobs.read_table(spark, medium_dir, "pages")
+    judged = judge_urls(table, table.where("page_id % 4 = 0"), rules)
+    assert_same_rows(judged["page_id", "host", "path", "rule", "verdict"], expected)
+
+
 def test_false_positives_of_a_tiny_filter_are_removed(spark, any_layout):
     pages = [f"http://example.org/{n}" for n in range(3000)] + ["http://example.org/0"] * 1500
     listed = urls(spark, (f"https://www.example.org/{n}/#top" for n in range(0, 9000, 5)))
