@@ -17,7 +17,7 @@ from couchvote.llm.line_templates import TemplateTree, drop_recurring_lines
 from couchvote.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from couchvote.llm.packing import cut_into_pieces, pack
 from couchvote.llm.tokens import SharedTokenizer
-from couchvote.runtime import build_session, output_folder, scratch_scope, spread
+from couchvote.runtime import build_session, output_folder, release_memory, scratch_scope, spread
 from couchvote.sources.stored import StoredTable, file_version
 
 MIN_LANGUAGE_SCORE = 0.3
@@ -35,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document has both a text and a ``lang``, there is nothing to judge by and all stay.
     """
+    release_memory(spark)
     filters = learn_languages(spread(docs))
     if not filters.languages:
         return docs
@@ -50,6 +51,7 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     repeat a passage of an earlier one go here.
     """
     groups = group_near_duplicates(spread(docs), NEAR_DUPLICATES)
+    release_memory(spark)
     cleaned = drop_recurring_lines(_set_aside(docs), BOILERPLATE, spare_first=True, groups=groups)
     cleaned = cleaned.where("NOT superseded")
     is_untouched = F.size("dropped_lines") == 0
@@ -62,11 +64,13 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of copies and near copies."""
+    release_memory(spark)
     return drop_near_duplicates(spread(docs), NEAR_DUPLICATES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the data folder's ``benchmark``."""
+    release_memory(spark)
     return drop_leaks(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
@@ -75,6 +79,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Ids are little-endian and unsigned, of 16 bits if the vocabulary allows.
     """
+    release_memory(spark)
     tokenizer = SharedTokenizer(spark)
     return pack(cut_into_pieces(spread(docs), tokenizer, dtype=tokenizer.narrowest_dtype()))
 

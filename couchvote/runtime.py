@@ -206,6 +206,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [step.result() for step in running]
 
 
+def release_memory(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, so that they give back the heap of past jobs.
+
+    Left alone, a JVM keeps a heap that one large aggregation has stretched, while the Python
+    workers of a later step need the room.
+    """
+    n_slots = spark.sparkContext.defaultParallelism
+    one_per_slot = spark.range(n_slots, numPartitions=n_slots)
+    one_per_slot.selectExpr("reflect('java.lang.System', 'gc')").collect()
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that is heavy on computation and must not be coalesced by size."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
