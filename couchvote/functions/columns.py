@@ -62,6 +62,18 @@ def whole_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def exact_sum(integers: Column) -> Column:
+    """Aggregate: the sum of 64-bit integers as a decimal, for up to a hundred trillion rows.
+
+    Each run of 16 bits is added up on its own, which is much faster than adding decimals.
+    """
+    shifts = range(0, 64, 16)
+    *lower, signed = (F.shiftright(integers, shift) for shift in shifts)
+    digits = [*(digit.bitwiseAND(0xFFFF) for digit in lower), signed]
+    totals = (F.sum(digit).cast("decimal(19)") for digit in digits)
+    return sum(total * 2**shift for total, shift in zip(totals, shifts, strict=True))
+
+
 def hash_bucket(n_buckets: Column | int, *identity: Column | str) -> Column:
     """A bucket number from 0 that depends on nothing but the given columns."""
     return F.pmod(F.xxhash64(*identity), F.lit(n_buckets)).cast("int")

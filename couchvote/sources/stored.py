@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couchvote.functions.columns import hash_bucket
+from couchvote.functions.columns import exact_sum, hash_bucket
 from couchvote.operators.ranking import top_n
 from couchvote.operators.skew import lookup
 from couchvote.runtime import is_small
@@ -26,7 +26,7 @@ _PAGE_ROWS = 1000
 def checksum(rows: DataFrame) -> Column:
     """Aggregate: a text for labels that changes with the rows, but not with their order."""
     hashed = F.xxhash64(*(part for name in rows.columns for part in (name, F.isnull(name))))
-    total = F.pmod(F.sum(hashed.cast("decimal(20)")), F.lit(2**62)).cast("bigint")
+    total = F.pmod(exact_sum(hashed), F.lit(2**62)).cast("bigint")
     return F.concat_ws("_", F.count("*"), F.hex(total))
 
 
