@@ -17,7 +17,7 @@ from couchvote.models.factor_model import FactorModel
 from couchvote.models.settings import FULL_GRID, Settings
 from couchvote.models.sgd import Trainer
 from couchvote.operators.splits import fold_split
-from couchvote.runtime import literal_table, materialize
+from couchvote.runtime import literal_table
 from couchvote.sources.stored import StoredTable
 
 _log = logging.getLogger(__name__)
@@ -109,7 +109,8 @@ def grid_search(
     """Cross-validate every candidate on the same folds, then refit the best on all rows.
 
     The lowest mean squared error wins, ties going to the first. A candidate that diverges is
-    reported with NaN errors and loses. Name a unique ``key`` of the rows if they have one.
+    reported with NaN errors and loses. Name a unique ``key`` of the rows if they have one; they
+    are then read several times and not copied, so store them first if they are costly.
 
     The folder ``progress`` keeps finished trials and the snapshots of running fits. A search that
     is started again there, also with more candidates, repeats neither and has the same result.
@@ -117,7 +118,7 @@ def grid_search(
     if not grid:
         raise ValueError("the grid holds no candidate")
     rows = ratings.select(*dict.fromkeys([subject, "movie_id", "rating", *key]))
-    folded = materialize(fold_split(rows, n_folds, seed, key))
+    folded = fold_split(rows, n_folds, seed, key)
     trainer = cache(lambda layout: Trainer(folded, subject, layout, progress))
     log = TrialLog(ratings.sparkSession, progress) if progress else None
 

@@ -10,6 +10,8 @@ Inputs are read more than once, so store those that are costly. Keys must not be
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +104,8 @@ def shuffled_parts(
 
     The new column ``name`` is ``part_of(position, n_rows)``, which must give each part one run
     of positions. A band that lies within a single part is labelled where it is, so of a hot key
-    only the few bands around the cuts are shuffled and sorted.
+    only the few bands around the cuts are shuffled and sorted. For a whole table that is done
+    here, once, and the result is as cheap to read again as ``rows``.
     """
     hot = find_hot_keys(rows, by)
     banded = _with_band_sizes(_random_bands(rows, hot, identity, seed, name), hot)
@@ -112,7 +115,18 @@ def shuffled_parts(
     numbered = _number_bands(banded.where(~is_settled), hot, ["_draw", *identity])
     exact = part_of(F.col("position"), F.col("n_rows"))
     settled = banded.where(is_settled).select(*rows.columns, first.alias(name))
-    return settled.union(numbered.select(*rows.columns, exact))
+    parts = settled.union(numbered.select(*rows.columns, exact))
+    return parts if by else _cut_by_draw(rows, parts, name, random_draw(seed, name, *identity))
+
+
+def _cut_by_draw(rows: DataFrame, parts: DataFrame, name: str, draw: Column) -> DataFrame:
+    """The table ``parts``, with each row's part told from its ``draw`` alone where that can be."""
+    spans = sorted(parts.groupBy(name).agg(F.min(draw), F.max(draw)).collect(), key=itemgetter(1))
+    if not spans or any(earlier[2] >= later[1] for earlier, later in pairwise(spans)):
+        return parts
+    labels = F.array(*(F.lit(label) for label, *_ in spans))
+    n_passed = sum(((draw >= first).cast("int") for _, first, _ in spans[1:]), F.lit(0))
+    return rows.select("*", F.get(labels, n_passed).cast(parts.schema[-1].dataType).alias(name))
 
 
 def number_copies(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
+from couchvote.functions.columns import random_draw
 from couchvote.operators.splits import fold_split, holdout_split, sample_rows
 from couchvote.plans import splits
 from couchvote.plans.exploration_sql import GROUP_PROFILES
@@ -26,6 +27,21 @@ def test_the_first_folds_take_the_rows_left_over(spark, n_rows, sizes):
     assert_same_rows(folds, enumerate(sizes))
 
 
+def test_folds_are_runs_of_the_drawn_order_and_are_read_without_a_shuffle(spark, capsys):
+    rows = spark.range(5000)
+    folded = fold_split(rows, 4, seed=7, key=["id"])
+    drawn = rows.orderBy(random_draw(7, "fold", "id")).collect()
+    assert_same_rows(folded, [(row.id, place // 1250) for place, row in enumerate(drawn)])
+    folded.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_sizes_stay_exact_when_rows_at_a_cut_draw_the_same_number(spark):
+    rows = spark.range(30).withColumn("key", F.col("id") % 2)
+    folds = fold_split(rows, key=["key"]).groupBy("fold").count()
+    assert_same_rows(folds, enumerate([10, 10, 10]))
+
+
 def test_identical_rows_are_dealt_separately(spark):
     copies = spark.range(30).select(F.lit(4.0).alias("rating"))
     assert Counter(row.fold for row in fold_split(copies).collect()) == {0: 10, 1: 10, 2: 10}
