@@ -19,6 +19,7 @@ from couchvote.plans import (
     ingestion,
     list_quality,
     maintenance,
+    ml_pipelines,
     model_quality,
     recommendations,
     splits,
@@ -35,6 +36,7 @@ _MODULES = (
     splits,
     fitting,
     training,
+    ml_pipelines,
     recommendations,
     strategies,
     list_quality,
