@@ -12,7 +12,7 @@ a common label nor a vector with many copies weighs on one task.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -30,6 +30,8 @@ from couchvote.runtime import frees_scratch, materialize, task_count
 
 # All anchors of a tile pass over this many rows at a time, which stay in the processor's cache.
 _PAGE_ROWS = 4096
+# This many anchors, mostly of one label, get their bounds from the same matrix products.
+_ANCHORS_AT_ONCE = 16
 _ANY_SCORE = 2**62
 _FOUND = "anchor_row bigint, band bigint, vec_id bigint, score bigint"
 
@@ -82,19 +84,30 @@ class Page(NamedTuple):
         return cls(*names, points, np.linalg.norm(points, axis=1), [own.copy() for own in levels])
 
     def within_reach(
-        self, rows: np.ndarray, anchors: "Page", anchor: int, low: int, high: int
-    ) -> np.ndarray:
-        """Those of ``rows`` whose bounds at every level allow a score from ``low`` to ``high``."""
+        self, anchors: "Page", is_open: np.ndarray, lows: np.ndarray, highs: np.ndarray
+    ) -> list[np.ndarray]:
+        """Per anchor, the rows whose bounds at every level allow a score from its low to its high.
+
+        ``is_open`` tells by anchor and row which pairs are wanted at all. A level bounds only the
+        rows that the coarser ones have left open for some anchor.
+        """
+        rows, largest = np.arange(len(self.ids)), anchors.norms * self.norms.max()
         for summaries, of_anchors in zip(self.levels, anchors.levels, strict=True):
-            n_segments = summaries.shape[1] // 2
-            weights = of_anchors[anchor] * (self.points.shape[1] // n_segments)
-            chosen = summaries.take(rows, axis=0)
-            middle = chosen[:, :n_segments] @ weights[:n_segments]
-            reach = chosen[:, n_segments:] @ weights[n_segments:]
+            if not (is_left := is_open.any(axis=0)).all():
+                rows, is_open = rows[is_left], is_open.compress(is_left, axis=1)
+            n_segments, chosen = summaries.shape[1] // 2, summaries.take(rows, axis=0).T
+            upward = of_anchors * (self.points.shape[1] // n_segments)
+            downward = upward * np.repeat(np.float32([1, -1]), n_segments)
             # More than single precision can lose on these sums.
-            slack = (n_segments + 4) * 2.0**-22 * anchors.norms[anchor] * self.norms[rows]
-            rows = rows[(slack + reach + middle >= low) & (-slack - reach + middle <= high)]
-        return rows
+            slack = (n_segments + 4) * 2.0**-22 * largest
+            floors, ceilings = np.float32([lows - slack, highs + slack])[:, :, None]
+            is_open = is_open & (upward @ chosen >= floors) & (downward @ chosen <= ceilings)
+        return [rows.compress(own) for own in is_open]
+
+
+def exact_type(largest: float) -> type:
+    """The fastest type with exact inner products, given the ``largest`` product of two norms."""
+    return np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
 
 
 class _Leaders:
@@ -131,6 +144,18 @@ class _Leaders:
         return np.repeat(np.arange(len(sizes)), sizes), self._ids[places], self._scores[places]
 
 
+def _search_page(page: Page, anchors: Page, leaders: Sequence[_Leaders], same_label: bool) -> None:
+    """Offer each anchor's ``leaders`` the exact scores of the rows that no bound rules out."""
+    is_wanted = (page.labels == anchors.labels[:, None]) == same_label
+    is_wanted &= page.ids != anchors.ids[:, None]
+    lows, highs = np.array([(own.low, own.high) for own in leaders]).T
+    survivors = page.within_reach(anchors, is_wanted, lows, highs)
+    points = anchors.points.astype(page.points.dtype)
+    for own, point, rows in zip(leaders, points, survivors, strict=True):
+        if len(rows):
+            own.offer(page.ids[rows], (page.points.take(rows, axis=0) @ point).astype(np.int64))
+
+
 def _search_tile(
     block: pa.Table, shard: pa.Table, n: int, same_label: bool, segments: Sequence[int]
 ) -> pa.Table:
@@ -138,18 +163,19 @@ def _search_tile(
     found, names = [np.zeros((4, 0), np.int64)], ["anchor_row", "band", "vec_id", "score"]
     if not (len(block) and len(shard)):
         return pa.table(list(found[0]), names)
-    anchors, shard = Page.of(block, segments), shard.sort_by("vec_id")
+    block, shard = block.sort_by("label"), shard.sort_by("vec_id")
+    firsts = range(0, len(block), _ANCHORS_AT_ONCE)
+    batches = [Page.of(block.slice(first, _ANCHORS_AT_ONCE), segments) for first in firsts]
+    longest = max(anchors.norms.max() for anchors in batches)
     owner, bands = unnest(block["bands"])
     cuts = np.flatnonzero(np.diff(owner)) + 1
     limits = (np.split(to_vector(bands.field(name)), cuts) for name in ("low", "high"))
     all_leaders = [_Leaders(lows, highs, n) for lows, highs in zip(*limits, strict=True)]
     for start in range(0, len(shard), _PAGE_ROWS):
         page = Page.of(shard.slice(start, _PAGE_ROWS), segments)
-        for anchor, leaders in enumerate(all_leaders):
-            is_wanted = (page.labels == anchors.labels[anchor]) == same_label
-            rows = np.flatnonzero(is_wanted & (page.ids != anchors.ids[anchor]))
-            rows = page.within_reach(rows, anchors, anchor, leaders.low, leaders.high)
-            leaders.offer(page.ids[rows], page.points.take(rows, axis=0) @ anchors.points[anchor])
+        points = page.points.astype(exact_type(longest * page.norms.max()))
+        for anchors, leaders in zip(batches, batched(all_leaders, _ANCHORS_AT_ONCE), strict=True):
+            _search_page(page._replace(points=points), anchors, leaders, same_label)
     for row_id, leaders in zip(to_vector(block["row_id"]), all_leaders, strict=True):
         found.append(np.broadcast_arrays(row_id, *leaders.result()))
     return pa.table(list(np.hstack(found)), names)

@@ -83,8 +83,19 @@ def test_bounds_never_rule_out_a_true_score(largest):
     # For a vector and a multiple of it, the bounds are tight.
     points[1], points[2], points[3] = points[0], -points[0], largest
     page = page_of(points, (2, 8, 32))
-    for (anchor, row), score in np.ndenumerate(page.points[:5] @ page.points.T):
-        assert len(page.within_reach(np.array([row]), page, anchor, score, score)) == 1
+    for row, scores in enumerate(page.points @ page.points.T):
+        alone = page_of(points[row : row + 1], (2, 8, 32))
+        survivors = alone.within_reach(page, np.ones((60, 1), bool), scores, scores)
+        assert list(map(len, survivors)) == [1] * 60
+
+
+@pytest.mark.parametrize("scale", [2**8, 2**14, 2**28])
+def test_scores_are_exact_beyond_single_and_double_precision(spark, scale):
+    rng = np.random.default_rng(4)
+    rows = labelled(rng.uniform(0.5, 1, (200, 8)), rng.integers(3, size=200))
+    mining = Mining(scale=scale, segments=(2, 4))
+    mined = mine_hard_negatives(literal_table(spark, rows, VECTORS), F.expr(EVERY_TENTH), mining)
+    assert_same_rows(mined, brute_force(rows, mining))
 
 
 def test_each_level_rules_out_more_rows():
@@ -94,8 +105,9 @@ def test_each_level_rules_out_more_rows():
     low = np.sort(points @ points[0])[-20]
     n_left = []
     for segments in ((2,), (2, 8), (2, 8, 32)):
-        page = page_of(points, segments)
-        n_left.append(len(page.within_reach(np.arange(2000), page, 0, low, 2**62)))
+        page, anchor = page_of(points, segments), page_of(points[:1], segments)
+        (rows,) = page.within_reach(anchor, np.ones((1, 2000), bool), *np.array([[low], [2**62]]))
+        n_left.append(len(rows))
     assert 2000 > n_left[0] > n_left[1] > n_left[2] >= 20 and n_left[2] < 200
 
 
