@@ -34,6 +34,7 @@ from couchvote.runtime import materialize, open_parquet, stored_files, task_coun
 # less those of the row's own movie.
 NEIGHBOUR = np.dtype([("position", "<u4"), ("n_raters", "<u4"), ("shift", "<f8")])
 
+_VOTES_PER_BUCKET = 2**23
 _ROWS = "position bigint, neighbours binary"
 _FILE_LAYOUT = {"parquet.block.row.count.limit": "8", "parquet.enable.dictionary": "false"}
 
@@ -167,9 +168,8 @@ def _as_batches(rows: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"position": list(rows), "neighbours": list(rows.values())})
 
 
-def _rows_per_bucket(users: DataFrame, n_blocks: int) -> DataFrame:
+def _rows_per_bucket(users: DataFrame, n_buckets: int, n_blocks: int) -> DataFrame:
     """Partial ``_ROWS``. A task adds up one bucket of users for one block of movies."""
-    n_buckets = ceil(task_count(users.sparkSession) / n_blocks)
 
     def add_users(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = {}
@@ -199,6 +199,10 @@ def _rows_per_bucket(users: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
+def _in_order(rows: DataFrame, n_tasks: int) -> DataFrame:
+    return rows.repartitionByRange(n_tasks, "position").sortWithinPartitions("position")
+
+
 def fit_neighbours(ratings: DataFrame) -> NeighbourModel:
     """Fit on valid ratings. A user's ratings of one movie count as their mean.
 
@@ -217,8 +221,11 @@ def fit_neighbours(ratings: DataFrame) -> NeighbourModel:
     per_vote = users.select(F.explode("vector.position"), F.size("vector").alias("n_rated"))
     longest = per_vote.groupBy("col").agg(F.least(F.sum("n_rated"), F.lit(n_movies)).alias("n"))
     n_blocks = ceil(longest.agg(F.sum("n")).first()[0] / _entries_per_task(ratings))
-    rows = materialize(_rows_per_bucket(users, n_blocks))
-    in_order = rows.repartitionByRange(n_blocks, "position").sortWithinPartitions("position")
-    co_ratings = materialize(in_order.mapInArrow(_add_buckets, _ROWS), **_FILE_LAYOUT)
+    n_tasks = task_count(ratings.sparkSession)
+    n_buckets = ceil(max(n_tasks / n_blocks, means.count() / _VOTES_PER_BUCKET))
+    parts = materialize(_rows_per_bucket(users, n_buckets, n_blocks))
+    # Each bucket may bring as many entries as the whole model has, so it needs tasks of its own.
+    rows = _in_order(parts, n_buckets * n_blocks).mapInArrow(_add_buckets, _ROWS)
+    co_ratings = materialize(_in_order(materialize(rows), n_blocks), **_FILE_LAYOUT)
     movies = positions.withColumnRenamed("position", "vector")
     return NeighbourModel(global_mean, n_movies, users, movies, co_ratings)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from couchvote.models import neighbours
 from couchvote.models.factor_model import MAX_BLOCK_BYTES_SETTING
 from couchvote.models.neighbours import NEIGHBOUR, CoRatings, fit_neighbours
 from couchvote.runtime import literal_table, stored_files
@@ -49,3 +50,19 @@ def test_size_and_reads_follow_the_co_rated_pairs_and_not_the_catalogue(spark):
         rows = {index: own.tolist() for index, own in store.rows(np.array([7, 30_000]))}
     assert rows == {0: [(6, 1, -1.0), (8, 1, 1.0)], 1: [(29_999, 1, -1.0), (30_001, 1, 1.0)]}
     assert reads.call_count == 2
+
+
+def test_more_buckets_of_users_give_no_task_more_partial_rows_to_add_up(spark, monkeypatch):
+    add_buckets, model_bytes = neighbours._add_buckets, 60 * 59 * NEIGHBOUR.itemsize
+
+    def within_bounds(batches):
+        batches = list(batches)
+        if sum(batch.nbytes for batch in batches) > 2 * model_bytes:
+            raise MemoryError("a task got the rows of too many buckets")
+        return add_buckets(iter(batches))
+
+    monkeypatch.setattr(neighbours, "_add_buckets", within_bounds)
+    ratings = spark.range(6000).selectExpr("id DIV 60 user_id", "id % 60 movie_id", "3D rating")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        model = fit_neighbours(ratings)
+    assert model.co_ratings.agg(F.sum(F.length("neighbours"))).first()[0] == model_bytes
