@@ -75,7 +75,7 @@ class CurrentProfiles:
         votes = with_groups(rows.where(is_valid_rating()), self.members)
         self.votes.add(latest_votes(votes), label)
         touched = self.votes.changes(label).select(_PROFILE_KEY).distinct()
-        current = self.votes.read(touched if self.table.exists() else None)
+        current = self.votes.read(touched if self.table.exists() else None, screen=True)
         profiles = current.groupBy(_PROFILE_KEY).agg(
             F.avg("rating").alias("rating"), F.count("*").alias("n_raters")
         )

@@ -1,76 +1,28 @@
-"""A blocked Bloom filter, and a join that shuffles only the rows which pass it.
-
-A key's hash picks one block of eight 64-bit words, a cache line, and sets one bit in each word
-(Putze, Sanders and Singler, 2007). The filter never misses a key that it was built from.
-"""
-
-from functools import reduce
-from operator import and_
+"""A blocked Bloom filter in task code, and a join that shuffles only the rows which pass one."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couchvote.llm.arrays import to_lists
+from couchvote.operators.bloom import (
+    BIT_STRIDE,
+    BLOCK_SHIFT,
+    MAX_FILTER_BYTES,
+    WORDS_PER_BLOCK,
+    build_filter,
+    probe,
+)
 from couchvote.operators.skew import lookup
 from couchvote.runtime import is_small
 
-MAX_FILTER_BYTES = 32 * 2**20
-
-_WORDS_PER_BLOCK = 8
-# The low 41 bits of a hash choose the bits within a block, the others choose the block.
-_BIT_STRIDE, _BLOCK_SHIFT = 5, 41
-
-
-def _block(hashed: Column, n_blocks: int) -> Column:
-    return F.shiftrightunsigned(hashed, _BLOCK_SHIFT).bitwiseAND(n_blocks - 1).cast("int")
-
-
-def _bit(hashed: Column, word: int) -> Column:
-    place = F.shiftrightunsigned(hashed, _BIT_STRIDE * word).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-
-def build_filter(
-    keys: DataFrame, hashed: Column, bytes_per_key: int = 2, max_bytes: int = MAX_FILTER_BYTES
-) -> np.ndarray:
-    """The words of a filter that holds the 64-bit value ``hashed`` of every row of ``keys``.
-
-    Executors combine the bits, so only blocks are collected. The filter never outgrows
-    ``max_bytes``: with more keys than fit, it just lets more false positives through.
-    """
-    block_bytes = 8 * _WORDS_PER_BLOCK
-    wanted = min(2 * bytes_per_key * keys.count(), max_bytes) // block_bytes
-    n_blocks = 1 << max(wanted.bit_length() - 1, 0)
-    bits = (F.bit_or(_bit(hashed, word)).alias(f"word_{word}") for word in range(_WORDS_PER_BLOCK))
-    blocks = keys.groupBy(_block(hashed, n_blocks).alias("block")).agg(*bits)
-    numbers, *columns = (column.to_numpy() for column in blocks.toArrow().columns)
-    words = np.zeros((n_blocks, _WORDS_PER_BLOCK), np.int64)
-    words[numbers] = np.column_stack(columns)
-    return words.ravel()
-
-
-def probe(rows: DataFrame, words: np.ndarray, hashed: Column, name: str) -> DataFrame:
-    """Add the column ``name``: whether the filter may hold ``hashed``. Spark compiles the test."""
-    stored = pa.table({"words": to_lists(words, np.array([0, len(words)]))})
-    shared = rows.sparkSession.createDataFrame(stored).scalar()
-    first = _block(hashed, len(words) // _WORDS_PER_BLOCK) * _WORDS_PER_BLOCK
-    # Tasks get a copy of the filter for every mention of it. A generator keeps that to one.
-    block = F.explode(F.array(F.slice(shared, first + 1, _WORDS_PER_BLOCK)))
-    is_set = (
-        F.get(name, word).bitwiseAND(_bit(hashed, word)) != 0 for word in range(_WORDS_PER_BLOCK)
-    )
-    return rows.withColumn(name, block).withColumn(name, reduce(and_, is_set))
-
 
 def possible_hits(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The positions of the ``hashes`` that the filter may hold; ``probe`` for task code."""
     hashes = hashes.view(np.int64)
-    firsts = ((hashes >> _BLOCK_SHIFT) & (len(words) // _WORDS_PER_BLOCK - 1)) * _WORDS_PER_BLOCK
+    firsts = ((hashes >> BLOCK_SHIFT) & (len(words) // WORDS_PER_BLOCK - 1)) * WORDS_PER_BLOCK
     left = np.flatnonzero((words[firsts] >> (hashes & 63)) & 1 == 1)
-    for word in range(1, _WORDS_PER_BLOCK):
-        places = (hashes[left] >> _BIT_STRIDE * word) & 63
+    for word in range(1, WORDS_PER_BLOCK):
+        places = (hashes[left] >> BIT_STRIDE * word) & 63
         left = left[(words[firsts[left] + word] >> places) & 1 == 1]
     return left
 

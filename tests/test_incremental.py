@@ -21,6 +21,8 @@ from tests.helpers import (
     members_by_group,
     plan_metric,
     run_sql,
+    session_settings,
+    shuffled_rows,
     stop_at_commit,
     write_table,
 )
@@ -122,6 +124,20 @@ def test_one_group_is_read_without_scanning_the_others(spark, tmp_path):
         assert len(own.collect()) == n_rows <= plan_metric(own, "numOutputRows", "Scan") <= 2000
 
 
+def test_a_batch_for_every_group_does_not_shuffle_the_votes_that_it_leaves_alone(spark, tmp_path):
+    members = spark.range(500).selectExpr("id AS user_id", "id DIV 10 AS group_id")
+    votes = spark.range(50_000).selectExpr("id % 500 AS user_id", "id DIV 500 AS movie_id")
+    profiles = CurrentProfiles(spark, tmp_path, members)
+    profiles.apply(votes.selectExpr("*", "3D AS rating", "0L AS rated_at"), "history")
+    batch = votes.where("user_id % 10 = 0 AND movie_id = 0")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffled_rows(spark) as counted:
+            profiles.apply(batch.selectExpr("*", "5D AS rating", "1L AS rated_at"), "batch1")
+    assert counted[0] < 5000
+    changed = profiles.read().where("rating <> previous_rating")
+    assert_same_rows(changed, [(group, 0, 3.2, 10, 3.0) for group in range(50)])
+
+
 def regrouped_lists(spark, data_dir: str) -> list[tuple]:
     inputs, before, now = Inputs(spark, data_dir), members_by_group(data_dir), defaultdict(set)
     for user, group, *_ in run_sql(data_dir, ingestion_sql.MERGED_MAPPING)[1]:
