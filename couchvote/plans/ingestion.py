@@ -35,9 +35,10 @@ def load_training_input(
     folder's ``ratings.csv`` and ``user_groups.csv``.
     """
     inputs = Inputs(spark, data_dir, user_groups=mapping)
-    lines = with_groups(
-        rating_lines(spark, ratings or [f"{data_dir}/ratings.csv"]), inputs.members(), "left"
-    )
+    # Lines stream past a hash table of their task's members. Sorting would hold all their texts.
+    members = inputs.members().hint("shuffle_hash")
+    lines = rating_lines(spark, ratings or [f"{data_dir}/ratings.csv"])
+    lines = with_groups(lines, members, "left")
     reason = F.coalesce("reason", F.when(F.isnull("group_id"), "ungrouped_user"))
     lines = lines.withColumn("reason", reason)
     unused = lines.where("reason IS NOT NULL").select(REPORT)

@@ -231,3 +231,13 @@ def test_precedence_outranks_the_order_of_writing(spark, tmp_path):
     table.add(literal_table(spark, [(1, 9), (2, None), (3, 0)], PAIRS))
     table.add(literal_table(spark, [(1, 5), (2, -1), (3, None)], PAIRS))
     assert_same_rows(table.read(), [(1, 9), (2, -1), (3, 0)])
+
+
+def test_rating_lines_find_their_groups_without_being_sorted(spark, tmp_path, capsys):
+    (tmp_path / "ratings.csv").write_text("rating,movieId,userId\n4.0,7,1\n3.0,7,2\n")
+    (tmp_path / "user_groups.csv").write_text("groupId,userId\n5,1\n")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = ingestion.load_training_input(spark, str(tmp_path))
+        rows.explain()
+        assert_same_rows(rows, [(5, 1, 7, 4.0, None)])
+    assert "Sort" not in capsys.readouterr().out
