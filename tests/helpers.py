@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from pathlib import Path
 from typing import NamedTuple
@@ -135,8 +135,8 @@ def plan_metric(executed: DataFrame, metric: str, nodes_named: str = "") -> int:
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """Gives a list that ends up with the number of rows that the block's jobs shuffled."""
+def stage_total(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """Gives a list that ends up with the sum of a metric over the stages of the block's jobs."""
     context, group, counted = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -147,7 +147,12 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    counted.append(sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+    counted.append(sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages))
+
+
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Gives a list that ends up with the number of rows that the block's jobs shuffled."""
+    return stage_total(spark, "shuffleWriteRecords")
 
 
 class LocalModel(NamedTuple):
